@@ -1,0 +1,182 @@
+"""The maintained tables. Applying an increment twice, or out of order, never changes the result."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimlake import schemas
+from claimlake.functions.numbers import sum_or_zero, without_nan
+from claimlake.gold.kpis import MONTH, monthly_cost_utilization
+from claimlake.operators.dedup import first_per_key, latest_first
+from claimlake.operators.joins import broadcast_if_small, require_unique
+from claimlake.quality import rules
+from claimlake.schemas import AMOUNT_COLUMNS, INT, LONG, TEXT, record, subset
+from claimlake.silver import cleaning
+from claimlake.silver.members import update_order
+from claimlake.sources import files
+from claimlake.sources.keyed_table import KeyedTable
+
+MEMBER_ATTRIBUTES = ("date_of_birth", "gender", "state", "enrollment_start_date", "risk_score")
+
+
+class SilverStore:
+    """Silver and quarantine over all batches, as the two ``layer`` partitions of one table.
+
+    An earlier copy that turns up late can move a claim from one layer to the other. Sharing a
+    table makes that a single commit, so a claim is never in both layers or in neither.
+    """
+
+    SCHEMA = record(
+        schemas.CLAIMS,
+        service_year=INT,
+        service_month=INT,
+        length_of_stay_days=INT,
+        quarantine_reason=TEXT,
+        layer=TEXT,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(
+            spark,
+            files.join(folder, "merged_claims"),
+            self.SCHEMA,
+            keys=["claim_id"],
+            order=cleaning.arrival_order(),
+            remembered=[*MONTH, "layer"],
+            partition_by=["layer"],
+        )
+
+    def merge(self, claims: DataFrame) -> bool:
+        """Merge raw rows, and tell whether that changed anything."""
+        return self.table.merge(cleaning.cleaned_or_quarantined(claims))
+
+    def silver(self) -> DataFrame:
+        """The clean claims."""
+        rows = self.table.read().where(F.col("layer") == "silver")
+        return cleaning.with_exact_amounts(rows).drop("quarantine_reason", "layer")
+
+    def quarantine(self) -> DataFrame:
+        """The quarantined claims, with their reasons."""
+        rows = self.table.read().where(F.col("layer") == "quarantine")
+        return rows.select(*schemas.CLAIMS.names, "quarantine_reason")
+
+
+class MonthlyStore:
+    """The monthly Gold table of a ``SilverStore``.
+
+    Distinct counts cannot be adjusted, so a month is computed afresh, but only when a claim
+    entered or left it. Each row records the version of Silver that it reflects.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(
+            spark,
+            files.join(folder, "monthly_cost_utilization"),
+            record(schemas.MONTHLY_KPIS, source_version=LONG),
+            keys=MONTH,
+            order=[-F.col("source_version")],
+        )
+
+    def catch_up(self, source: SilverStore) -> bool:
+        """Restate the months that changed since the last call, and tell whether there were any."""
+        seen, current = self.table.highest("source_version"), source.table.version
+        if seen == current:
+            return False
+        changes = source.table.changes(since=seen).where(F.col("layer") == "silver")
+        touched = broadcast_if_small(changes.select(*MONTH).distinct())
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            """Structs are equal even when their fields are null, so the undated month joins."""
+            return rows.withColumn("month", F.struct(*MONTH))
+
+        claims = keyed(source.silver()).join(keyed(touched), "month", "left_semi")
+        figures = keyed(monthly_cost_utilization(claims)).drop(*MONTH)
+        restated = keyed(touched).join(figures, "month", "left")
+        return self.table.merge(restated.withColumn("source_version", F.lit(current).cast(LONG)))
+
+    def read(self) -> DataFrame:
+        """The months that have claims."""
+        return self.table.read().dropna(subset=["claim_count"]).drop("source_version")
+
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two states of the monthly table month by month."""
+    figures = {
+        "claims": "claim_count",
+        "patients": "unique_patient_count",
+        "paid": "total_paid_amount",
+    }
+    both = before.withColumn("state", F.lit("before")).unionByName(
+        after.withColumn("state", F.lit("after"))
+    )
+    compared = both.groupBy(*MONTH).agg(
+        *(
+            sum_or_zero(F.when(F.col("state") == state, F.col(column))).alias(f"{name}_{state}")
+            for name, column in figures.items()
+            for state in ("before", "after")
+        )
+    )
+    differences = (F.col(f"{name}_before") != F.col(f"{name}_after") for name in figures)
+    return compared.withColumn("restated", F.greatest(*differences))
+
+
+class CurrentClaims:
+    """The latest version of every claim, valid or not, as settlements and corrections arrive."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(
+            spark,
+            files.join(folder, "current_claims"),
+            schemas.CLAIMS,
+            keys=["claim_id"],
+            order=latest_first("ingestion_timestamp_utc", "source_position"),
+        )
+
+    def upsert(self, claims: DataFrame) -> bool:
+        """Merge raw rows, and tell whether that changed anything."""
+        amounts = {name: without_nan(name) for name in AMOUNT_COLUMNS}
+        return self.table.merge(cleaning.standardise(claims).withColumns(amounts))
+
+
+class MemberStore:
+    """The member register with each member's newest update applied.
+
+    ``change_type`` tells how a member's row relates to the register as first loaded.
+    """
+
+    SCHEMA = record(
+        subset(schemas.PATIENT_UPDATES, "patient_id", *MEMBER_ATTRIBUTES, "update_id"),
+        change_type=TEXT,
+        ingestion_timestamp_utc=schemas.TIME,
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, register: DataFrame):
+        require_unique(register, ["patient_id"], "patients")
+        self._register = register.withColumn("risk_score", without_nan("risk_score"))
+        self.table = KeyedTable(
+            spark,
+            files.join(folder, "current_members"),
+            self.SCHEMA,
+            keys=["patient_id"],
+            order=[F.col("update_id").isNull(), *update_order()],
+        )
+
+    def load_register(self) -> bool:
+        """Store the register's rows, which never displace an update."""
+        unchanged = {"update_id": F.lit(None).cast(LONG), "change_type": F.lit("unchanged")}
+        return self.table.merge(self._register.withColumns(unchanged))
+
+    def apply(self, updates: DataFrame) -> bool:
+        """Merge member rows that were sent again, and tell whether that changed anything."""
+        attributes = F.struct(*MEMBER_ATTRIBUTES)
+        registered = self._register.select("patient_id", attributes.alias("registered"))
+        change_type = (
+            F.when(F.col("registered").isNull(), "inserted")
+            .when(F.col("registered") == attributes, "unchanged")
+            .otherwise("updated")
+        )
+        return self.table.merge(
+            first_per_key(updates, ["patient_id"], update_order())
+            .withColumn("risk_score", without_nan("risk_score"))
+            .join(registered, "patient_id", "left")
+            .withColumn("change_type", change_type)
+        )
