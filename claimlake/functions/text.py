@@ -34,6 +34,16 @@ def title(name: Column) -> Column:
     return F.initcap(F.translate(name, "_", " "))
 
 
+def currency(amount: Column, places: int = 2) -> Column:
+    """An amount for display, such as ``$1,234.50``."""
+    return F.concat(F.lit("$"), F.format_number(amount, places))
+
+
+def percentage(share: Column, places: int = 1) -> Column:
+    """A share for display: 0.256 becomes ``25.6%``."""
+    return F.concat(F.format_number(share * 100, places), F.lit("%"))
+
+
 def names_that_hold(conditions: Mapping[str, Column], separator: str = ";") -> Column:
     """The names of the true conditions, joined in order; null if there are none."""
     names = F.concat_ws(separator, *(F.when(holds, name) for name, holds in conditions.items()))

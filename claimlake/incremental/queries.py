@@ -21,7 +21,7 @@ from claimlake.sources.raw import read_table, read_tables
 from claimlake.workspace import scratch_folder
 
 
-def increments(claims: DataFrame, last_batches: Sequence[str]) -> list[DataFrame]:
+def _increments(claims: DataFrame, last_batches: Sequence[str]) -> list[DataFrame]:
     """Cut all claims into increments that end with the given batches, and one for the rest."""
     batch = F.col("batch_id")
     reached = [F.lit(False), *(batch <= last for last in sorted(last_batches)), F.lit(True)]
@@ -39,7 +39,7 @@ def silver_incremental_merge(
     The last increment is applied twice, as a scheduler's retry would do.
     """
     store = SilverStore(spark, output_dir or scratch_folder(spark))
-    parts = increments(read_table(spark, data_dir, "claims"), last_batches)
+    parts = _increments(read_table(spark, data_dir, "claims"), last_batches)
     for increment in (*parts, parts[-1]):
         store.merge(increment)
     return store.table.read().select(
@@ -64,7 +64,7 @@ def claims_latest_upsert(
     The last increment is applied twice, as a scheduler's retry would do.
     """
     store = CurrentClaims(spark, output_dir or scratch_folder(spark))
-    parts = increments(read_table(spark, data_dir, "claims"), last_batches)
+    parts = _increments(read_table(spark, data_dir, "claims"), last_batches)
     for increment in (*parts, parts[-1]):
         store.upsert(increment)
     return store.table.read().select(

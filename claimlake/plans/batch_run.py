@@ -10,30 +10,13 @@ from pyspark.sql import functions as F
 from claimlake.errors import StageError
 from claimlake.functions.money import total
 from claimlake.operators.counting import row_count_list, row_counts
-from claimlake.operators.joins import side_by_side
 from claimlake.plans import layers
 from claimlake.plans.stages import BRONZE, GOLD, PROFILE, SILVER, RunSettings
-from claimlake.reports.overview import executive_summary
-from claimlake.schemas import DOUBLE, LONG, MONEY_TOTAL, TEXT, record
 from claimlake.sources.lake import Lake
-from claimlake.sources.parquet import empty_table
-from claimlake.sources.raw import RawTables, batch_ids_in, in_batches
+from claimlake.sources.raw import RawTables, batch_ids_in
 
 log = logging.getLogger(__name__)
 
-OVERVIEW = record(
-    batch_id=TEXT,
-    published_batch_count=LONG,
-    total_claims=LONG,
-    unique_patients=LONG,
-    unique_providers=LONG,
-    total_paid_amount=MONEY_TOTAL,
-    total_billed_amount=MONEY_TOTAL,
-    paid_to_billed_ratio=DOUBLE,
-    high_cost_patients=LONG,
-    observed_issue_count=LONG,
-)
-
 
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
@@ -60,12 +43,7 @@ def admit_batches(
         log.warning("batches that failed the quality gate: %s", failed)
     admitted = passed if run.enforce_gate else batch_ids
     with _stage("bronze"):
-        tables = {
-            "claims": in_batches(raw.claims, admitted),
-            "patients": raw.patients,
-            "providers": raw.providers,
-        }
-        layers.load_bronze(lake, tables, run, skip_finished=True)
+        layers.load_bronze(lake, raw.layered(admitted), run, skip_finished=True)
     return admitted
 
 
@@ -130,27 +108,3 @@ def stored_row_counts(lake: Lake) -> DataFrame:
         "patient_utilization": lake.read(GOLD, "patient_utilization"),
     }
     return row_count_list(tables, ["batch_id"])
-
-
-def published_batches(lake: Lake) -> list[str]:
-    """The batches that reports can show, greatest id first. That need not be time order."""
-    return lake.finished(GOLD)[::-1]
-
-
-def batch_overview(lake: Lake, batch_id: str | None = None) -> DataFrame:
-    """The headline figures of one published batch, by default the greatest; no row without any."""
-    published = published_batches(lake)
-    if batch_id is None:
-        if not published:
-            return empty_table(lake.spark, OVERVIEW)
-        batch_id = published[0]
-    issues = (
-        lake.audits(PROFILE, [batch_id])
-        .select(F.explode("observed_quality_issues"))
-        .agg(F.sum("value").alias("observed_issue_count"))
-    )
-    return (
-        side_by_side(executive_summary(layers.read_gold(lake, batch_id)), issues)
-        .withColumns({"batch_id": F.lit(batch_id), "published_batch_count": F.lit(len(published))})
-        .to(OVERVIEW)
-    )

@@ -6,6 +6,7 @@ They write under ``output_dir``. Without one they use a scratch folder on shared
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from claimlake.defaults import REPORTING_DATE, now
 from claimlake.functions.money import with_doubles
 from claimlake.gold.kpis import INPUT_COLUMNS, gold_tables
 from claimlake.operators.joins import stacked
-from claimlake.plans import batch_run, layers
+from claimlake.plans import batch_run, dashboard, layers
 from claimlake.plans.catalog import CatalogSchema, refresh_catalog
 from claimlake.plans.export import export_gold
 from claimlake.plans.stages import BRONZE, GOLD, PROFILE, REGISTER_NAMES, SILVER, RunSettings
@@ -112,16 +113,18 @@ def latest_batch_overview(
     """Publish whatever is new, and return the headline figures of the greatest published batch."""
     lake = _lake(spark, output_dir)
     batch_run.process_batches(lake, read_raw(spark, data_dir), RunSettings())
-    return with_doubles(batch_run.batch_overview(lake))
+    return with_doubles(dashboard.latest_overview(lake))
 
 
 def catalog_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str = "claimlake"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
 ) -> DataFrame:
     """Rebuild the thirteen catalog tables from all raw batches, and return their row counts.
 
-    ``output_dir`` becomes the location of the schema if that has to be created.
+    ``output_dir`` becomes the location of the schema if that has to be created. By default each
+    input folder has a schema of its own, so that a rerun replaces only that input's tables.
     """
+    schema = schema or f"claims_{crc32(str(data_dir).encode()):08x}"
     tables = _bronze_input(spark, data_dir)
     target = CatalogSchema(spark, schema, output_dir or scratch_folder(spark))
     return refresh_catalog(target, tables, RunSettings()).row_counts

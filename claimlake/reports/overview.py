@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.dates import month_number
 from claimlake.functions.money import total
 from claimlake.functions.numbers import ratio, sum_or_zero
+from claimlake.functions.text import currency, percentage, title
 from claimlake.gold.kpis import MONTH, GoldTables
 from claimlake.operators.joins import side_by_side
 from claimlake.reports.rankings import top_diagnoses
@@ -46,6 +47,20 @@ def executive_summary(gold: GoldTables) -> DataFrame:
     )
 
 
+def headlines(summary: DataFrame) -> DataFrame:
+    """An ``executive_summary`` as text for people: one ``measure`` and ``value`` per row."""
+    counts = ("total_claims", "unique_patients", "unique_providers", "high_cost_patients")
+    amounts = ("total_paid_amount", "average_paid_per_claim", "top_diagnosis_paid_amount")
+    texts = [
+        *(F.format_number(name, 0).alias(name) for name in counts),
+        percentage(F.col("paid_to_billed_ratio")).alias("paid_to_billed_ratio"),
+        *(currency(F.col(name), places=0).alias(name) for name in amounts),
+        F.col("top_diagnosis_description").alias("top_diagnosis"),
+    ]
+    listed = summary.select(*texts).unpivot([], None, "measure", "value")
+    return listed.withColumn("measure", title(F.col("measure")))
+
+
 def _dated(monthly: DataFrame) -> DataFrame:
     return monthly.dropna(subset=list(MONTH)).withColumn("period", F.make_date(*MONTH, F.lit(1)))
 

@@ -76,12 +76,12 @@ def derive_fields(claims: DataFrame) -> DataFrame:
     )
 
 
-def valid_claims(kept: DataFrame) -> DataFrame:
+def valid_claims(kept: DataFrame, unknown_description: str = UNKNOWN_DESCRIPTION) -> DataFrame:
     """The deduplicated rows that pass the quarantine rules, cleaned."""
     return (
         kept.where(~rules.is_invalid())
         .transform(standardise)
-        .transform(impute_diagnosis)
+        .transform(impute_diagnosis, unknown_description)
         .transform(with_exact_amounts)
         .transform(derive_fields)
     )

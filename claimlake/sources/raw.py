@@ -20,6 +20,11 @@ class RawTables:
     providers: DataFrame
     file_manifests: DataFrame
 
+    def layered(self, batch_ids: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """What goes into the layers: the claims of the batches, and the whole registers."""
+        claims = in_batches(self.claims, batch_ids)
+        return {"claims": claims, "patients": self.patients, "providers": self.providers}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the raw table ``name`` lies."""
