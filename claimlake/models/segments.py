@@ -32,15 +32,17 @@ def _fit(patients: DataFrame, point: Column, segments: int, seed: int) -> KMeans
     """Cluster the distinct points, weighted by their patients.
 
     The starting centres are drawn per partition. Laying the points out by their own values makes
-    the result independent of the input's files and of the cluster's size.
+    the result independent of the input's files and of the cluster's size. A fit that leaves a
+    segment empty is tried again from other centres.
     """
     points = materialize(patients.groupBy(*_MEASURES).count())
     distinct = points.count()
     laid_out = points.repartition(ceil(distinct / _POINTS_PER_PARTITION), *_MEASURES)
+    # The default solver fails when there are fewer distinct points than centres.
+    means = KMeans(k=segments, weightCol="count", tol=0.005, maxIter=100, solver="row")
     with cached(laid_out.sortWithinPartitions(*_MEASURES).withColumn("features", point)) as data:
         for attempt in range(_ATTEMPTS):
-            means = KMeans(k=segments, seed=seed + attempt, weightCol="count", tol=0.005)
-            model = means.setMaxIter(100).setInitSteps(2 + attempt).fit(data)
+            model = means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(data)
             if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct):
                 break
     return model
