@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.numbers import floor_divide
+from claimlake.functions.numbers import floor_divide, ratio
 from claimlake.operators.graphs import connected_components, page_rank
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import with_previous
@@ -40,6 +40,29 @@ def care_networks(claims: DataFrame, min_patients: int = 3, min_percent: int = 1
     )
 
 
+def continuity_of_care(claims: DataFrame) -> DataFrame:
+    """Each patient's usual provider, and how far their visits are concentrated.
+
+    A visit is a day with a provider, however many claims it causes. ``continuity_index`` is that of
+    Bice and Boxerman: the chance that two of the patient's visits were to the same provider.
+    """
+    visits = F.col("visits")
+    all_visits = F.sum(visits)
+    return (
+        claims.dropna(subset=["patient_id", "provider_id", "service_date"])
+        .groupBy("patient_id", "provider_id")
+        .agg(F.count_distinct("service_date").alias("visits"))
+        .groupBy("patient_id")
+        .agg(
+            all_visits.alias("visit_count"),
+            F.count("*").alias("provider_count"),
+            F.min_by("provider_id", F.struct(-visits, "provider_id")).alias("usual_provider_id"),
+            ratio(F.max(visits), all_visits).alias("usual_provider_share"),
+            ratio(F.sum(visits**2 - visits), all_visits**2 - all_visits).alias("continuity_index"),
+        )
+    )
+
+
 def flow_rank(claims: DataFrame, max_days: int = 30) -> DataFrame:
     """Rank providers by PageRank over the moves of patients from one provider to the next.
 

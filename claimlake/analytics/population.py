@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.dates import age_by_birthdays, month_number, month_start, utc_date
+from claimlake.functions.dates import age_by_birthdays, month_start
 from claimlake.functions.money import total
 from claimlake.functions.numbers import floor_divide, ratio, sum_or_zero
 from claimlake.gold.kpis import flag_high_cost, measures, patient_totals
@@ -157,24 +157,3 @@ def age_band_cost(claims: DataFrame, patients: DataFrame, as_of: date, years: in
         )
         .withColumn("paid_per_member", ratio("total_paid_amount", "member_count"))
     )
-
-
-def lag_triangle(claims: DataFrame) -> DataFrame:
-    """How each service month's paid amount builds up over the months in which its claims arrive."""
-    service_date, received = F.col("service_date"), utc_date(F.col("ingestion_timestamp_utc"))
-    whole_period = Window.partitionBy("period")
-    so_far = F.sum("paid_amount").over(whole_period.orderBy("lag_months"))
-    return (
-        claims.dropna(subset=["service_date", "ingestion_timestamp_utc"])
-        .groupBy(
-            month_start(service_date).alias("period"),
-            (month_number(received) - month_number(service_date)).alias("lag_months"),
-        )
-        .agg(F.count("*").alias("claim_count"), total("paid_amount").alias("paid_amount"))
-        .withColumns(
-            {
-                "cumulative_paid_amount": so_far,
-                "share_received": ratio(so_far, F.sum("paid_amount").over(whole_period)),
-            }
-        )
-    )

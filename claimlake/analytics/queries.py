@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.analytics import (
     billing,
     comorbidity,
+    development,
     hospital_care,
     networks,
     population,
@@ -57,7 +58,18 @@ def age_band_cost(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DA
 
 def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid amount of each service month by the number of months that its claims took."""
-    return with_doubles(population.lag_triangle(read_clean_claims(spark, data_dir)))
+    return with_doubles(development.lag_triangle(read_clean_claims(spark, data_dir)))
+
+
+def unreported_claim_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each service month is, and the money to hold for its claims still to come."""
+    triangle = development.lag_triangle(read_clean_claims(spark, data_dir))
+    return with_doubles(development.chain_ladder(triangle))
+
+
+def claim_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each month's paid amount would change if settlements and corrections counted."""
+    return with_doubles(development.revisions(read_table(spark, data_dir, "claims")))
 
 
 def provider_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +130,11 @@ def provider_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.care_networks(read_clean_claims(spark, data_dir))
 
 
+def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each patient's care lies with one provider or is scattered over many."""
+    return networks.continuity_of_care(read_clean_claims(spark, data_dir))
+
+
 def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each provider is in the movement of patients between providers."""
     return networks.flow_rank(read_clean_claims(spark, data_dir))

@@ -1,20 +1,35 @@
 """Studies of the high-cost cohort. They describe spending; they do not explain it."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.defaults import HIGH_COST_PERCENTILE
 from claimlake.functions.money import total
 from claimlake.functions.numbers import rounded_ratio
 from claimlake.gold.kpis import DIAGNOSIS, measures
 from claimlake.operators.joins import lookup
 
 
-def cohort_summary(flagged_totals: DataFrame) -> DataFrame:
-    """One row: the number of patients, the threshold, and how many reach it."""
-    return flagged_totals.agg(
+def cohort_summary(
+    patient_kpis: DataFrame, by: Sequence[str] = (), percentile: Decimal = HIGH_COST_PERCENTILE
+) -> DataFrame:
+    """Per ``by``: the number of patients, the threshold that flagged them, and how many it did.
+
+    The flags already split the patients at the threshold, so no second rank search is needed. It
+    lies between the totals on either side of the split, unless its lower neighbour is itself
+    flagged, and then it is the lowest flagged total.
+    """
+    flagged, paid = F.col("high_cost_flag"), F.col("total_paid_amount")
+    below, above = F.max(F.when(~flagged, paid)), F.min(F.when(flagged, paid))
+    position = F.lit(percentile) * (F.count("*") - 1)
+    in_between = F.when(F.count_if(~flagged) > position, below + (above - below) * (position % 1))
+    return patient_kpis.groupBy(*by).agg(
         F.count("*").alias("patient_count"),
-        F.max("high_cost_threshold").alias("high_cost_threshold"),
-        F.count_if("high_cost_flag").alias("high_cost_patient_count"),
+        F.coalesce(in_between, above).alias("high_cost_threshold"),
+        F.count_if(flagged).alias("high_cost_patient_count"),
     )
 
 

@@ -139,23 +139,18 @@ def patient_totals(claims: DataFrame, *more_measures: str, by: Sequence[str] = (
     )
 
 
-def high_cost_threshold(
-    totals: DataFrame, by: Sequence[str] = (), percentile: Decimal = HIGH_COST_PERCENTILE
-) -> DataFrame:
-    """The exact percentile of the patients' totals from which a patient is high-cost."""
-    return percentiles(totals, F.col("total_paid_amount"), {"high_cost_threshold": percentile}, by)
-
-
 def flag_high_cost(
     totals: DataFrame, by: Sequence[str] = (), percentile: Decimal = HIGH_COST_PERCENTILE
 ) -> DataFrame:
-    """Add ``high_cost_threshold`` and ``high_cost_flag`` to patient totals.
+    """Add the exact percentile of the totals, ``high_cost_threshold``, and ``high_cost_flag``.
 
     Everyone at the threshold is flagged, so ties can make the cohort larger than its share.
     """
     totals = materialize(totals)
-    return with_summary(totals, high_cost_threshold(totals, by, percentile), by).withColumn(
-        "high_cost_flag", F.col("total_paid_amount") >= F.col("high_cost_threshold")
+    paid = F.col("total_paid_amount")
+    thresholds = percentiles(totals, paid, {"high_cost_threshold": percentile}, by)
+    return with_summary(totals, thresholds, by).withColumn(
+        "high_cost_flag", paid >= F.col("high_cost_threshold")
     )
 
 

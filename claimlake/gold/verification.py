@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import total
 from claimlake.functions.numbers import sum_or_zero
-from claimlake.gold.kpis import GoldTables, high_cost_threshold
+from claimlake.gold.cohort import cohort_summary
+from claimlake.gold.kpis import GoldTables
 from claimlake.operators.counting import row_counts
 from claimlake.operators.joins import side_by_side, stacked
 
@@ -35,15 +36,13 @@ def verify_gold(claims: DataFrame, gold: GoldTables) -> DataFrame:
         table.agg(total("total_paid_amount").alias(f"{name}_paid_amount"))
         for name, table in _by_short_name(gold).items()
     )
-    patients = gold.patient_utilization
-    cohort = patients.agg(F.count_if("high_cost_flag").alias("high_cost_patient_count"))
     must_equal = {
         "monthly_paid_amount": "silver_paid_amount",
         "diagnosis_paid_amount": "silver_paid_amount",
         "provider_paid_amount": "paid_to_providers",
         "patient_paid_amount": "paid_for_patients",
     }
-    return side_by_side(silver, *table_totals, high_cost_threshold(patients), cohort).select(
+    return side_by_side(silver, *table_totals, cohort_summary(gold.patient_utilization)).select(
         "silver_claim_count",
         "silver_paid_amount",
         *must_equal,
@@ -62,7 +61,7 @@ def publish_counts(claims: DataFrame, gold: GoldTables, batches: DataFrame) -> D
         batches,
         row_counts(counted, ["batch_id"]),
         gold.monthly_cost_utilization.select("batch_id", "total_paid_amount"),
-        high_cost_threshold(gold.patient_utilization, ["batch_id"]),
+        cohort_summary(gold.patient_utilization, ["batch_id"]),
     ]
     return (
         stacked(parts)

@@ -86,7 +86,7 @@ def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = MemberStore(spark, output_dir or scratch_folder(spark), patients)
     store.load_register()
     store.apply(updates)
-    return store.table.read().drop("ingestion_timestamp_utc")
+    return store.read()
 
 
 def gold_monthly_restatement(

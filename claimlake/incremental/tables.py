@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from claimlake import schemas
 from claimlake.functions.numbers import sum_or_zero, without_nan
 from claimlake.gold.kpis import MONTH, monthly_cost_utilization
-from claimlake.operators.dedup import first_per_key, latest_first
+from claimlake.operators.dedup import first_per_key
 from claimlake.operators.joins import broadcast_if_small, require_unique
-from claimlake.quality import rules
 from claimlake.schemas import AMOUNT_COLUMNS, INT, LONG, TEXT, record, subset
 from claimlake.silver import cleaning
 from claimlake.silver.members import update_order
@@ -128,7 +127,7 @@ class CurrentClaims:
             files.join(folder, "current_claims"),
             schemas.CLAIMS,
             keys=["claim_id"],
-            order=latest_first("ingestion_timestamp_utc", "source_position"),
+            order=cleaning.revision_order(),
         )
 
     def upsert(self, claims: DataFrame) -> bool:
@@ -180,3 +179,9 @@ class MemberStore:
             .join(registered, "patient_id", "left")
             .withColumn("change_type", change_type)
         )
+
+    def read(self) -> DataFrame:
+        """The current members. Raises if one occurs twice, since everything joins on them."""
+        members = self.table.read().drop("ingestion_timestamp_utc")
+        require_unique(members, ["patient_id"], "current members")
+        return members

@@ -82,13 +82,14 @@ def run_report(lake: Lake, batch_ids: Collection[str] | None = None) -> DataFram
         .agg(total("total_paid_amount").alias("paid"))
     )
     is_published = F.col("batch_id").isin(published)
+    held_up = F.when(F.col("quality_gate_passed"), "unfinished").otherwise("blocked")
     return (
         lake.audits(PROFILE, batch_ids)
         .join(counts, "batch_id", "left")
         .join(money, "batch_id", "left")
         .select(
             "batch_id",
-            F.when(is_published, "published").otherwise("blocked").alias("status"),
+            F.when(is_published, "published").otherwise(held_up).alias("status"),
             F.col("record_counts.claims").alias("raw_claim_rows"),
             "bronze_claim_rows",
             "quarantined_claim_rows",

@@ -45,11 +45,14 @@ class CatalogSchema:
             arguments = {"name": self.name, "location": self.location}
             self.spark.sql(f"{statement} LOCATION :location", arguments)
 
+    def read(self, table: str) -> DataFrame:
+        """One of the schema's tables."""
+        return self.spark.table(f"{self.name}.{table}")
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the table, and return the saved table."""
-        full_name = f"{self.name}.{table}"
-        rows.write.saveAsTable(full_name, format=self.table_format, mode="overwrite")
-        return self.spark.table(full_name)
+        rows.write.saveAsTable(f"{self.name}.{table}", format=self.table_format, mode="overwrite")
+        return self.read(table)
 
 
 class RefreshReport(NamedTuple):

@@ -47,7 +47,7 @@ def latest_overview(lake: Lake) -> DataFrame:
     if not published:
         return empty_table(lake.spark, OVERVIEW)
     batch_id = published[0]
-    summary = overview.executive_summary(read_gold(lake, batch_id))
+    summary = overview.executive_summary(*read_gold(lake, batch_id))
     context = quality_table(lake, batch_id).agg(
         F.lit(batch_id).alias("batch_id"),
         F.lit(len(published)).alias("published_batch_count"),
@@ -65,7 +65,7 @@ def batch_dashboard(
     chosen_top = rankings.top_providers(providers).where(F.col("specialty_filter") == specialty)
     by_paid = rankings.highest_paid_first("state")
     return {
-        "Overview": overview.headlines(overview.executive_summary(gold)),
+        "Overview": overview.headlines(overview.executive_summary(*gold)),
         "Cost by month": overview.cost_trend(months).orderBy("period", "metric"),
         "Claims by month": overview.claim_volume(months).orderBy("period"),
         "Specialties": rankings.specialties(providers).orderBy("list_position"),

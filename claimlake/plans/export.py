@@ -58,7 +58,11 @@ def _export_table(name: str, rows: DataFrame, source: str, export_dir: str) -> D
 
 
 def export_gold(
-    spark: SparkSession, sources: Mapping[str, str], export_dir: str, run_time: datetime
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    export_dir: str,
+    run_time: datetime,
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Export the Gold tables stored at ``sources``, and describe the CSV as it reads back.
 
@@ -72,6 +76,7 @@ def export_gold(
     )
     one_per_table = materialize(stacked(run_together(spark, *exports)))
     manifest = one_per_table.agg(
+        F.lit(batch_id).cast("string").alias("batch_id"),
         F.lit(run_time).alias("exported_at_utc"),
         F.array_sort(F.collect_list(F.struct("*"))).alias("tables"),
     )
@@ -85,4 +90,4 @@ def export_batch(lake: Lake, batch_id: str, export_dir: str, run_time: datetime)
     lake.require_finished(GOLD, [batch_id])
     folder = batch_folder(batch_id)
     sources = {name: files.join(lake.table_path(GOLD, name), folder) for name in GOLD_TABLES}
-    return export_gold(lake.spark, sources, export_dir, run_time)
+    return export_gold(lake.spark, sources, export_dir, run_time, batch_id)

@@ -31,7 +31,7 @@ from claimlake.silver.cleaning import earliest_copies, quarantined_claims, valid
 from claimlake.sources.lake import Lake, Stage, batch_table
 from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import RawTables, batch_ids_in, in_batches
-from claimlake.workspace import cached, materialize, run_together
+from claimlake.workspace import cached, materialize, run_together, tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +45,14 @@ def profile_batches(
     declared = declared_issues(in_batches(raw.file_manifests, batch_ids))
     sizes = row_counts({"patients": raw.patients, "providers": raw.providers}, registers.scope)
     profiles = with_summary(apply_gate(materialize(observed), declared), sizes, registers.scope)
-    documents = profiles.fillna(0, list(REGISTER_NAMES)).withColumns(
+    findings = profiles.fillna(0, list(REGISTER_NAMES)).withColumns(
         {
             "record_counts": F.struct(*REGISTER_NAMES, F.col("claim_rows").alias("claims")),
             "observed_quality_issues": issues_by_name(),
             "expected_issue_reconciliation": F.col("reconciliation"),
         }
     )
-    lake.finish(PROFILE, run.stamp(documents, "profiled_at_utc"))
+    lake.finish(PROFILE, findings, run.run_time)
 
 
 def with_lineage(rows: DataFrame, loaded_at: Column) -> DataFrame:
@@ -67,19 +67,29 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "batch_id")
 
 
+def _in_full_tasks(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge thin partitions before a write, for a table that is too large to shuffle again."""
+    return rows.coalesce(tasks_for(rows.sparkSession, row_count))
+
+
 def _copy_batches(
-    lake: Lake, stage: Stage, rows: DataFrame, batch_ids: Collection[str], run: RunSettings
+    lake: Lake,
+    stage: Stage,
+    source_layer: str,
+    rows: DataFrame,
+    batch_ids: Collection[str],
+    run: RunSettings,
 ) -> None:
     """Run a stage that stores one table unchanged. It finishes only if all rows read back."""
     if not batch_ids:
         return
     (table,) = stage.tables
-    _, _, given, stored, time = stage.audit.names
-    written = lake.write(stage, table, run.stamp(rows, time), batch_ids)
-    complete = F.assert_true(F.col(given) == F.col(stored), f"{stage.layer} {table} lost rows")
+    written = lake.write(stage, table, run.stamp(rows, stage.time_column), batch_ids)
+    given, stored = f"{source_layer}_rows", f"{stage.layer}_rows"
     counts = row_counts({given: in_batches(rows, batch_ids), stored: written}, ["batch_id"])
-    audits = counts.where(complete.isNull()).withColumn("table_name", F.lit(table))
-    lake.finish(stage, run.stamp(audits, time))
+    complete = F.assert_true(F.col(given) == F.col(stored), f"{stage.layer} {table} lost rows")
+    findings = counts.where(complete.isNull()).withColumn("table_name", F.lit(table))
+    lake.finish(stage, findings, run.run_time)
 
 
 def load_bronze(
@@ -97,14 +107,14 @@ def load_bronze(
             batch_ids = lake.unfinished(BRONZE[name], batch_ids)
         lake.require_new(BRONZE[name], batch_ids)
         bronze = with_lineage(rows, F.lit(run.run_time))
-        copies.append(partial(_copy_batches, lake, BRONZE[name], bronze, batch_ids, run))
+        copies.append(partial(_copy_batches, lake, BRONZE[name], "raw", bronze, batch_ids, run))
     run_together(lake.spark, *copies)
 
 
 def _copy_register(lake: Lake, name: str, run: RunSettings) -> None:
     stage = SILVER_REGISTERS[name]
     batch_ids = lake.unfinished(stage, lake.finished(BRONZE[name]))
-    _copy_batches(lake, stage, lake.read(BRONZE[name], name, batch_ids), batch_ids, run)
+    _copy_batches(lake, stage, "bronze", lake.read(BRONZE[name], name, batch_ids), batch_ids, run)
 
 
 def publish_silver(
@@ -130,7 +140,8 @@ def publish_silver(
             log.warning("refused batches with unknown patients or providers: %s", refused)
         if not accepted:
             return report
-        valid = run.stamp(valid_claims(kept), "silver_processed_at_utc")
+        row_count = report.agg(F.sum("valid_claim_rows")).first()[0]
+        valid = run.stamp(valid_claims(_in_full_tasks(kept, row_count)), SILVER.time_column)
         held = run.stamp(_in_few_files(quarantined_claims(kept)), "quarantined_at_utc")
         run_together(
             lake.spark,
@@ -138,10 +149,8 @@ def publish_silver(
             partial(lake.write, SILVER, "quarantine_claims", held, accepted),
             *(partial(_copy_register, lake, name, run) for name in REGISTER_NAMES),
         )
-    audits = report.where("published").withColumnRenamed(
-        "valid_claim_rows", "silver_claim_rows_published"
-    )
-    lake.finish(SILVER, run.stamp(audits, "silver_processed_at_utc"))
+    findings = report.withColumnRenamed("valid_claim_rows", "silver_claim_rows_published")
+    lake.finish(SILVER, findings.where("published"), run.run_time)
     return report
 
 
@@ -155,13 +164,13 @@ def publish_gold(lake: Lake, run: RunSettings, batch_ids: Collection[str] | None
     registers = run.registers(*(lake.read(SILVER_REGISTERS[name], name) for name in REGISTER_NAMES))
 
     def store(name: str, table: DataFrame) -> DataFrame:
-        rows = run.stamp(_in_few_files(table), "gold_published_at_utc")
+        rows = run.stamp(_in_few_files(table), GOLD.time_column)
         return lake.write(GOLD, name, rows, batch_ids)
 
     tables = gold_tables(claims, registers, run.as_of, by=["batch_id"])._asdict()
     stored = run_together(lake.spark, *(partial(store, *table) for table in tables.items()))
-    audits = publish_counts(claims, GoldTables(*stored), batch_table(lake.spark, batch_ids))
-    lake.finish(GOLD, run.stamp(audits, "gold_published_at_utc"))
+    findings = publish_counts(claims, GoldTables(*stored), batch_table(lake.spark, batch_ids))
+    lake.finish(GOLD, findings, run.run_time)
 
 
 def read_gold(lake: Lake, batch_id: str) -> GoldTables:

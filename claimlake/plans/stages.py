@@ -46,9 +46,8 @@ PROFILE = Stage(
     layer="quality",
     name="raw_claims_profile",
     tables={},
-    audit=record(
+    findings=record(
         batch_id=TEXT,
-        profiled_at_utc=TIME,
         record_counts=record(patients=LONG, providers=LONG, claims=LONG),
         observed_quality_issues=MapType(TEXT, LONG),
         expected_issue_reconciliation=MapType(
@@ -57,6 +56,7 @@ PROFILE = Stage(
         unknown_check_count=LONG,
         quality_gate_passed=FLAG,
     ),
+    time_column="profiled_at_utc",
 )
 
 # Each table loads on its own: a batch's new members must get in even if its claims are blocked.
@@ -65,13 +65,8 @@ BRONZE = {
         layer="bronze",
         name=f"{table}_load",
         tables={table: schema},
-        audit=record(
-            table_name=TEXT,
-            batch_id=TEXT,
-            raw_rows=LONG,
-            bronze_rows=LONG,
-            bronze_loaded_at_utc=TIME,
-        ),
+        findings=record(table_name=TEXT, batch_id=TEXT, raw_rows=LONG, bronze_rows=LONG),
+        time_column="bronze_loaded_at_utc",
     )
     for table, schema in schemas.BRONZE_TABLES.items()
 }
@@ -81,13 +76,8 @@ SILVER_REGISTERS = {
         layer="silver",
         name=f"{table}_copy",
         tables={table: schemas.SILVER_TABLES[table]},
-        audit=record(
-            table_name=TEXT,
-            batch_id=TEXT,
-            bronze_rows=LONG,
-            silver_rows=LONG,
-            silver_processed_at_utc=TIME,
-        ),
+        findings=record(table_name=TEXT, batch_id=TEXT, bronze_rows=LONG, silver_rows=LONG),
+        time_column="silver_processed_at_utc",
     )
     for table in REGISTER_NAMES
 }
@@ -96,7 +86,7 @@ SILVER = Stage(
     layer="silver",
     name="claims_transformation",
     tables={table: schemas.SILVER_TABLES[table] for table in ("claims", "quarantine_claims")},
-    audit=record(
+    findings=record(
         batch_id=TEXT,
         input_claim_rows=LONG,
         duplicate_claim_rows_removed=LONG,
@@ -105,15 +95,15 @@ SILVER = Stage(
         silver_claim_rows_published=LONG,
         unknown_patient_count=LONG,
         unknown_provider_count=LONG,
-        silver_processed_at_utc=TIME,
     ),
+    time_column="silver_processed_at_utc",
 )
 
 GOLD = Stage(
     layer="gold",
     name="kpi_publish",
     tables={table: record(schema, batch_id=TEXT) for table, schema in schemas.GOLD_TABLES.items()},
-    audit=record(
+    findings=record(
         batch_id=TEXT,
         input_silver_claim_rows=LONG,
         monthly_kpi_rows=LONG,
@@ -122,6 +112,6 @@ GOLD = Stage(
         patient_kpi_rows=LONG,
         total_paid_amount=MONEY_TOTAL,
         high_cost_patient_threshold=DOUBLE,
-        gold_published_at_utc=TIME,
     ),
+    time_column="gold_published_at_utc",
 )

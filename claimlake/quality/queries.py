@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions.money import with_doubles
+from claimlake.operators.counting import row_count_list
 from claimlake.operators.joins import stacked
 from claimlake.quality import diagnostics, profile, registers
 from claimlake.quality.registers import Registers
@@ -25,6 +26,12 @@ def _claims_and_registers(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return claims, Registers(patients, providers)
 
 
+def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each batch brought to each raw table; 0 shows a table that it left out."""
+    names = ("claims", "patients", "providers", "patient_updates", "file_manifests")
+    return row_count_list({name: read_table(spark, data_dir, name) for name in names}, ["batch_id"])
+
+
 def quality_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, each defect count that its senders declared beside the count that we find."""
     observed = profile.observed_issues(*_claims_and_registers(spark, data_dir), by=["batch_id"])

@@ -7,7 +7,7 @@ from claimlake.functions.dates import month_number
 from claimlake.functions.money import total
 from claimlake.functions.numbers import ratio, sum_or_zero
 from claimlake.functions.text import currency, percentage, title
-from claimlake.gold.kpis import MONTH, GoldTables
+from claimlake.gold.kpis import MONTH
 from claimlake.operators.joins import side_by_side
 from claimlake.reports.rankings import top_diagnoses
 
@@ -15,22 +15,24 @@ from claimlake.reports.rankings import top_diagnoses
 TREND_LABELS = {"total_billed_amount": "Billed Amount", "total_paid_amount": "Paid Amount"}
 
 
-def executive_summary(gold: GoldTables) -> DataFrame:
+def executive_summary(
+    monthly: DataFrame, provider_kpis: DataFrame, diagnosis_kpis: DataFrame, patient_kpis: DataFrame
+) -> DataFrame:
     """The headline figures and the costliest diagnosis, in one row.
 
     Patients and providers are counted in their own tables, as monthly counts do not add up.
     """
-    money = gold.monthly_cost_utilization.agg(
+    money = monthly.agg(
         sum_or_zero("claim_count").alias("total_claims"),
         total("total_paid_amount").alias("total_paid_amount"),
         total("total_billed_amount").alias("total_billed_amount"),
     )
-    patients = gold.patient_utilization.agg(
+    patients = patient_kpis.agg(
         F.count("*").alias("unique_patients"),
         F.count_if("high_cost_flag").alias("high_cost_patients"),
     )
-    providers = gold.provider_performance.agg(F.count("*").alias("unique_providers"))
-    costliest = top_diagnoses(gold.diagnosis_cost_utilization, limit=1).select(
+    providers = provider_kpis.agg(F.count("*").alias("unique_providers"))
+    costliest = top_diagnoses(diagnosis_kpis, limit=1).select(
         F.col("diagnosis_code").alias("top_diagnosis_code"),
         F.col("diagnosis_description").alias("top_diagnosis_description"),
         F.col("total_paid_amount").alias("top_diagnosis_paid_amount"),

@@ -32,16 +32,17 @@ def _patients(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE)
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost and volume, and the costliest diagnosis, in one row."""
-    needed = ("patient_id", "provider_id", *kpis.DIAGNOSIS, "billed_amount", "paid_amount")
-    claims = materialize(read_clean_claims(spark, data_dir).select(*needed))
+    keys = ("patient_id", "provider_id", *kpis.MONTH, *kpis.DIAGNOSIS)
+    amounts = ("billed_amount", "paid_amount")
+    claims = materialize(read_clean_claims(spark, data_dir).select(*keys, *amounts))
     money = kpis.measures("claim_count", "total_paid_amount", "total_billed_amount")
-    only_the_needed_figures = kpis.GoldTables(
-        monthly_cost_utilization=claims.agg(*money),
-        provider_performance=claims.select("provider_id").dropna().distinct(),
-        diagnosis_cost_utilization=claims.groupBy(*kpis.DIAGNOSIS).agg(*money),
-        patient_utilization=kpis.flag_high_cost(kpis.patient_totals(claims)),
+    summary = overview.executive_summary(
+        monthly=claims.groupBy(*kpis.MONTH).agg(*money),
+        provider_kpis=claims.select("provider_id").dropna().distinct(),
+        diagnosis_kpis=claims.groupBy(*kpis.DIAGNOSIS).agg(*money),
+        patient_kpis=kpis.flag_high_cost(kpis.patient_totals(claims)),
     )
-    return with_doubles(overview.executive_summary(only_the_needed_figures))
+    return with_doubles(summary)
 
 
 def monthly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:

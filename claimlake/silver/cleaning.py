@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import to_money
 from claimlake.functions.numbers import without_nan
 from claimlake.functions.text import normalise
-from claimlake.operators.dedup import earliest_first, first_per_key
+from claimlake.operators.dedup import earliest_first, first_per_key, latest_first
 from claimlake.quality import rules
 from claimlake.schemas import AMOUNT_COLUMNS
 from claimlake.sources.raw import read_table
@@ -30,6 +30,11 @@ def arrival_order() -> list[Column]:
     return earliest_first("ingestion_timestamp_utc", "source_position")
 
 
+def revision_order() -> list[Column]:
+    """The copies of a claim from its current version back to its oldest."""
+    return latest_first("ingestion_timestamp_utc", "source_position")
+
+
 def is_inpatient() -> Column:
     """Whether a standardised claim is for a hospital stay."""
     return F.col("claim_type") == "inpatient"

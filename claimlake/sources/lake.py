@@ -10,6 +10,7 @@ and whatever a failed attempt left without an audit is replaced by the next atte
 import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.errors import BatchExistsError, MissingDataError
+from claimlake.schemas import TIME, record
 from claimlake.sources import files
 from claimlake.sources.parquet import empty_table, read_parquet
 from claimlake.sources.raw import in_batches
@@ -57,12 +59,18 @@ def _replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the batch run: the tables that it writes per batch, and its audit's schema."""
+    """A step of the batch run: the tables that it writes per batch, and what its audit reports."""
 
     layer: str
     name: str
     tables: Mapping[str, StructType]
-    audit: StructType
+    findings: StructType
+    time_column: str
+
+    @property
+    def audit(self) -> StructType:
+        """The schema of the audit: the findings and the time of the run."""
+        return record(self.findings, **{self.time_column: TIME})
 
 
 @dataclass(frozen=True)
@@ -127,10 +135,10 @@ class Lake:
                 empty_table(self.spark, schema).drop("batch_id").write.parquet(folder)
         return self._read_folders(stage, table, batch_ids)
 
-    def finish(self, stage: Stage, audits: DataFrame) -> None:
+    def finish(self, stage: Stage, findings: DataFrame, run_time: datetime) -> None:
         """Write one audit per batch, which completes the stage for those batches."""
-        documents = audits.to(stage.audit).withColumn("batch", F.col("batch_id"))
-        writer = _replacing_partitions(documents, "batch")
+        audits = findings.withColumn(stage.time_column, F.lit(run_time)).to(stage.audit)
+        writer = _replacing_partitions(audits.withColumn("batch", F.col("batch_id")), "batch")
         writer.options(**JSON_OPTIONS).json(self._audit_path(stage))
 
     def audits(self, stage: Stage, batch_ids: Collection[str] | None = None) -> DataFrame:

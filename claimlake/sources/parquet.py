@@ -26,7 +26,7 @@ def read_parquet(
     if partitions:
         reader, paths = reader.option("basePath", path), [files.join(path, p) for p in partitions]
     try:
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).to(schema)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingDataError(f"no table at {error.getMessageParameters()['path']}") from None
@@ -37,4 +37,4 @@ def save_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Save ``rows`` as the table ``name`` in ``folder``, replacing it, and read them back."""
     path = files.join(folder, name)
     rows.write.mode("overwrite").parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    return read_parquet(rows.sparkSession, path, rows.schema.toNullable())

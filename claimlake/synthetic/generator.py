@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.draws import Draws
 from claimlake.synthetic.defects import plant_defects, write_test_batch
+from claimlake.workspace import tasks_for
 
 # The values that invented rows are drawn from.
 STATES = ("CA", "TX", "FL", "NY", "IL", "PA", "OH", "GA")
@@ -50,8 +51,6 @@ BILLED_RANGES = {
 # How ids are written, from a number that starts at 1.
 PATIENT_ID, PROVIDER_ID, CLAIM_ID, NPI = "PT%07d", "PR%06d", "CLM%09d", "999%07d"
 
-_ROWS_PER_TASK = 2_000_000
-
 
 def _value_for(key: Column, values: dict) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[key]
@@ -77,8 +76,8 @@ class SyntheticBatch:
             raise ValueError("claims need at least one patient and one provider")
 
     def _numbers(self, count: int) -> tuple[DataFrame, Draws]:
-        tasks = max(self.spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
-        return self.spark.range(1, count + 1, numPartitions=tasks), Draws(self.seed, F.col("id"))
+        numbers = self.spark.range(1, count + 1, numPartitions=tasks_for(self.spark, count))
+        return numbers, Draws(self.seed, F.col("id"))
 
     def _years_back(self, draws: Draws, name: str, least: int, most: int) -> Column:
         """A day that lies at least ``least`` and less than ``most`` years before the batch."""

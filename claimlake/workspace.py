@@ -18,6 +18,7 @@ from claimlake.errors import ClaimLakeError
 from claimlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +58,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """A number of tasks for so many rows that keeps every core busy and no task tiny or huge."""
+    return max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_TASK)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

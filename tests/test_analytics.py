@@ -1,16 +1,17 @@
 """Analyses on hand-made cases, and those that SQL cannot state against brute force."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.analytics import hospital_care, queries, sketches
+from claimlake.analytics import development, hospital_care, queries, sketches
 from claimlake.silver.cleaning import read_clean_claims
 from claimlake.sources.raw import read_table
 from tests import brute_force
-from tests.builders import claim, day, silver, stay
+from tests.builders import claim, day, silver, stay, table
 from tests.comparison import assert_same_rows
 
 
@@ -48,6 +49,17 @@ def test_follow_up_runs_from_the_day_after_discharge_to_the_thirtieth(spark):
     assert found[3:] == (2, 42, 2)
 
 
+def test_young_months_are_expected_to_grow_as_older_ones_did(spark):
+    cells = [(1, 0, 100), (1, 1, 50), (1, 2, 30), (2, -1, 80), (2, 0, 120), (3, 0, 60)]
+    triangle = table(
+        spark,
+        "period date, lag_months int, paid_amount decimal(28,2)",
+        [(date(2025, month, 1), lag, paid) for month, lag, paid in cells],
+    )
+    reserves = development.chain_ladder(triangle).select("age_months", "reserve_amount")
+    assert_same_rows(reserves, [(2, 0.0), (1, 200 * 0.2), (0, 60 * 350 / 300 * 1.2 - 60)])
+
+
 def test_flow_rank_solves_its_equations(spark, data_dir, claims):
     visits = sorted(
         (row.patient_id, row.service_date, row.claim_id, row.provider_id)

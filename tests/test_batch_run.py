@@ -147,10 +147,10 @@ def test_a_run_that_fails_in_every_stage_in_turn_ends_as_an_undisturbed_one(
     kept = {}
     for stage, layer_before in ((BRONZE["claims"], "quality"), (SILVER, "bronze"), (GOLD, "silver")):
 
-        def fail_before_the_audit(self, reached, audits, failing=stage):
+        def fail_before_the_audit(self, reached, *audit, failing=stage):
             if reached == failing:
                 raise OSError("storage went away")
-            finish(self, reached, audits)
+            finish(self, reached, *audit)
 
         monkeypatch.setattr(Lake, "finish", fail_before_the_audit)
         with pytest.raises(StageError) as failure:
@@ -161,6 +161,7 @@ def test_a_run_that_fails_in_every_stage_in_turn_ends_as_an_undisturbed_one(
             assert lake.read(stage, table).isEmpty()
         kept = files_in(tmp_path / layer_before) | kept
 
+    assert {row.status for row in batch_run.run_report(lake).collect()} == {"blocked", "unfinished"}
     monkeypatch.undo()
     batch_run.process_batches(lake, raw, RunSettings())
     assert_same_rows(batch_run.run_report(lake), EXPECTED_REPORT)
