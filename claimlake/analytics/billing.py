@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import total
 from claimlake.functions.numbers import ratio
-from claimlake.operators.dedup import first_per_key_counted
+from claimlake.operators.dedup import first_per_key_counted, possibly_repeated
 from claimlake.operators.joins import lookup
 from claimlake.operators.trimming import trim_outliers
 from claimlake.silver.cleaning import CLAIM_STATUSES
@@ -35,17 +35,17 @@ def denial_rates(claims: DataFrame) -> DataFrame:
 
 def repeated_billing(claims: DataFrame) -> DataFrame:
     """The claims that bill a service again, each set against the lowest claim id for it."""
-    billed = materialize(
-        claims.dropna(subset=SAME_SERVICE).select("claim_id", *SAME_SERVICE, "paid_amount")
-    )
+    own = ["claim_id", "paid_amount"]
+    billed = materialize(claims.dropna(subset=SAME_SERVICE).select(*SAME_SERVICE, *own))
+    suspects = materialize(possibly_repeated(billed, SAME_SERVICE))
     originals = (
-        first_per_key_counted(billed, SAME_SERVICE, [F.col("claim_id")], ["claim_id", "paid_amount"])
+        first_per_key_counted(suspects, SAME_SERVICE, [F.col("claim_id")], own)
         .where(F.col("rows_removed") > 0)
         .withColumnsRenamed({"claim_id": "original_claim_id", "paid_amount": "original_paid"})
     )
     both_paid = (F.col("paid_amount") > 0) & (F.col("original_paid") > 0)
     return (
-        lookup(billed, originals, SAME_SERVICE, "inner")
+        lookup(suspects, originals, SAME_SERVICE, "inner")
         .where(F.col("claim_id") != F.col("original_claim_id"))
         .select(
             "claim_id",

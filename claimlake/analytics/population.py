@@ -1,7 +1,6 @@
 """How cost is spread over the insured population and over time."""
 
 from datetime import date
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,39 +14,66 @@ from claimlake.operators.quantiles import order_statistics
 from claimlake.quality.registers import Registers
 from claimlake.workspace import materialize
 
+CUBE_DIMENSIONS = ("service_year", "state", "specialty", "claim_type")
+
+# Every subset of the dimensions in which a patient's claims can differ starts one of these orders.
+_CELL_ORDERS = (
+    ("service_year", "specialty", "claim_type"),
+    ("specialty", "claim_type"),
+    ("claim_type", "service_year"),
+)
+
+
+def _first_cell_marks() -> dict[frozenset[str], Column]:
+    """Per subset of dimensions, whether a row is its patient's first with those values."""
+    marks = {}
+    for order in _CELL_ORDERS:
+        in_order = Window.partitionBy("patient_id").orderBy(*order)
+        is_new = F.row_number().over(in_order) == 1
+        marks[frozenset()] = is_new
+        for length, name in enumerate(order, 1):
+            is_new |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            marks[frozenset(order[:length])] = is_new
+    return marks
+
 
 def cost_cube(claims: DataFrame, registers: Registers) -> DataFrame:
     """Claims, exact patients and money for every subset of year, state, specialty and claim type.
 
-    ``grouping_level`` adds 8, 4, 2 and 1 for the dimensions left out, in that order. A patient has
-    one state, so patient counts add up over states. Only the other three dimensions therefore have
-    to be expanded per patient, which halves the work.
+    ``grouping_level`` adds 8, 4, 2 and 1 for the dimensions left out, in that order.
+
+    A cube with a distinct count would shuffle every row sixteen times. Instead, claims are summed
+    per patient and finest cell, and one of those rows is marked for each coarser cell that the
+    patient is in. Marks add up like money, so only the few finest cells need to be expanded.
     """
-    expanded = ("service_year", "specialty", "claim_type")
     sums = ("claim_count", "total_billed_amount", "total_paid_amount")
-    subsets = [["state", *kept] for size in range(4) for kept in combinations(expanded, size)]
-    level = sum(F.grouping(name) * weight for name, weight in zip(expanded, (8, 2, 1)))
-    own_and_all_states = F.create_map(F.lit(0), "state", F.lit(4), F.lit(None))
+    marks = _first_cell_marks()
+    mark_of = {subset: f"mark_{number}" for number, subset in enumerate(marks)}
+
+    def mark_at(level: int) -> str:
+        kept = {name for name, bit in zip(CUBE_DIMENSIONS, (8, 4, 2, 1)) if not level & bit}
+        return mark_of[frozenset(kept - {"state"})]
+
+    level, is_known = F.grouping_id().cast("int"), F.col("patient_id").isNotNull()
+    patients = F.array(*(F.sum(mark_at(number)) for number in range(16)))[level]
     return (
         lookup(claims, registers.providers.select("provider_id", "specialty"), ["provider_id"])
-        .groupBy("patient_id", *expanded)
-        .agg(*measures(*sums))
         .transform(lookup, registers.patients.select("patient_id", "state"), ["patient_id"])
-        .groupingSets(subsets, "state", *expanded)
+        .groupBy("patient_id", *CUBE_DIMENSIONS)
+        .agg(*measures(*sums))
+        .withColumns({mark_of[subset]: is_first for subset, is_first in marks.items()})
+        .groupBy(*CUBE_DIMENSIONS)
         .agg(
-            level.alias("level"),
-            F.count_distinct("patient_id").alias("unique_patient_count"),
             *(F.sum(name).alias(name) for name in sums),
+            *(F.count_if(is_known & F.col(name)).alias(name) for name in mark_of.values()),
         )
-        .select("*", F.explode(own_and_all_states).alias("state_level", "shown_state"))
-        .groupBy(
-            (F.col("level") + F.col("state_level")).alias("grouping_level"),
-            "service_year",
-            F.col("shown_state").alias("state"),
-            "specialty",
-            "claim_type",
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            level.alias("grouping_level"),
+            patients.alias("unique_patient_count"),
+            *(F.sum(name).alias(name) for name in sums),
         )
-        .agg(*(F.sum(name).alias(name) for name in (sums[0], "unique_patient_count", *sums[1:])))
+        .select("grouping_level", *CUBE_DIMENSIONS, sums[0], "unique_patient_count", *sums[1:])
     )
 
 

@@ -6,6 +6,7 @@ data: it is one aggregation per factor however many providers there are, an unse
 neutral, and the tables can be read by the people who act on the scores.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,52 +19,47 @@ from claimlake.operators.joins import broadcast_if_small, lookup
 from claimlake.workspace import materialize
 
 # From the broadest factor to the narrowest, so that a rare value falls back on its wider group.
-FACTORS = (
-    ("claim_type", "place_of_service"),
-    ("payer",),
-    ("quarters_late",),
-    ("specialty",),
-    ("procedure_code",),
-    ("provider_id",),
-)
-
-# Every value is credited with this many outcomes that went as predicted, which damps rare ones.
+BROAD_FACTORS = {
+    "setting": ("claim_type", "place_of_service"),
+    "payer": ("payer",),
+    "lateness": ("quarters_late",),
+    "specialty": ("specialty",),
+    "procedure": ("procedure_code",),
+}
+FACTORS = BROAD_FACTORS | {"provider": ("provider_id",)}
+
+# Every value is credited with this many outcomes of either kind, which damps the rare values.
 _CREDIBILITY = 4.0
 
 
-def _rated(rows: DataFrame, factor: tuple[str, ...], table: DataFrame) -> DataFrame:
-    return (
-        lookup(rows.withColumn("level", category(*factor)), table, ["level"])
-        .withColumn("odds", F.col("odds") * F.coalesce("relativity", F.lit(1.0)))
-        .select(*rows.columns)
-    )
-
-
-def _probability() -> Column:
-    return F.col("odds") / (1 + F.col("odds"))
+def _rated(rows: DataFrame, overall_odds: float, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``denial_probability`` that the rating tables give."""
+    odds = F.lit(overall_odds)
+    for factor, table in tables.items():
+        rows = lookup(rows, table, [factor])
+        odds *= F.coalesce(f"{factor}_relativity", F.lit(1.0))
+    return rows.withColumn("denial_probability", odds / (1 + odds))
 
 
-def _rating_table(cells: DataFrame, factor: tuple[str, ...]) -> DataFrame:
+def _rating_table(rated: DataFrame, factor: str) -> DataFrame:
     """Per value of the factor, the odds ratio between seen and predicted denials."""
     # Whole millionths add up to the same sum in any order, so reruns agree to the last digit.
-    predicted = F.sum((_probability() * F.col("decided") * 1e6).cast("bigint")) / 1e6
-    decided, denied = F.sum("decided"), F.sum("denied")
+    millionths = (F.col("denial_probability") * F.col("decided") * 1e6).cast("bigint")
 
     def odds(denials: Column) -> Column:
-        return (denials + _CREDIBILITY) / (decided - denials + _CREDIBILITY)
+        return (denials + _CREDIBILITY) / (F.sum("decided") - denials + _CREDIBILITY)
 
-    level = category(*factor).alias("level")
-    return cells.groupBy(level).agg((odds(denied) / odds(predicted)).alias("relativity"))
+    relativity = odds(F.sum("denied")) / odds(F.sum(millionths) / 1e6)
+    return broadcast_if_small(rated.groupBy(factor).agg(relativity.alias(f"{factor}_relativity")))
 
 
 def denial_forecast(claims: DataFrame, providers: DataFrame, cutoff: date) -> DataFrame:
     """Learn from claims decided for services before ``cutoff``; score later and pending claims.
 
-    Only what is known when a claim comes in is used: not its status, allowed or paid amount.
+    Only what is known when a claim comes in is used: not its status, allowed or paid amount. The
+    broad factors are fitted on counts per combination, so only the last one rereads the claims.
     """
     status = F.col("claim_status")
-    was_denied = F.when(status.isin("paid", "denied"), status == "denied")
-    is_scored = (status == "pending") | (F.col("service_date") >= cutoff)
     days_late = F.datediff(utc_date(F.col("ingestion_timestamp_utc")), "service_date")
     examples = materialize(
         claims.where(status.isin("paid", "denied", "pending"))
@@ -71,21 +67,20 @@ def denial_forecast(claims: DataFrame, providers: DataFrame, cutoff: date) -> Da
         .withColumn("quarters_late", F.floor(days_late / 90))
         .select(
             "claim_id",
-            was_denied.alias("was_denied"),
-            is_scored.alias("is_scored"),
-            *(name for factor in FACTORS for name in factor),
+            F.when(status != "pending", status == "denied").alias("was_denied"),
+            ((status == "pending") | (F.col("service_date") >= cutoff)).alias("is_scored"),
+            *(category(*columns).alias(factor) for factor, columns in FACTORS.items()),
         )
     )
-    cells = materialize(
-        examples.where(~F.col("is_scored"))
-        .groupBy(*(name for factor in FACTORS for name in factor))
-        .agg(F.count("*").alias("decided"), F.count_if("was_denied").alias("denied"))
+    training = examples.where(~F.col("is_scored")).withColumns(
+        {"decided": F.lit(1), "denied": F.col("was_denied").cast("int")}
     )
-    decided, denied = cells.agg(sum_or_zero("decided"), sum_or_zero("denied")).first()
-    overall_odds = F.lit((denied + 1) / (decided - denied + 1))
-    cells = cells.withColumn("odds", overall_odds)
-    scored = examples.where("is_scored").withColumn("odds", overall_odds)
+    outcomes = [sum_or_zero(name).alias(name) for name in ("decided", "denied")]
+    combinations = materialize(training.groupBy(*BROAD_FACTORS).agg(*outcomes))
+    decided, denied = combinations.agg(*outcomes).first()
+    overall_odds, tables = (denied + 1) / (decided - denied + 1), {}
     for factor in FACTORS:
-        table = broadcast_if_small(_rating_table(cells, factor))
-        cells, scored = _rated(cells, factor, table), _rated(scored, factor, table)
-    return scored.select("claim_id", "was_denied", _probability().alias("denial_probability"))
+        evidence = combinations if factor in BROAD_FACTORS else training
+        tables[factor] = _rating_table(_rated(evidence, overall_odds, tables), factor)
+    scored = _rated(examples.where("is_scored"), overall_odds, tables)
+    return scored.select("claim_id", "was_denied", "denial_probability")

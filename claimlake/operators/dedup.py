@@ -1,8 +1,8 @@
 """Choosing one row among those that share a key.
 
-An order is a list of expressions that are never null; the row with the lowest values wins. Both
-operators reduce each input partition to one row per key before the shuffle, so a key with any
-number of copies costs no more than any other.
+An order is a list of expressions that are never null; the row with the lowest values wins. Each
+input partition is reduced to its own winners before the shuffle, so a key with any number of
+copies costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.operators.joins import broadcast_if_small, lookup
+
 _END_OF_TIME = 2**63 - 1
 
 
@@ -48,3 +50,14 @@ def first_per_key_counted(
         )
         .select(*keys, "_first.*", "rows_removed")
     )
+
+
+def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and the rare ones that only share their key's hash.
+
+    This spares an exact search for repeats the bulk of the rows, at the price of shuffling eight
+    bytes for each. ``rows`` is read twice.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return lookup(hashed, broadcast_if_small(repeated), ["_hash"], "left_semi").drop("_hash")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField
 
 from claimlake.functions.numbers import ratio, sum_or_zero, without_nan
 from claimlake.functions.text import is_blank
-from claimlake.operators.dedup import first_per_key_counted
+from claimlake.operators.dedup import first_per_key_counted, possibly_repeated
 from claimlake.operators.joins import lookup
 from claimlake.quality import rules
 from claimlake.quality.profile import ROW_IDENTITY
@@ -16,9 +16,9 @@ from claimlake.silver.cleaning import UNKNOWN_CODE, arrival_order, is_inpatient
 
 def duplicate_claims(claims: DataFrame) -> DataFrame:
     """The claims that came more than once, and whether their copies conflict."""
-    repeated_ids = claims.groupBy("claim_id").count().where(F.col("count") > 1)
+    versions = F.count_distinct(F.struct(*CLAIM_CONTENT.names))
     return (
-        lookup(claims, repeated_ids, ["claim_id"], "left_semi")
+        possibly_repeated(claims, ["claim_id"])
         .groupBy(*ROW_IDENTITY)
         .agg(
             F.count("*").alias("copies"),
@@ -29,12 +29,13 @@ def duplicate_claims(claims: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("exact_copy_count"),
-            F.count_distinct(F.struct(*CLAIM_CONTENT.names)).alias("version_count"),
-            (F.count_distinct(F.struct(*CLAIM_CONTENT.names)) > 1).alias("conflicting"),
+            versions.alias("version_count"),
+            (versions > 1).alias("conflicting"),
             F.count_distinct("batch_id").alias("batch_count"),
             F.min("first_position").alias("first_position"),
             F.max("last_position").alias("last_position"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 

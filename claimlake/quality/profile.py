@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.numbers import ratio, sum_or_zero
 from claimlake.functions.text import title
+from claimlake.operators.dedup import possibly_repeated
 from claimlake.operators.joins import lookup, stacked
 from claimlake.quality import rules
 from claimlake.quality.registers import Registers
@@ -25,17 +26,24 @@ PROFILE_CHECKS = (
 ROW_IDENTITY = [name for name in CLAIMS.names if name != "source_position"]
 
 
-def extra_copies(claims: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The ``keys`` that repeat, with the number of rows beyond the first as ``name``."""
+def _extra_copies(claims: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return claims.groupBy(*keys).agg((F.count("*") - 1).alias(name)).where(F.col(name) > 0)
 
 
+def duplicate_rows(claims: DataFrame) -> DataFrame:
+    """Each row that has exact copies, with their number as ``duplicate_claim_rows``.
+
+    Whole rows are compared only where a file names a claim twice.
+    """
+    suspects = possibly_repeated(claims, ["claim_id", "source_file_name"])
+    return _extra_copies(suspects, ROW_IDENTITY, rules.DUPLICATE_ROWS)
+
+
 def observed_issues(claims: DataFrame, registers: Registers, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by``: ``claim_rows``, and the number of rows that fail each of the profile's checks."""
-    copies = extra_copies(claims, ROW_IDENTITY, rules.DUPLICATE_ROWS)
     parts = [
         claims.groupBy(*by).agg(F.count("*").alias("claim_rows"), *rules.defect_counts()),
-        copies.select(*by, rules.DUPLICATE_ROWS),
+        duplicate_rows(claims).select(*by, rules.DUPLICATE_ROWS),
         registers.count_unknown(claims, by),
     ]
     counts = (sum_or_zero(name).alias(name) for name in ("claim_rows", *PROFILE_CHECKS))
@@ -98,7 +106,7 @@ def check_table(claims: DataFrame, registers: Registers) -> DataFrame:
     """The profile's checks and the repeated claim ids, counted over all of ``claims``."""
     parts = [
         observed_issues(claims, registers),
-        extra_copies(claims, ["claim_id"], rules.DUPLICATE_IDS),
+        _extra_copies(claims, ["claim_id"], rules.DUPLICATE_IDS),
     ]
     counts = (sum_or_zero(name).alias(name) for name in (*PROFILE_CHECKS, rules.DUPLICATE_IDS))
     return labelled_checks(stacked(parts).agg(*counts))

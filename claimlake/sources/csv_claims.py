@@ -1,7 +1,7 @@
 """Hand-keyed claims, one CSV record per line.
 
-Spark's CSV reader repairs stray quotes without saying so. A keying error like that must be set
-aside, not guessed at, so lines are matched against the strict form of a record instead.
+Spark's CSV parser repairs stray quotes and drops some control characters without saying so. A keying
+error must be set aside, not guessed at, so lines are split by the strict form of a record instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,35 +14,33 @@ HEADER_START = "claim_id,"
 # Possessive repeats never backtrack, so very long lines take linear time and no stack.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(CLAIM_CONTENT) - 1}}}\z"
-_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_AMOUNT = r"\A *+-?[0-9]++(?:\.[0-9]++)? *+\z"
 
-# The accepted ways to write a day, each with its rewrite to year-month-day.
-_DATE_FORMS = {
-    r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z": "$1-$2-$3",
-    r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z": "$3-$1-$2",
-    r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z": "$1-$2-$3",
-}
+# The accepted ways to write a day, and the rewrite of whichever matched to year-month-day.
+_YEAR, _MONTH, _DAY = "((?!0000)[0-9]{4})", "([0-9]{2})", "([0-9]{2})"
+_DATE_FORMS = (f"{_YEAR}-{_MONTH}-{_DAY}", f"{_MONTH}/{_DAY}/{_YEAR}", f"{_YEAR}{_MONTH}{_DAY}")
+_AS_ISO_DATE = "$1$6$7-$2$4$8-$3$5$9"
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _split(record: Column) -> Column:
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def parse_date(text: Column) -> Column:
     """The day that ``text`` names in an accepted form; null if there is no such day."""
-    text = F.trim(text)
-    rewrites = (
-        F.when(text.rlike(form), F.regexp_replace(text, form, iso))
-        for form, iso in _DATE_FORMS.items()
-    )
-    without_year_zero = F.regexp_replace(F.coalesce(*rewrites), r"\A0000.*", "")
-    return without_year_zero.try_cast(DATE)
+    a_form_or_anything_else = rf"(?s)\A(?:{'|'.join(_DATE_FORMS)}|.*)\z"
+    return F.regexp_replace(F.trim(text), a_form_or_anything_else, _AS_ISO_DATE).try_cast(DATE)
 
 
 def parse_amount(text: Column) -> Column:
     """The number that ``text`` gives in plain decimal notation; null for anything else."""
-    text = F.trim(text)
     return F.when(text.rlike(_AMOUNT), text.try_cast(DOUBLE))
 
 
@@ -52,9 +50,11 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     A ``malformed`` line is null, has a stray quote or has the wrong number of fields, and gets no
     values at all. In other lines ``failed_fields`` counts the unreadable dates and amounts.
     """
-    line = F.coalesce("line_text", F.lit(""))
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {name: _unquoted(F.col("fields")[i]) for i, name in enumerate(CLAIM_CONTENT.names)}
+    line, malformed = F.coalesce("line_text", F.lit("")), F.col("malformed")
+    texts = {
+        name: F.nullif(F.col("fields")[place], F.lit(""))
+        for place, name in enumerate(CLAIM_CONTENT.names)
+    }
     parsers = {DATE: parse_date, DOUBLE: parse_amount}
     typed = {
         field.name: parsers[field.dataType](F.col(field.name))
@@ -63,15 +63,15 @@ def parse_claim_lines(lines: DataFrame) -> DataFrame:
     }
     filled = sum(F.when(F.trim(name) != "", 1).otherwise(0) for name in typed)
     readable = sum(F.col(name).isNotNull().cast("int") for name in typed)
-    malformed = F.col("fields").isNull()
     return (
         lines.where(~line.startswith(HEADER_START))
-        .withColumn("fields", F.when(line.rlike(_RECORD), fields))
+        .withColumn("malformed", ~line.rlike(_RECORD))
+        .withColumn("fields", F.when(~malformed, _split(line)))
         .withColumns(texts)
         .withColumns({"filled": filled, **typed})
         .select(
             *lines.columns,
-            malformed.alias("malformed"),
+            malformed,
             F.when(~malformed, F.col("filled") - readable).alias("failed_fields"),
             *CLAIM_CONTENT.names,
         )

@@ -59,7 +59,8 @@ class KeyedTable:
 
     A merge appends only the rows that win, and reads only key, order and ``remembered`` columns of
     those stored, so its cost follows the increment and not the width of the table. The outcome does
-    not depend on how the rows were split, ordered or repeated.
+    not depend on how the rows were split, ordered or repeated. Set ``null_keys`` if a key can be
+    null.
     """
 
     def __init__(
@@ -71,9 +72,11 @@ class KeyedTable:
         order: Sequence[Column],
         remembered: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        null_keys: bool = False,
     ):
         self._columns = schema.names
-        self._key = F.struct(*keys)
+        # Structs are equal even when their fields are null, but they sort much more slowly.
+        self._key = F.struct(*keys) if null_keys or len(keys) > 1 else F.col(keys[0])
         self._order = [column.alias(f"order_{index}") for index, column in enumerate(order)]
         self._replaced = subset(schema, *keys, *remembered)
         self._log = VersionLog(spark, path, record(schema, replaced=self._replaced), partition_by)

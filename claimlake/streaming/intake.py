@@ -83,9 +83,13 @@ class QualityMonitor(ClaimStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        most_rows_first = [-F.col("claim_rows")]
         self._days = KeyedTable(
-            spark, self.path("daily_quality"), self.SCHEMA, ["ingestion_date"], most_rows_first
+            spark,
+            self.path("daily_quality"),
+            self.SCHEMA,
+            keys=["ingestion_date"],
+            order=[-F.col("claim_rows")],
+            null_keys=True,
         )
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
@@ -98,7 +102,7 @@ class QualityMonitor(ClaimStreamJob):
         return daily.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed_days: DataFrame, increment: int) -> None:
-        """Store the running totals of the days that an increment touched."""
+        """Store the running totals of the days that an increment touched. The highest is newest."""
         self._days.merge(changed_days)
 
     def result(self) -> DataFrame:

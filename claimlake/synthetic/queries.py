@@ -15,7 +15,7 @@ from claimlake.operators.counting import row_counts
 from claimlake.operators.joins import side_by_side
 from claimlake.operators.sampling import sample_exact
 from claimlake.quality import rules
-from claimlake.quality.profile import ROW_IDENTITY, extra_copies, observed_issues
+from claimlake.quality.profile import duplicate_rows, observed_issues
 from claimlake.quality.registers import Registers
 from claimlake.schemas import CLAIMS
 from claimlake.silver.cleaning import read_clean_claims
@@ -64,10 +64,9 @@ def defect_injection(
         spoiled = plant_defects(claims, seed)
         write_test_batch(output_dir, batch_id, spoiled, {}, seed, now())
     written = read_batch_table(spark, output_dir, batch_id, "claims")
-    copies = extra_copies(written, ROW_IDENTITY, "copies")
     observed = side_by_side(
         written.agg(F.count("*").alias("claims_including_duplicates"), *rules.defect_counts()),
-        copies.agg(sum_or_zero("copies").alias(rules.DUPLICATE_ROWS)),
+        duplicate_rows(written).agg(sum_or_zero(rules.DUPLICATE_ROWS).alias(rules.DUPLICATE_ROWS)),
     )
     return _against(observed, spoiled.planted, "quality_check", "claims_including_duplicates")
 

@@ -18,8 +18,8 @@ from tests.comparison import assert_same_rows
 @pytest.fixture
 def lowest(spark, tmp_path) -> KeyedTable:
     """A table that keeps the lowest ``n`` of each ``k``."""
-    schema = record(k=TEXT, n=INT)
-    return KeyedTable(spark, str(tmp_path), schema, ["k"], [F.col("n")], remembered=["n"])
+    schema, order = record(k=TEXT, n=INT), [F.col("n")]
+    return KeyedTable(spark, str(tmp_path), schema, ["k"], order, remembered=["n"], null_keys=True)
 
 
 def merge(spark, target: KeyedTable, *rows: tuple) -> bool:

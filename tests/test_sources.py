@@ -1,6 +1,7 @@
 """Reading hand-keyed CSV, manifests and batch folders that other tools wrote."""
 
 import json
+import random
 from datetime import date
 
 import pandas as pd
@@ -60,6 +61,22 @@ def test_csv_ingest_of_corrupted_lines(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "malformed_lines")), set_aside)
 
 
+def test_csv_ingest_of_random_fields(spark, tmp_path):
+    generator = random.Random(5)
+
+    def noise() -> str:
+        """Made-up text from the characters that CSV parsers treat specially."""
+        return "".join(generator.choices('""",, \\\n\r\t\0#a1', k=generator.randrange(5)))
+
+    def field() -> str:
+        return generator.choice([noise(), *['"' + noise().replace('"', '""') + '"'] * 2])
+
+    texts = (field() + csv_line(text=field(), end=field()).removeprefix("C1") for _ in range(3000))
+    lines = [{"line_id": number, "line_text": text} for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, claim_csv_lines=lines)
+    assert_same_rows(csv_claim_ingest(spark, data_dir), expected_claims(lines))
+
+
 def test_csv_ingest_of_the_sample_lines(spark, medium_dir):
     lines = [row.asDict() for row in read_table(spark, medium_dir, "claim_csv_lines").collect()]
     assert_same_rows(csv_claim_ingest(spark, medium_dir), expected_claims(lines))
