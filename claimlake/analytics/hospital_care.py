@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import total
 from claimlake.functions.numbers import ratio
 from claimlake.gold.kpis import measures
 from claimlake.operators.dedup import first_per_key

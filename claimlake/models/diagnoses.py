@@ -28,7 +28,7 @@ def best_codes(training: DataFrame, cases: DataFrame) -> DataFrame:
     """The likeliest ``code`` for each distinct pair of patient and procedure in ``cases``."""
     everything = training.agg(F.count("*")).scalar()
     shares = broadcast_if_small(
-        training.groupBy("code").count().select("code", (F.col("count") / everything).alias("share"))
+        training.groupBy("code").count().withColumn("share", F.col("count") / everything)
     )
     by_patient = training.groupBy("patient_id", "code").agg(F.count("*").alias("for_patient"))
     by_procedure = broadcast_if_small(

@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType
 from claimlake import schemas
 from claimlake.defaults import REPORTING_DATE, now
 from claimlake.quality.registers import Registers
-from claimlake.schemas import DOUBLE, FLAG, LONG, MONEY_TOTAL, TEXT, TIME, record
+from claimlake.schemas import DOUBLE, FLAG, LONG, MONEY_TOTAL, TEXT, record
 from claimlake.sources.lake import Stage
 
 REGISTER_NAMES = ("patients", "providers")

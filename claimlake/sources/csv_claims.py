@@ -1,7 +1,7 @@
 """Hand-keyed claims, one CSV record per line.
 
-Spark's CSV parser repairs stray quotes and drops some control characters without saying so. A keying
-error must be set aside, not guessed at, so lines are split by the strict form of a record instead.
+Spark's CSV parser repairs stray quotes and drops some control characters without saying so. A
+keying error must be set aside, not guessed at, so lines are split by the strict form of a record.
 """
 
 from pyspark.sql import Column, DataFrame

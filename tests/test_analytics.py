@@ -113,7 +113,8 @@ def test_paid_percentiles_are_amounts_of_nearly_the_right_rank(spark, data_dir,
         if row.paid_amount is not None:
             amounts[row.claim_type].append(float(row.paid_amount))
     estimates = queries.approx_paid_percentiles(spark, data_dir).collect()
-    expected = [(kind, p, len(paid)) for kind, paid in amounts.items() for p in (50, 75, 90, 95, 99)]
+    points = (50, 75, 90, 95, 99)
+    expected = [(kind, point, len(paid)) for kind, paid in amounts.items() for point in points]
     assert_same_rows([row[:3] for row in estimates], expected)
     for kind, point, count, estimate in estimates:
         assert estimate in amounts[kind]

@@ -145,7 +145,8 @@ def test_a_run_that_fails_in_every_stage_in_turn_ends_as_an_undisturbed_one(
 ):
     lake, finish = Lake(spark, str(tmp_path)), Lake.finish
     kept = {}
-    for stage, layer_before in ((BRONZE["claims"], "quality"), (SILVER, "bronze"), (GOLD, "silver")):
+    stage_after = {"quality": BRONZE["claims"], "bronze": SILVER, "silver": GOLD}
+    for layer_before, stage in stage_after.items():
 
         def fail_before_the_audit(self, reached, *audit, failing=stage):
             if reached == failing:

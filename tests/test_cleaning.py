@@ -12,7 +12,17 @@ from claimlake.quality.registers import Registers
 from claimlake.schemas import CLAIMS
 from claimlake.silver import cleaning, queries
 from claimlake.silver.accounting import cleaning_counts
-from tests.builders import claim, day, later, patient, provider, raw_table, silver, stay, write_tables
+from tests.builders import (
+    claim,
+    day,
+    later,
+    patient,
+    provider,
+    raw_table,
+    silver,
+    stay,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -108,7 +118,8 @@ def test_monthly_table_keeps_undated_claims_and_never_divides_by_zero(claims):
 
 def test_threshold_is_interpolated_between_patient_totals(claims):
     flagged = kpis.flag_high_cost(kpis.patient_totals(cleaning.clean_claims(claims)))
-    assert_same_rows(flagged, [("P1", 900, 720, True), ("P2", 0, 720, False), ("P3", 0, 720, False)])
+    expected = [("P1", 900, 720, True), ("P2", 0, 720, False), ("P3", 0, 720, False)]
+    assert_same_rows(flagged, expected)
 
 
 def test_equal_totals_are_all_high_cost(spark):
@@ -129,7 +140,8 @@ def test_a_repeated_register_id_is_refused_even_without_claims(spark, claims):
 def test_verification_notices_a_table_that_lost_money(claims, registers):
     cleaned = cleaning.clean_claims(claims)
     gold = kpis.gold_tables(cleaned, registers)
-    short = gold._replace(provider_performance=gold.provider_performance.where("provider_id > 'R1'"))
+    one_provider = gold.provider_performance.where("provider_id > 'R1'")
+    short = gold._replace(provider_performance=one_provider)
     assert verify_gold(cleaned, short).first().totals_agree is False
 
 

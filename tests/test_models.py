@@ -23,7 +23,6 @@ CUTOFF = date(2025, 7, 1)
 def test_expected_cost_is_the_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     members = read_table(spark, data_dir, "patients").dropna(subset=["date_of_birth", "risk_score"])
-    fitted = {row.patient_id: row for row in queries.risk_cost_regression(spark, data_dir).collect()}
     inputs = {
         row.patient_id: (1, row.risk_score, (REPORTING_DATE - row.date_of_birth).days // 365)
         for row in members.collect()
@@ -33,7 +32,7 @@ def test_expected_cost_is_the_least_squares_fit(spark, request, folder):
     design, paid = np.array(list(inputs.values())), [float(spent.get(p) or 0) for p in inputs]
     solution = (design @ np.linalg.lstsq(design, paid)[0]).tolist()
     expected = [(p, own, fit, own - fit > 0.01) for p, own, fit in zip(inputs, paid, solution)]
-    assert_same_rows(fitted.values(), expected)
+    assert_same_rows(queries.risk_cost_regression(spark, data_dir), expected)
 
 
 def test_least_squares_with_constant_and_collinear_features(spark):
@@ -47,7 +46,7 @@ def test_high_cost_forecast_holds_for_patients_it_never_saw(spark, medium_dir):
     test = queries.high_cost_prediction(spark, medium_dir).where("is_test").toPandas()
     assert len(test) >= 300
     assert area_under_curve(test.became_high_cost, test.high_cost_probability) >= 0.70
-    assert test.high_cost_probability.mean() == pytest.approx(test.became_high_cost.mean(), abs=0.06)
+    assert abs(test.high_cost_probability.mean() - test.became_high_cost.mean()) <= 0.06
 
 
 def test_high_cost_forecast_sees_neither_test_outcomes_nor_the_later_year(spark):
@@ -144,7 +143,9 @@ def test_segments_are_tight_stable_and_ordered_by_cost(spark, medium_dir):
     assert dict(again.select("patient_id", "segment").collect()) == patients.segment.to_dict()
 
 
-@pytest.mark.parametrize("amounts", [[5.0, 5.0], [5.0, 5.0, 5.01, 900.0], [1.0, 1.01, 1.02, 2, 1e9]])
+@pytest.mark.parametrize(
+    "amounts", [[5.0, 5.0], [5.0, 5.0, 5.01, 900.0], [1.0, 1.01, 1.02, 2.0, 1e9]]
+)
 def test_few_distinct_patients_get_a_segment_each(spark, amounts):
     rows = [claim(patient_id=f"P{n}", paid_amount=paid) for n, paid in enumerate(amounts)]
     found = segments.segment_patients(silver(spark, rows)).select("patient_id", "segment")

@@ -31,7 +31,8 @@ def test_percentiles_equal_numpys_in_every_group(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     points = {f"p{p}": Decimal(p) / 100 for p in (0, 25, 50, 90, 100)}
-    found = quantiles.percentiles(table(spark, "g string, x double", rows), F.col("x"), points, ["g"])
+    values = table(spark, "g string, x double", rows)
+    found = quantiles.percentiles(values, F.col("x"), points, ["g"])
     shares = [float(point) for point in points.values()]
     assert_same_rows(found, [(g, *np.quantile(v, shares).tolist()) for g, v in groups.items()])
 

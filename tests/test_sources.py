@@ -17,7 +17,16 @@ from claimlake.sources.lake import batch_folder, batch_of_folder
 from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import read_table
 from tests import brute_force
-from tests.builders import LOADED, claim, manifest, patient, provider, raw_table, table, write_tables
+from tests.builders import (
+    LOADED,
+    claim,
+    manifest,
+    patient,
+    provider,
+    raw_table,
+    table,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -26,11 +35,12 @@ def csv_line(day: str = "2025-03-09", text: str = "Cough", amount: str = "1.50",
 
 
 # Made-up lines, most of them corrupted on purpose.
-DAYS = ["03/09/2025", " 20250309 ", "2025-02-30", "2025-3-9", "0000-01-01", "soon", " ", "1582-10-10"]
+GOOD_DAYS = ["03/09/2025", " 20250309 ", "1582-10-10"]
+BAD_DAYS = ["2025-02-30", "2025-3-9", "0000-01-01", "soon", " "]
 AMOUNTS = [" -5 ", "5.", ".5", "+5", "1e3", "NaN", '"$1,200.00"', "(5.00)", "\t5", '"5\n"', '"7"']
 TEXTS = ['"a, ""b"" \\"', '""', '""""', 'a"b', '"a"b', '"open', ' "a"', "a\\", '"a\nb"', " pad "]
 LINES = [
-    *(csv_line(day=day) for day in DAYS),
+    *(csv_line(day=day) for day in GOOD_DAYS + BAD_DAYS),
     *(csv_line(amount=amount) for amount in AMOUNTS),
     *(csv_line(text=text) for text in TEXTS),
     *(csv_line(end=end) for end in ("", "a,b", '"x', "ward\n")),

@@ -11,7 +11,17 @@ from claimlake.sources import files
 from claimlake.streaming.intake import BronzeIngest, ClaimValidation, QualityMonitor
 from claimlake.streaming.runner import ClaimStreamJob
 from claimlake.streaming.tracking import MonthlyKpis, PendingSettlement
-from tests.builders import LOADED, NAN, claim, day, later, patient, provider, raw_table, write_claims
+from tests.builders import (
+    LOADED,
+    NAN,
+    claim,
+    day,
+    later,
+    patient,
+    provider,
+    raw_table,
+    write_claims,
+)
 from tests.comparison import assert_same_rows
 
 

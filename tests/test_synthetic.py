@@ -88,7 +88,8 @@ def test_load_test_batch_has_the_given_size_and_is_written_once(spark, small_dir
 def test_claim_sample_is_exact_and_spread_over_the_batches(spark, medium_dir, empty_dir):
     sample = queries.exact_claim_sample(spark, medium_dir)
     drawn = sample.collect()
-    claims = with_doubles(read_clean_claims(spark, medium_dir)).select(sample.columns[:-1]).collect()
+    population = with_doubles(read_clean_claims(spark, medium_dir))
+    claims = population.select(sample.columns[:-1]).collect()
     assert len(set(drawn)) == len(drawn) == round(len(claims) * 0.015)
     assert set(drawn) <= {(*row, len(claims)) for row in claims}
     per_batch = Counter(row.batch_id for row in drawn)
