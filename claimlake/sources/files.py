@@ -9,7 +9,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files and folders directly in ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
 def subfolders_with(spark: SparkSession, folder: str, file_pattern: str) -> list[str]:
     """The sorted names of the subfolders of ``folder`` that hold a file matching the pattern."""
     file_system, pattern = _resolve(spark, join(folder, "*", file_pattern))

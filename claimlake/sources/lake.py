@@ -29,6 +29,9 @@ JSON_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
+# Audits are tiny, but creating a file is slow on most storage, so several tasks share the work.
+_AUDIT_WRITERS = 8
+
 # How Spark spells a value in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_IN_FOLDERS = "__HIVE_DEFAULT_PARTITION__"
@@ -129,16 +132,15 @@ class Lake:
         self.require_new(stage, batch_ids)
         schema, path = stage.tables[table], self.table_path(stage, table)
         _replacing_partitions(in_batches(rows, batch_ids).to(schema), "batch_id").parquet(path)
-        for batch_id in batch_ids:
-            folder = files.join(path, batch_folder(batch_id))
-            if not files.exists(self.spark, folder):
-                empty_table(self.spark, schema).drop("batch_id").write.parquet(folder)
+        for folder in set(map(batch_folder, batch_ids)) - files.names_in(self.spark, path):
+            empty_table(self.spark, schema).drop("batch_id").write.parquet(files.join(path, folder))
         return self._read_folders(stage, table, batch_ids)
 
     def finish(self, stage: Stage, findings: DataFrame, run_time: datetime) -> None:
         """Write one audit per batch, which completes the stage for those batches."""
         audits = findings.withColumn(stage.time_column, F.lit(run_time)).to(stage.audit)
-        writer = _replacing_partitions(audits.withColumn("batch", F.col("batch_id")), "batch")
+        filed = audits.withColumn("batch", F.col("batch_id")).repartition(_AUDIT_WRITERS, "batch")
+        writer = _replacing_partitions(filed, "batch")
         writer.options(**JSON_OPTIONS).json(self._audit_path(stage))
 
     def audits(self, stage: Stage, batch_ids: Collection[str] | None = None) -> DataFrame:
