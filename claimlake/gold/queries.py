@@ -74,8 +74,8 @@ def high_cost_cohort_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_study(study: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     stamped = study.withColumn("study_published_at_utc", F.lit(now()))
-    stored = save_parquet(stamped, output_dir or scratch_folder(study.sparkSession), name)
-    return with_doubles(stored.select(*study.columns))
+    folder = output_dir or scratch_folder(study.sparkSession)
+    return with_doubles(save_parquet(stamped, folder, name, replace=True).select(*study.columns))
 
 
 def high_cost_utilization_study(

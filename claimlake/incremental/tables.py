@@ -90,7 +90,7 @@ class MonthlyStore:
         claims = keyed(source.silver()).join(keyed(touched), "month", "left_semi")
         figures = keyed(monthly_cost_utilization(claims)).drop(*MONTH)
         restated = keyed(touched).join(figures, "month", "left")
-        return self.table.merge(restated.withColumn("source_version", F.lit(current).cast(LONG)))
+        return self.table.merge(restated.withColumn("source_version", F.lit(current)))
 
     def read(self) -> DataFrame:
         """The months that have claims."""

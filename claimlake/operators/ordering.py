@@ -48,8 +48,9 @@ def with_previous(
         .select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_handed_over"))
     )
     within_slice = Window.partitionBy("_slice").orderBy("_place")
+    slice_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     return (
-        sliced.withColumn("_before", F.lag(carried).over(within_slice))
+        slice_per_task.withColumn("_before", F.lag(carried).over(within_slice))
         .join(F.broadcast(one_per_slice), "_slice")
         .select(*rows.columns, F.coalesce("_before", "_handed_over").alias("previous"))
     )

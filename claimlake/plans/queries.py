@@ -132,8 +132,7 @@ def catalog_refresh(
 
 def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the Gold tables of all batches together, export them as CSV, and describe the files."""
-    output_dir, run = output_dir or scratch_folder(spark), RunSettings()
-    gold_dir = files.join(output_dir, "gold_all_batches")
+    gold_dir, run = scratch_folder(spark), RunSettings()
     registers = Registers(*read_tables(spark, data_dir, *REGISTER_NAMES))
     with cached(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS)) as claims:
         tables = gold_tables(claims, registers)._asdict()
@@ -143,5 +142,5 @@ def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
         run_together(spark, *writes)
     sources = {name: files.join(gold_dir, name) for name in tables}
-    exported = export_gold(spark, sources, files.join(output_dir, "csv"), run.run_time)
+    exported = export_gold(spark, sources, output_dir or scratch_folder(spark), run.run_time)
     return with_doubles(exported.drop("source", "destination"))

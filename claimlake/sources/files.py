@@ -19,6 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``; 0 if there is nothing."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of the files and folders directly in ``folder``."""
     file_system, location = _resolve(spark, folder)

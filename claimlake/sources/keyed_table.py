@@ -1,10 +1,11 @@
 """Tables that grow by increments, on plain Parquet.
 
-Each increment is a folder, ``version=<n>``, that counts once a marker file is in it. Nothing that
-counts is ever rewritten, so a job that stops half-way leaves the previous state readable.
+Each increment is a new folder that counts once a marker file is in it. Nothing is ever rewritten or
+removed, so a job that stops half-way leaves the previous state readable.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.operators.dedup import first_per_key
-from claimlake.schemas import LONG, record, subset
+from claimlake.operators.joins import broadcast_if_small, prefilter
+from claimlake.schemas import LONG, TEXT, record, subset
 from claimlake.sources import files
 from claimlake.sources.parquet import read_parquet
 
 _COMMITTED = "_COMMITTED"
 _COMMITTED_IN_FULL = "_COMMITTED_IN_FULL"
 
+# From this size on, an extra job that may spare the table a shuffle pays for itself.
+LARGE_TABLE_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class VersionLog:
@@ -29,38 +34,46 @@ class VersionLog:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def versions(self, marker: str = _COMMITTED) -> list[int]:
-        """The committed versions, oldest first."""
-        folders = files.subfolders_with(self.spark, self.path, f"{marker}*")
-        return sorted(int(folder.removeprefix("version=")) for folder in folders)
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given versions, by default all committed ones, with their ``version``."""
-        folders = [f"version={n}" for n in (self.versions() if versions is None else versions)]
-        return read_parquet(self.spark, self.path, record(self.schema, version=LONG), folders)
+    def folders(self, marker: str = _COMMITTED) -> dict[int, str]:
+        """The folder of each committed version."""
+        names = files.subfolders_with(self.spark, self.path, f"{marker}*")
+        return {int(name.removeprefix("commit=").partition("_")[0]): name for name in names}
 
-    def write(self, version: int, rows: DataFrame, marker: str = _COMMITTED) -> bool:
-        """Store and commit a version. Tells whether the table changed.
+    @property
+    def version(self) -> int:
+        """A number that rises with every change; 0 for an empty table."""
+        return max(self.folders(), default=0)
 
-        It does not if the version is already committed, so a retry is safe, or has no rows.
-        """
-        if version in self.versions():
-            return False
-        folder = files.join(self.path, f"version={version}")
-        rows.to(self.schema).write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
-        if self.read([version]).isEmpty():
+    @property
+    def is_large(self) -> bool:
+        """Whether shuffling the table is worth avoiding."""
+        return files.size_of(self.spark, self.path) >= LARGE_TABLE_BYTES
+
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
+        """The rows in the given folders, by default all committed ones, with their ``version``."""
+        folders = self.folders().values() if folders is None else folders
+        stored = record(self.schema, version=LONG, commit=TEXT)
+        return read_parquet(self.spark, self.path, stored, list(folders)).drop("commit")
+
+    def append(self, rows: DataFrame, marker: str = _COMMITTED) -> bool:
+        """Commit ``rows`` as the next version if there are any, and tell whether there were."""
+        version = self.version + 1
+        folder = f"commit={version:06d}_{uuid.uuid4().hex}"
+        numbered = rows.to(self.schema).withColumn("version", F.lit(version).cast(LONG))
+        numbered.write.partitionBy(*self.partition_by).parquet(files.join(self.path, folder))
+        if self.read([folder]).isEmpty():
             return False
-        files.touch(self.spark, files.join(folder, marker))
+        files.touch(self.spark, files.join(self.path, folder, marker))
         return True
 
 
 class KeyedTable:
     """A stored table with one row per key: the first in ``order`` of all rows ever merged.
 
-    A merge appends only the rows that win, and reads only key, order and ``remembered`` columns of
-    those stored, so its cost follows the increment and not the width of the table. The outcome does
-    not depend on how the rows were split, ordered or repeated. Set ``null_keys`` if a key can be
-    null.
+    A merge appends only the rows that win. Of the stored rows it reads only the key, the order and
+    the ``remembered`` columns, and for a small increment it shuffles only those that it may
+    replace. The outcome does not depend on how the rows were split, ordered or repeated. Set
+    ``null_keys`` if a key can be null.
     """
 
     def __init__(
@@ -74,58 +87,66 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
         null_keys: bool = False,
     ):
-        self._columns = schema.names
-        # Structs are equal even when their fields are null, but they sort much more slowly.
+        self._schema, self._keys = schema, keys
+        # Structs are equal even when their fields are null, but they sort more slowly.
         self._key = F.struct(*keys) if null_keys or len(keys) > 1 else F.col(keys[0])
-        self._order = [column.alias(f"order_{index}") for index, column in enumerate(order)]
+        self._order = order
         self._replaced = subset(schema, *keys, *remembered)
         self._log = VersionLog(spark, path, record(schema, replaced=self._replaced), partition_by)
 
     @property
     def version(self) -> int:
         """A number that rises with every change; 0 for an empty table."""
-        return max(self._log.versions(), default=0)
+        return self._log.version
+
+    def _live_folders(self) -> list[str]:
+        base = max(self._log.folders(_COMMITTED_IN_FULL), default=0)
+        return [name for version, name in sorted(self._log.folders().items()) if version >= base]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        base = max(self._log.versions(_COMMITTED_IN_FULL), default=0)
-        live = [version for version in self._log.versions() if version >= base]
+        live = self._live_folders()
         rows = self._log.read(live)
         if len(live) > 1:
-            replacements = (
-                self._log.read(live[1:])
-                .where(F.col("replaced").isNotNull())
-                .select(self._key.alias("_key"), F.col("version").alias("_replaced_in"))
-            )
+            replacing = self._log.read(live[1:]).where(F.col("replaced").isNotNull())
+            replacing = replacing.select(*self._keys, F.col("version").alias("_replaced_in"))
+            if self._log.is_large:
+                replacing = broadcast_if_small(replacing)
+            replacements = replacing.select(self._key.alias("_key"), "_replaced_in")
             outdated = (self._key == F.col("_key")) & (F.col("version") < F.col("_replaced_in"))
             rows = rows.join(replacements, outdated, "left_anti")
-        return rows.select(*self._columns)
+        return rows.to(self._schema)
 
     def highest(self, column: str) -> int:
-        """The greatest value of a counter column; 0 for an empty table."""
-        return self.read().agg(F.max(column)).first()[0] if self.version else 0
+        """The greatest value of a column that rises with every merge; 0 for an empty table."""
+        newest = self._live_folders()[-1:]
+        return self._log.read(newest).agg(F.max(column)).first()[0] if newest else 0
 
     def merge(self, rows: DataFrame) -> bool:
         """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did."""
+
+        def best_of(candidates: DataFrame) -> DataFrame:
+            return first_per_key(candidates.withColumn("_key", self._key), ["_key"], self._order)
+
+        rows, stored = rows.to(self._schema), self._log.read(self._live_folders())
+        if self._log.is_large:
+            stored = prefilter(stored, self._key, rows)
         rank = F.struct(*self._order)
-        arrivals = first_per_key(rows.withColumn("_key", self._key), ["_key"], self._order)
-        stored = self.read().select(
-            self._key.alias("_key"),
-            rank.alias("_stored_rank"),
-            F.struct(*self._replaced.names).alias("replaced"),
+        holders = best_of(stored).select(
+            "_key", rank.alias("_rank_to_beat"), F.struct(*self._replaced.names).alias("replaced")
         )
-        wins = F.coalesce(rank < F.col("_stored_rank"), F.lit(True))
-        return self._log.write(self.version + 1, arrivals.join(stored, "_key", "left").where(wins))
+        wins = F.coalesce(rank < F.col("_rank_to_beat"), F.lit(True))
+        return self._log.append(best_of(rows).join(holders, "_key", "left").where(wins))
 
     def changes(self, since: int) -> DataFrame:
         """The key and remembered columns of all that changed after version ``since``.
 
         ``sign`` is 1 for a row that came in and -1 for a row that it replaced.
         """
-        merges = set(self._log.versions()) - set(self._log.versions(_COMMITTED_IN_FULL))
+        merges = self._log.folders().items() - self._log.folders(_COMMITTED_IN_FULL).items()
         both = F.create_map(F.lit(1), F.struct(*self._replaced.names), F.lit(-1), "replaced")
         return (
-            self._log.read(sorted(version for version in merges if version > since))
+            self._log.read(name for version, name in merges if version > since)
             .select(F.explode(both).alias("sign", "row"))
             .where(F.col("row").isNotNull())
             .select("row.*", "sign")
@@ -134,4 +155,4 @@ class KeyedTable:
     def compact(self) -> None:
         """Store the current rows as one version, so that readers can skip all earlier ones."""
         rows = self.read().withColumn("replaced", F.lit(None).cast(self._replaced))
-        self._log.write(self.version + 1, rows, _COMMITTED_IN_FULL)
+        self._log.append(rows, _COMMITTED_IN_FULL)

@@ -33,8 +33,11 @@ def read_parquet(
         raise
 
 
-def save_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Save ``rows`` as the table ``name`` in ``folder``, replacing it, and read them back."""
+def save_parquet(rows: DataFrame, folder: str, name: str, replace: bool = False) -> DataFrame:
+    """Save ``rows`` as the table ``name`` in ``folder``, and read them back.
+
+    An existing table is an error, unless replacing it is the point of the job.
+    """
     path = files.join(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema.toNullable())

@@ -15,7 +15,6 @@ from claimlake.quality.registers import Registers
 from claimlake.schemas import BRONZE_TABLES, CLAIMS, DATE, DOUBLE, LONG, TEXT, record
 from claimlake.sources.keyed_table import KeyedTable, VersionLog
 from claimlake.sources.parquet import read_parquet
-from claimlake.sources.raw import batch_ids_in, in_batches
 from claimlake.streaming.runner import ClaimStreamJob
 from claimlake.workspace import cached
 
@@ -39,8 +38,8 @@ class BronzeIngest(ClaimStreamJob):
 class ClaimValidation(ClaimStreamJob):
     """Send each delivered row to exactly one of the tables ``accepted`` and ``rejected``.
 
-    Rows with the same source position are one delivery. They also share their batch, so only the
-    stored positions of the increment's own batches need to be searched for repeats.
+    Rows with the same source position are one delivery. Only stored positions within the
+    increment's own range are searched for repeats, which lets Parquet skip the older files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registers: Registers):
@@ -50,20 +49,21 @@ class ClaimValidation(ClaimStreamJob):
         self.rejected = VersionLog(spark, self.path("rejected"), record(CLAIMS, reasons=TEXT))
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
-        return claims.writeStream.foreachBatch(self.apply)
+        return claims.writeStream.foreachBatch(lambda rows, _: self.apply(rows))
 
-    def apply(self, claims: DataFrame, increment: int) -> None:
+    def apply(self, claims: DataFrame) -> None:
         """Route one increment. After a failure, a second call completes what is missing."""
         stored = stacked([self.accepted.read(), self.rejected.read()])
-        seen = in_batches(stored, batch_ids_in(claims)).select("source_position")
+        first, last = claims.agg(F.min("source_position"), F.max("source_position")).first()
+        seen = stored.select("source_position").where(F.col("source_position").between(first, last))
         deliveries = first_per_key(claims, ["source_position"], [F.col("source_position")])
         faults = rules.quarantine_rules() | {
             check: F.col(check) for check in (rules.UNKNOWN_PATIENT, rules.UNKNOWN_PROVIDER)
         }
         new = self._registers.flag_unknown(deliveries.join(seen, "source_position", "left_anti"))
         with cached(new.withColumn("reasons", names_that_hold(faults))) as judged:
-            self.accepted.write(increment, judged.where(F.col("reasons").isNull()))
-            self.rejected.write(increment, judged.where(F.col("reasons").isNotNull()))
+            self.accepted.append(judged.where(F.col("reasons").isNull()))
+            self.rejected.append(judged.where(F.col("reasons").isNotNull()))
 
     def result(self) -> DataFrame:
         return self.rejected.read().drop("version")
@@ -99,9 +99,9 @@ class QualityMonitor(ClaimStreamJob):
             *rules.defect_counts(),
             ratio(F.count_if(rules.is_defective()), F.count("*")).alias("defect_rate"),
         )
-        return daily.writeStream.outputMode("update").foreachBatch(self.apply)
+        return daily.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.apply(rows))
 
-    def apply(self, changed_days: DataFrame, increment: int) -> None:
+    def apply(self, changed_days: DataFrame) -> None:
         """Store the running totals of the days that an increment touched. The highest is newest."""
         self._days.merge(changed_days)
 

@@ -2,7 +2,8 @@
 
 No job sets a watermark. Claim files come months late and must still count, so nothing may be
 dropped as late. What a job must remember per claim is therefore kept in stored tables, and never in
-executor state that would grow without end.
+executor state that would grow without end. Applying an increment to those tables a second time
+changes no result, which makes a restart safe wherever the job stopped.
 """
 
 from abc import ABC, abstractmethod

@@ -10,7 +10,7 @@ from claimlake.functions.numbers import floor_divide, sum_or_zero
 from claimlake.gold.kpis import MONTH
 from claimlake.incremental.tables import SilverStore
 from claimlake.operators.dedup import first_per_key
-from claimlake.operators.joins import lookup, stacked
+from claimlake.operators.joins import lookup, prefilter, stacked
 from claimlake.schemas import AMOUNT_COLUMNS, CLAIMS, INT, LONG, MONEY_TOTAL, TEXT, record, subset
 from claimlake.silver import cleaning
 from claimlake.sources.keyed_table import KeyedTable, VersionLog
@@ -51,9 +51,9 @@ class MonthlyKpis(ClaimStreamJob):
         )
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
-        return claims.writeStream.foreachBatch(self.apply)
+        return claims.writeStream.foreachBatch(lambda rows, _: self.apply(rows))
 
-    def apply(self, claims: DataFrame, increment: int) -> None:
+    def apply(self, claims: DataFrame) -> None:
         """Merge one increment, then post all changes that the months do not reflect yet."""
         self.claims.merge(cleaning.cleaned_or_quarantined(claims))
         posted, current = self.months.highest("source_version"), self.claims.version
@@ -76,7 +76,7 @@ class MonthlyKpis(ClaimStreamJob):
             .agg(
                 *(sum_or_zero(name).alias(name) for name in self._COUNTS),
                 *(total(name).alias(name) for name in self._TOTALS),
-                F.lit(current).cast(LONG).alias("source_version"),
+                F.lit(current).alias("source_version"),
             )
         )
 
@@ -127,7 +127,7 @@ class PendingSettlement(ClaimStreamJob):
         outcome=TEXT,
         decision_position=LONG,
         days_to_decision=INT,
-        increment=LONG,
+        source_version=LONG,
     )
 
     def __init__(self, spark: SparkSession, folder: str, deadline_days: int = 90):
@@ -137,22 +137,29 @@ class PendingSettlement(ClaimStreamJob):
             spark, self.path("status_events"), subset(CLAIMS, "claim_id", "claim_status", *_ARRIVAL)
         )
         self.outcomes = KeyedTable(
-            spark, self.path("settlements"), self.SCHEMA, ["claim_id"], [-F.col("increment")]
+            spark, self.path("settlements"), self.SCHEMA, ["claim_id"], [-F.col("source_version")]
         )
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
-        events = cleaning.standardise(claims).where(
-            F.col("claim_status").isin(*cleaning.CLAIM_STATUSES)
-            & F.col("ingestion_timestamp_utc").isNotNull()
+        events = (
+            cleaning.standardise(claims)
+            .select(*self.events.schema.names)
+            .where(F.col("claim_status").isin(*cleaning.CLAIM_STATUSES))
+            .dropna(subset=["ingestion_timestamp_utc"])
         )
-        return events.select(*self.events.schema.names).writeStream.foreachBatch(self.apply)
+        return events.writeStream.foreachBatch(lambda rows, _: self.apply(rows))
 
-    def apply(self, events: DataFrame, increment: int) -> None:
+    def apply(self, events: DataFrame) -> None:
         """Log one increment's events, and settle the claims that they are about."""
-        self.events.write(increment, events)
-        mentioned = self.events.read([increment]).select("claim_id").distinct()
-        outcomes = settlements(self.events.read(), mentioned, self._deadline_days)
-        self.outcomes.merge(outcomes.withColumn("increment", F.lit(increment).cast(LONG)))
+        if not self.events.append(events):
+            return
+        version, folder = max(self.events.folders().items())
+        mentioned = self.events.read([folder]).select("claim_id").distinct()
+        history = self.events.read()
+        if self.events.is_large:
+            history = prefilter(history, F.col("claim_id"), mentioned)
+        outcomes = settlements(history, mentioned, self._deadline_days)
+        self.outcomes.merge(outcomes.withColumn("source_version", F.lit(version)))
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().drop("increment")
+        return self.outcomes.read().drop("source_version")

@@ -6,6 +6,7 @@ import pytest
 
 from claimlake.errors import RepeatedKeyError
 from claimlake.gold import kpis
+from claimlake.gold.queries import high_cost_diagnosis_drivers
 from claimlake.gold.verification import verify_gold
 from claimlake.quality.profile import check_table
 from claimlake.quality.registers import Registers
@@ -145,6 +146,15 @@ def test_verification_notices_a_table_that_lost_money(claims, registers):
     assert verify_gold(cleaned, short).first().totals_agree is False
 
 
+def test_a_saved_study_replaces_the_one_before(spark, tmp_path):
+    for code in ("old", "new"):
+        data_dir = write_tables(tmp_path / code, claims=[claim(diagnosis_code=code)])
+        high_cost_diagnosis_drivers(spark, data_dir, str(tmp_path))
+    (stored,) = spark.read.parquet(str(tmp_path / "high_cost_diagnosis_drivers")).collect()
+    assert stored.diagnosis_code == "new"
+    assert stored.study_published_at_utc is not None
+
+
 def test_an_empty_quarantine_is_stored_with_all_columns(spark, tmp_path):
     data_dir = write_tables(tmp_path / "raw", claims=[claim()])
     assert queries.quarantine_claims(spark, data_dir, str(tmp_path)).isEmpty()

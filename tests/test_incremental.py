@@ -8,16 +8,18 @@ from claimlake.gold.kpis import monthly_cost_utilization
 from claimlake.incremental.tables import MemberStore, MonthlyStore, SilverStore
 from claimlake.schemas import INT, TEXT, record
 from claimlake.silver import cleaning
-from claimlake.sources import files
+from claimlake.sources import files, keyed_table
 from claimlake.sources.keyed_table import KeyedTable
 from claimlake.sources.raw import read_table
 from tests.builders import claim, day, later, patient, raw_table, table
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture
-def lowest(spark, tmp_path) -> KeyedTable:
-    """A table that keeps the lowest ``n`` of each ``k``."""
+@pytest.fixture(params=["small", "large"])
+def lowest(spark, tmp_path, request, monkeypatch) -> KeyedTable:
+    """A table that keeps the lowest ``n`` of each ``k``, handled as a small or as a large one."""
+    if request.param == "large":
+        monkeypatch.setattr(keyed_table, "LARGE_TABLE_BYTES", 1)
     schema, order = record(k=TEXT, n=INT), [F.col("n")]
     return KeyedTable(spark, str(tmp_path), schema, ["k"], order, remembered=["n"], null_keys=True)
 
@@ -41,7 +43,7 @@ def test_compaction_changes_neither_rows_nor_changes(spark, lowest):
     merge(spark, lowest, ("a", 5), ("b", 5))
     merge(spark, lowest, ("a", 4))
     lowest.compact()
-    assert all("version=3" in path for path in lowest.read().inputFiles())
+    assert all("commit=000003_" in path for path in lowest.read().inputFiles())
     merge(spark, lowest, ("b", 1))
     assert_same_rows(lowest.read(), [("a", 4), ("b", 1)])
     changes = [("a", 4, 1), ("a", 5, -1), ("b", 1, 1), ("b", 5, -1)]

@@ -10,6 +10,7 @@ from claimlake import workspace
 from claimlake.errors import ClaimLakeError
 from claimlake.gold.queries import monthly_cost_utilization
 from claimlake.operators.joins import lookup
+from claimlake.operators.ordering import with_previous
 from claimlake.reports.queries import monthly_claim_volume, top_diagnoses, top_providers
 
 # Spark's size thresholds, scaled down to tables of a few megabytes.
@@ -62,6 +63,13 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings):
     assert not is_split(rows.join(per_key, "k", "left"))
 
 
+def test_neighbours_need_one_even_shuffle_after_slicing(spark):
+    steps = plan(with_previous(spark.range(100), ["id"], ["id"]))
+    above_the_handover = steps.partition("BroadcastExchange")[0]
+    assert above_the_handover.count("Exchange") == 1
+    assert "hashpartitioning" not in above_the_handover
+
+
 def session_without_checkpoints(master: str, setting: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, chosen=[], getCheckpointDir=lambda: None)
     context.setCheckpointDir = context.chosen.append
