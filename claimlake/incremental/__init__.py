@@ -1 +1,4 @@
-"""Tables over all batches that are kept up to date increment by increment, without a rebuild."""
+"""Tables over all batches that are kept up to date increment by increment, without a rebuild.
+
+Applying an increment twice, or out of order, never changes the result.
+"""

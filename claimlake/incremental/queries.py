@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import with_doubles
-from claimlake.incremental.tables import (
-    CurrentClaims,
-    MemberStore,
-    MonthlyStore,
-    SilverStore,
-    restatement,
-)
+from claimlake.incremental.claims import CurrentClaims, SilverStore
+from claimlake.incremental.members import MemberStore
+from claimlake.incremental.months import MonthlyStore, restatement
 from claimlake.sources.raw import read_table, read_tables
 from claimlake.workspace import scratch_folder
 

@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def category(*names: str) -> Column:
     """A 64-bit code for the combination of values in the named columns, null being a value."""
     return F.xxhash64(*(F.xxhash64(name) for name in names))
+
+
+def deviation(value: Column) -> Column:
+    """Aggregate: the population standard deviation, and exactly 0 for a constant.
+
+    Merging the partitions of a constant leaves rounding noise, which scaling would blow up.
+    """
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.models.features import deviation
+
 # Directions in which standardised features vary less than this are rounding noise.
 _COLLINEAR_BELOW = 1e-11
 
@@ -25,15 +27,15 @@ def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Colum
     weights are then not unique, but the fitted values are.
     """
     variables = [column.cast("double") for column in (*features, target)]
-    means, covariances = rows.agg(
+    means, deviations, covariances = rows.agg(
         F.array(*map(F.avg, variables)),
+        F.array(*map(deviation, features)),
         F.array(*(F.covar_pop(a, b) for a, b in product(variables, repeat=2))),
     ).first()
     if means[-1] is None:
         return F.lit(None).cast("double")
     covariance = np.reshape(covariances, (len(variables), -1))
-    deviation = np.sqrt(np.diag(covariance)[:-1])
-    scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    scale = np.array([1 / spread if spread else 0.0 for spread in deviations])
     correlation = covariance[:-1, :-1] * np.outer(scale, scale)
     solution = np.linalg.lstsq(correlation, covariance[:-1, -1] * scale, rcond=_COLLINEAR_BELOW)[0]
     centred = [variable - centre for variable, centre in zip(variables, means)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimlake.defaults import SEED
 from claimlake.functions.numbers import mean
 from claimlake.gold.kpis import patient_totals
+from claimlake.models.features import deviation
 from claimlake.workspace import cached, materialize
 
 _MEASURES = ("claim_count", "inpatient_claim_count", "total_paid_amount")
@@ -20,10 +21,10 @@ _ATTEMPTS = 5
 def _standardised_point(patients: DataFrame) -> Column:
     """The logarithms of the measures, each scaled to mean 0 and deviation 1, as a vector."""
     logs = [F.log1p(name) for name in _MEASURES]
-    scales = patients.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    scales = patients.agg(*(F.array(F.avg(log), deviation(log)) for log in logs)).first()
     coordinates = (
-        (log - centre) / deviation if deviation else F.lit(0.0)
-        for log, (centre, deviation) in zip(logs, scales)
+        (log - centre) / spread if spread else F.lit(0.0)
+        for log, (centre, spread) in zip(logs, scales)
     )
     return array_to_vector(F.array(*coordinates))
 

@@ -8,7 +8,7 @@ from claimlake.functions.dates import MICROS_PER_DAY
 from claimlake.functions.money import total
 from claimlake.functions.numbers import floor_divide, sum_or_zero
 from claimlake.gold.kpis import MONTH
-from claimlake.incremental.tables import SilverStore
+from claimlake.incremental.claims import SilverStore
 from claimlake.operators.dedup import first_per_key
 from claimlake.operators.joins import lookup, prefilter, stacked
 from claimlake.schemas import AMOUNT_COLUMNS, CLAIMS, INT, LONG, MONEY_TOTAL, TEXT, record, subset

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from claimlake.errors import RepeatedKeyError
 from claimlake.gold.kpis import monthly_cost_utilization
-from claimlake.incremental.tables import MemberStore, MonthlyStore, SilverStore
+from claimlake.incremental.claims import SilverStore
+from claimlake.incremental.members import MemberStore
+from claimlake.incremental.months import MonthlyStore
 from claimlake.schemas import INT, TEXT, record
 from claimlake.silver import cleaning
 from claimlake.sources import files, keyed_table

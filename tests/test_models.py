@@ -42,6 +42,13 @@ def test_least_squares_with_constant_and_collinear_features(spark):
     assert [row[0] for row in rows.select(fitted).collect()] == pytest.approx([0.5, 2.0, 3.5])
 
 
+def test_rounding_noise_in_a_constant_feature_is_not_fitted(spark):
+    rows = spark.range(1000, numPartitions=5)
+    constants = [F.when(F.col("id") >= 0, F.lit(value)) for value in (1.0, 0.9, 1.7, 75.0)]
+    fitted = fit_least_squares(rows, constants, F.col("id"))
+    assert rows.select(fitted).first()[0] == pytest.approx(499.5)
+
+
 def test_high_cost_forecast_holds_for_patients_it_never_saw(spark, medium_dir):
     test = queries.high_cost_prediction(spark, medium_dir).where("is_test").toPandas()
     assert len(test) >= 300
