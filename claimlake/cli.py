@@ -146,7 +146,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
-    result = all_queries()[args.name](spark, args.input)
+    job = all_queries()[args.name]
+    writes = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, args.input, **({"output_dir": args.tables} if writes else {}))
     if args.save_to is None:
         _show(result)
     else:
@@ -171,12 +173,13 @@ def _options() -> dict[str, dict]:
         "--seed": {"type": int, "default": SEED},
         "--specialty": {"default": "All", "help": "the providers to list"},
         "--schema": {"required": True, "help": "the catalog schema"},
-        "--location": {"help": "the folder of the schema, if it has to be created"},
+        "--location": {"help": "folder for the tables; default: the catalog's choice"},
         "--table-format": {"default": "parquet"},
         "job": {"choices": list(STREAM_JOBS)},
         "--interval": {"help": "such as '1 minute'; default: stop once caught up"},
         "--registers": {"help": "folder with the patients and providers tables"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "--tables": {"help": "folder that keeps the tables which the query writes on its way"},
         "--save-to": {"help": "a new folder for the whole result, as Parquet"},
     }
 
@@ -201,7 +204,7 @@ COMMANDS: dict[Callable, tuple[str, ...]] = {
     report: ("--lake", "--batch-id", "--specialty"),
     catalog: ("--input", "--schema", *_BATCHES, "--location", "--table-format", "--as-of"),
     stream: ("job", "--input", "--output", "--interval", "--registers"),
-    query: ("name", "--input", "--save-to"),
+    query: ("name", "--input", "--tables", "--save-to"),
 }
 
 

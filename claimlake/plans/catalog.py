@@ -22,6 +22,7 @@ from claimlake.plans.stages import REGISTER_NAMES, RunSettings
 from claimlake.quality.profile import check_table
 from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import earliest_copies, quarantined_claims, valid_claims
+from claimlake.sources import files
 from claimlake.workspace import cached, materialize, run_together
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,11 @@ class CatalogSchema:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the table, and return the saved table."""
-        rows.write.saveAsTable(f"{self.name}.{table}", format=self.table_format, mode="overwrite")
+        writer = rows.write.format(self.table_format).mode("overwrite")
+        if self.location is not None:
+            # Without a metastore the catalog forgets its tables, but their files must not block us.
+            writer = writer.option("path", files.join(self.location, table))
+        writer.saveAsTable(f"{self.name}.{table}")
         return self.read(table)
 
 

@@ -121,8 +121,7 @@ def catalog_refresh(
 ) -> DataFrame:
     """Rebuild the thirteen catalog tables from all raw batches, and return their row counts.
 
-    ``output_dir`` becomes the location of the schema if that has to be created. By default each
-    input folder has a schema of its own, so that a rerun replaces only that input's tables.
+    By default each input folder has a schema of its own, so a rerun replaces only its own tables.
     """
     schema = schema or f"claims_{crc32(str(data_dir).encode()):08x}"
     tables = _bronze_input(spark, data_dir)

@@ -226,6 +226,9 @@ def test_a_second_catalog_refresh_replaces_the_tables(spark, tmp_path):
     for name, claims in (("first", [claim(), claim()]), ("second", [claim(paid_amount=7.0)])):
         data_dir = write_tables(tmp_path / name, claims=claims)
         counts = queries.catalog_refresh(spark, data_dir, str(tmp_path / "tables"), "refreshed")
+        if name == "first":
+            # A catalog without a metastore forgets a table while its files remain.
+            spark.sql("DROP TABLE refreshed.silver_claims")
     assert len(spark.catalog.listTables("refreshed")) == 13
     assert dict(counts.collect())["bronze_claims"] == 1
     study = spark.table("refreshed.gold_high_cost_utilization_study").first()

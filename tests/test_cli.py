@@ -51,5 +51,7 @@ def test_queries_and_streams_run_by_name(spark, command, tmp_path, capsys):
     write_claims(tmp_path / "landing" / "claims.parquet", [claim(batch_id="007")])
     assert command("query batch_list --input @/landing --save-to @/result") == 0
     assert spark.read.parquet(f"{tmp_path}/result").first().batch_id == "007"
+    assert command("query quarantine_claims --input @/landing --tables @/kept") == 0
+    assert (tmp_path / "kept" / "quarantine_claims").is_dir()
     assert command("stream bronze --input @/landing --output @/job") == 0
     assert "007" in capsys.readouterr().out
