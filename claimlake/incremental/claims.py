@@ -1,12 +1,14 @@
 """Maintained claims tables: by each claim's first copy, and by its latest."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import schemas
 from claimlake.functions.numbers import without_nan
 from claimlake.gold.kpis import MONTH
-from claimlake.schemas import AMOUNT_COLUMNS, INT, TEXT, record
+from claimlake.schemas import AMOUNT_COLUMNS, INT, TEXT, record, subset
 from claimlake.silver import cleaning
 from claimlake.sources import files
 from claimlake.sources.keyed_table import KeyedTable
@@ -17,6 +19,9 @@ class SilverStore:
 
     An earlier copy that turns up late can move a claim from one layer to the other. Sharing a
     table makes that a single commit, so a claim is never in both layers or in neither.
+
+    A job that needs only some ``columns`` can store just those, beside the amounts and the month.
+    ``remembered`` names the columns that it wants to see in the table's changes.
     """
 
     SCHEMA = record(
@@ -28,14 +33,21 @@ class SilverStore:
         layer=TEXT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Collection[str] = tuple(SCHEMA.names),
+        remembered: Sequence[str] = (),
+    ):
+        stored = {"claim_id", "layer", *cleaning.ARRIVAL_COLUMNS, *MONTH, *AMOUNT_COLUMNS, *columns}
         self.table = KeyedTable(
             spark,
             files.join(folder, "merged_claims"),
-            self.SCHEMA,
+            subset(self.SCHEMA, *(name for name in self.SCHEMA.names if name in stored)),
             keys=["claim_id"],
             order=cleaning.arrival_order(),
-            remembered=[*MONTH, "layer"],
+            remembered=[*MONTH, "layer", *remembered],
             partition_by=["layer", "service_year"],
         )
 
@@ -51,7 +63,7 @@ class SilverStore:
     def quarantine(self) -> DataFrame:
         """The quarantined claims, with their reasons."""
         rows = self.table.read().where(F.col("layer") == "quarantine")
-        return rows.select(*schemas.CLAIMS.names, "quarantine_reason")
+        return rows.drop(*MONTH, "length_of_stay_days", "layer")
 
 
 class CurrentClaims:

@@ -34,6 +34,9 @@ class MonthlyStore:
     entered or left it. Each row records the version of Silver that it reflects.
     """
 
+    # What the table needs from Silver, beside the amounts and the month.
+    INPUT_COLUMNS = ("patient_id", "provider_id", "claim_type", "length_of_stay_days")
+
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(
             spark,

@@ -13,6 +13,7 @@ from claimlake.functions.money import with_doubles
 from claimlake.incremental.claims import CurrentClaims, SilverStore
 from claimlake.incremental.members import MemberStore
 from claimlake.incremental.months import MonthlyStore, restatement
+from claimlake.sources import files
 from claimlake.sources.raw import read_table, read_tables
 from claimlake.workspace import scratch_folder
 
@@ -90,7 +91,8 @@ def gold_monthly_restatement(
 ) -> DataFrame:
     """Show how the newest batch, with its late claims, changes the stored monthly figures."""
     output_dir = output_dir or scratch_folder(spark)
-    silver, monthly = SilverStore(spark, output_dir), MonthlyStore(spark, output_dir)
+    silver = SilverStore(spark, files.join(output_dir, "monthly_input"), MonthlyStore.INPUT_COLUMNS)
+    monthly = MonthlyStore(spark, output_dir)
     claims = read_table(spark, data_dir, "claims")
     is_newest = F.col("batch_id") == claims.agg(F.max("batch_id")).first()[0]
     states = []

@@ -6,8 +6,10 @@ Each builds on the plan of a Gold table, of which Spark computes only the column
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlake.defaults import REPORTING_DATE
+from claimlake.functions.dates import age_by_days
 from claimlake.functions.money import with_doubles
 from claimlake.gold import kpis
 from claimlake.reports import demographics, overview, rankings
@@ -97,4 +99,7 @@ def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The ages of patients with claims, by gender, in twelve bins."""
-    return demographics.age_histogram(_patients(spark, data_dir, as_of))
+    treated = read_clean_claims(spark, data_dir).select("patient_id").distinct()
+    patients = read_table(spark, data_dir, "patients").join(treated, "patient_id", "left_semi")
+    age = age_by_days(F.col("date_of_birth"), as_of)
+    return demographics.age_histogram(patients.withColumn("age_years", age))

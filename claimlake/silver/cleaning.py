@@ -17,6 +17,7 @@ from claimlake.quality import rules
 from claimlake.schemas import AMOUNT_COLUMNS
 from claimlake.sources.raw import read_table
 
+ARRIVAL_COLUMNS = ("ingestion_timestamp_utc", "source_position")
 CLAIM_TYPES = ("inpatient", "outpatient", "professional", "pharmacy")
 CLAIM_STATUSES = ("paid", "denied", "pending")
 
@@ -27,12 +28,12 @@ UNKNOWN_DESCRIPTION = "Unknown diagnosis"
 
 def arrival_order() -> list[Column]:
     """The order in which raw rows reached us."""
-    return earliest_first("ingestion_timestamp_utc", "source_position")
+    return earliest_first(*ARRIVAL_COLUMNS)
 
 
 def revision_order() -> list[Column]:
     """The copies of a claim from its current version back to its oldest."""
-    return latest_first("ingestion_timestamp_utc", "source_position")
+    return latest_first(*ARRIVAL_COLUMNS)
 
 
 def is_inpatient() -> Column:

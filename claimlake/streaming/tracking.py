@@ -16,8 +16,6 @@ from claimlake.silver import cleaning
 from claimlake.sources.keyed_table import KeyedTable, VersionLog
 from claimlake.streaming.runner import ClaimStreamJob
 
-_ARRIVAL = ("ingestion_timestamp_utc", "source_position")
-
 
 class MonthlyKpis(ClaimStreamJob):
     """Keep the monthly volume and cost of clean claims up to date.
@@ -37,14 +35,8 @@ class MonthlyKpis(ClaimStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        contribution = ("layer", "claim_type", *MONTH, *AMOUNT_COLUMNS)
-        self.claims = KeyedTable(
-            spark,
-            self.path("counted_claims"),
-            subset(SilverStore.SCHEMA, "claim_id", *_ARRIVAL, *contribution),
-            keys=["claim_id"],
-            order=cleaning.arrival_order(),
-            remembered=contribution,
+        self.claims = SilverStore(
+            spark, folder, columns=["claim_type"], remembered=["claim_type", *AMOUNT_COLUMNS]
         )
         self.months = KeyedTable(
             spark, self.path("monthly_kpis"), self.SCHEMA, MONTH, [-F.col("source_version")]
@@ -55,13 +47,13 @@ class MonthlyKpis(ClaimStreamJob):
 
     def apply(self, claims: DataFrame) -> None:
         """Merge one increment, then post all changes that the months do not reflect yet."""
-        self.claims.merge(cleaning.cleaned_or_quarantined(claims))
-        posted, current = self.months.highest("source_version"), self.claims.version
+        self.claims.merge(claims)
+        posted, current = self.months.highest("source_version"), self.claims.table.version
         if posted == current:
             return
         sign = F.col("sign")
         postings = (
-            cleaning.with_exact_amounts(self.claims.changes(since=posted))
+            cleaning.with_exact_amounts(self.claims.table.changes(since=posted))
             .where(F.col("layer") == "silver")
             .select(
                 *MONTH,
@@ -133,9 +125,8 @@ class PendingSettlement(ClaimStreamJob):
     def __init__(self, spark: SparkSession, folder: str, deadline_days: int = 90):
         super().__init__(spark, folder)
         self._deadline_days = deadline_days
-        self.events = VersionLog(
-            spark, self.path("status_events"), subset(CLAIMS, "claim_id", "claim_status", *_ARRIVAL)
-        )
+        event = subset(CLAIMS, "claim_id", "claim_status", *cleaning.ARRIVAL_COLUMNS)
+        self.events = VersionLog(spark, self.path("status_events"), event)
         self.outcomes = KeyedTable(
             spark, self.path("settlements"), self.SCHEMA, ["claim_id"], [-F.col("source_version")]
         )
