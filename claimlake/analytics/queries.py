@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.analytics import (
     billing,
     comorbidity,
+    cube,
     development,
     hospital_care,
     networks,
@@ -26,7 +27,7 @@ from claimlake.workspace import scratch_folder
 def cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and exact patient counts at every level of year, state, specialty and claim type."""
     registers = Registers(*read_tables(spark, data_dir, "patients", "providers"))
-    return with_doubles(population.cost_cube(read_clean_claims(spark, data_dir), registers))
+    return with_doubles(cube.cost_cube(read_clean_claims(spark, data_dir), registers))
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Exact order statistics and percentiles without sorting the data.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here a first pass counts
-rows in buckets of similar size, which tells in which bucket each wanted rank lies. A second pass
-orders only the distinct values of those buckets. Both passes aggregate before they shuffle, so a
-value that most rows share costs nothing extra.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a histogram tells in
+which bucket each wanted rank lies. A bucket with too many rows gets a finer histogram of its own,
+and in the end only the distinct values of a few small buckets are sorted. Every pass aggregates
+before it shuffles, so a value that most rows share costs nothing extra.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,67 +12,99 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.joins import broadcast_if_small, lookup
+from claimlake.operators.joins import fits_broadcast, lookup
+from claimlake.workspace import ROWS_PER_TASK, materialize
 
-# Buckets are 0.4% wide, so all of the doubles fit in 364,000 of them and real amounts in 5,000.
+# The first buckets are 0.4% wide, so all doubles fit in 364,000 of them and real amounts in 5,000.
 _BUCKETS_PER_LOG_UNIT = 256
+_PARTS_PER_BUCKET = 1024
 
 
-def _bucket(value: Column) -> Column:
-    number = value.cast("double")
+def _first_bucket(number: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
 
 
+def _finer_bucket(number: Column) -> Column:
+    share_of_range = F.try_divide(number - F.col("low"), F.col("high") - F.col("low"))
+    return F.floor(F.zeroifnull(share_of_range) * _PARTS_PER_BUCKET)
+
+
+def _parts_with_a_rank(
+    candidates: DataFrame, by: Sequence[str], part: str, ranks: Callable[[Column], Column]
+) -> DataFrame:
+    """Divide each stretch of candidates by the column ``part``, and keep the parts that matter.
+
+    A stretch is a run of neighbouring ranks. ``skipped`` counts the group's rows before it, and
+    ``skipped_total`` sums them. A part gets the same as ``rows_before`` and ``total_before``.
+    """
+    stretch = Window.partitionBy(*by, "skipped")
+    so_far = stretch.orderBy(part)
+    size, total, before = F.col("size"), F.col("total"), F.col("rows_before")
+    return (
+        candidates.groupBy(*by, "population", "skipped", "skipped_total", part)
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("value").alias("total"),
+            F.min("value").cast("double").alias("low"),
+            F.max("value").cast("double").alias("high"),
+        )
+        .withColumns(
+            {
+                "population": F.coalesce("population", F.sum(size).over(stretch)),
+                "rows_before": F.col("skipped") + F.sum(size).over(so_far) - size,
+                "total_before": F.col("skipped_total") + F.sum(total).over(so_far) - total,
+            }
+        )
+        .where(F.exists(ranks(F.col("population")), lambda r: r.between(before + 1, before + size)))
+    )
+
+
 def order_statistics(
     rows: DataFrame,
     value: Column,
     ranks: Callable[[Column], Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Find the values at given ranks of each group, counted from 1 in rising order.
+    """Find the finite values at given ranks of each group, counted from 1 in rising order.
 
     ``ranks`` turns a group's size into an array of ranks. The result has a row for each: ``by``,
     ``population`` (the group's size), ``slot`` (the index in the array), ``rank``, ``value`` and
     ``running_total`` (the sum of the values up to that rank). Null values and null groups are left
-    out. ``rows`` is read twice, so materialize it if it is costly.
+    out. ``rows`` is read at least twice, so materialize it if it is costly.
     """
-    bucketed = rows.select(*by, value.alias("value"), _bucket(value).alias("bucket")).dropna()
-
-    group = Window.partitionBy(*by)
-    buckets_so_far = group.orderBy("bucket")
-    size, before = F.col("size"), F.col("rows_before")
-    wanted = (
-        bucketed.groupBy(*by, "bucket")
-        .agg(F.count("*").alias("size"), F.sum("value").alias("total"))
-        .select(
+    number, rank = F.col("value").cast("double"), F.col("rank")
+    candidates = rows.select(*by, value.alias("value")).dropna()
+    candidates = candidates.withColumns(
+        {
+            "population": F.lit(None).cast("bigint"),
+            "skipped": F.lit(0).cast("bigint"),
+            "skipped_total": F.lit(0),
+            "bucket": _first_bucket(number),
+        }
+    )
+    keys = [*by, "skipped", "bucket"]
+    is_crowded = (F.col("size") > ROWS_PER_TASK) & (F.col("low") < F.col("high"))
+    while True:
+        wanted = materialize(_parts_with_a_rank(candidates, by, "bucket", ranks))
+        # One group wants at most one bucket per rank; the number of groups has no such bound.
+        hinted = F.broadcast(wanted) if not by or fits_broadcast(wanted) else wanted
+        candidates = lookup(candidates.select(*keys, "value"), hinted, keys, "inner").select(
             *by,
-            "bucket",
-            "size",
-            F.sum("size").over(group).alias("population"),
-            (F.sum("size").over(buckets_so_far) - size).alias("rows_before"),
-            (F.sum("total").over(buckets_so_far) - F.col("total")).alias("total_before"),
+            "value",
+            "population",
+            F.col("rows_before").alias("skipped"),
+            F.col("total_before").alias("skipped_total"),
+            _finer_bucket(number).alias("bucket"),
         )
-        .where(F.exists(ranks(F.col("population")), lambda r: r.between(before + 1, before + size)))
-        .drop("size")
-    )
-    # A single group wants at most one bucket per rank; the number of groups has no such bound.
-    wanted = broadcast_if_small(wanted) if by else F.broadcast(wanted)
+        if wanted.where(is_crowded).isEmpty():
+            break
 
-    values_so_far = Window.partitionBy(*by, "bucket").orderBy("value")
-    last_rank, rank = F.col("last_rank"), F.col("rank")
+    place = rank - F.col("rows_before")
     return (
-        lookup(bucketed, wanted, [*by, "bucket"], "inner")
-        .groupBy(*wanted.columns, "value")
-        .agg(F.count("*").alias("size"), F.sum("value").alias("total"))
-        .withColumns(
-            {
-                "last_rank": before + F.sum("size").over(values_so_far),
-                "last_total": F.col("total_before") + F.sum("total").over(values_so_far),
-            }
-        )
+        _parts_with_a_rank(candidates, by, "value", ranks)
         .select("*", F.posexplode(ranks(F.col("population"))).alias("slot", "rank"))
-        .where(rank.between(last_rank - size + 1, last_rank))
-        .withColumn("running_total", F.col("last_total") - (last_rank - rank) * F.col("value"))
+        .where(place.between(1, F.col("size")))
+        .withColumn("running_total", F.col("total_before") + place * F.col("value"))
         .select(*by, "population", "slot", "rank", "value", "running_total")
     )
 

@@ -19,13 +19,16 @@ from tests.comparison import assert_same_rows
 KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_percentiles_equal_numpys_in_every_group(spark):
+@pytest.mark.parametrize("rows_per_task", [5, 1000])
+def test_percentiles_equal_numpys_in_every_group(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(quantiles, "ROWS_PER_TASK", rows_per_task)
     generator = random.Random(1)
     groups = {
         "one": [5.0],
         "equal": [3.0] * 50,
         "one to ten": [float(n) for n in range(1, 11)],
         "crowded": [1000 + generator.random() / 100 for _ in range(500)],
+        "crowded twice": [1000.5] + [1000 + generator.random() / 1e5 for _ in range(99)],
         "mostly zero": [0.0] * 300 + [generator.lognormvariate(5, 3) for _ in range(200)],
         "signed": [generator.uniform(-1e9, 1e9) for _ in range(101)],
     }
@@ -37,6 +40,15 @@ def test_percentiles_equal_numpys_in_every_group(spark):
     assert_same_rows(found, [(g, *np.quantile(v, shares).tolist()) for g, v in groups.items()])
 
 
+def test_running_totals_survive_the_splitting_of_a_crowded_bucket(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "ROWS_PER_TASK", 5)
+    values, ranks = [10**6 + number // 2 for number in range(1000)], [1, 2, 501, 1000]
+    rows = table(spark, "x bigint", [(value,) for value in values])
+    found = quantiles.order_statistics(rows, F.col("x"), lambda _: F.lit(ranks))
+    expected = [(1000, slot, r, values[r - 1], sum(values[:r])) for slot, r in enumerate(ranks)]
+    assert_same_rows(found, expected)
+
+
 def test_percentiles_of_decimals_are_exact(spark):
     amounts = table(spark, "x decimal(28,2)", [(Decimal("0.01"),), (Decimal("1" + "0" * 20),)])
     found = quantiles.percentiles(amounts, F.col("x"), {"p": Decimal("0.9")}).first()
