@@ -12,8 +12,9 @@ from claimlake.sources import files
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table with columns but no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    """A table with columns but no rows. The limit tells the optimizer, which then drops joins."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
 
 
 def read_parquet(

@@ -29,6 +29,9 @@ DEFECT_RATES = {
 }
 PLANTED_PAYMENT = -50.0
 
+# The name of the file that a test batch claims to come from.
+SOURCE_FILE_NAME = "medicare_claims_{batch_id}.csv"
+
 
 class SpoiledClaims(NamedTuple):
     """Claims with defects, and the number planted of each kind."""
@@ -89,7 +92,7 @@ def write_test_batch(
     delivery = {
         "batch_id": F.lit(batch_id),
         "ingestion_timestamp_utc": F.lit(run_time),
-        "source_file_name": F.lit(f"medicare_claims_{batch_id}.csv"),
+        "source_file_name": F.lit(SOURCE_FILE_NAME.format(batch_id=batch_id)),
     }
     tables = {**registers, "claims": spoiled.claims}
     sizes = row_counts(tables).withColumnRenamed("claims", "claims_including_duplicates")
