@@ -84,6 +84,11 @@ def test_a_cluster_uses_its_shared_folder_or_nothing():
         workspace.shared_folder(session_without_checkpoints("yarn", None))
 
 
+def test_only_a_local_session_falls_back_on_a_temporary_folder():
+    local = session_without_checkpoints("local[2]", None)
+    assert [workspace.shared_folder(local)] == local.sparkContext.chosen
+
+
 def test_actions_that_run_together_all_end_before_an_error_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
