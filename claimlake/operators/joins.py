@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from claimlake.errors import RepeatedKeyError
 from claimlake.functions.numbers import sum_or_zero
@@ -33,11 +33,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     )
 
 
+def _bytes_in(value: Column, kind: DataType) -> Column:
+    """An upper bound of the memory that a value takes in a row."""
+    slot = F.lit(16).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_in(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, slot, lambda size, x: size + _bytes_in(x, kind.elementType))
+        return F.coalesce(filled, slot)
+    return slot
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure a table of plain columns, and tell whether every executor can hold a copy."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    row_bytes = sum(lengths, F.lit(16 * len(rows.columns)))
+    """Measure a table, and tell whether every executor can hold a copy."""
+    row_bytes = sum(_bytes_in(F.col(field.name), field.dataType) for field in rows.schema)
     return rows.agg(sum_or_zero(row_bytes)).first()[0] <= max_bytes
 
 

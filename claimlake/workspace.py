@@ -5,7 +5,6 @@ losing one of them never loses a result.
 """
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,11 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """Make a new, empty folder on shared storage for the length of a ``with`` block."""
+    return files.TemporaryFolder(spark, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder on shared storage that goes away when the application ends."""
-    folder = files.join(shared_folder(spark), f"claimlake-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return temporary_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
