@@ -109,6 +109,6 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     neighbour[order] = np.roll(order, 1)
     previous = np.roll(text, 1)
     compared = np.flatnonzero(previous != previous[neighbour])
-    ends = np.zeros(len(text), np.int32)
-    ends[compared] = compared + _match_lengths(text, compared, neighbour[compared], len(text))
+    ends = np.arange(len(text), dtype=np.int32)
+    ends[compared] += _match_lengths(text, compared, neighbour[compared], len(text))
     return np.maximum.accumulate(ends) - np.arange(len(text), dtype=np.int32)
