@@ -20,8 +20,6 @@ from claimlake.llm.texts import character_ngrams, decoded, passages, text_bytes
 
 UNDETERMINED = "und"
 
-_TEXTS_PER_PRODUCT = 16
-
 
 @dataclass(frozen=True)
 class LanguageSettings:
@@ -36,10 +34,12 @@ class LanguageSettings:
     seed: int = 42
 
 
-def _presence(texts: Iterable[str], settings: LanguageSettings) -> Iterator[np.ndarray]:
-    """Matrices with a row for each text, which mark the hashed n-grams that occur in it."""
+def _presence(
+    texts: Iterable[str], settings: LanguageSettings, rows: int = 16
+) -> Iterator[np.ndarray]:
+    """Matrices of some ``rows``, one for each text, which mark the hashed n-grams in it."""
     shift, texts = np.uint32(32 - settings.bucket_bits), iter(texts)
-    while some := list(islice(texts, _TEXTS_PER_PRODUCT)):
+    while some := list(islice(texts, rows)):
         matrix = np.zeros((len(some), 1 << settings.bucket_bits), bool)
         for row, text in zip(matrix, some):
             for passage in passages(text, settings.longest_ngram - 1):
@@ -119,7 +119,7 @@ def _fit(sample: list[tuple[str, str]], settings: LanguageSettings) -> LanguageM
     kernel = np.concatenate(
         [
             presence[:, used].astype(np.float32) @ landmarks.T / _norms(presence)
-            for presence in _presence(texts, settings)
+            for presence in _presence(texts, settings, rows=256)
         ]
     )
     values, vectors = np.linalg.eigh(kernel[picked])

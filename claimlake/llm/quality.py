@@ -17,6 +17,8 @@ from claimlake.llm.texts import character_ngrams, decoded, passages, text_bytes
 
 # Buckets with a fixed meaning: the end of a passage, and any word that follows itself.
 _END, _STUTTER = 0, 1
+# A stutter weighs about as much as the n-grams of its word, which would otherwise take the blame.
+_STUTTER_WEIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,10 @@ def _buckets(passage: str, settings: QualitySettings) -> np.ndarray:
     shift = np.uint32(32 - settings.bucket_bits)
     words = passage.split()
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))
-    pairs = (hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]) >> shift
-    pairs[hashes[:-1] == hashes[1:]] = _STUTTER
+    pairs = hashes[:-1] * np.uint32(0x9E3779B1) + hashes[1:]
+    stutters = np.full(_STUTTER_WEIGHT * np.count_nonzero(hashes[:-1] == hashes[1:]), _STUTTER)
     ngrams = list(character_ngrams(words, settings.longest_ngram))[settings.shortest_ngram - 1 :]
-    return np.concatenate([[_END], pairs, *(part >> shift for part in (hashes, *ngrams))])
+    return np.concatenate([[_END], stutters, *(part >> shift for part in (hashes, pairs, *ngrams))])
 
 
 def _shares(text: str, settings: QualitySettings) -> tuple[np.ndarray, np.ndarray]:
