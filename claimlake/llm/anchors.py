@@ -35,7 +35,7 @@ def _doublings(width: int) -> list[int]:
 
 
 def _anchor_moves(data: np.ndarray, first: int, window: int, anchor: int) -> np.ndarray:
-    """For some windows from ``first`` on: each one with a new leftmost anchor, its place and key."""
+    """For some windows from ``first`` on: each with a new leftmost anchor, its place and key."""
     hashes = data[first : first + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
     for level, shift in enumerate(_doublings(anchor)):
         factor = np.uint64(0x9E3779B97F4A7C15 * (2 * level + 1) % 2**64)

@@ -79,12 +79,13 @@ def _sort_keys(passes: range, seed: int, batches: Iterator[pa.RecordBatch]):
         for number in passes:
             random = np.random.default_rng([seed, number])
             signs = directions @ random.normal(size=(directions.shape[1], _HASH_BITS)) > 0
-            keys = {"pass": np.full(len(batch), number), "key": signs @ (1 << np.arange(_HASH_BITS))}
+            key = signs @ (1 << np.arange(_HASH_BITS))
+            keys = {"pass": np.full(len(batch), number), "key": key}
             yield pa.record_batch({"node": batch["node"], "space": batch["space"], **keys})
 
 
 def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest that the links from ``a`` to ``b`` connect it with."""
+    """For each of ``count`` nodes, the lowest that links from ``a`` to ``b`` lead it to."""
     root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -109,7 +110,7 @@ def _window_search(settings: EmbeddingSettings):
 
 
 def _links_in_passes(nodes: DataFrame, passes: range, settings: EmbeddingSettings) -> DataFrame:
-    """Number the vectors in each pass's order, and cut that into blocks that overlap by a window."""
+    """Number each pass's order, and cut it into blocks that overlap by a window."""
     keys = nodes.select("node", "space", "embedding").mapInArrow(
         partial(_sort_keys, passes, settings.seed), "node long, space string, pass long, key long"
     )
@@ -205,9 +206,9 @@ def find_embedding_duplicates(
 
     ``component_id`` is the lowest ``vec_id`` reachable by links. Only rows with the same ``label``
     and an ``embedding`` of the same length are compared. A row is linked with nothing if its label
-    is null, or its vector is null, empty, zero, or holds a null or non-finite number. A repeated row
-    is linked with its copies, and a null ``vec_id`` is lowest only among nulls. Other columns are
-    ignored.
+    is null, or its vector is null, empty, zero, or holds a null or non-finite number. A repeated
+    row is linked with its copies, and a null ``vec_id`` is lowest only among nulls. Other columns
+    are ignored.
     """
     vector = F.col("embedding")
     space = F.concat(F.array_size(vector), F.lit(":"), F.col("label").cast("string"))

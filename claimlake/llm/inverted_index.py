@@ -188,7 +188,7 @@ class PositionalIndex:
         return cls(store(texts.mapInArrow(index, from_arrow_schema(_ROWS))))
 
     def documents(self) -> DataFrame:
-        """Per document: its key ``segment`` and ``ordinal``, ``doc_id``, ``digest``, ``n_words``."""
+        """By the key ``segment`` and ``ordinal``: ``doc_id``, ``digest`` and ``n_words``."""
         return self.rows.where(F.col("ordinal").isNotNull()).drop("term", "gaps")
 
     def search(
@@ -202,9 +202,10 @@ class PositionalIndex:
         """Where the ``text`` of each ``query_id`` occurs, as maximal runs of a document's words.
 
         Rows have the document's key and ``doc_id``, ``query_id`` as a string, and the run's
-        ``start`` and exclusive ``end``. With a ``window``, any so many consecutive words of a longer
-        query match. With ``slop``, a match is a stretch that much longer than the phrase, in which
-        each word stands at most that far behind its own place. Queries without words match nothing.
+        ``start`` and exclusive ``end``. With a ``window``, any so many consecutive words of a
+        longer query match. With ``slop``, a match is a stretch that much longer than the phrase, in
+        which each word stands at most that far behind its own place. Queries without words match
+        nothing.
 
         Queries are broadcast ``block_bytes`` at a time, and each block reads the index once.
         """

@@ -1,8 +1,9 @@
 """Shuffling columns of numbers in parcels: one row for each sender and receiver.
 
 A corpus has nearly as many distinct word pairs as words, and a shuffle row costs several times the
-twelve bytes that a pair needs. Keys are 64-bit hashes and a shard owns a range of them. So a block's
-sorted keys split into one run per shard, and the answers line up with them again in shard order.
+twelve bytes that a pair needs. Keys are 64-bit hashes and a shard owns a range of them. So a
+block's sorted keys split into one run per shard, and the answers line up with them again in shard
+order.
 """
 
 from typing import NamedTuple
@@ -23,8 +24,8 @@ def to_shards(block: int, shards: int, keys: np.ndarray, **columns: np.ndarray)
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     firsts = np.flatnonzero(changes(shard))
     edges = np.append(firsts, len(keys))
-    contents = {name: to_binary(values, edges) for name, values in {"keys": keys, **columns}.items()}
-    return pa.record_batch({"block": np.full(len(firsts), block), "shard": shard[firsts], **contents})
+    packed = {name: to_binary(values, edges) for name, values in {"keys": keys, **columns}.items()}
+    return pa.record_batch({"block": np.full(len(firsts), block), "shard": shard[firsts], **packed})
 
 
 def contents(parcels: pa.Table | pa.RecordBatch, column: str, dtype) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model (Teh, ACL 2006).
 
 Every context word has a Chinese restaurant whose customers are the words after it. Each of its
-tables sends one customer to the parent restaurant that all contexts share, and the parent draws from
-a uniform base over the vocabulary and one unknown word. With ``c`` customers at ``t`` tables,
+tables sends one customer to the parent restaurant that all contexts share, and the parent draws
+from a uniform base over the vocabulary and one unknown word. With ``c`` customers at ``t`` tables,
 
     P(w | u) = (c(u, w) - discount * t(u, w) + opening(u) * parent(w)) / (strength + c(u))
 
-where ``opening(u) = strength + discount * t(u)``, and ``parent(w)`` is the same formula one level up.
+where ``opening(u) = strength + discount * t(u)``, and ``parent(w)`` is the same formula one level
+up.
 
 A Gibbs sweep reseats every dish of the contexts, then every dish of the parent. To run in parallel,
 dishes see the totals of the sweep before (Newman et al., JMLR 2009). Only pairs seen twice have a
@@ -109,7 +110,7 @@ def _word_weights(
     seatings: dict[_Parent, DataFrame],
     settings: PitmanYorSettings,
 ) -> DataFrame:
-    """Parcels for blocks with their words' ``counts``, and opening and parent ``weights`` by sweep."""
+    """Parcels with the ``counts`` of blocks' words, and their two ``weights`` in each sweep."""
     parents = list(seatings)
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
@@ -124,7 +125,8 @@ def _word_weights(
                 np.append(contents(seating, name, np.int64), 0)
                 for name in ("tables", "parent_customers", "parent_tables")
             )
-            mass = parent_customers - settings.discount * parent_tables + parent.base_weight(settings)
+            mass = parent_customers - settings.discount * parent_tables
+            mass += parent.base_weight(settings)
             weights[:, index, 0] = settings.strength + settings.discount * tables
             weights[:, index, 1] = mass / (settings.strength + parent.customers)
         return inbox.reply(counts=counts[place], weights=weights[place])
@@ -140,11 +142,12 @@ def _word_weights(
 def _reseat_contexts(sweep: int, shards: int, settings: PitmanYorSettings):
     def reseat(dishes: pa.Table, parcels: pa.Table) -> pa.Table:
         """Draw a block's dishes, and tell their words how many customers joined a table."""
-        words, customers = contents(dishes, "words", np.uint64), contents(dishes, "customers", np.int64)
+        words = contents(dishes, "words", np.uint64)
+        customers = contents(dishes, "customers", np.int64)
         context, word = (contents(dishes, name, np.int32) for name in ("context", "word"))
         opening, parent = answers(parcels, "weights", np.float32).reshape(-1, 2).T
-        keys = pair_keys(words[context], words[word])
-        joined = customers - settings.tables(sweep, keys, customers, opening[context] * parent[word])
+        keys, weights = pair_keys(words[context], words[word]), opening[context] * parent[word]
+        joined = customers - settings.tables(sweep, keys, customers, weights)
         sums = {
             "joined_after": np.bincount(context, joined, len(words)).astype(np.int64),
             "joined_as": np.bincount(word, joined, len(words)).astype(np.int64),
@@ -157,7 +160,7 @@ def _reseat_contexts(sweep: int, shards: int, settings: PitmanYorSettings):
 def _seat_parent(
     shard: pa.Table, joined: np.ndarray, sweep: int, base_weight: float, settings: PitmanYorSettings
 ) -> pa.Table:
-    """A shard's seating. Every customer after a word, or as a word, opened a table or ``joined``."""
+    """A shard's seating. Each customer after or as a word opened a table, or ``joined`` one."""
     words = contents(shard, "words", np.uint64)
     tables, customers = contents(shard, "counts", np.int64) - joined
     parent_tables = settings.tables(sweep, words, customers, np.full(len(words), base_weight))
@@ -268,7 +271,8 @@ def score_documents(
         for wave in range(settings.waves):
             in_wave = F.pmod(F.xxhash64("block"), settings.waves) == wave
             blocks, totals = corpus.blocks.where(in_wave), corpus.pair_totals.where(in_wave)
-            parcels = stacked([totals.drop("owned"), _word_weights(blocks, corpus, seatings, settings)])
+            weights = _word_weights(blocks, corpus, seatings, settings)
+            parcels = stacked([totals.drop("owned"), weights])
             together = blocks.groupBy("block").cogroup(parcels.groupBy("block"))
             waves.append(stored(together.applyInArrow(score, _SCORES)))
     return stacked(waves).withColumns(

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from claimlake.llm.texts import text_bytes
 from claimlake.operators.joins import lookup
 
+_TICKET = ("draw", "n_bytes")
+
 
 def tickets(docs: DataFrame, column: str) -> DataFrame:
     """Narrow stand-ins for texts: ``column``, the text's hash ``draw``, and its ``n_bytes``."""
     content = text_bytes()
-    return docs.select(column, F.xxhash64(content).alias("draw"), F.length(content).alias("n_bytes"))
+    return docs.select(column, F.xxhash64(content), F.length(content)).toDF(column, *_TICKET)
 
 
 def draw_texts(
@@ -21,7 +23,7 @@ def draw_texts(
     Copies count once, so no group of them can fill the sample, and the sample does not depend on
     partitioning. With ``balanced``, every label gets about the same share.
     """
-    entries = labelled.select("draw", "n_bytes", "label").where(F.col("label").isNotNull())
+    entries = labelled.select(*_TICKET, "label").where(F.col("label").isNotNull())
     entries = entries.distinct()
     place = F.col("draw") / 2.0**64 + 0.5
     if balanced:

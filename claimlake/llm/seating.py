@@ -61,8 +61,8 @@ def draw_tables(
     The draw is exact up to ``EXACT_CUSTOMERS`` customers and asymptotic beyond.
     """
     tables, weights, seeds = np.minimum(customers, 1), weights.astype(np.float64), mix(seeds)
-    crowded = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    tables[crowded] = _crowded_tables(customers[crowded], weights[crowded], discount, seeds[crowded])
+    large = np.flatnonzero(customers > EXACT_CUSTOMERS)
+    tables[large] = _crowded_tables(customers[large], weights[large], discount, seeds[large])
     small = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
     small = small[np.argsort(customers[small].astype(np.uint8), kind="stable")]
     stirling = log_stirling(EXACT_CUSTOMERS, discount)

@@ -62,7 +62,7 @@ def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
 
 
 def merged_spans(spans: DataFrame, text_key: Sequence[str]) -> DataFrame:
-    """One row per text: ``spans``, the sorted maximal runs that its ``start``-``end`` rows cover."""
+    """One row per text: ``spans``, the sorted maximal runs that its rows cover."""
     in_order = Window.partitionBy(*text_key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

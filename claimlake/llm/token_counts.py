@@ -67,7 +67,8 @@ def _splice(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]):
         safe = np.append(token_starts[encoder.stable_boundaries(data)[token_starts]], len(data) + 1)
         shift = bounds[:-1] - block["start"].to_numpy()
         head_end, tail_start = (
-            block[name].to_numpy(zero_copy_only=False) + shift for name in ("head_end", "tail_start")
+            block[name].to_numpy(zero_copy_only=False) + shift
+            for name in ("head_end", "tail_start")
         )
         head = safe[np.searchsorted(safe, bounds[:-1], "right")]
         tail = safe.take(np.searchsorted(safe, tail_start, "right"), mode="clip")
@@ -124,7 +125,8 @@ def count_tokens(
             failed = attempts[-1].where(~F.col("aligned"))
             if failed.isEmpty():
                 break
-            pending, overlap_bytes = long.join(failed, "row", "left_semi"), overlap_bytes * _WIDENING
+            pending = long.join(failed, "row", "left_semi")
+            overlap_bytes *= _WIDENING
         counted = long.join(stacked(attempts).where("aligned"), "row")
         spliced = stored(counted.select("doc_id", "n_bytes", "n_tokens"))
     short = texts.where(~is_long).mapInArrow(partial(_count_whole, tokenizer), _COUNTS)

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that its predecessor kept, and the data folder. All but the
-last return the columns of ``documents``.
+Each stage takes a session, the documents that its predecessor kept, and the data folder. All but
+the last return the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

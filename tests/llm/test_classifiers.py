@@ -101,7 +101,8 @@ def test_presence_kernel_counts_each_shared_ngram_once():
 def test_language_filter_keeps_wanted_rows_unchanged(spark, language_model):
     docs = documents(spark, [(1, prose(1, 40)), (2, prose(2, 40, "жи")), (3, None), (4, "1")])
     assert_same_rows(language.keep_languages(docs, language_model), docs.where("doc_id < 3"))
-    assert_same_rows(language.keep_languages(docs, language_model, ["ka"]), docs.where("doc_id = 1"))
+    one_language = language.keep_languages(docs, language_model, ["ka"])
+    assert_same_rows(one_language, docs.where("doc_id = 1"))
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([("mi", "ka")], ("ka", 1.0))])

@@ -31,7 +31,8 @@ def listed(found: DataFrame) -> list[tuple]:
 
 def random_texts(seed: int, count: int, longest: int) -> list[tuple]:
     draw = random.Random(seed)
-    return [(n, " ".join(draw.choices("aaabbcd", k=draw.randint(0, longest)))) for n in range(count)]
+    texts = (" ".join(draw.choices("aaabbcd", k=draw.randint(0, longest))) for _ in range(count))
+    return list(enumerate(texts))
 
 
 def test_contamination_equals_brute_force_on_odd_rows(spark):
@@ -67,7 +68,8 @@ def test_search_equals_brute_force_over_many_segments_and_query_blocks(spark, sl
         for query_id, phrase in ((query_id, text.split()) for query_id, text in phrases if text):
             hit = np.zeros(len(words), bool)
             for start in range(-slop, len(words)):
-                places = (slice(max(start + k, 0), start + k + slop + 1) for k in range(len(phrase)))
+                due = range(start, start + len(phrase))
+                places = (slice(max(place, 0), place + slop + 1) for place in due)
                 if all(word in words[place] for word, place in zip(phrase, places)):
                     hit[max(start, 0) : start + len(phrase) + slop] = True
             expected += [(doc_id, str(query_id), *run) for run in brute_force.runs(hit)]

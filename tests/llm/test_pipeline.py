@@ -1,4 +1,4 @@
-"""The five stages together: each one's decisions take effect, and clean documents pass untouched."""
+"""The five stages together: their decisions take effect, and clean documents pass untouched."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq

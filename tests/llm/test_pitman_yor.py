@@ -106,7 +106,8 @@ def test_probabilities_sum_to_one_and_do_not_depend_on_the_layout(spark):
     found = chances(1, waves=1)
     empty, single, double = found[0], found[1:4], found[4:].reshape(3, 3)
     growth = double / single[:, None]
-    assert empty + single @ np.linalg.solve(np.eye(3) - growth, np.ones(3)) == pytest.approx(1, 1e-4)
+    all_texts = empty + single @ np.linalg.solve(np.eye(3) - growth, np.ones(3))
+    assert all_texts == pytest.approx(1, 1e-4)
     assert chances(4, block_bytes=30, shard_entries=7, waves=3) == pytest.approx(found, 1e-9)
 
 

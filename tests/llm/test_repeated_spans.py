@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from itertools import pairwise
 
 import hypothesis
 import numpy as np
@@ -31,7 +32,7 @@ def test_suffix_array_and_common_prefixes_equal_sorting(symbols, copies):
     expected = sorted(range(len(text)), key=lambda start: text[start:])
     order = suffix_array(np.array(text))
     assert order.tolist() == expected
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected)]
     assert permuted_common_prefixes(np.array(text), order)[order].tolist() == [0, *shared]
 
 
