@@ -4,15 +4,15 @@ A query's statement is ``sql/<function name>.sql`` in its own package. It is wri
 the raw tables, and may use the terms that ``claimlake/sql/shared_terms.sql`` defines.
 """
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def sql_for(query: Callable) -> str | None:
     """The complete statement for ``query``, or None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
-    terms = (files("claimlake") / "sql" / "shared_terms.sql").read_text("utf-8")
+    terms = (Path(__file__).parent / "sql" / "shared_terms.sql").read_text("utf-8")
     return f"{terms}SELECT * FROM (\n{statement.read_text('utf-8')})"
