@@ -9,8 +9,20 @@ class MissingDataError(ClaimLakeError):
     """A table or batch that a job needs is absent or unfinished."""
 
 
+class MissingColumnError(MissingDataError):
+    """A raw table lacks a column, which would otherwise be read as all nulls."""
+
+    def __init__(self, path: str, column: str):
+        super().__init__(f"{path} lacks the column {column}")
+        self.column = column
+
+
+class ChangedBatchError(ClaimLakeError):
+    """Raw rows came or went under a batch that is already stored for good."""
+
+
 class BatchExistsError(ClaimLakeError):
-    """A write would replace a finished, write-once batch."""
+    """A write would replace a finished, write-once batch or table."""
 
 
 class RepeatedKeyError(ClaimLakeError):
@@ -25,6 +37,10 @@ class TooFewRowsError(ClaimLakeError):
     """A sample is larger than the population it is drawn from."""
 
 
+class ModelFitError(ClaimLakeError):
+    """A model could not be fitted as promised."""
+
+
 class StageError(ClaimLakeError):
     """A stage of a batch run failed, and the stages after it were not started."""
 

@@ -62,17 +62,6 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
-def prefilter(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Thin out ``rows`` before a shuffle, keeping at least those whose ``key`` is in ``wanted``.
-
-    If the wanted keys are too many to broadcast, all rows stay.
-    """
-    hashes = materialize(wanted.select(F.xxhash64(key).alias("_hash")).distinct())
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-
-
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``summary``, which has one row per ``by``, or at most one without it."""
     if by:

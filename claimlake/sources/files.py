@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -27,14 +27,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in all files at or below ``path``; 0 if there is nothing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
-
-
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of the files and folders directly in ``folder``."""
     file_system, location = _resolve(spark, folder)
@@ -54,18 +46,64 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or below ``path`` that Spark would read."""
+    file_system, location = _resolve(spark, path)
+    found = []
+    for entry in file_system.listStatus(location):
+        child = entry.getPath().toString()
+        if not child.rpartition("/")[2].startswith(("_", ".")):
+            found += data_files(spark, child) if entry.isDirectory() else [child]
+    return found
+
+
+def copy(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy a small file or folder to a place where there is none yet."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    places = (*_resolve(spark, source), *_resolve(spark, destination))
+    utilities.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new place, where there is none yet."""
+    file_system, location = _resolve(spark, destination)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {destination}")
+
+
+def remove_checkpoint_at_exit(rows: DataFrame) -> None:
+    """Have the files of a checkpoint that was just made removed when the application ends."""
+    folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, location = _resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+
+
 class TemporaryFolder:
     """A new folder in ``parent``, removed after a ``with`` block or when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = join(parent, f"claimlake-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "claimlake-"):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        self._spark, self._kept = spark, False
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Make the folder permanent."""
+        self._kept = True
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def keep_as(self, path: str) -> None:
+        """Make the folder appear, whole, at a place where there is nothing yet."""
+        move(self._spark, self.path, path)
+        self.keep()
+
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *error) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        if not self._kept:
+            self._file_system.delete(self._location, True)
+            self._file_system.cancelDeleteOnExit(self._location)

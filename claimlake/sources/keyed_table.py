@@ -1,79 +1,24 @@
-"""Tables that grow by increments, on plain Parquet.
+"""A stored table with one row per key, kept up to date by merging increments."""
 
-Each increment is a new folder that counts once a marker file is in it. Nothing is ever rewritten or
-removed, so a job that stops half-way leaves the previous state readable.
-"""
-
-import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.operators.dedup import first_per_key
-from claimlake.operators.joins import broadcast_if_small, prefilter
-from claimlake.schemas import LONG, TEXT, record, subset
-from claimlake.sources import files
-from claimlake.sources.parquet import read_parquet
-
-_COMMITTED = "_COMMITTED"
-_COMMITTED_IN_FULL = "_COMMITTED_IN_FULL"
-
-# From this size on, an extra job that may spare the table a shuffle pays for itself.
-LARGE_TABLE_BYTES = 64 * 1024 * 1024
-
-
-@dataclass(frozen=True)
-class VersionLog:
-    """An append-only table of numbered increments, with a single writer."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: Sequence[str] = ()
-
-    def folders(self, marker: str = _COMMITTED) -> dict[int, str]:
-        """The folder of each committed version."""
-        names = files.subfolders_with(self.spark, self.path, f"{marker}*")
-        return {int(name.removeprefix("commit=").partition("_")[0]): name for name in names}
-
-    @property
-    def version(self) -> int:
-        """A number that rises with every change; 0 for an empty table."""
-        return max(self.folders(), default=0)
-
-    @property
-    def is_large(self) -> bool:
-        """Whether shuffling the table is worth avoiding."""
-        return files.size_of(self.spark, self.path) >= LARGE_TABLE_BYTES
-
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The rows in the given folders, by default all committed ones, with their ``version``."""
-        folders = self.folders().values() if folders is None else folders
-        stored = record(self.schema, version=LONG, commit=TEXT)
-        return read_parquet(self.spark, self.path, stored, list(folders)).drop("commit")
-
-    def append(self, rows: DataFrame, marker: str = _COMMITTED) -> bool:
-        """Commit ``rows`` as the next version if there are any, and tell whether there were."""
-        version = self.version + 1
-        folder = f"commit={version:06d}_{uuid.uuid4().hex}"
-        numbered = rows.to(self.schema).withColumn("version", F.lit(version).cast(LONG))
-        numbered.write.partitionBy(*self.partition_by).parquet(files.join(self.path, folder))
-        if self.read([folder]).isEmpty():
-            return False
-        files.touch(self.spark, files.join(self.path, folder, marker))
-        return True
+from claimlake.operators.joins import fits_broadcast, lookup
+from claimlake.schemas import FLAG, record, subset
+from claimlake.sources.version_log import VersionLog
 
 
 class KeyedTable:
-    """A stored table with one row per key: the first in ``order`` of all rows ever merged.
+    """For each key, the first in ``order`` of all rows ever merged and not retracted.
 
-    A merge appends only the rows that win. Of the stored rows it reads only the key, the order and
-    the ``remembered`` columns, and for a small increment it shuffles only those that it may
-    replace. The outcome does not depend on how the rows were split, ordered or repeated. Set
-    ``null_keys`` if a key can be null.
+    A merge appends only the rows that win. Of the stored rows it reads only those that it may
+    replace, and of these only the key, the order and the ``remembered`` columns. The outcome does
+    not depend on how the rows were split, ordered or repeated. Set ``null_keys`` if a key can be
+    null.
     """
 
     def __init__(
@@ -92,67 +37,86 @@ class KeyedTable:
         self._key = F.struct(*keys) if null_keys or len(keys) > 1 else F.col(keys[0])
         self._order = order
         self._replaced = subset(schema, *keys, *remembered)
-        self._log = VersionLog(spark, path, record(schema, replaced=self._replaced), partition_by)
+        logged = record(schema, replaced=self._replaced, removed=FLAG)
+        self.log = VersionLog(spark, path, logged, keys, partition_by, condense=self._newest)
 
     @property
     def version(self) -> int:
         """A number that rises with every change; 0 for an empty table."""
-        return self._log.version
-
-    def _live_folders(self) -> list[str]:
-        base = max(self._log.folders(_COMMITTED_IN_FULL), default=0)
-        return [name for version, name in sorted(self._log.folders().items()) if version >= base]
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_folders()
-        rows = self._log.read(live)
-        if len(live) > 1:
-            replacing = self._log.read(live[1:]).where(F.col("replaced").isNotNull())
-            replacing = replacing.select(*self._keys, F.col("version").alias("_replaced_in"))
-            if self._log.is_large:
-                replacing = broadcast_if_small(replacing)
-            replacements = replacing.select(self._key.alias("_key"), "_replaced_in")
-            outdated = (self._key == F.col("_key")) & (F.col("version") < F.col("_replaced_in"))
-            rows = rows.join(replacements, outdated, "left_anti")
-        return rows.to(self._schema)
+        return self.log.version
+
+    def _best(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+        return first_per_key(rows.withColumn("_key", self._key), ["_key"], order)
+
+    def _newest(self, logged: DataFrame) -> DataFrame:
+        return self._best(logged, [-F.col("version")]).drop("_key")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier ``version``."""
+        folders = self.log.folders(self.version if version is None else version)
+        rows = self.log.read(folders)
+        if len(folders) > 1:
+            replacing = self.log.read(folders[1:]).where(F.col("replaced").isNotNull())
+            replacing = replacing.select(self._key.alias("_key"), F.col("version").alias("_newer"))
+            outdated = (self._key == F.col("_key")) & (F.col("version") < F.col("_newer"))
+            hinted = F.broadcast(replacing) if fits_broadcast(replacing) else replacing
+            rows = rows.join(hinted, outdated, "left_anti")
+        return rows.where(~F.col("removed")).to(self._schema)
 
     def highest(self, column: str) -> int:
         """The greatest value of a column that rises with every merge; 0 for an empty table."""
-        newest = self._live_folders()[-1:]
-        return self._log.read(newest).agg(F.max(column)).first()[0] if newest else 0
+        version = self.version
+        return self.log.increments(version - 1).agg(F.max(column)).first()[0] if version else 0
 
     def merge(self, rows: DataFrame) -> bool:
         """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did."""
+        rows, rank = rows.to(self._schema), F.struct(*self._order)
+        replaced = F.struct(*self._replaced.names).alias("replaced")
+        holders = (
+            self._best(self.log.matching(rows), [-F.col("version")])
+            .where(~F.col("removed"))
+            .select("_key", rank.alias("_to_beat"), replaced)
+        )
+        wins = F.coalesce(rank < F.col("_to_beat"), F.lit(True))
+        winners = self._best(rows, self._order).join(holders, "_key", "left").where(wins)
+        return self.log.append(winners.withColumn("removed", F.lit(False)))
 
-        def best_of(candidates: DataFrame) -> DataFrame:
-            return first_per_key(candidates.withColumn("_key", self._key), ["_key"], self._order)
+    def retract(self, condition: Column, fallbacks: DataFrame) -> bool:
+        """Take out the rows that meet ``condition``, and tell whether there were any.
 
-        rows, stored = rows.to(self._schema), self._log.read(self._live_folders())
-        if self._log.is_large:
-            stored = prefilter(stored, self._key, rows)
-        rank = F.struct(*self._order)
-        holders = best_of(stored).select(
-            "_key", rank.alias("_rank_to_beat"), F.struct(*self._replaced.names).alias("replaced")
+        Where ``fallbacks`` has rows with the same key, the first of them takes the place.
+        """
+        leaving = (
+            self.read()
+            .where(condition)
+            .select(
+                self._key.alias("_key"),
+                F.struct("*").alias("_old"),
+                F.struct(*self._replaced.names).alias("replaced"),
+            )
+        )
+        keys, offered = leaving.select("_key"), fallbacks.to(self._schema)
+        hinted = F.broadcast(keys) if fits_broadcast(keys) else keys
+        needed = lookup(offered.withColumn("_key", self._key), hinted, ["_key"], "left_semi")
+        successors = self._best(needed, self._order).select(
+            "_key", F.struct(*self._schema.names).alias("_new")
+        )
+        return self.log.append(
+            leaving.join(successors, "_key", "left")
+            .withColumn("_row", F.coalesce("_new", "_old"))
+            .select("_row.*", "replaced", F.col("_new").isNull().alias("removed"))
         )
-        wins = F.coalesce(rank < F.col("_rank_to_beat"), F.lit(True))
-        return self._log.append(best_of(rows).join(holders, "_key", "left").where(wins))
 
     def changes(self, since: int) -> DataFrame:
         """The key and remembered columns of all that changed after version ``since``.
 
-        ``sign`` is 1 for a row that came in and -1 for a row that it replaced.
+        ``sign`` is 1 for a row that came in and -1 for a row that was replaced or taken out.
         """
-        merges = self._log.folders().items() - self._log.folders(_COMMITTED_IN_FULL).items()
-        both = F.create_map(F.lit(1), F.struct(*self._replaced.names), F.lit(-1), "replaced")
+        arrived = F.when(~F.col("removed"), F.struct(*self._replaced.names))
+        both = F.create_map(F.lit(1), arrived, F.lit(-1), "replaced")
         return (
-            self._log.read(name for version, name in merges if version > since)
+            self.log.increments(since)
             .select(F.explode(both).alias("sign", "row"))
             .where(F.col("row").isNotNull())
             .select("row.*", "sign")
         )
-
-    def compact(self) -> None:
-        """Store the current rows as one version, so that readers can skip all earlier ones."""
-        rows = self.read().withColumn("replaced", F.lit(None).cast(self._replaced))
-        self._log.append(rows, _COMMITTED_IN_FULL)

@@ -1,15 +1,19 @@
 """Parquet tables, always read with a declared schema."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlake.errors import MissingDataError
+from claimlake.errors import BatchExistsError, MissingDataError
 from claimlake.sources import files
 
+_FOOTER_READERS = 16
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with columns but no rows. The limit tells the optimizer, which then drops joins."""
@@ -34,11 +38,32 @@ def read_parquet(
         raise
 
 
+def file_schemas(spark: SparkSession, paths: Collection[str]) -> dict[str, StructType]:
+    """The columns that each Parquet file really has, from its footer and without a Spark job."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    decoder = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    converter = getattr(
+        jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+    )(spark._jsparkSession.sessionState().conf())
+
+    def schema_of(path: str) -> StructType:
+        footer = read_footer(settings, location(path), decoder.SKIP_ROW_GROUPS)
+        columns = converter.convert(footer.getFileMetaData().getSchema())
+        return StructType.fromJson(json.loads(columns.json())).toNullable()
+
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        return dict(zip(paths, pool.map(schema_of, paths)))
+
+
 def save_parquet(rows: DataFrame, folder: str, name: str, replace: bool = False) -> DataFrame:
     """Save ``rows`` as the table ``name`` in ``folder``, and read them back.
 
     An existing table is an error, unless replacing it is the point of the job.
     """
     path = files.join(folder, name)
+    if not replace and files.exists(rows.sparkSession, path):
+        raise BatchExistsError(f"the table {path} is written once, and exists")
     rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema.toNullable())

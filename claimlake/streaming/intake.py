@@ -13,8 +13,9 @@ from claimlake.plans.layers import with_lineage
 from claimlake.quality import rules
 from claimlake.quality.registers import Registers
 from claimlake.schemas import BRONZE_TABLES, CLAIMS, DATE, DOUBLE, LONG, TEXT, record
-from claimlake.sources.keyed_table import KeyedTable, VersionLog
+from claimlake.sources.keyed_table import KeyedTable
 from claimlake.sources.parquet import read_parquet
+from claimlake.sources.version_log import VersionLog
 from claimlake.streaming.runner import ClaimStreamJob
 from claimlake.workspace import cached
 
@@ -38,24 +39,23 @@ class BronzeIngest(ClaimStreamJob):
 class ClaimValidation(ClaimStreamJob):
     """Send each delivered row to exactly one of the tables ``accepted`` and ``rejected``.
 
-    Rows with the same source position are one delivery. Only stored positions within the
-    increment's own range are searched for repeats, which lets Parquet skip the older files.
+    Rows with the same source position are one delivery, however often it is repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, registers: Registers):
         super().__init__(spark, folder)
         self._registers = registers
-        self.accepted = VersionLog(spark, self.path("accepted"), CLAIMS)
-        self.rejected = VersionLog(spark, self.path("rejected"), record(CLAIMS, reasons=TEXT))
+        keys = ["source_position"]
+        self.accepted = VersionLog(spark, self.path("accepted"), CLAIMS, keys)
+        self.rejected = VersionLog(spark, self.path("rejected"), record(CLAIMS, reasons=TEXT), keys)
 
     def writer(self, claims: DataFrame) -> DataStreamWriter:
         return claims.writeStream.foreachBatch(lambda rows, _: self.apply(rows))
 
     def apply(self, claims: DataFrame) -> None:
         """Route one increment. After a failure, a second call completes what is missing."""
-        stored = stacked([self.accepted.read(), self.rejected.read()])
-        first, last = claims.agg(F.min("source_position"), F.max("source_position")).first()
-        seen = stored.select("source_position").where(F.col("source_position").between(first, last))
+        stored = stacked(table.matching(claims) for table in (self.accepted, self.rejected))
+        seen = stored.select("source_position")
         deliveries = first_per_key(claims, ["source_position"], [F.col("source_position")])
         faults = rules.quarantine_rules() | {
             check: F.col(check) for check in (rules.UNKNOWN_PATIENT, rules.UNKNOWN_PROVIDER)
@@ -103,7 +103,8 @@ class QualityMonitor(ClaimStreamJob):
 
     def apply(self, changed_days: DataFrame) -> None:
         """Store the running totals of the days that an increment touched. The highest is newest."""
-        self._days.merge(changed_days)
+        with cached(changed_days) as days:
+            self._days.merge(days)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimlake.defaults import SEED
+from claimlake.errors import ChangedBatchError
 from claimlake.functions.draws import Draws
 from claimlake.schemas import CLAIMS
 from claimlake.sources import files
+from claimlake.sources.parquet import read_parquet
 
 
 class ClaimStreamJob(ABC):
@@ -52,8 +54,18 @@ class ClaimStreamJob(ABC):
         """Process the files that landed since the last run, and stop."""
         self.start(landing_dir, max_files=max_files).awaitTermination()
 
+    def _land(self, claims: DataFrame, folder: str) -> None:
+        """Make a delivery appear whole, unless it already has."""
+        if not files.exists(self.spark, folder):
+            draft = files.TemporaryFolder(self.spark, self.folder, prefix="_draft-")
+            with draft as path:
+                claims.write.mode("append").parquet(path)
+                draft.keep_as(folder)
+        elif read_parquet(self.spark, folder, CLAIMS).count() != claims.count():
+            raise ChangedBatchError(f"the claims are not those that were replayed into {folder}")
+
     def replay(self, claims: DataFrame, deliveries: int = 2) -> DataFrame:
-        """Backfill a new job from a stored table of raw claims, and return its result.
+        """Backfill a job from a stored table of raw claims, or resume that, and return its result.
 
         Every source file lands in one of the deliveries, regardless of its age. The job stops after
         each delivery and starts again from its saved progress.
@@ -61,7 +73,6 @@ class ClaimStreamJob(ABC):
         landing_dir = self.path("landing")
         delivery = Draws(SEED, F.col("source_file_name")).integer("delivery", 1, deliveries)
         for number in range(1, deliveries + 1):
-            mode = "errorifexists" if number == 1 else "append"
-            claims.where(delivery == number).write.mode(mode).parquet(landing_dir)
-            self.catch_up(landing_dir)
+            self._land(claims.where(delivery == number), files.join(landing_dir, str(number)))
+            self.catch_up(files.join(landing_dir, "*"))
         return self.result()

@@ -10,10 +10,11 @@ from claimlake.functions.numbers import floor_divide, sum_or_zero
 from claimlake.gold.kpis import MONTH
 from claimlake.incremental.claims import SilverStore
 from claimlake.operators.dedup import first_per_key
-from claimlake.operators.joins import lookup, prefilter, stacked
+from claimlake.operators.joins import lookup, stacked
 from claimlake.schemas import AMOUNT_COLUMNS, CLAIMS, INT, LONG, MONEY_TOTAL, TEXT, record, subset
 from claimlake.silver import cleaning
-from claimlake.sources.keyed_table import KeyedTable, VersionLog
+from claimlake.sources.keyed_table import KeyedTable
+from claimlake.sources.version_log import VersionLog
 from claimlake.streaming.runner import ClaimStreamJob
 
 
@@ -126,7 +127,7 @@ class PendingSettlement(ClaimStreamJob):
         super().__init__(spark, folder)
         self._deadline_days = deadline_days
         event = subset(CLAIMS, "claim_id", "claim_status", *cleaning.ARRIVAL_COLUMNS)
-        self.events = VersionLog(spark, self.path("status_events"), event)
+        self.events = VersionLog(spark, self.path("status_events"), event, ["claim_id"])
         self.outcomes = KeyedTable(
             spark, self.path("settlements"), self.SCHEMA, ["claim_id"], [-F.col("source_version")]
         )
@@ -144,12 +145,10 @@ class PendingSettlement(ClaimStreamJob):
         """Log one increment's events, and settle the claims that they are about."""
         if not self.events.append(events):
             return
-        version, folder = max(self.events.folders().items())
-        mentioned = self.events.read([folder]).select("claim_id").distinct()
-        history = self.events.read()
-        if self.events.is_large:
-            history = prefilter(history, F.col("claim_id"), mentioned)
-        outcomes = settlements(history, mentioned, self._deadline_days)
+        version = self.events.version
+        mentioned = self.events.increments(since=version - 1).select("claim_id")
+        history = self.events.matching(mentioned)
+        outcomes = settlements(history, mentioned.distinct(), self._deadline_days)
         self.outcomes.merge(outcomes.withColumn("source_version", F.lit(version)))
 
     def result(self) -> DataFrame:

@@ -1,9 +1,11 @@
 """Where intermediate results live, and how a job reuses them.
 
 Everything goes to the folder that ``spark.checkpoint.dir`` names. All executors can read it, so
-losing one of them never loses a result.
+losing one of them never loses a result. What the library puts there goes when the application ends.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.errors import ClaimLakeError
 from claimlake.sources import files
+from claimlake.sources.parquet import save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 2_000_000
@@ -26,9 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ClaimLakeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="claimlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if active is None:
         context.setCheckpointDir(folder)
     return folder
@@ -47,7 +51,14 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    computed = rows.checkpoint()
+    files.remove_checkpoint_at_exit(computed)
+    return computed
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide rows of which each reader needs a part."""
+    return save_parquet(rows, scratch_folder(rows.sparkSession), "rows")
 
 
 @contextmanager

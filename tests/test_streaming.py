@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimlake.quality.registers import Registers
 from claimlake.schemas import CLAIMS
-from claimlake.sources import files, keyed_table
+from claimlake.sources import files, version_log
 from claimlake.streaming.intake import BronzeIngest, ClaimValidation, QualityMonitor
 from claimlake.streaming.runner import ClaimStreamJob
 from claimlake.streaming.tracking import MonthlyKpis, PendingSettlement
@@ -102,11 +102,12 @@ def test_an_earlier_copy_takes_a_claim_off_its_month(spark, tmp_path, crash_and_
     assert set(map(tuple, job.result().collect())) == expected
 
 
-@pytest.mark.parametrize("large_from", [keyed_table.LARGE_TABLE_BYTES, 1])
+@pytest.mark.parametrize("broadcast_bytes", [version_log.BROADCAST_BYTES, 0])
 def test_settlement_does_not_depend_on_the_order_of_arrival(
-    spark, tmp_path, crash_and_restart, monkeypatch, large_from
+    spark, tmp_path, crash_and_restart, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(keyed_table, "LARGE_TABLE_BYTES", large_from)
+    monkeypatch.setattr(version_log, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(version_log, "FAN_IN", 2)
 
     def event(claim_id: str, status: str, **elapsed: float) -> dict:
         return claim(claim_id, claim_status=status, ingestion_timestamp_utc=later(**elapsed))
