@@ -1,12 +1,14 @@
 """Why a month's cost is not final: claims that are still to come, and claims that change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.dates import month_number, month_start, utc_date
 from claimlake.functions.money import to_money, total
 from claimlake.functions.numbers import ratio
-from claimlake.operators.joins import lookup, with_summary
+from claimlake.operators.joins import lookup
 from claimlake.quality.rules import is_invalid
 from claimlake.silver.cleaning import arrival_order, revision_order, standardise
 from claimlake.workspace import materialize
@@ -33,36 +35,37 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
     )
 
 
-def chain_ladder(triangle: DataFrame) -> DataFrame:
+def chain_ladder(triangle: DataFrame, valuation_month: date, history_months: int = 24) -> DataFrame:
     """Estimate from a ``lag_triangle`` what each month will have cost once all its claims are in.
 
-    A month is expected to grow from each lag to the next as the older months together did. Ages
-    run up to the last month in which a claim arrived, and a claim that came early has lag 0.
+    Only what was received by the end of ``valuation_month`` counts, and a claim that came early has
+    lag 0. A month is expected to grow from each lag to the next as the last ``history_months``
+    together did. Older months count as complete, and later ones get no estimate. So a mistyped date
+    cannot move the other months.
     """
     lag, age, paid = F.col("lag_months"), F.col("age_months"), F.col("paid_amount")
-    month = month_number(F.col("period"))
     cells = materialize(
-        triangle.groupBy("period", F.greatest(lag, F.lit(0)).alias("lag_months")).agg(
-            total(paid).alias("paid_amount")
+        triangle.withColumn(
+            "age_months", month_number(F.lit(valuation_month)) - month_number(F.col("period"))
         )
+        .groupBy("period", age, F.greatest(lag, F.lit(0)).alias("lag_months"))
+        .agg(total(F.when(lag <= age, paid)).alias("paid_amount"))
     )
-    months = with_summary(
-        cells.groupBy("period").agg(total(paid).alias("received_paid_amount")),
-        cells.agg(F.max(month + lag).alias("last_month")),
-    ).withColumn("age_months", F.col("last_month") - month)
+    months = cells.groupBy("period", age).agg(total(paid).alias("received_paid_amount"))
 
     so_far = F.sum(paid).over(Window.partitionBy("period").orderBy(lag))
     growth = ratio(total(paid), total("so_far") - total(paid))
     later_lags = Window.orderBy(lag).rowsBetween(1, Window.unboundedFollowing)
     one_per_age = (
-        months.select("period", F.explode(F.sequence(F.lit(0), age)).alias("lag_months"))
+        months.where(age.between(0, history_months - 1))
+        .select("period", F.explode(F.sequence(F.lit(0), age)).alias("lag_months"))
         .join(cells, ["period", "lag_months"], "left")
         .withColumn("so_far", so_far)
         .groupBy(lag)
         .agg(F.log1p(growth).alias("log_growth"))
         .select(lag.alias("age_months"), F.sum("log_growth").over(later_lags).alias("to_come"))
     )
-    to_come, received = F.zeroifnull("to_come"), F.col("received_paid_amount")
+    to_come, received = F.when(age >= 0, F.zeroifnull("to_come")), F.col("received_paid_amount")
     return lookup(months, one_per_age, ["age_months"]).select(
         "period",
         age,

@@ -7,7 +7,7 @@ from claimlake.functions.numbers import floor_divide, ratio
 from claimlake.operators.graphs import connected_components, page_rank
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import with_previous
-from claimlake.operators.overlap import overlapping_pairs
+from claimlake.operators.overlap import spanning_links
 from claimlake.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def care_networks(claims: DataFrame, min_patients: int = 3, min_percent: int = 1
 
     panels = materialize(claims.select("provider_id", "patient_id").dropna().distinct())
     memberships = panels.toDF("set", "member").withColumn("marked", F.lit(False))
-    components = connected_components(overlapping_pairs(memberships, required), "set_a", "set_b")
+    components = connected_components(spanning_links(memberships, required), "set_a", "set_b")
     sizes = components.groupBy(F.col("component").alias("network_id")).count()
     return (
         panels.groupBy("provider_id")

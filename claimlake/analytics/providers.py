@@ -10,13 +10,17 @@ from claimlake.functions.money import total
 from claimlake.functions.numbers import is_finite, mean, ratio
 from claimlake.gold.kpis import measures, provider_usage
 from claimlake.operators.joins import with_summary
-from claimlake.operators.quantiles import percentiles
+from claimlake.operators.quantiles import interpolated, percentile_neighbours
 from claimlake.operators.timelines import as_of_join
 from claimlake.silver.members import daily_versions
 from claimlake.workspace import materialize
 
 QUARTILES = {"peer_q1": Decimal("0.25"), "peer_median": Decimal("0.5"), "peer_q3": Decimal("0.75")}
 
+# The fence q3 + 1.5 * (q3 - q1), as halves of each of the three quartiles.
+_FENCE_IN_HALVES = [-3, 0, 5]
+_WIDE, _DIGITS = "decimal(38,0)", Decimal(10**18)
+
 
 def monthly_trend(claims: DataFrame) -> DataFrame:
     """Each provider's paid amount per month, beside its recent past and the month's total."""
@@ -40,25 +44,61 @@ def monthly_trend(claims: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_point(cents: Column, count: Column) -> Column:
+    """``cents / count`` by long division: its ``whole`` part, and its first 36 ``decimals``."""
+    parts, rest = [], cents
+    for _ in range(3):
+        parts.append(F.call_function("div", rest, count).cast(_WIDE))
+        rest = (rest % count).cast(_WIDE) * F.lit(_DIGITS)
+    whole, high, low = parts
+    return F.struct(whole.alias("whole"), (high * F.lit(_DIGITS) + low).alias("decimals"))
+
+
+def _is_above_fence() -> Column:
+    """Whether ``exact`` is above the fence, of which ``fence_whole`` and so on are eight times.
+
+    The five quotients involved have weights that sum to 20 on either side, so cutting them short
+    errs by less than 20 units of the last decimal. A true excess is at least one over the product
+    of their claim counts, which is more than that up to seven million claims each.
+    """
+    whole, decimals = (8 * F.col("exact")[n] - F.col(f"fence_{n}") for n in ("whole", "decimals"))
+    bounded = F.greatest(F.least(whole, F.lit(21)), F.lit(-21))
+    return bounded * F.lit(_DIGITS) * F.lit(_DIGITS) + decimals > 20
+
+
 def peer_outliers(claims: DataFrame, providers: DataFrame, min_claims: int = 10) -> DataFrame:
-    """Flag providers whose pay per claim is over 1.5 quartile ranges above their specialty's."""
+    """Flag providers whose pay per claim is over 1.5 quartile ranges above their specialty's.
+
+    Doubles rank the providers, but the fence is decided on the quotients themselves.
+    """
     specialties = providers.select("provider_id", "specialty").dropna()
-    # In cents, equal quotients are equal doubles, so a tie can never look like an excess.
-    cents_per_claim = ratio(F.col("total_paid_amount") * 100, "claim_count")
+    cents, count = (F.col("total_paid_amount") * 100).cast(_WIDE), F.col("claim_count")
     peers = materialize(
         provider_usage(claims)
-        .where(F.col("claim_count") >= min_claims)
+        .where(count >= min_claims)
         .join(specialties, "provider_id")
-        .select("provider_id", "specialty", "claim_count", cents_per_claim.alias("paid_per_claim"))
+        .withColumns({"value": ratio(cents, count), "exact": _fixed_point(cents, count)})
+        .select("provider_id", "specialty", "claim_count", "value", "exact")
+    )
+    value_key = ["specialty", "value"]
+    neighbours = percentile_neighbours(peers, F.col("value"), [*QUARTILES.values()], ["specialty"])
+    quarters = 4 * F.when(F.col("is_upper"), F.col("share")).otherwise(1 - F.col("share"))
+    weight = F.lit(_FENCE_IN_HALVES)[F.col("point")] * quarters.cast("int")
+    quartiles = (
+        neighbours.join(peers.groupBy(*value_key).agg(F.min("exact").alias("exact")), value_key)
+        .groupBy("specialty")
+        .agg(
+            *((interpolated(point) / 100).alias(name) for point, name in enumerate(QUARTILES)),
+            *(F.sum(weight * F.col("exact")[n]).alias(f"fence_{n}") for n in ("whole", "decimals")),
+        )
     )
-    quartiles = percentiles(peers, F.col("paid_per_claim"), QUARTILES, ["specialty"])
-    fence = F.col("peer_q3") + 1.5 * (F.col("peer_q3") - F.col("peer_q1"))
     return with_summary(peers, quartiles, ["specialty"]).select(
         "provider_id",
         "specialty",
         "claim_count",
-        *((F.col(name) / 100).alias(name) for name in ("paid_per_claim", *QUARTILES)),
-        (F.col("paid_per_claim") > fence).alias("is_outlier"),
+        (F.col("value") / 100).alias("paid_per_claim"),
+        *QUARTILES,
+        _is_above_fence().alias("is_outlier"),
     )
 
 

@@ -9,6 +9,7 @@ from claimlake.analytics import (
     comorbidity,
     cube,
     development,
+    growth,
     hospital_care,
     networks,
     population,
@@ -35,6 +36,11 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(population.cost_concentration(read_clean_claims(spark, data_dir)))
 
 
+def cost_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in paid cost per service, split into volume, price and mix."""
+    return with_doubles(growth.growth_drivers(read_clean_claims(spark, data_dir)))
+
+
 def high_cost_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients enter, stay in and leave the high-cost cohort from year to year."""
     return with_doubles(population.cohort_transitions(read_clean_claims(spark, data_dir)))
@@ -62,10 +68,12 @@ def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(development.lag_triangle(read_clean_claims(spark, data_dir)))
 
 
-def unreported_claim_reserve(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreported_claim_reserve(
+    spark: SparkSession, data_dir: str, valuation_month: date = date(2025, 12, 1)
+) -> DataFrame:
     """How complete each service month is, and the money to hold for its claims still to come."""
     triangle = development.lag_triangle(read_clean_claims(spark, data_dir))
-    return with_doubles(development.chain_ladder(triangle))
+    return with_doubles(development.chain_ladder(triangle, valuation_month))
 
 
 def claim_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,3 +35,6 @@ def age_by_birthdays(birth: Column, as_of: date) -> Column:
     """Completed calendar years."""
     birthday_ahead = F.month(birth) * 100 + F.dayofmonth(birth) > as_of.month * 100 + as_of.day
     return F.lit(as_of.year) - F.year(birth) - birthday_ahead.cast("int")
+
+
+AGE_METHODS = {"days": age_by_days, "birthdays": age_by_birthdays}

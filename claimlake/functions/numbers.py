@@ -35,15 +35,17 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def mean(number: Column | str) -> Column:
+def mean(number: Column | str, places: int | None = None) -> Column:
     """Aggregate: the mean from the exact sum, so that it does not depend on row order."""
+    if places is not None:
+        return rounded_ratio(F.sum(number), F.count(number), places)
     return ratio(F.sum(number), F.count(number))
 
 
-def rounded_ratio(
+def rounded_quotient(
     numerator: Column | str, denominator: Column | str, places: int, *, half_even: bool = False
 ) -> Column:
-    """The quotient of two decimals or integers, rounded once from its exact value, as a double.
+    """The quotient of two decimals or integers, rounded once from its exact value, as a decimal.
 
     Dividing and then rounding would round twice, and get values just beside a half wrong. Here the
     remainder decides. Halves go away from zero, or to the even neighbour with ``half_even``.
@@ -56,4 +58,11 @@ def rounded_ratio(
     goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & half_goes_up)
     magnitude = (units + goes_up.cast("int")) / unit
     is_negative = (_column(numerator) < 0) != (_column(denominator) < 0)
-    return (magnitude * F.when(is_negative, -1).otherwise(1)).cast("double")
+    return F.when(is_negative, -magnitude).otherwise(magnitude)
+
+
+def rounded_ratio(
+    numerator: Column | str, denominator: Column | str, places: int, *, half_even: bool = False
+) -> Column:
+    """``rounded_quotient`` as a double."""
+    return rounded_quotient(numerator, denominator, places, half_even=half_even).cast("double")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.defaults import SEED
+from claimlake.errors import ModelFitError
 from claimlake.functions.numbers import mean
 from claimlake.gold.kpis import patient_totals
 from claimlake.models.features import deviation
@@ -15,7 +16,8 @@ from claimlake.workspace import cached, materialize
 
 _MEASURES = ("claim_count", "inpatient_claim_count", "total_paid_amount")
 _POINTS_PER_PARTITION = 100_000
-_ATTEMPTS = 5
+_ATTEMPTS = 10
+_ITERATIONS = 300
 
 
 def _standardised_point(patients: DataFrame) -> Column:
@@ -33,20 +35,21 @@ def _fit(patients: DataFrame, point: Column, segments: int, seed: int) -> KMeans
     """Cluster the distinct points, weighted by their patients.
 
     The starting centres are drawn per partition. Laying the points out by their own values makes
-    the result independent of the input's files and of the cluster's size. A fit that leaves a
-    segment empty is tried again from other centres.
+    the result independent of the input's files and of the cluster's size. A fit that does not
+    settle, or leaves a segment empty, is tried again from other centres and in the end is an error.
     """
     points = materialize(patients.groupBy(*_MEASURES).count())
     distinct = points.count()
     laid_out = points.repartition(ceil(distinct / _POINTS_PER_PARTITION), *_MEASURES)
     # The default solver fails when there are fewer distinct points than centres.
-    means = KMeans(k=segments, weightCol="count", tol=0.005, maxIter=100, solver="row")
+    means = KMeans(k=segments, weightCol="count", tol=0.005, maxIter=_ITERATIONS, solver="row")
     with cached(laid_out.sortWithinPartitions(*_MEASURES).withColumn("features", point)) as data:
         for attempt in range(_ATTEMPTS):
             model = means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(data)
-            if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct):
-                break
-    return model
+            filled = sum(size > 0 for size in model.summary.clusterSizes)
+            if filled == min(segments, distinct) and model.summary.numIter < _ITERATIONS:
+                return model
+    raise ModelFitError(f"k-means found no {segments} stable segments in {_ATTEMPTS} attempts")
 
 
 def segment_patients(claims: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the pairs of sets that share enough members, exactly.
+"""Finding the sets that share enough members, exactly: as pairs, or as connected groups.
 
 Sets meet through their members, and a member of w sets brings w * (w - 1) / 2 pairs together. That
 is harmless for most members and fatal for a placeholder id that is in every set. But two sets that
@@ -8,32 +8,37 @@ looked up afterwards, for the pairs that the other members proposed.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.operators.graphs import connected_components
 from claimlake.operators.joins import lookup
 from claimlake.workspace import materialize
 
 WIDESPREAD = 64
 _SETS_PER_BLOCK = 256
+_TIE_BREAKS = 256
 
 
 def _described(
     memberships: DataFrame, required: Callable[[Column], Column], widespread: int
 ) -> DataFrame:
-    """Add the member's ``width``, and replace the set by a struct that describes it.
+    """Add the member's ``width`` and ``rank``, and replace the set by a struct that describes it.
 
-    A set withholds its members from the width ``cutoff`` up, which are ``withheld`` in number.
+    Ranks rise with the width, and mostly differ where widths tie. A set withholds its members from
+    the rank ``cutoff`` up, which are ``withheld`` in number.
     """
-    widths = memberships.groupBy("member").agg(F.count("*").alias("width"))
+    rank = F.count("*") * _TIE_BREAKS + F.pmod(F.xxhash64("member"), _TIE_BREAKS)
+    widths = memberships.groupBy("member").agg(F.count("*").alias("width"), rank.alias("rank"))
     rows = materialize(lookup(memberships, widths, ["member"], "inner"))
 
     whole_set = Window.partitionBy("set")
     at_least_as_wide = F.col("at_least_as_wide")
     can_withhold = F.col("wide").isNotNull() & (at_least_as_wide < F.col("need"))
     sets = (
-        rows.groupBy("set", F.when(F.col("width") > widespread, F.col("width")).alias("wide"))
+        rows.groupBy("set", F.when(F.col("width") > widespread, F.col("rank")).alias("wide"))
         .count()
         .withColumn("size", F.sum("count").over(whole_set))
         .withColumn("at_least_as_wide", F.sum("count").over(whole_set.orderBy(F.desc("wide"))))
@@ -47,42 +52,50 @@ def _described(
     )
     description = F.struct(F.col("set").alias("id"), "size", "need", "cutoff", "withheld")
     return lookup(rows.where(F.col("width") > 1), sets, ["set"], "inner").select(
-        "member", "marked", "width", description.alias("set")
+        "member", "marked", "width", "rank", description.alias("set")
     )
 
 
-def _proposed_pairs(offered: DataFrame) -> DataFrame:
-    """Count, per pair of sets ``a`` and ``b``, the members that both offer.
+def _is_withheld() -> Column:
+    return F.col("rank") >= F.col("set.cutoff")
 
-    A member that many sets still have to offer is paired in blocks, which go to different tasks.
+
+def _sizes_allow() -> Column:
+    return F.least("a.size", "b.size") >= F.greatest("a.need", "b.need")
+
+
+def _offers(rows: DataFrame) -> DataFrame:
+    """The memberships that are not withheld, each set being a ``group`` of its own."""
+    alone = {"group": F.col("set.id"), "settled": F.lit(False)}
+    return rows.where(~_is_withheld()).withColumns(alone)
+
+
+def _proposed_pairs(offers: DataFrame) -> DataFrame:
+    """Count, per pair of sets ``a`` and ``b`` of different groups, the members that both offer.
+
+    A member's ``settled`` sets are of one group, so they do not even meet. A member that many sets
+    still have to offer is paired in blocks, which go to different tasks.
     """
     blocks = F.ceil(F.col("width") / _SETS_PER_BLOCK)
-    own_block = F.pmod(F.xxhash64("set.id"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    left = offered.select("member", own_block.alias("block"), F.col("set").alias("a"), "marked")
-    right = offered.select("member", every_block.alias("block"), F.col("set").alias("b"))
-    sizes_allow = F.least("a.size", "b.size") >= F.greatest("a.need", "b.need")
+    own_block = F.pmod(F.xxhash64("set.id"), blocks).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block")
+    left = offers.where(~F.col("settled")).select("member", every_block, "set", "group", "marked")
+    right = offers.select("member", own_block, F.struct("set", "group", "settled").alias("other"))
+    other = F.col("other")
+    meets_once = other["settled"] | (F.col("set.id") < other["set"]["id"])
     return (
         left.join(right, ["member", "block"])
-        .where((F.col("a.id") < F.col("b.id")) & sizes_allow)
+        .where(meets_once & (F.col("group") != other["group"]))
+        .withColumns({"a": F.least("set", other["set"]), "b": F.greatest("set", other["set"])})
+        .where(_sizes_allow())
         .groupBy("a", "b")
         .agg(F.count("*").alias("offered"), F.count_if("marked").alias("offered_marked"))
     )
 
 
-def overlapping_pairs(
-    memberships: DataFrame, required: Callable[[Column], Column], widespread: int = WIDESPREAD
-) -> DataFrame:
-    """The pairs of sets whose shared members reach what each of the two requires.
-
-    ``memberships`` has distinct rows of ``set``, ``member`` and the member's flag ``marked``, and
-    is read twice. ``required`` turns a set's size into the number of members it must share. The
-    result has ``set_a`` < ``set_b``, ``size_a``, ``size_b``, ``shared`` and ``shared_marked``.
-    Only members of more than ``widespread`` sets are withheld, which affects speed alone.
-    """
-    rows = materialize(_described(memberships, required, widespread))
-    is_withheld = F.col("width") >= F.col("set.cutoff")
-    withheld = rows.where(is_withheld).select(F.col("set.id").alias("stricter"), "member")
+def _completed(proposed: DataFrame, rows: DataFrame, widespread: int) -> DataFrame:
+    """Add the withheld members to the counts of proposed pairs, and keep those that suffice."""
+    withheld = rows.where(_is_withheld()).select(F.col("set.id").alias("stricter"), "member")
     widespread_members = rows.where(F.col("width") > widespread).select(
         F.col("set.id").alias("other"), "member", "marked"
     )
@@ -94,8 +107,7 @@ def overlapping_pairs(
     other = F.when(a_is_stricter, F.col("b")).otherwise(F.col("a"))
     need = F.greatest("a.need", "b.need")
     return (
-        _proposed_pairs(rows.where(~is_withheld))
-        .where(F.col("offered") + stricter["withheld"] >= need)
+        proposed.where(F.col("offered") + stricter["withheld"] >= need)
         .withColumns({"stricter": stricter["id"], "other": other["id"]})
         .transform(lookup, withheld, ["stricter"])
         .transform(lookup, widespread_members, ["other", "member"])
@@ -114,3 +126,87 @@ def overlapping_pairs(
             "shared_marked",
         )
     )
+
+
+def overlapping_pairs(
+    memberships: DataFrame, required: Callable[[Column], Column], widespread: int = WIDESPREAD
+) -> DataFrame:
+    """The pairs of sets whose shared members reach what each of the two requires.
+
+    ``memberships`` has distinct rows of ``set``, ``member`` and the member's flag ``marked``, and
+    is read twice. ``required`` turns a set's size into the number of members it must share. The
+    result has ``set_a`` < ``set_b``, ``size_a``, ``size_b``, ``shared`` and ``shared_marked``.
+    Only members of more than ``widespread`` sets are withheld, which affects speed alone.
+    """
+    rows = materialize(_described(memberships, required, widespread))
+    return _completed(_proposed_pairs(_offers(rows)), rows, widespread)
+
+
+def _grouped_offers(offered: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each set's ``group`` so far. Of those that offer a member, the largest is ``settled``."""
+    grouped = lookup(offered.withColumn("node", F.col("set.id")), components, ["node"]).select(
+        *offered.drop("group", "settled").columns, F.coalesce("component", "node").alias("group")
+    )
+    largest = (
+        grouped.groupBy("member", "group")
+        .count()
+        .groupBy("member")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    )
+    marked = lookup(grouped, largest, ["member"], "inner")
+    return marked.withColumn("settled", F.col("group") == F.col("largest")).drop("largest")
+
+
+def _probed_links(offers: DataFrame, rows: DataFrame, seed: int) -> DataFrame:
+    """Compare, in full, the sets that offer each member with one unsettled set drawn among them."""
+    leaders = (
+        offers.where(~F.col("settled"))
+        .groupBy("member")
+        .agg(F.min_by(F.struct("set", "group"), F.xxhash64("set.id", F.lit(seed))).alias("leader"))
+    )
+    probes = (
+        lookup(offers, leaders, ["member"], "inner")
+        .where(F.col("group") != F.col("leader.group"))
+        .select(F.col("set").alias("a"), F.col("leader.set").alias("b"))
+        .where(_sizes_allow())
+        .selectExpr("a.id AS set_a", "b.id AS set_b", "greatest(a.need, b.need) AS need")
+        .distinct()
+    )
+    members = rows.select("set.id", "member")
+    return (
+        probes.transform(lookup, members.toDF("set_a", "member"), ["set_a"], "inner")
+        .transform(lookup, members.toDF("set_b", "member"), ["set_b", "member"], "left_semi")
+        .groupBy("set_a", "set_b", "need")
+        .count()
+        .where(F.col("count") >= F.col("need"))
+        .select("set_a", "set_b")
+    )
+
+
+def spanning_links(
+    memberships: DataFrame, required: Callable[[Column], Column], widespread: int = WIDESPREAD
+) -> DataFrame:
+    """Links ``set_a``, ``set_b`` that connect exactly the sets that ``overlapping_pairs`` would.
+
+    Sets that consist of widespread members must offer some, and may all overlap each other. So
+    while more than ``widespread`` unsettled sets offer a member, they are compared with just one of
+    them, for as long as that links as many. Then all that remains between different groups is
+    paired.
+    """
+    rows = materialize(_described(memberships, required, widespread))
+    offers, forest = _offers(rows), rows.selectExpr("set.id AS set_a", "set.id AS set_b").limit(0)
+    for attempt in count():
+        unsettled = offers.where(~F.col("settled") & (F.col("width") > widespread))
+        crowded = unsettled.groupBy("member").count().where(F.col("count") > widespread)
+        crowded = materialize(crowded.select("member"))
+        if crowded.isEmpty():
+            break
+        in_crowds = lookup(offers, crowded, ["member"], "left_semi")
+        links = materialize(_probed_links(in_crowds, rows, attempt))
+        if links.count() < widespread:
+            break
+        components = connected_components(forest.union(links), "set_a", "set_b")
+        forest = components.toDF("set_a", "set_b")
+        offers = materialize(_grouped_offers(offers, components))
+    remaining = _completed(_proposed_pairs(offers), rows, widespread)
+    return forest.union(remaining.select(*forest.columns))

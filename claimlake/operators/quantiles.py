@@ -109,30 +109,44 @@ def order_statistics(
     )
 
 
-def percentiles(
-    rows: DataFrame, value: Column, points: Mapping[str, Decimal], by: Sequence[str] = ()
+def percentile_neighbours(
+    rows: DataFrame, value: Column, points: Sequence[Decimal], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group that has values, with a column for each of the named ``points``.
+    """Per group and ``point``, counted from 0, the two values between which that percentile lies.
 
-    Percentile p of n values lies at position p * (n - 1), counted from 0, and is interpolated
-    linearly between its neighbours. Decimal values are interpolated in decimal, hence exactly.
+    Percentile p of n values lies at position p * (n - 1), counted from 0. That is ``share`` of the
+    way from the ``value`` of one row to that of the other, which ``is_upper``.
     """
-    if not all(0 <= point <= 1 for point in points.values()):
+    if not all(0 <= point <= 1 for point in points):
         raise ValueError("percentiles lie between 0 and 1")
 
     def positions(population: Column) -> list[Column]:
-        return [F.lit(Decimal(str(point))) * (population - 1) for point in points.values()]
+        return [F.lit(Decimal(str(point))) * (population - 1) for point in points]
 
     def neighbours(population: Column) -> Column:
         ranks = (side(at) + 1 for at in positions(population) for side in (F.floor, F.ceil))
         return F.array(*ranks).cast("array<bigint>")
 
-    def value_in(slot: int) -> Column:
-        return F.max(F.when(F.col("slot") == slot, F.col("value")))
+    point = F.shiftright("slot", 1)
+    return order_statistics(rows, value, neighbours, by).select(
+        *by,
+        point.alias("point"),
+        (F.col("slot") % 2 == 1).alias("is_upper"),
+        (F.array(*positions(F.col("population")))[point] % 1).alias("share"),
+        "value",
+    )
+
+
+def interpolated(point: int) -> Column:
+    """Aggregate over ``percentile_neighbours``: one percentile. For decimals it is exact."""
+    value, share = (F.when(F.col("point") == point, F.col(name)) for name in ("value", "share"))
+    return F.min(value) + (F.max(value) - F.min(value)) * F.max(share)
 
-    interpolated = []
-    for index, (name, position) in enumerate(zip(points, positions(F.col("population")))):
-        low, high = value_in(2 * index), value_in(2 * index + 1)
-        interpolated.append((low + (high - low) * (position % 1)).alias(name))
-    found = order_statistics(rows, value, neighbours, by)
-    return found.groupBy(*by, "population").agg(*interpolated).drop("population")
+
+def percentiles(
+    rows: DataFrame, value: Column, points: Mapping[str, Decimal], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group that has values, with a column for each of the named ``points``."""
+    found = percentile_neighbours(rows, value, list(points.values()), by)
+    named = (interpolated(point).alias(name) for point, name in enumerate(points))
+    return found.groupBy(*by).agg(*named).dropna(subset=list(points))

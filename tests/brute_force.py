@@ -23,6 +23,15 @@ def page_rank(nodes: Iterable, edges: Sequence[tuple], damping: float = 0.85) ->
     return dict(zip(index, np.linalg.solve(system, np.full(size, (1 - damping) / size)).tolist()))
 
 
+def components(edges: Iterable[tuple]) -> set[frozenset]:
+    """The sets of nodes that the edges connect."""
+    groups = set()
+    for edge in edges:
+        touched = {group for group in groups if not group.isdisjoint(edge)}
+        groups = groups - touched | {frozenset(edge).union(*touched)}
+    return groups
+
+
 def trim(values: Sequence[int], max_trims: int) -> tuple[int, int, float, int, int]:
     """Rows, kept rows, their mean and maximum, and the trims, at three standard deviations."""
     kept, trims = list(values), 0

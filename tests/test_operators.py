@@ -146,6 +146,40 @@ def test_overlapping_pairs_are_exact_whatever_is_withheld(spark, monkeypatch, wi
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_spanning_links_connect_what_all_overlapping_pairs_do(spark, seed):
+    generator = random.Random(seed)
+    cores = [generator.sample(range(25), 3) for _ in range(6)]
+    sets = [
+        {*generator.choice(cores), *generator.sample(range(60), generator.choice([0, 0, 1, 2, 9]))}
+        for _ in range(150)
+    ]
+    pairs = [
+        (a, b)
+        for a, b in combinations(range(150), 2)
+        if len(sets[a] & sets[b]) >= max(3, len(sets[a]) // 3, len(sets[b]) // 3)
+    ]
+    rows = [(name, member, False) for name, members in enumerate(sets) for member in members]
+    links = overlap.spanning_links(
+        table(spark, "set int, member int, marked boolean", rows),
+        lambda size: F.greatest(F.lit(3), F.floor(size / 3)),
+        widespread=4,
+    ).collect()
+    assert brute_force.components(links) == brute_force.components(pairs)
+    assert len(links) < len(pairs) / 3
+
+
+def test_many_sets_of_the_same_members_are_connected_by_few_links(spark):
+    """All pairs of these 100,000 sets overlap, which would be five billion links."""
+    memberships = spark.range(100_000).select(
+        F.col("id").alias("set"),
+        F.explode(F.lit([1, 2, 3])).alias("member"),
+        F.lit(False).alias("marked"),
+    )
+    links = overlap.spanning_links(memberships, lambda _: F.lit(3))
+    assert_same_rows(links.groupBy("set_b").count(), [(0, 99_999)])
+
+
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     """Pairing the 100,000 sets of the placeholder member would make five billion pairs."""
     members = F.array(F.lit(-1), F.floor(F.col("id") / 2))
