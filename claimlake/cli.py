@@ -1,8 +1,11 @@
 """Check, clean, publish and report on medical insurance claims."""
 
 import argparse
+import csv
+import dataclasses
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.defaults import SEED, now
 from claimlake.errors import ClaimLakeError, MissingDataError
+from claimlake.functions.dates import AGE_METHODS
 from claimlake.plans import batch_run, dashboard, layers
 from claimlake.plans.catalog import CatalogSchema, refresh_catalog
 from claimlake.plans.export import export_batch
-from claimlake.plans.stages import BRONZE, GOLD, PROFILE, SILVER, RunSettings
+from claimlake.plans.folder_ingest import ingest_folders
+from claimlake.plans.stages import AVERAGE_PLACES, BRONZE, GOLD, PROFILE, SILVER, RunSettings
 from claimlake.quality.registers import Registers
 from claimlake.registry import all_queries
+from claimlake.reports.overview import headlines
 from claimlake.session import build_session
 from claimlake.sources.batch_folders import read_batch_folders
 from claimlake.sources.lake import Lake
@@ -26,8 +32,6 @@ from claimlake.synthetic.generator import SyntheticBatch
 
 log = logging.getLogger("claimlake")
 
-ROWS_SHOWN = 50
-
 STREAM_JOBS = {
     "bronze": BronzeIngest,
     "validation": ClaimValidation,
@@ -38,22 +42,24 @@ STREAM_JOBS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=60)
+    """Print every row in full, as CSV. Only one partition at a time is in this process."""
+    printer = csv.writer(sys.stdout, lineterminator="\n")
+    printer.writerow(rows.columns)
+    as_text = rows.select(*(rows[name].cast("string") for name in rows.columns))
+    printer.writerows(as_text.toLocalIterator())
 
 
 def _raw(spark: SparkSession, args: argparse.Namespace) -> RawTables:
     if args.batch_folders:
-        return read_batch_folders(spark, args.input, args.batch)
+        return read_batch_folders(spark, args.input, args.batch, args.date_format)
     return read_raw(spark, args.input)
 
 
 def _settings(args: argparse.Namespace) -> RunSettings:
-    return RunSettings(
-        as_of=args.as_of,
-        enforce_gate=not args.ignore_gate,
-        enforce_registers=not args.allow_unknown_ids,
-        registers_per_batch=args.batch_folders,
-    )
+    """The settings that the command has options for, and the defaults for the rest."""
+    given = {**vars(args), "registers_per_batch": args.batch_folders}
+    names = (field.name for field in dataclasses.fields(RunSettings))
+    return RunSettings(**{name: given[name] for name in names if given.get(name) is not None})
 
 
 def _chosen_batch(lake: Lake, args: argparse.Namespace) -> str:
@@ -75,26 +81,33 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take raw batches through the gate and all layers, or resume doing so."""
     lake = Lake(spark, args.lake)
-    batch_run.process_batches(lake, _raw(spark, args), _settings(args), args.batch)
-    _show(batch_run.run_report(lake, args.batch).orderBy("batch_id"))
+    batch_ids = batch_run.process_batches(lake, _raw(spark, args), _settings(args), args.batch)
+    _show(batch_run.run_report(lake, batch_ids).orderBy("batch_id"))
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile raw batches, replacing earlier verdicts."""
     lake, raw = Lake(spark, args.lake), _raw(spark, args)
-    layers.profile_batches(lake, raw, _settings(args), layers.require_delivered(raw, args.batch))
-    _show(lake.audits(PROFILE, args.batch).orderBy("batch_id"))
+    batch_ids = list(layers.delivered_sizes(raw, args.batch)["claims"])
+    layers.profile_batches(lake, raw, _settings(args), batch_ids)
+    _show(lake.audits(PROFILE, batch_ids).orderBy("batch_id"))
 
 
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy raw batches to Bronze, without the gate."""
     lake, raw = Lake(spark, args.lake), _raw(spark, args)
-    tables = raw.layered(layers.require_delivered(raw, args.batch))
+    sizes = layers.delivered_sizes(raw, args.batch)
     lake.require_new(BRONZE["claims"], args.batch or ())
-    layers.load_bronze(lake, tables, _settings(args), skip_finished=True)
+    layers.load_bronze(lake, raw.layered(), _settings(args), skip_finished=True, sizes=sizes)
     _show(lake.audits(BRONZE["claims"], args.batch).orderBy("batch_id"))
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy all complete batch folders to Bronze, and list those that are refused."""
+    outcomes = ingest_folders(Lake(spark, args.lake), args.input, RunSettings(), args.date_format)
+    _show(outcomes.orderBy("batch_id"))
+
+
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean Bronze batches into Silver and quarantine."""
     lake = Lake(spark, args.lake)
@@ -117,12 +130,17 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the dashboard of a published batch, by default the greatest."""
+    """Print or save every report panel of a published batch, by default the greatest."""
     lake = Lake(spark, args.lake)
-    panels = dashboard.batch_dashboard(lake, _chosen_batch(lake, args), args.specialty)
-    for heading, rows in panels.items():
-        print(heading)
-        _show(rows)
+    batch_ids = None if args.all_batches else [_chosen_batch(lake, args)]
+    tables = dashboard.batch_report(lake, batch_ids, args.specialty)
+    _show(headlines(tables["executive_summary"].orderBy("batch_id"), ["batch_id"]))
+    if args.save_to is not None:
+        dashboard.save_report(tables, args.save_to)
+        return
+    for name, rows in tables.items():
+        print(f"\n# {name}")
+        _show(dashboard.in_reading_order(name, rows))
 
 
 def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,8 +183,22 @@ def _options() -> dict[str, dict]:
         "--batch-id": {"help": "the id of one batch"},
         "--batch-folders": switch | {"help": "every batch has its own folder and registers"},
         "--as-of": {"type": date.fromisoformat, "help": "the day of the figures; default: today"},
-        "--ignore-gate": switch | {"help": "go on with batches that fail the quality gate"},
-        "--allow-unknown-ids": switch | {"help": "only count unknown patients and providers"},
+        "--date-format": {"action": "append", "default": [], "help": "of text dates; repeatable"},
+        "--ignore-gate": {
+            "action": "store_false",
+            "dest": "enforce_gate",
+            "help": "go on with batches that fail the quality gate",
+        },
+        "--allow-unknown-ids": {
+            "action": "store_false",
+            "dest": "enforce_registers",
+            "help": "only count unknown patients and providers",
+        },
+        "--reason-separator": {"help": "between the reasons for a quarantine"},
+        "--imputed-description": {"help": "the description of a missing diagnosis"},
+        "--age-method": {"choices": list(AGE_METHODS)},
+        "--average-places": {"type": int, "choices": AVERAGE_PLACES, "help": "default: unrounded"},
+        "--all-batches": switch | {"help": "report on every published batch"},
         "--patients": {"type": int, "default": 1_000},
         "--providers": {"type": int, "default": 150},
         "--claims": {"type": int, "default": 10_000},
@@ -180,11 +212,14 @@ def _options() -> dict[str, dict]:
         "--registers": {"help": "folder with the patients and providers tables"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
         "--tables": {"help": "folder that keeps the tables which the query writes on its way"},
-        "--save-to": {"help": "a new folder for the whole result, as Parquet"},
+        "--save-to": {"help": "folder for the result as Parquet, instead of printing it"},
     }
 
 
 _BATCHES = ("--batch", "--batch-folders")
+_RAW_INPUT = ("--input", *_BATCHES, "--date-format")
+_SILVER = ("--reason-separator", "--imputed-description")
+_GOLD = ("--as-of", "--age-method", "--average-places")
 COMMANDS: dict[Callable, tuple[str, ...]] = {
     generate: (
         "--output",
@@ -195,14 +230,15 @@ COMMANDS: dict[Callable, tuple[str, ...]] = {
         "--seed",
         "--as-of",
     ),
-    run: ("--input", "--lake", *_BATCHES, "--as-of", "--ignore-gate", "--allow-unknown-ids"),
-    profile: ("--input", "--lake", *_BATCHES),
-    bronze: ("--input", "--lake", *_BATCHES),
-    silver: ("--lake", *_BATCHES, "--allow-unknown-ids"),
-    gold: ("--lake", *_BATCHES, "--as-of"),
+    run: (*_RAW_INPUT, "--lake", "--ignore-gate", "--allow-unknown-ids", *_SILVER, *_GOLD),
+    profile: (*_RAW_INPUT, "--lake"),
+    bronze: (*_RAW_INPUT, "--lake"),
+    ingest: ("--input", "--lake", "--date-format"),
+    silver: ("--lake", *_BATCHES, "--allow-unknown-ids", *_SILVER),
+    gold: ("--lake", *_BATCHES, *_GOLD),
     export: ("--lake", "--output", "--batch-id"),
-    report: ("--lake", "--batch-id", "--specialty"),
-    catalog: ("--input", "--schema", *_BATCHES, "--location", "--table-format", "--as-of"),
+    report: ("--lake", "--batch-id", "--all-batches", "--specialty", "--save-to"),
+    catalog: (*_RAW_INPUT, "--schema", "--location", "--table-format", *_SILVER, *_GOLD),
     stream: ("job", "--input", "--output", "--interval", "--registers"),
     query: ("name", "--input", "--tables", "--save-to"),
 }
@@ -217,9 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, names in COMMANDS.items():
         summary = inspect.getdoc(command)
         arguments = commands.add_parser(command.__name__, help=summary, description=summary)
-        arguments.set_defaults(
-            command=command, as_of=now().date(), ignore_gate=False, allow_unknown_ids=False
-        )
+        arguments.set_defaults(command=command, as_of=now().date())
         for name in names:
             arguments.add_argument(name, **options[name])
     return parser

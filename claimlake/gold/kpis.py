@@ -2,7 +2,8 @@
 
 Claims of every status count, so denied and pending claims lower the averages. Each table can be
 built within the groups ``by``, which is how many batches are published in a single pass. Claims
-are aggregated before the registers are joined, so the joins see one row per id.
+are aggregated before the registers are joined, so the joins see one row per id. Averages are
+rounded to ``places`` if that is given.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,10 +48,12 @@ _MEASURES: dict[str, Callable[[], Column]] = {
     "total_billed_amount": lambda: total("billed_amount"),
     "total_allowed_amount": lambda: total("allowed_amount"),
     "total_paid_amount": lambda: total("paid_amount"),
-    "average_paid_amount": lambda: mean("paid_amount"),
-    "average_length_of_stay_days": lambda: mean("length_of_stay_days"),
     "latest_service_date": lambda: F.max("service_date"),
 }
+_AVERAGES = {
+    "average_paid_amount": "paid_amount",
+    "average_length_of_stay_days": "length_of_stay_days",
+}
 
 
 class GoldTables(NamedTuple):
@@ -62,12 +65,15 @@ class GoldTables(NamedTuple):
     patient_utilization: DataFrame
 
 
-def measures(*names: str) -> list[Column]:
+def measures(*names: str, places: int | None = None) -> list[Column]:
     """Named aggregates over clean claims. A name means the same in every table that has it."""
-    return [_MEASURES[name]().alias(name) for name in names]
+    return [
+        (mean(_AVERAGES[name], places) if name in _AVERAGES else _MEASURES[name]()).alias(name)
+        for name in names
+    ]
 
 
-def usage(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
+def usage(claims: DataFrame, keys: Sequence[str], places: int | None = None) -> DataFrame:
     """Claims, patients, stays and paid amounts per ``keys``."""
     return claims.groupBy(*keys).agg(
         *measures(
@@ -76,11 +82,14 @@ def usage(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
             "total_paid_amount",
             "average_paid_amount",
             "inpatient_claim_count",
+            places=places,
         )
     )
 
 
-def monthly_cost_utilization(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def monthly_cost_utilization(
+    claims: DataFrame, by: Sequence[str] = (), places: int | None = None
+) -> DataFrame:
     """Volume, cost and use per service month. Undated claims form a month of their own."""
     paid_share = rounded_ratio("total_paid_amount", "total_billed_amount", 4, half_even=True)
     return (
@@ -96,24 +105,33 @@ def monthly_cost_utilization(claims: DataFrame, by: Sequence[str] = ()) -> DataF
                 "average_paid_amount",
                 "inpatient_claim_count",
                 "average_length_of_stay_days",
+                places=places,
             )
         )
         .withColumn("paid_to_billed_ratio", paid_share)
     )
 
 
-def diagnosis_cost_utilization(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def diagnosis_cost_utilization(
+    claims: DataFrame, by: Sequence[str] = (), places: int | None = None
+) -> DataFrame:
     """Volume and cost per pair of diagnosis code and description."""
-    return usage(claims, [*by, *DIAGNOSIS])
+    return usage(claims, [*by, *DIAGNOSIS], places)
 
 
-def provider_usage(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def provider_usage(
+    claims: DataFrame, by: Sequence[str] = (), places: int | None = None
+) -> DataFrame:
     """Volume and cost per provider, registered or not."""
-    return usage(claims.dropna(subset=["provider_id"]), [*by, "provider_id"])
+    return usage(claims.dropna(subset=["provider_id"]), [*by, "provider_id"], places)
 
 
 def provider_performance(
-    claims: DataFrame, providers: DataFrame, by: Sequence[str] = (), scope: Sequence[str] = ()
+    claims: DataFrame,
+    providers: DataFrame,
+    by: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    places: int | None = None,
 ) -> DataFrame:
     """``provider_usage`` with each provider's name, specialty and state.
 
@@ -123,19 +141,21 @@ def provider_performance(
     require_unique(providers, keys, "providers")
     per_claim = rounded_ratio("total_paid_amount", "claim_count", 2, half_even=True)
     return (
-        provider_usage(claims, by)
+        provider_usage(claims, by, places)
         .join(providers.select(*keys, "provider_name", "specialty", "state"), keys, "left")
         .withColumn("paid_amount_per_claim", per_claim)
         .select(*by, *PROVIDER_KPIS.names)
     )
 
 
-def patient_totals(claims: DataFrame, *more_measures: str, by: Sequence[str] = ()) -> DataFrame:
+def patient_totals(
+    claims: DataFrame, *more_measures: str, by: Sequence[str] = (), places: int | None = None
+) -> DataFrame:
     """``total_paid_amount`` and any further measures per patient, registered or not."""
     return (
         claims.dropna(subset=["patient_id"])
         .groupBy(*by, "patient_id")
-        .agg(*measures("total_paid_amount", *more_measures))
+        .agg(*measures("total_paid_amount", *more_measures, places=places))
     )
 
 
@@ -161,6 +181,7 @@ def patient_utilization(
     by: Sequence[str] = (),
     scope: Sequence[str] = (),
     age: Callable[[Column, date], Column] = age_by_days,
+    places: int | None = None,
 ) -> DataFrame:
     """Use and cost per patient, with demographics, age on ``as_of`` and the high-cost flag.
 
@@ -171,7 +192,7 @@ def patient_utilization(
     _, flagged = run_together(
         claims.sparkSession,
         lambda: require_unique(patients, keys, "patients"),
-        lambda: flag_high_cost(patient_totals(claims, *use, by=by), by),
+        lambda: flag_high_cost(patient_totals(claims, *use, by=by, places=places), by),
     )
     demographics = patients.select(
         *keys,
@@ -185,17 +206,23 @@ def patient_utilization(
 
 
 def gold_tables(
-    claims: DataFrame, registers: Registers, as_of: date = REPORTING_DATE, by: Sequence[str] = ()
+    claims: DataFrame,
+    registers: Registers,
+    as_of: date = REPORTING_DATE,
+    by: Sequence[str] = (),
+    age: Callable[[Column, date], Column] = age_by_days,
+    places: int | None = None,
 ) -> GoldTables:
     """All four tables. Each reads ``claims``, which should be stored or materialized."""
+    scope = registers.scope
     providers, patients = run_together(
         claims.sparkSession,
-        lambda: provider_performance(claims, registers.providers, by, registers.scope),
-        lambda: patient_utilization(claims, registers.patients, as_of, by, registers.scope),
+        lambda: provider_performance(claims, registers.providers, by, scope, places),
+        lambda: patient_utilization(claims, registers.patients, as_of, by, scope, age, places),
     )
     return GoldTables(
-        monthly_cost_utilization=monthly_cost_utilization(claims, by),
+        monthly_cost_utilization=monthly_cost_utilization(claims, by, places),
         provider_performance=providers,
-        diagnosis_cost_utilization=diagnosis_cost_utilization(claims, by),
+        diagnosis_cost_utilization=diagnosis_cost_utilization(claims, by, places),
         patient_utilization=patients,
     )

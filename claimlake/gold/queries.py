@@ -15,7 +15,7 @@ from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import read_clean_claims
 from claimlake.sources.parquet import save_parquet
 from claimlake.sources.raw import read_table, read_tables
-from claimlake.workspace import materialize, scratch_folder
+from claimlake.workspace import materialize, materialize_columns, scratch_folder
 
 
 def monthly_cost_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def high_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each Gold table accounts for the paid amount of the clean claims, to the cent."""
     registers = Registers(*read_tables(spark, data_dir, "patients", "providers"))
-    claims = materialize(read_clean_claims(spark, data_dir).select(*kpis.INPUT_COLUMNS))
+    claims = materialize_columns(read_clean_claims(spark, data_dir).select(*kpis.INPUT_COLUMNS))
     return with_doubles(verification.verify_gold(claims, kpis.gold_tables(claims, registers)))
 
 

@@ -12,6 +12,9 @@ from claimlake.schemas import AMOUNT_COLUMNS, INT, TEXT, record, subset
 from claimlake.silver import cleaning
 from claimlake.sources import files
 from claimlake.sources.keyed_table import KeyedTable
+from claimlake.sources.lake import batch_folder, batch_of_folder
+
+_WITHDRAWAL = "before_withdrawing"
 
 
 class SilverStore:
@@ -51,9 +54,25 @@ class SilverStore:
             partition_by=["layer", "service_year"],
         )
 
+    def _admissible(self, claims: DataFrame) -> DataFrame:
+        """Raw rows as they would be stored, without those of withdrawn batches."""
+        marks = (name for name in self.table.log.bookmarks() if name.startswith(_WITHDRAWAL))
+        is_withdrawn = F.col("batch_id").isin(*map(batch_of_folder, marks))
+        return cleaning.cleaned_or_quarantined(claims.where(~is_withdrawn.eqNullSafe(True)))
+
     def merge(self, claims: DataFrame) -> bool:
         """Merge raw rows, and tell whether that changed anything."""
-        return self.table.merge(cleaning.cleaned_or_quarantined(claims))
+        return self.table.merge(self._admissible(claims))
+
+    def withdraw(self, batch_id: str, bronze_claims: DataFrame) -> int:
+        """Take a batch out for good, and return the table's last version that had it.
+
+        Each of its claims is replaced by the first copy that another batch brought, or else goes.
+        Withdrawing it again changes nothing, and neither does merging it again.
+        """
+        before = self.table.log.bookmark(batch_folder(batch_id, _WITHDRAWAL))
+        self.table.retract(F.col("batch_id") == batch_id, self._admissible(bronze_claims))
+        return before
 
     def silver(self) -> DataFrame:
         """The clean claims."""
@@ -66,6 +85,25 @@ class SilverStore:
         return rows.drop(*MONTH, "length_of_stay_days", "layer")
 
 
+def withdrawal_outcomes(before: DataFrame, after: DataFrame, batch_id: str) -> DataFrame:
+    """What became of each claim between two states of a ``SilverStore``'s table."""
+    earlier = before.select(
+        "claim_id",
+        F.col("layer").alias("layer_before"),
+        (F.col("batch_id") == batch_id).alias("withdrawn"),
+    )
+    gone = F.when(F.col("layer").isNull(), "removed").otherwise("replaced")
+    return earlier.join(after, "claim_id", "left").select(
+        "claim_id",
+        F.when(F.col("withdrawn"), gone).otherwise("unchanged").alias("outcome"),
+        "layer_before",
+        F.col("layer").alias("layer_after"),
+        "batch_id",
+        "source_position",
+        "paid_amount",
+    )
+
+
 class CurrentClaims:
     """The latest version of every claim, valid or not, as settlements and corrections arrive."""
 

@@ -57,9 +57,9 @@ class MonthlyStore:
         restated = _keyed(touched).join(_keyed(figures).drop(*MONTH), "month", "left")
         return self.table.merge(restated.withColumn("source_version", F.lit(current)))
 
-    def read(self) -> DataFrame:
-        """The months that have claims."""
-        return self.table.read().dropna(subset=["claim_count"]).drop("source_version")
+    def read(self, version: int | None = None) -> DataFrame:
+        """The months that have claims, now or at an earlier ``version`` of the table."""
+        return self.table.read(version).dropna(subset=["claim_count"]).drop("source_version")
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:

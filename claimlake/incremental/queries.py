@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import with_doubles
-from claimlake.incremental.claims import CurrentClaims, SilverStore
+from claimlake.incremental.claims import CurrentClaims, SilverStore, withdrawal_outcomes
 from claimlake.incremental.members import MemberStore
 from claimlake.incremental.months import MonthlyStore, restatement
+from claimlake.plans.layers import load_bronze
+from claimlake.plans.stages import BRONZE, RunSettings
 from claimlake.sources import files
+from claimlake.sources.lake import Lake, batch_folder
 from claimlake.sources.raw import read_table, read_tables
 from claimlake.workspace import scratch_folder
 
@@ -89,15 +92,42 @@ def patient_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def gold_monthly_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Show how the newest batch, with its late claims, changes the stored monthly figures."""
+    """Show how the newest batch, with its late claims, changes the stored monthly figures.
+
+    The state before that batch is bookmarked, so a second run on the folder reports the same.
+    """
     output_dir = output_dir or scratch_folder(spark)
     silver = SilverStore(spark, files.join(output_dir, "monthly_input"), MonthlyStore.INPUT_COLUMNS)
     monthly = MonthlyStore(spark, output_dir)
     claims = read_table(spark, data_dir, "claims")
-    is_newest = F.col("batch_id") == claims.agg(F.max("batch_id")).first()[0]
-    states = []
-    for increment in (claims.where(~is_newest), claims.where(is_newest)):
+    newest = claims.agg(F.max("batch_id")).first()[0] or ""
+
+    def publish(increment: DataFrame) -> None:
         silver.merge(increment)
         monthly.catch_up(silver)
-        states.append(monthly.read())
-    return with_doubles(restatement(*states))
+
+    publish(claims.where(F.col("batch_id") != newest))
+    before = monthly.table.log.bookmark(batch_folder(newest, "before_batch"))
+    publish(claims.where(F.col("batch_id") == newest))
+    return with_doubles(restatement(monthly.read(before), monthly.read()))
+
+
+def batch_withdrawal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = "014"
+) -> DataFrame:
+    """Take a faulty batch back out of merged Silver and monthly Gold, and tell each claim's fate.
+
+    Bronze stays as it is and supplies the copies that take over. The withdrawal is applied twice,
+    as a scheduler's retry would do.
+    """
+    lake = Lake(spark, output_dir or scratch_folder(spark))
+    claims = read_table(spark, data_dir, "claims", every_file=True)
+    load_bronze(lake, {"claims": claims}, RunSettings(), skip_finished=True)
+    bronze = lake.read(BRONZE["claims"], "claims")
+    silver, monthly = SilverStore(spark, lake.root), MonthlyStore(spark, lake.root)
+    silver.merge(bronze)
+    monthly.catch_up(silver)
+    for _ in range(2):
+        before = silver.withdraw(batch_id, bronze)
+        monthly.catch_up(silver)
+    return withdrawal_outcomes(silver.table.read(before), silver.table.read(), batch_id)

@@ -22,16 +22,18 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns(marks))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in ``order``."""
-    sliced = _sliced(rows, order)
-    rows_so_far = F.sum("_size").over(Window.orderBy("_slice"))
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 1, without gaps, in ``order``: overall, or in a few groups ``by``."""
+    sliced = _sliced(rows, [*by, *order])
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice"))
     one_per_slice = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select("_slice", (rows_so_far - F.col("_last")).alias("_offset"))
+        .select(*by, "_slice", (rows_so_far - F.col("_last")).alias("_offset"))
     )
-    return sliced.join(F.broadcast(one_per_slice), "_slice").select(
+    return sliced.join(F.broadcast(one_per_slice), [*by, "_slice"]).select(
         *rows.columns, (F.col("_place") + F.col("_offset")).alias(name)
     )
 

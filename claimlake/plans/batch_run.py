@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlake.errors import StageError
@@ -13,11 +14,18 @@ from claimlake.operators.counting import row_count_list, row_counts
 from claimlake.plans import layers
 from claimlake.plans.stages import BRONZE, GOLD, PROFILE, SILVER, RunSettings
 from claimlake.sources.lake import Lake
-from claimlake.sources.raw import RawTables, batch_ids_in
+from claimlake.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
 
 
+class Admission(NamedTuple):
+    """The batches that a run looked at, and those of them that it let into Bronze."""
+
+    delivered: list[str]
+    admitted: list[str]
+
+
 @contextmanager
 def _stage(name: str) -> Iterator[None]:
     log.info("starting stage %s", name)
@@ -27,41 +35,54 @@ def _stage(name: str) -> Iterator[None]:
         raise StageError(name, error) from error
 
 
+def _verdicts(lake: Lake, batch_ids: Collection[str]) -> dict[str, Row]:
+    """For each profiled batch, the number of ``claims`` judged and ``quality_gate_passed``."""
+    columns = ("batch_id", "record_counts.claims", "quality_gate_passed")
+    return {row.batch_id: row for row in lake.audits(PROFILE, batch_ids).select(*columns).collect()}
+
+
 def admit_batches(
     lake: Lake, raw: RawTables, run: RunSettings, batch_ids: Collection[str] | None = None
-) -> list[str]:
-    """Profile new batches, load those that pass the gate into Bronze, and return their ids.
+) -> Admission:
+    """Profile new batches, and load those that pass the gate into Bronze.
 
-    A stored verdict stands. To judge a blocked batch anew, profile it again first.
+    A stored verdict stands, unless the batch is not loaded yet and its number of claims has
+    changed. To judge a blocked batch anew for another reason, profile it again first. Rows that
+    come or go under a batch that is already in Bronze are an error.
     """
     with _stage("profile"):
-        batch_ids = layers.require_delivered(raw, batch_ids)
-        if unprofiled := lake.unfinished(PROFILE, batch_ids):
-            layers.profile_batches(lake, raw, run, unprofiled)
-        passed = batch_ids_in(lake.audits(PROFILE, batch_ids).where("quality_gate_passed"))
-    if failed := sorted(set(batch_ids) - set(passed)):
+        sizes = layers.delivered_sizes(raw, batch_ids)
+        claim_rows = sizes["claims"]
+        judged, waiting = _verdicts(lake, claim_rows), lake.unfinished(BRONZE["claims"], claim_rows)
+        outdated = {b for b in waiting if b in judged and judged[b].claims != claim_rows[b]}
+        if unjudged := sorted(claim_rows.keys() - judged.keys() | outdated):
+            layers.profile_batches(lake, raw, run, unjudged)
+            judged = _verdicts(lake, claim_rows)
+    if failed := sorted(b for b in claim_rows if not judged[b].quality_gate_passed):
         log.warning("batches that failed the quality gate: %s", failed)
-    admitted = passed if run.enforce_gate else batch_ids
+    admitted = sorted(claim_rows.keys() - (failed if run.enforce_gate else ()))
     with _stage("bronze"):
-        layers.load_bronze(lake, raw.layered(admitted), run, skip_finished=True)
-    return admitted
+        sizes["claims"] = {batch_id: claim_rows[batch_id] for batch_id in admitted}
+        layers.load_bronze(lake, raw.layered(admitted), run, skip_finished=True, sizes=sizes)
+    return Admission(sorted(claim_rows), admitted)
 
 
 def process_batches(
     lake: Lake, raw: RawTables, run: RunSettings, batch_ids: Collection[str] | None = None
-) -> None:
-    """Take raw batches, by default all, through the gate and every layer.
+) -> list[str]:
+    """Take raw batches, by default all, through the gate and every layer, and return their ids.
 
     Each stage does only what it has not finished before. So the same call starts a run, resumes
     one that stopped, picks up new batches, and changes nothing when there is nothing left to do.
     """
-    admitted = admit_batches(lake, raw, run, batch_ids)
+    delivered, admitted = admit_batches(lake, raw, run, batch_ids)
     with _stage("silver"):
         if uncleaned := lake.unfinished(SILVER, admitted):
             layers.publish_silver(lake, run, uncleaned)
     with _stage("gold"):
         cleaned = set(admitted) & set(lake.finished(SILVER))
         layers.publish_gold(lake, run, lake.unfinished(GOLD, cleaned))
+    return delivered
 
 
 def run_report(lake: Lake, batch_ids: Collection[str] | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 Unlike the batch run, this treats all batches as one input and replaces what was there.
 """
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,20 +11,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.errors import ReconciliationError
+from claimlake.defaults import HIGH_COST_PERCENTILE
+from claimlake.errors import MissingDataError, ReconciliationError
 from claimlake.gold.cohort import diagnosis_study, utilization_study
-from claimlake.gold.kpis import GoldTables, gold_tables
+from claimlake.gold.kpis import GoldTables
 from claimlake.gold.verification import verify_gold
 from claimlake.operators.counting import row_count_list
+from claimlake.operators.joins import side_by_side
 from claimlake.plans.layers import with_lineage
 from claimlake.plans.stages import REGISTER_NAMES, RunSettings
 from claimlake.quality.profile import check_table
 from claimlake.quality.registers import Registers
-from claimlake.silver.cleaning import earliest_copies, quarantined_claims, valid_claims
+from claimlake.silver.accounting import stored_accounts
+from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources import files
-from claimlake.workspace import cached, materialize, run_together
-
-log = logging.getLogger(__name__)
+from claimlake.sources.lake import write_document
+from claimlake.workspace import materialize, run_together
+
+REPORT_NAME = "run_report"
+TABLE_NAMES = (
+    *(f"{layer}_{name}" for layer in ("bronze", "silver") for name in ("claims", *REGISTER_NAMES)),
+    "quarantined_claims",
+    *(f"gold_{name}" for name in GoldTables._fields),
+    "gold_high_cost_utilization_study",
+    "gold_high_cost_diagnosis_drivers",
+)
+HIGH_COST_DEFINITION = (
+    f"total paid amount at or above percentile {HIGH_COST_PERCENTILE} of all patients' totals, "
+    "exact and linearly interpolated"
+)
 
 
 @dataclass(frozen=True)
@@ -46,8 +60,14 @@ class CatalogSchema:
             arguments = {"name": self.name, "location": self.location}
             self.spark.sql(f"{statement} LOCATION :location", arguments)
 
+    def folder(self) -> str:
+        """Where the schema's tables and its report lie."""
+        return self.location or self.spark.catalog.getDatabase(self.name).locationUri
+
     def read(self, table: str) -> DataFrame:
-        """One of the schema's tables."""
+        """One of the schema's tables, which must exist."""
+        if not self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            raise MissingDataError(f"the catalog has no table {self.name}.{table}")
         return self.spark.table(f"{self.name}.{table}")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -60,56 +80,91 @@ class CatalogSchema:
         return self.read(table)
 
 
-class RefreshReport(NamedTuple):
-    """The rows of each saved table, and the defects of the raw input, which stop nothing."""
+class CatalogAudit(NamedTuple):
+    """The rows of each table, the raw defects, and one row each on Silver and on Gold."""
 
     row_counts: DataFrame
     quality_counts: DataFrame
+    silver_accounts: DataFrame
+    verification: DataFrame
+
+    def summary(self) -> DataFrame:
+        """One row: what became of every Bronze claim row, and whether Gold holds Silver's money."""
+        return side_by_side(self.silver_accounts, self.verification).select(
+            *self.silver_accounts.columns,
+            F.col("monthly_paid_amount").alias("total_paid_amount"),
+            "totals_agree",
+            "high_cost_threshold",
+            "high_cost_patient_count",
+        )
+
+    def document(self) -> DataFrame:
+        """All findings as one nested row."""
+
+        def as_map(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+            entries = F.array_sort(F.collect_list(F.struct(key, value)))
+            return rows.agg(F.map_from_entries(entries).alias(name))
+
+        return side_by_side(
+            as_map(self.row_counts, "table_name", "row_count", "row_counts"),
+            as_map(self.quality_counts, "quality_check", "observed_count", "raw_quality_counts"),
+            self.silver_accounts.select(F.struct("*").alias("silver_accounting")),
+            self.verification.select(F.struct("*").alias("gold_verification")),
+        ).withColumn("high_cost_definition", F.lit(HIGH_COST_DEFINITION))
+
+
+def audit_catalog(schema: CatalogSchema, run: RunSettings) -> CatalogAudit:
+    """Audit the saved tables, and write the findings as JSON beside them, replacing the last."""
+    saved = {name: schema.read(name) for name in TABLE_NAMES}
+    bronze, silver = saved["bronze_claims"], saved["silver_claims"]
+    registers = Registers(saved["bronze_patients"], saved["bronze_providers"])
+    gold = GoldTables(*(saved[f"gold_{name}"] for name in GoldTables._fields))
+    findings = run_together(
+        schema.spark,
+        lambda: materialize(row_count_list(saved)),
+        lambda: materialize(check_table(bronze, registers)),
+        lambda: materialize(stored_accounts(bronze, silver, saved["quarantined_claims"])),
+        lambda: materialize(verify_gold(silver, gold)),
+    )
+    audit = CatalogAudit(*findings)
+    write_document(run.stamp(audit.document(), "audited_at_utc"), schema.folder(), REPORT_NAME)
+    return audit
 
 
 def refresh_catalog(
     schema: CatalogSchema, raw_tables: Mapping[str, DataFrame], run: RunSettings
-) -> RefreshReport:
+) -> CatalogAudit:
     """Replace the Bronze, Silver, quarantine, Gold and study tables, each from the saved ones.
 
-    Raises if the Gold tables do not hold the same money as the Silver claims.
+    Then audits them. Defects of the raw input stop nothing, but it raises if the Gold tables do not
+    hold the same money as the Silver claims.
     """
-    saved: dict[str, DataFrame] = {}
 
-    def save(tables: Mapping[str, DataFrame], time_column: str, prefix: str = "") -> None:
-        stamped = {prefix + name: run.stamp(rows, time_column) for name, rows in tables.items()}
-        writes = (partial(schema.replace, name, rows) for name, rows in stamped.items())
-        saved.update(zip(stamped, run_together(schema.spark, *writes)))
+    def save(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        writes = (partial(schema.replace, name, rows) for name, rows in tables.items())
+        return run_together(schema.spark, *writes)
 
     schema.create()
-    bronze = {name: with_lineage(rows, F.lit(run.run_time)) for name, rows in raw_tables.items()}
-    save(bronze, "bronze_loaded_at_utc", "bronze_")
-
-    registers = {name: saved[f"bronze_{name}"] for name in REGISTER_NAMES}
-    with cached(earliest_copies(saved["bronze_claims"])) as kept:
-        save({"claims": valid_claims(kept), **registers}, "silver_processed_at_utc", "silver_")
-        save({"quarantined_claims": quarantined_claims(kept)}, "quarantined_at_utc")
-
-    claims = saved["silver_claims"]
-    silver_registers = Registers(saved["silver_patients"], saved["silver_providers"])
-    kpi_tables = gold_tables(claims, silver_registers, run.as_of)
-    save(kpi_tables._asdict(), "gold_published_at_utc", "gold_")
-
-    gold = GoldTables(*(saved[f"gold_{name}"] for name in GoldTables._fields))
+    loaded_at = F.lit(run.run_time)
+    save({f"bronze_{name}": with_lineage(rows, loaded_at) for name, rows in raw_tables.items()})
+
+    bronze, stamp = schema.read("bronze_claims"), "silver_processed_at_utc"
+    claims, _, *registers = save(
+        {
+            "silver_claims": run.silver_claims(earliest_copies(bronze)),
+            "quarantined_claims": run.quarantine_claims(earliest_copies(ever_invalid(bronze))),
+            **{f"silver_{n}": run.stamp(schema.read(f"bronze_{n}"), stamp) for n in REGISTER_NAMES},
+        }
+    )
+    kpi_tables = run.gold(claims, Registers(*registers))._asdict()
+    gold = GoldTables(*save({f"gold_{name}": rows for name, rows in kpi_tables.items()}))
     studies = {
-        "high_cost_utilization_study": utilization_study(gold.patient_utilization),
-        "high_cost_diagnosis_drivers": diagnosis_study(claims, gold.patient_utilization),
+        "gold_high_cost_utilization_study": utilization_study(gold.patient_utilization),
+        "gold_high_cost_diagnosis_drivers": diagnosis_study(claims, gold.patient_utilization),
     }
-    save(studies, "study_published_at_utc", "gold_")
+    save({name: run.stamp(rows, "study_published_at_utc") for name, rows in studies.items()})
 
-    verification, sizes, quality = run_together(
-        schema.spark,
-        lambda: verify_gold(claims, gold).first(),
-        lambda: materialize(row_count_list(saved)),
-        lambda: materialize(check_table(saved["bronze_claims"], Registers(**registers))),
-    )
-    log.info("rows per table: %s", dict(sizes.collect()))
-    log.info("raw quality: %s", dict(quality.drop("check_label").collect()))
-    if not verification.totals_agree:
+    audit = audit_catalog(schema, run)
+    if not (verification := audit.verification.first()).totals_agree:
         raise ReconciliationError(f"Gold and Silver disagree on total paid: {verification}")
-    return RefreshReport(sizes, quality)
+    return audit

@@ -1,16 +1,21 @@
-"""Serving one published batch to a dashboard. Only that batch's Gold tables are read."""
+"""Reports on published batches. Only those batches' Gold tables and profiles are read."""
+
+from collections.abc import Collection, Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import title
-from claimlake.operators.joins import side_by_side
+from claimlake.operators.joins import side_by_side, stacked
 from claimlake.plans.layers import read_gold
 from claimlake.plans.stages import GOLD, PROFILE
 from claimlake.reports import demographics, overview, rankings
 from claimlake.schemas import DOUBLE, LONG, MONEY_TOTAL, TEXT, record
-from claimlake.sources.lake import Lake
-from claimlake.sources.parquet import empty_table
+from claimlake.sources.lake import Lake, batch_table
+from claimlake.sources.parquet import empty_table, save_parquet
+from claimlake.workspace import run_together
 
 OVERVIEW = record(
     batch_id=TEXT,
@@ -26,19 +31,52 @@ OVERVIEW = record(
 )
 
 
+class Panel(NamedTuple):
+    """The columns by which a panel is sorted, and the three that tell a row's gist."""
+
+    order: tuple[str, ...]
+    item: str
+    detail: str | None
+    figure: str
+
+
+PANELS = {
+    "executive_summary": Panel(
+        (), "top_diagnosis_code", "high_cost_patients", "average_paid_per_claim"
+    ),
+    "monthly_cost_trend": Panel(("period", "metric"), "period", "metric", "amount"),
+    "monthly_claim_volume": Panel(("period",), "period", None, "claim_count"),
+    "specialty_list": Panel(("list_position",), "list_position", "specialty", "provider_count"),
+    "provider_table": Panel(
+        ("list_position",), "list_position", "provider_id", "total_paid_amount"
+    ),
+    "top_providers": Panel(
+        ("specialty_filter", "paid_rank"), "specialty_filter", "provider_id", "paid_rank"
+    ),
+    "top_diagnoses": Panel(("paid_rank",), "paid_rank", "diagnosis_code", "total_paid_amount"),
+    "top_high_cost_patients": Panel(("paid_rank",), "paid_rank", "patient_id", "total_paid_amount"),
+    "state_summary": Panel(
+        ("-total_paid_amount", "state"), "state", "high_cost_patient_count", "total_paid_amount"
+    ),
+    "age_histogram": Panel(("age_bin", "gender"), "age_bin", "gender", "patient_count"),
+    "quality_check_table": Panel(
+        ("quality_check",), "quality_check", "check_label", "observed_count"
+    ),
+}
+VERDICTS = "quality_gate"
+
+
 def published_batches(lake: Lake) -> list[str]:
     """The batches that can be shown, greatest id first. That need not be time order."""
     return lake.finished(GOLD)[::-1]
 
 
-def quality_table(lake: Lake, batch_id: str) -> DataFrame:
-    """The checks in a batch's stored profile, with the gate's verdict; no rows without one."""
+def quality_table(lake: Lake, batch_ids: Collection[str]) -> DataFrame:
+    """The checks in the batches' stored profiles; no rows for a batch without one."""
     issues = F.explode("observed_quality_issues").alias("quality_check", "observed_count")
-    return (
-        lake.audits(PROFILE, [batch_id])
-        .select(issues, "quality_gate_passed")
-        .withColumn("quality_check", title(F.col("quality_check")))
-    )
+    label = title(F.col("quality_check")).alias("check_label")
+    checks = lake.audits(PROFILE, batch_ids).select("batch_id", issues)
+    return checks.select("batch_id", "quality_check", label, "observed_count")
 
 
 def latest_overview(lake: Lake) -> DataFrame:
@@ -47,8 +85,8 @@ def latest_overview(lake: Lake) -> DataFrame:
     if not published:
         return empty_table(lake.spark, OVERVIEW)
     batch_id = published[0]
-    summary = overview.executive_summary(*read_gold(lake, batch_id))
-    context = quality_table(lake, batch_id).agg(
+    summary = overview.executive_summary(*read_gold(lake, [batch_id]))
+    context = quality_table(lake, [batch_id]).agg(
         F.lit(batch_id).alias("batch_id"),
         F.lit(len(published)).alias("published_batch_count"),
         F.sum("observed_count").alias("observed_issue_count"),
@@ -56,24 +94,62 @@ def latest_overview(lake: Lake) -> DataFrame:
     return side_by_side(summary, context).to(OVERVIEW)
 
 
-def batch_dashboard(
-    lake: Lake, batch_id: str, specialty: str = rankings.ALL_SPECIALTIES
+def batch_report(
+    lake: Lake, batch_ids: Collection[str] | None = None, specialty: str = rankings.ALL_SPECIALTIES
 ) -> dict[str, DataFrame]:
-    """Every panel of the dashboard by its heading, each in the order in which it is shown."""
-    gold = read_gold(lake, batch_id)
+    """Every panel in full for published batches, by default all, and each batch's gate verdict.
+
+    Ranks, bins and thresholds are each batch's own. A ``specialty`` narrows the two provider
+    panels. An unpublished batch or a lost Gold table is an error; without a profile, the verdict is
+    null.
+    """
+    batch_ids, by = lake.require_finished(GOLD, batch_ids), ["batch_id"]
+    gold, batches = read_gold(lake, batch_ids), batch_table(lake.spark, batch_ids)
     months, providers, diagnoses, patients = gold
-    chosen_top = rankings.top_providers(providers).where(F.col("specialty_filter") == specialty)
-    by_paid = rankings.highest_paid_first("state")
+    best_paid = rankings.top_providers(providers, by=by)
+    if specialty != rankings.ALL_SPECIALTIES:
+        best_paid = best_paid.where(F.col("specialty_filter") == specialty)
+    verdicts = lake.audits(PROFILE, batch_ids).select("batch_id", "quality_gate_passed")
     return {
-        "Overview": overview.headlines(overview.executive_summary(*gold)),
-        "Cost by month": overview.cost_trend(months).orderBy("period", "metric"),
-        "Claims by month": overview.claim_volume(months).orderBy("period"),
-        "Specialties": rankings.specialties(providers).orderBy("list_position"),
-        "Best-paid providers": chosen_top.orderBy("paid_rank"),
-        "Providers": rankings.provider_table(providers, specialty).orderBy("list_position"),
-        "Costliest diagnoses": rankings.top_diagnoses(diagnoses).orderBy("paid_rank"),
-        "Patients by state": demographics.state_summary(patients).orderBy(*by_paid),
-        "Patients by age": demographics.age_histogram(patients).orderBy("age_bin", "gender"),
-        "Costliest patients": rankings.top_high_cost_patients(patients).orderBy("paid_rank"),
-        "Raw data quality": quality_table(lake, batch_id),
+        "executive_summary": overview.executive_summary(*gold, groups=batches),
+        "monthly_cost_trend": overview.cost_trend(months, by),
+        "monthly_claim_volume": overview.claim_volume(months, by),
+        "specialty_list": rankings.specialties(providers, by),
+        "provider_table": rankings.provider_table(providers, specialty, by),
+        "top_providers": best_paid,
+        "top_diagnoses": rankings.top_diagnoses(diagnoses, by=by),
+        "top_high_cost_patients": rankings.top_high_cost_patients(patients, by=by),
+        "state_summary": demographics.state_summary(patients, by),
+        "age_histogram": demographics.age_histogram(patients, by=by),
+        "quality_check_table": quality_table(lake, batch_ids),
+        VERDICTS: batches.join(verdicts, "batch_id", "left"),
     }
+
+
+def in_reading_order(name: str, rows: DataFrame) -> DataFrame:
+    """A table of a ``batch_report`` as it is shown."""
+    order = PANELS[name].order if name in PANELS else ()
+    return rows.orderBy("batch_id", *map(F.expr, order))
+
+
+def save_report(report: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table of a ``batch_report`` as Parquet, replacing the last, and read them back."""
+    writes = (
+        partial(save_parquet, rows.hint("rebalance"), folder, name, replace=True)
+        for name, rows in report.items()
+    )
+    return dict(zip(report, run_together(report[VERDICTS].sparkSession, *writes)))
+
+
+def report_digest(report: Mapping[str, DataFrame]) -> DataFrame:
+    """All panels' rows in one table: ``batch_id``, ``panel``, ``item``, ``detail``, ``figure``."""
+    return stacked(
+        report[name].select(
+            "batch_id",
+            F.lit(name).alias("panel"),
+            F.col(panel.item).cast(TEXT).alias("item"),
+            (F.col(panel.detail) if panel.detail else F.lit(None)).cast(TEXT).alias("detail"),
+            F.col(panel.figure).cast(DOUBLE).alias("figure"),
+        )
+        for name, panel in PANELS.items()
+    )

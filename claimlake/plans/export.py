@@ -14,7 +14,7 @@ from claimlake.plans.stages import GOLD
 from claimlake.reports.rankings import highest_paid_first
 from claimlake.schemas import GOLD_TABLES
 from claimlake.sources import files
-from claimlake.sources.lake import JSON_OPTIONS, Lake, batch_folder
+from claimlake.sources.lake import JSON_OPTIONS, Lake, batch_folder, write_document
 from claimlake.sources.parquet import read_parquet
 from claimlake.workspace import materialize, run_together
 
@@ -80,8 +80,7 @@ def export_gold(
         F.lit(run_time).alias("exported_at_utc"),
         F.array_sort(F.collect_list(F.struct("*"))).alias("tables"),
     )
-    writer = manifest.write.mode("overwrite").options(**JSON_OPTIONS)
-    writer.json(files.join(export_dir, MANIFEST_NAME))
+    write_document(manifest, export_dir, MANIFEST_NAME)
     return one_per_table
 
 

@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.errors import MissingDataError
-from claimlake.gold.kpis import GoldTables, gold_tables
+from claimlake.errors import ChangedBatchError, MissingDataError
+from claimlake.gold.kpis import GoldTables
 from claimlake.gold.verification import publish_counts
 from claimlake.operators.counting import row_counts
-from claimlake.operators.joins import with_summary
+from claimlake.operators.joins import stacked, with_summary
 from claimlake.plans.stages import (
     BRONZE,
     GOLD,
@@ -27,24 +27,25 @@ from claimlake.plans.stages import (
 )
 from claimlake.quality.profile import apply_gate, issues_by_name, observed_issues
 from claimlake.silver.accounting import cleaning_counts
-from claimlake.silver.cleaning import earliest_copies, quarantined_claims, valid_claims
+from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources.lake import Lake, Stage, batch_table
 from claimlake.sources.manifests import declared_issues
-from claimlake.sources.raw import RawTables, batch_ids_in, in_batches
-from claimlake.workspace import cached, materialize, run_together, tasks_for
+from claimlake.sources.raw import RawTables, batch_sizes, in_batches
+from claimlake.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
 
 def profile_batches(
     lake: Lake, raw: RawTables, run: RunSettings, batch_ids: Collection[str] | None = None
-) -> None:
-    """Store each batch's defect counts and gate verdict, replacing an earlier profile."""
+) -> list[str]:
+    """Store each batch's defect counts and gate verdict, replacing earlier ones. Gives the ids."""
     registers = run.registers(raw.patients, raw.providers)
-    observed = observed_issues(in_batches(raw.claims, batch_ids), registers, ["batch_id"])
+    claims = in_batches(raw.claims, batch_ids)
+    observed = materialize(observed_issues(claims, registers, ["batch_id"]))
     declared = declared_issues(in_batches(raw.file_manifests, batch_ids))
     sizes = row_counts({"patients": raw.patients, "providers": raw.providers}, registers.scope)
-    profiles = with_summary(apply_gate(materialize(observed), declared), sizes, registers.scope)
+    profiles = with_summary(apply_gate(observed, declared), sizes, registers.scope)
     findings = profiles.fillna(0, list(REGISTER_NAMES)).withColumns(
         {
             "record_counts": F.struct(*REGISTER_NAMES, F.col("claim_rows").alias("claims")),
@@ -53,6 +54,7 @@ def profile_batches(
         }
     )
     lake.finish(PROFILE, findings, run.run_time)
+    return sorted(row.batch_id for row in observed.collect())
 
 
 def with_lineage(rows: DataFrame, loaded_at: Column) -> DataFrame:
@@ -67,54 +69,70 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "batch_id")
 
 
-def _in_full_tasks(rows: DataFrame, row_count: int) -> DataFrame:
-    """Merge thin partitions before a write, for a table that is too large to shuffle again."""
-    return rows.coalesce(tasks_for(rows.sparkSession, row_count))
-
-
 def _copy_batches(
     lake: Lake,
     stage: Stage,
     source_layer: str,
     rows: DataFrame,
-    batch_ids: Collection[str],
+    sizes: Mapping[str, int],
     run: RunSettings,
 ) -> None:
-    """Run a stage that stores one table unchanged. It finishes only if all rows read back."""
-    if not batch_ids:
+    """Store batches of these ``sizes`` unchanged. The stage finishes only if all rows read back."""
+    if not sizes:
         return
     (table,) = stage.tables
-    written = lake.write(stage, table, run.stamp(rows, stage.time_column), batch_ids)
+    written = lake.write(stage, table, run.stamp(rows, stage.time_column), sizes)
     given, stored = f"{source_layer}_rows", f"{stage.layer}_rows"
-    counts = row_counts({given: in_batches(rows, batch_ids), stored: written}, ["batch_id"])
+    size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    counts = row_counts({"listed": batch_table(lake.spark, sizes), stored: written}, ["batch_id"])
+    counts = counts.withColumns({given: size_of[F.col("batch_id")], "table_name": F.lit(table)})
     complete = F.assert_true(F.col(given) == F.col(stored), f"{stage.layer} {table} lost rows")
-    findings = counts.where(complete.isNull()).withColumn("table_name", F.lit(table))
-    lake.finish(stage, findings, run.run_time)
+    lake.finish(stage, counts.where(complete.isNull()), run.run_time)
+
+
+def _require_unchanged(lake: Lake, sizes: Mapping[str, Mapping[str, int]]) -> None:
+    """Raise if a raw batch no longer has as many rows as when it was copied to Bronze."""
+    audits = stacked(lake.audits(BRONZE[name], batches) for name, batches in sizes.items())
+    changed = [
+        f"batch {batch_id} has {sizes[name][batch_id]} raw {name} but {stored} in Bronze"
+        for name, batch_id, stored in audits.select("table_name", "batch_id", "raw_rows").collect()
+        if sizes[name][batch_id] != stored
+    ]
+    if changed:
+        raise ChangedBatchError(f"{'; '.join(sorted(changed))}. Send late rows as a new batch")
 
 
 def load_bronze(
-    lake: Lake, tables: Mapping[str, DataFrame], run: RunSettings, skip_finished: bool = False
+    lake: Lake,
+    tables: Mapping[str, DataFrame],
+    run: RunSettings,
+    skip_finished: bool = False,
+    sizes: Mapping[str, Mapping[str, int]] | None = None,
 ) -> None:
-    """Copy raw tables to Bronze, each row under its own batch.
+    """Copy raw tables to Bronze, each row under its own batch. Given ``sizes`` spare a count.
 
-    Bronze is write-once. A batch that is already there stops the load before anything is written,
-    or is passed over with ``skip_finished``.
+    Bronze is write-once. A batch that is already there stops the load before anything is written.
+    With ``skip_finished`` it is passed over, provided that it still has the same number of rows.
     """
-    found = run_together(lake.spark, *(partial(batch_ids_in, rows) for rows in tables.values()))
+    sizes = batch_sizes(tables) if sizes is None else sizes
+    if skip_finished:
+        _require_unchanged(lake, sizes)
     copies = []
-    for (name, rows), batch_ids in zip(tables.items(), found):
-        if skip_finished:
-            batch_ids = lake.unfinished(BRONZE[name], batch_ids)
-        lake.require_new(BRONZE[name], batch_ids)
+    for name, rows in tables.items():
+        stage = BRONZE[name]
+        batch_ids = lake.unfinished(stage, sizes[name]) if skip_finished else sizes[name]
+        lake.require_new(stage, batch_ids)
         bronze = with_lineage(rows, F.lit(run.run_time))
-        copies.append(partial(_copy_batches, lake, BRONZE[name], "raw", bronze, batch_ids, run))
+        new = {batch_id: sizes[name][batch_id] for batch_id in batch_ids}
+        copies.append(partial(_copy_batches, lake, stage, "raw", bronze, new, run))
     run_together(lake.spark, *copies)
 
 
 def _copy_register(lake: Lake, name: str, run: RunSettings) -> None:
     stage = SILVER_REGISTERS[name]
     batch_ids = lake.unfinished(stage, lake.finished(BRONZE[name]))
-    _copy_batches(lake, stage, "bronze", lake.read(BRONZE[name], name, batch_ids), batch_ids, run)
+    sizes = dict(lake.audits(BRONZE[name], batch_ids).select("batch_id", "bronze_rows").collect())
+    _copy_batches(lake, stage, "bronze", lake.read(BRONZE[name], name, batch_ids), sizes, run)
 
 
 def publish_silver(
@@ -123,7 +141,7 @@ def publish_silver(
     """Clean Bronze batches, by default all, and return each one's counts and ``published`` flag.
 
     A batch whose valid claims name someone unknown is refused: it writes nothing, and does not
-    hold up the others.
+    hold up the others. That is decided on a few columns, before any whole row is shuffled.
     """
     batch_ids = lake.require_finished(BRONZE["claims"], batch_ids)
     lake.require_new(SILVER, batch_ids)
@@ -131,24 +149,27 @@ def publish_silver(
     registers = run.registers(*(lake.read(BRONZE[name], name) for name in REGISTER_NAMES))
     all_registered = F.col("unknown_patient_count") + F.col("unknown_provider_count") == 0
 
-    with cached(earliest_copies(claims, ["batch_id"])) as kept:
-        report = materialize(cleaning_counts(claims, kept, registers)).withColumn(
-            "published", all_registered if run.enforce_registers else F.lit(True)
-        )
-        accepted = batch_ids_in(report.where("published"))
-        if refused := sorted(set(batch_ids) - set(accepted)):
-            log.warning("refused batches with unknown patients or providers: %s", refused)
-        if not accepted:
-            return report
-        row_count = report.agg(F.sum("valid_claim_rows")).first()[0]
-        valid = run.stamp(valid_claims(_in_full_tasks(kept, row_count)), SILVER.time_column)
-        held = run.stamp(_in_few_files(quarantined_claims(kept)), "quarantined_at_utc")
-        run_together(
-            lake.spark,
-            partial(lake.write, SILVER, "claims", valid, accepted),
-            partial(lake.write, SILVER, "quarantine_claims", held, accepted),
-            *(partial(_copy_register, lake, name, run) for name in REGISTER_NAMES),
-        )
+    counts = cleaning_counts(claims, earliest_copies(claims, ["batch_id"]), registers)
+    report = materialize(counts).withColumn(
+        "published", all_registered if run.enforce_registers else F.lit(True)
+    )
+    accepted = sorted(row.batch_id for row in report.where("published").collect())
+    if refused := sorted(set(batch_ids) - set(accepted)):
+        log.warning("refused batches with unknown patients or providers: %s", refused)
+    if not accepted:
+        return report
+    claims = in_batches(claims, accepted)
+
+    def write_valid() -> None:
+        rows = run.silver_claims(earliest_copies(claims, ["batch_id"]))
+        lake.write(SILVER, "claims", _in_few_files(rows) if accepted[1:] else rows, accepted)
+
+    def write_quarantine() -> None:
+        rows = run.quarantine_claims(earliest_copies(ever_invalid(claims), ["batch_id"]))
+        lake.write(SILVER, "quarantine_claims", _in_few_files(rows), accepted)
+
+    copies = (partial(_copy_register, lake, name, run) for name in REGISTER_NAMES)
+    run_together(lake.spark, write_valid, write_quarantine, *copies)
     findings = report.withColumnRenamed("valid_claim_rows", "silver_claim_rows_published")
     lake.finish(SILVER, findings.where("published"), run.run_time)
     return report
@@ -164,23 +185,25 @@ def publish_gold(lake: Lake, run: RunSettings, batch_ids: Collection[str] | None
     registers = run.registers(*(lake.read(SILVER_REGISTERS[name], name) for name in REGISTER_NAMES))
 
     def store(name: str, table: DataFrame) -> DataFrame:
-        rows = run.stamp(_in_few_files(table), GOLD.time_column)
-        return lake.write(GOLD, name, rows, batch_ids)
+        return lake.write(GOLD, name, _in_few_files(table), batch_ids)
 
-    tables = gold_tables(claims, registers, run.as_of, by=["batch_id"])._asdict()
+    tables = run.gold(claims, registers, by=["batch_id"])._asdict()
     stored = run_together(lake.spark, *(partial(store, *table) for table in tables.items()))
     findings = publish_counts(claims, GoldTables(*stored), batch_table(lake.spark, batch_ids))
     lake.finish(GOLD, findings, run.run_time)
 
 
-def read_gold(lake: Lake, batch_id: str) -> GoldTables:
-    """The Gold tables of one finished batch, ready for the functions in ``claimlake.reports``."""
-    return GoldTables(*(lake.read(GOLD, name, [batch_id]) for name in GoldTables._fields))
+def read_gold(lake: Lake, batch_ids: Collection[str]) -> GoldTables:
+    """The Gold tables of finished batches, ready for the functions in ``claimlake.reports``."""
+    return GoldTables(*(lake.read(GOLD, name, batch_ids) for name in GoldTables._fields))
 
 
-def require_delivered(raw: RawTables, batch_ids: Collection[str] | None) -> list[str]:
-    """Check that claims came in each of the batches, and list them. None means all that have."""
-    found = batch_ids_in(in_batches(raw.claims, batch_ids))
-    if missing := sorted(set(batch_ids or ()) - set(found)):
+def delivered_sizes(raw: RawTables, batch_ids: Collection[str] | None) -> dict[str, dict[str, int]]:
+    """The ``batch_sizes`` of the registers and of the batches' claims, which each must have.
+
+    None means all batches that have claims.
+    """
+    sizes = batch_sizes(raw.layered(batch_ids))
+    if missing := sorted(set(batch_ids or ()) - set(sizes["claims"])):
         raise MissingDataError(f"no raw claims in batches {missing}")
-    return found
+    return sizes

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from claimlake.defaults import REPORTING_DATE, now
 from claimlake.functions.money import with_doubles
-from claimlake.gold.kpis import INPUT_COLUMNS, gold_tables
+from claimlake.gold.kpis import INPUT_COLUMNS
 from claimlake.operators.joins import stacked
 from claimlake.plans import batch_run, dashboard, layers
-from claimlake.plans.catalog import CatalogSchema, refresh_catalog
+from claimlake.plans.catalog import CatalogAudit, CatalogSchema, refresh_catalog
 from claimlake.plans.export import export_gold
+from claimlake.plans.settings_diff import compare_settings
 from claimlake.plans.stages import BRONZE, GOLD, PROFILE, REGISTER_NAMES, SILVER, RunSettings
 from claimlake.quality.profile import PROFILE_CHECKS
 from claimlake.quality.registers import Registers
@@ -25,25 +26,21 @@ from claimlake.silver.cleaning import clean_claims, read_clean_claims
 from claimlake.sources import files
 from claimlake.sources.lake import Lake
 from claimlake.sources.parquet import save_parquet
-from claimlake.sources.raw import read_raw, read_table, read_tables
-from claimlake.workspace import cached, run_together, scratch_folder
+from claimlake.sources.raw import read_raw, read_tables, read_to_publish
+from claimlake.workspace import materialize_columns, run_together, scratch_folder
 
 
 def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
     return Lake(spark, output_dir or scratch_folder(spark))
 
 
-def _bronze_input(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in BRONZE}
-
-
 def raw_quality_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a profile of every raw batch, and return its defect counts and gate verdict."""
     lake = _lake(spark, output_dir)
-    layers.profile_batches(lake, read_raw(spark, data_dir), RunSettings())
-    return lake.audits(PROFILE).select(
+    batch_ids = layers.profile_batches(lake, read_raw(spark, data_dir), RunSettings())
+    return lake.audits(PROFILE, batch_ids).select(
         "batch_id",
         F.col("record_counts.claims").alias("claim_rows"),
         *(F.col("observed_quality_issues")[check].alias(check) for check in PROFILE_CHECKS),
@@ -54,21 +51,21 @@ def raw_quality_profile(
 def bronze_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy all raw batches to Bronze, ungated, and return rows given and stored per batch."""
     lake = _lake(spark, output_dir)
-    layers.load_bronze(lake, _bronze_input(spark, data_dir), RunSettings())
+    layers.load_bronze(lake, read_to_publish(spark, data_dir), RunSettings())
     return stacked(lake.audits(stage) for stage in BRONZE.values()).drop("bronze_loaded_at_utc")
 
 
 def silver_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring all raw batches to Silver, ungated, and return what cleaning did to each."""
     lake, run = _lake(spark, output_dir), RunSettings()
-    layers.load_bronze(lake, _bronze_input(spark, data_dir), run, skip_finished=True)
+    layers.load_bronze(lake, read_to_publish(spark, data_dir), run, skip_finished=True)
     return layers.publish_silver(lake, run)
 
 
 def gold_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring all raw batches that Silver accepts to Gold, and return their publish audits."""
     lake, run = _lake(spark, output_dir), RunSettings()
-    layers.load_bronze(lake, _bronze_input(spark, data_dir), run, skip_finished=True)
+    layers.load_bronze(lake, read_to_publish(spark, data_dir), run, skip_finished=True)
     layers.publish_silver(lake, run, lake.unfinished(SILVER, lake.finished(BRONZE["claims"])))
     layers.publish_gold(lake, run)
     return with_doubles(lake.audits(GOLD).drop("gold_published_at_utc"))
@@ -84,7 +81,7 @@ def batch_run_end_to_end(
 ) -> DataFrame:
     """Take raw batches through the gate and all layers, and return the outcome of each."""
     lake, run = _lake(spark, output_dir), RunSettings(as_of, run_time or now())
-    batch_run.process_batches(lake, read_raw(spark, data_dir), run, batch_ids)
+    batch_ids = batch_run.process_batches(lake, read_raw(spark, data_dir), run, batch_ids)
     return with_doubles(batch_run.run_report(lake, batch_ids))
 
 
@@ -97,7 +94,7 @@ def batch_run_resume(
     their quarantine nor their audit. The counts must be those of an undisturbed run.
     """
     lake, raw, first_attempt = _lake(spark, output_dir), read_raw(spark, data_dir), RunSettings()
-    waiting = lake.unfinished(SILVER, batch_run.admit_batches(lake, raw, first_attempt))
+    waiting = lake.unfinished(SILVER, batch_run.admit_batches(lake, raw, first_attempt).admitted)
     reached = waiting[: (len(waiting) + 1) // 2]
     cleaned = clean_claims(lake.read(BRONZE["claims"], "claims", reached), ["batch_id"])
     lake.write(SILVER, "claims", first_attempt.stamp(cleaned, "silver_processed_at_utc"), reached)
@@ -116,30 +113,71 @@ def latest_batch_overview(
     return with_doubles(dashboard.latest_overview(lake))
 
 
+def published_batch_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_ids: Collection[str] | None = None,
+    specialty: str = "All",
+) -> DataFrame:
+    """Publish every batch, ungated, write the chosen ones' report panels, and list their rows."""
+    lake, run = _lake(spark, output_dir), RunSettings(enforce_gate=False, enforce_registers=False)
+    batch_run.process_batches(lake, read_raw(spark, data_dir), run)
+    report = dashboard.batch_report(lake, batch_ids, specialty)
+    return dashboard.report_digest(dashboard.save_report(report, files.join(lake.root, "report")))
+
+
+def _refreshed(
+    spark: SparkSession, data_dir: str, output_dir: str | None, schema: str | None
+) -> CatalogAudit:
+    """By default each output folder has a schema of its own, so a run replaces only its tables."""
+    tables, folder = read_to_publish(spark, data_dir), output_dir or scratch_folder(spark)
+    schema = schema or f"claims_{crc32(str(folder).encode()):08x}"
+    return refresh_catalog(CatalogSchema(spark, schema, folder), tables, RunSettings())
+
+
 def catalog_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Rebuild the thirteen catalog tables from all raw batches, and return their row counts.
+    """Rebuild the thirteen catalog tables from all raw batches, and return their row counts."""
+    return _refreshed(spark, data_dir, output_dir, schema).row_counts
 
-    By default each input folder has a schema of its own, so a rerun replaces only its own tables.
-    """
-    schema = schema or f"claims_{crc32(str(data_dir).encode()):08x}"
-    tables = _bronze_input(spark, data_dir)
-    target = CatalogSchema(spark, schema, output_dir or scratch_folder(spark))
-    return refresh_catalog(target, tables, RunSettings()).row_counts
+
+def catalog_run_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Rebuild the catalog, and account for every claim row and all money by its saved tables."""
+    return with_doubles(_refreshed(spark, data_dir, output_dir, schema).summary())
+
+
+def settings_change_diff(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reason_separator: str = "_and_",
+    imputed_description: str = "Diagnosis unavailable in source",
+    age_method: str = "birthdays",
+    average_places: int | None = 2,
+) -> DataFrame:
+    """Build Silver and Gold under the default and under these settings, and count what differs."""
+    changed = RunSettings(
+        reason_separator=reason_separator,
+        imputed_description=imputed_description,
+        age_method=age_method,
+        average_places=average_places,
+    )
+    tables, folder = read_to_publish(spark, data_dir), output_dir or scratch_folder(spark)
+    return compare_settings(tables, folder, RunSettings(), changed)
 
 
 def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the Gold tables of all batches together, export them as CSV, and describe the files."""
-    gold_dir, run = scratch_folder(spark), RunSettings()
+    output_dir, run = output_dir or scratch_folder(spark), RunSettings()
     registers = Registers(*read_tables(spark, data_dir, *REGISTER_NAMES))
-    with cached(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS)) as claims:
-        tables = gold_tables(claims, registers)._asdict()
-        writes = (
-            partial(save_parquet, run.stamp(rows, "gold_published_at_utc"), gold_dir, name)
-            for name, rows in tables.items()
-        )
-        run_together(spark, *writes)
+    claims = materialize_columns(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS))
+    gold_dir, tables = files.join(output_dir, "all_batches"), run.gold(claims, registers)._asdict()
+    save = partial(save_parquet, replace=True)
+    run_together(spark, *(partial(save, rows, gold_dir, name) for name, rows in tables.items()))
     sources = {name: files.join(gold_dir, name) for name in tables}
-    exported = export_gold(spark, sources, output_dir or scratch_folder(spark), run.run_time)
+    exported = export_gold(spark, sources, output_dir, run.run_time)
     return with_doubles(exported.drop("source", "destination"))

@@ -1,5 +1,6 @@
 """The stages of the batch run, what each of them stores, and the settings that they share."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -9,11 +10,15 @@ from pyspark.sql.types import MapType
 
 from claimlake import schemas
 from claimlake.defaults import REPORTING_DATE, now
+from claimlake.functions.dates import AGE_METHODS
+from claimlake.gold.kpis import GoldTables, gold_tables
 from claimlake.quality.registers import Registers
 from claimlake.schemas import DOUBLE, FLAG, LONG, MONEY_TOTAL, TEXT, record
+from claimlake.silver.cleaning import UNKNOWN_DESCRIPTION, quarantined_claims, valid_claims
 from claimlake.sources.lake import Stage
 
 REGISTER_NAMES = ("patients", "providers")
+AVERAGE_PLACES = range(7)
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,10 @@ class RunSettings:
     enforce_gate: whether a batch that fails the quality gate is kept out of the layers.
     enforce_registers: whether a batch with unknown patients or providers is kept out of Silver.
     registers_per_batch: whether each batch is matched against its own register rows only.
+    reason_separator: what joins the reasons of a claim that breaks several quarantine rules.
+    imputed_description: the description that a missing diagnosis gets.
+    age_method: whether ages are years of 365 ``days`` or count ``birthdays``.
+    average_places: the decimal places of the Gold averages; unrounded by default.
     """
 
     as_of: date = REPORTING_DATE
@@ -32,6 +41,30 @@ class RunSettings:
     enforce_gate: bool = True
     enforce_registers: bool = True
     registers_per_batch: bool = False
+    reason_separator: str = ";"
+    imputed_description: str = UNKNOWN_DESCRIPTION
+    age_method: str = "days"
+    average_places: int | None = None
+
+    def __post_init__(self):
+        if self.age_method not in AGE_METHODS:
+            raise ValueError(f"age_method must be one of {list(AGE_METHODS)}")
+        if self.average_places not in (None, *AVERAGE_PLACES):
+            raise ValueError(f"average_places must be None or in {AVERAGE_PLACES}")
+
+    def silver_claims(self, kept: DataFrame) -> DataFrame:
+        """The valid ones of deduplicated rows, cleaned and stamped."""
+        return self.stamp(valid_claims(kept, self.imputed_description), "silver_processed_at_utc")
+
+    def quarantine_claims(self, kept: DataFrame) -> DataFrame:
+        """The invalid ones of deduplicated rows, with their reasons and stamped."""
+        return self.stamp(quarantined_claims(kept, self.reason_separator), "quarantined_at_utc")
+
+    def gold(self, claims: DataFrame, registers: Registers, by: Sequence[str] = ()) -> GoldTables:
+        """The Gold tables of stored Silver claims, stamped."""
+        age = AGE_METHODS[self.age_method]
+        tables = gold_tables(claims, registers, self.as_of, by, age, self.average_places)
+        return GoldTables(*(self.stamp(rows, "gold_published_at_utc") for rows in tables))
 
     def stamp(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the run time as ``column``."""

@@ -41,10 +41,10 @@ def duplicate_rows(claims: DataFrame) -> DataFrame:
 
 def observed_issues(claims: DataFrame, registers: Registers, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by``: ``claim_rows``, and the number of rows that fail each of the profile's checks."""
+    conditions = {"claim_rows": F.lit(True), **rules.defect_rules()}
     parts = [
-        claims.groupBy(*by).agg(F.count("*").alias("claim_rows"), *rules.defect_counts()),
+        registers.tally(claims, by, conditions, checked="claim_rows"),
         duplicate_rows(claims).select(*by, rules.DUPLICATE_ROWS),
-        registers.count_unknown(claims, by),
     ]
     counts = (sum_or_zero(name).alias(name) for name in ("claim_rows", *PROFILE_CHECKS))
     return stacked(parts).groupBy(*by).agg(*counts)
@@ -72,17 +72,16 @@ def apply_gate(observed: DataFrame, declared: DataFrame) -> DataFrame:
 
     Defects alone do not fail a batch, since cleaning deals with them. It fails when a claim names
     someone unknown, or when the senders' counts are not ours: then rows were lost or changed on
-    the way. Senders can invent any number of check names, so those are only counted, as
-    ``unknown_check_count``; ``reconcile`` lists them.
+    the way. A check name that we do not know is listed without an observed count, and counted in
+    ``unknown_check_count``.
     """
     outcome = F.struct("expected", "observed", "matches_expected")
-    is_known = F.col("observed").isNotNull()
     per_batch = (
         reconcile(declared, observed)
         .groupBy("batch_id")
         .agg(
-            F.collect_list(F.when(is_known, F.struct("quality_check", outcome))).alias("outcomes"),
-            F.count_if(~is_known).alias("unknown_check_count"),
+            F.collect_list(F.struct("quality_check", outcome)).alias("outcomes"),
+            F.count_if(F.col("observed").isNull()).alias("unknown_check_count"),
             F.bool_and("matches_expected").alias("reconciled"),
         )
     )

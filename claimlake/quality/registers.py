@@ -1,11 +1,12 @@
 """Checking that claims name patients and providers who are on the registers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.numbers import sum_or_zero
 from claimlake.operators.joins import lookup, stacked
 from claimlake.quality.rules import UNKNOWN_PATIENT, UNKNOWN_PROVIDER
 
@@ -35,17 +36,36 @@ class Registers:
             claims = lookup(claims, known, ids.columns).fillna(True, [check])
         return claims
 
-    def count_unknown(self, claims: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Partial counts of rows with unknown ids; summing a check's column per ``by`` totals it.
+    def tally(
+        self,
+        claims: DataFrame,
+        by: Sequence[str],
+        conditions: Mapping[str, Column],
+        checked: str,
+    ) -> DataFrame:
+        """Per ``by``, the rows that meet each of the ``conditions``, and those with unknown ids.
 
-        Rows are counted per id before the join, so only distinct ids are shuffled.
+        Only the rows of the condition named ``checked`` are checked. All of it takes one scan, and
+        rows are counted per id before the join, so only distinct ids are shuffled.
         """
-        return stacked(
-            claims.groupBy(*dict.fromkeys([*by, *ids.columns]))
-            .agg(F.count("*").alias(check))
-            .join(ids, ids.columns, "left_anti")
-            .select(*by, check)
-            for check, ids in self._known_ids().items()
+        checks, register = self._known_ids(), F.col("register")
+        known = stacked(
+            ids.toDF(*self.scope, "id").withColumn("register", F.lit(number))
+            for number, ids in enumerate(checks.values())
+        )
+        groups = list(dict.fromkeys([*by, *self.scope]))
+        named = F.posexplode(F.array(*(ids.columns[-1] for ids in checks.values())))
+        per_id = (
+            claims.select("*", *(met.alias(f"_{name}") for name, met in conditions.items()))
+            .select("*", named.alias("register", "id"))
+            .groupBy(*groups, "register", "id")
+            .agg(*(F.count_if(f"_{name}").alias(name) for name in conditions))
+            .join(known.distinct().withColumn("listed", F.lit(True)), known.columns, "left")
+        )
+        unknown = F.when(F.col("listed").isNull(), F.col(checked))
+        return per_id.groupBy(*by).agg(
+            *(sum_or_zero(F.when(register == 0, F.col(name))).alias(name) for name in conditions),
+            *(sum_or_zero(F.when(register == n, unknown)).alias(c) for n, c in enumerate(checks)),
         )
 
 

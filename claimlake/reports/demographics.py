@@ -1,4 +1,6 @@
-"""Who the patients are, from the Gold patient table."""
+"""Who the patients are, from the Gold patient table, overall or within the groups ``by``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,11 +8,11 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import total
 
 
-def state_summary(patient_kpis: DataFrame) -> DataFrame:
+def state_summary(patient_kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Patients, high-cost patients and paid amount per known home state."""
     return (
         patient_kpis.dropna(subset=["state"])
-        .groupBy("state")
+        .groupBy(*by, "state")
         .agg(
             F.count("*").alias("patient_count"),
             F.count_if("high_cost_flag").alias("high_cost_patient_count"),
@@ -19,10 +21,11 @@ def state_summary(patient_kpis: DataFrame) -> DataFrame:
     )
 
 
-def age_histogram(patient_kpis: DataFrame, bins: int = 12) -> DataFrame:
+def age_histogram(patient_kpis: DataFrame, bins: int = 12, by: Sequence[str] = ()) -> DataFrame:
     """Patients per gender in equal bins from the youngest age to the oldest, both included."""
-    one_per_age = patient_kpis.dropna(subset=["age_years"]).groupBy("age_years", "gender").count()
-    all_ages = Window.partitionBy()
+    aged = patient_kpis.dropna(subset=["age_years"])
+    one_per_age = aged.groupBy(*by, "age_years", "gender").count()
+    all_ages = Window.partitionBy(*by)
     youngest, span, age_bin = F.col("youngest"), F.col("span"), F.col("age_bin")
     bins_below = F.floor(F.try_divide(bins * (F.col("age_years") - youngest), span))
     return (
@@ -30,6 +33,7 @@ def age_histogram(patient_kpis: DataFrame, bins: int = 12) -> DataFrame:
         .withColumn("span", F.max("age_years").over(all_ages) - youngest)
         .withColumn("age_bin", F.least(F.coalesce(bins_below, F.lit(0)) + 1, F.lit(bins)))
         .groupBy(
+            *by,
             age_bin.cast("int").alias("age_bin"),
             "gender",
             (youngest + (age_bin - 1) * span / bins).alias("bin_start"),

@@ -1,5 +1,7 @@
 """Headline figures and time series, from the Gold tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from claimlake.functions.money import total
 from claimlake.functions.numbers import ratio, sum_or_zero
 from claimlake.functions.text import currency, percentage, title
 from claimlake.gold.kpis import MONTH
-from claimlake.operators.joins import side_by_side
+from claimlake.operators.joins import stacked
 from claimlake.reports.rankings import top_diagnoses
 
 # The legend of the cost trend.
@@ -16,40 +18,49 @@ TREND_LABELS = {"total_billed_amount": "Billed Amount", "total_paid_amount": "Pa
 
 
 def executive_summary(
-    monthly: DataFrame, provider_kpis: DataFrame, diagnosis_kpis: DataFrame, patient_kpis: DataFrame
+    monthly: DataFrame,
+    provider_kpis: DataFrame,
+    diagnosis_kpis: DataFrame,
+    patient_kpis: DataFrame,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """The headline figures and the costliest diagnosis, in one row.
+    """The headline figures and the costliest diagnosis: one row, or one for each of ``groups``.
 
     Patients and providers are counted in their own tables, as monthly counts do not add up.
     """
-    money = monthly.agg(
-        sum_or_zero("claim_count").alias("total_claims"),
-        total("total_paid_amount").alias("total_paid_amount"),
-        total("total_billed_amount").alias("total_billed_amount"),
-    )
-    patients = patient_kpis.agg(
-        F.count("*").alias("unique_patients"),
-        F.count_if("high_cost_flag").alias("high_cost_patients"),
-    )
-    providers = provider_kpis.agg(F.count("*").alias("unique_providers"))
-    costliest = top_diagnoses(diagnosis_kpis, limit=1).select(
-        F.col("diagnosis_code").alias("top_diagnosis_code"),
-        F.col("diagnosis_description").alias("top_diagnosis_description"),
-        F.col("total_paid_amount").alias("top_diagnosis_paid_amount"),
-    )
-    paid_share = F.coalesce(ratio("total_paid_amount", "total_billed_amount"), F.lit(0.0))
-    return side_by_side(money, patients, providers, costliest).select(
-        *money.columns,
-        "unique_patients",
-        "unique_providers",
-        "high_cost_patients",
-        paid_share.alias("paid_to_billed_ratio"),
-        ratio("total_paid_amount", "total_claims").alias("average_paid_per_claim"),
-        *costliest.columns,
+    by = [] if groups is None else groups.columns
+    people = ("unique_patients", "unique_providers", "high_cost_patients")
+    costliest = {
+        "top_diagnosis_code": "diagnosis_code",
+        "top_diagnosis_description": "diagnosis_description",
+        "top_diagnosis_paid_amount": "total_paid_amount",
+    }
+    parts = [
+        monthly.select(*by, "claim_count", "total_paid_amount", "total_billed_amount"),
+        patient_kpis.groupBy(*by).agg(
+            F.count("*").alias("unique_patients"),
+            F.count_if("high_cost_flag").alias("high_cost_patients"),
+        ),
+        provider_kpis.groupBy(*by).agg(F.count("*").alias("unique_providers")),
+        top_diagnoses(diagnosis_kpis, 1, by).select(*by, *costliest.values()).toDF(*by, *costliest),
+    ]
+    paid, billed = total("total_paid_amount"), total("total_billed_amount")
+    return (
+        stacked([*parts, groups] if by else parts)
+        .groupBy(*by)
+        .agg(
+            sum_or_zero("claim_count").alias("total_claims"),
+            paid.alias("total_paid_amount"),
+            billed.alias("total_billed_amount"),
+            *(sum_or_zero(name).alias(name) for name in people),
+            F.coalesce(ratio(paid, billed), F.lit(0.0)).alias("paid_to_billed_ratio"),
+            ratio(paid, F.sum("claim_count")).alias("average_paid_per_claim"),
+            *(F.max(name).alias(name) for name in costliest),
+        )
     )
 
 
-def headlines(summary: DataFrame) -> DataFrame:
+def headlines(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """An ``executive_summary`` as text for people: one ``measure`` and ``value`` per row."""
     counts = ("total_claims", "unique_patients", "unique_providers", "high_cost_patients")
     amounts = ("total_paid_amount", "average_paid_per_claim", "top_diagnosis_paid_amount")
@@ -59,7 +70,7 @@ def headlines(summary: DataFrame) -> DataFrame:
         *(currency(F.col(name), places=0).alias(name) for name in amounts),
         F.col("top_diagnosis_description").alias("top_diagnosis"),
     ]
-    listed = summary.select(*texts).unpivot([], None, "measure", "value")
+    listed = summary.select(*by, *texts).unpivot(list(by), None, "measure", "value")
     return listed.withColumn("measure", title(F.col("measure")))
 
 
@@ -67,21 +78,22 @@ def _dated(monthly: DataFrame) -> DataFrame:
     return monthly.dropna(subset=list(MONTH)).withColumn("period", F.make_date(*MONTH, F.lit(1)))
 
 
-def cost_trend(monthly: DataFrame) -> DataFrame:
+def cost_trend(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Billed and paid totals in long form: one row per month and metric."""
     labelled = [F.col(name).alias(label) for name, label in TREND_LABELS.items()]
-    return _dated(monthly).unpivot("period", labelled, "metric", "amount")
+    return _dated(monthly).unpivot([*by, "period"], labelled, "metric", "amount")
 
 
-def claim_volume(monthly: DataFrame) -> DataFrame:
+def claim_volume(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Claims per month, relative to the month before and to the same month a year before."""
-    calendar = Window.orderBy(month_number(F.col("period")))
+    calendar = Window.partitionBy(*by).orderBy(month_number(F.col("period")))
 
     def relative_to(months_back: int) -> Column:
         that_month = calendar.rangeBetween(-months_back, -months_back)
         return ratio("claim_count", F.sum("claim_count").over(that_month))
 
     return _dated(monthly).select(
+        *by,
         "period",
         "claim_count",
         relative_to(1).alias("month_over_month_ratio"),

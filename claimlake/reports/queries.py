@@ -15,7 +15,7 @@ from claimlake.gold import kpis
 from claimlake.reports import demographics, overview, rankings
 from claimlake.silver.cleaning import read_clean_claims
 from claimlake.sources.raw import read_table
-from claimlake.workspace import materialize
+from claimlake.workspace import materialize_columns
 
 
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost and volume, and the costliest diagnosis, in one row."""
     keys = ("patient_id", "provider_id", *kpis.MONTH, *kpis.DIAGNOSIS)
     amounts = ("billed_amount", "paid_amount")
-    claims = materialize(read_clean_claims(spark, data_dir).select(*keys, *amounts))
+    claims = materialize_columns(read_clean_claims(spark, data_dir).select(*keys, *amounts))
     money = kpis.measures("claim_count", "total_paid_amount", "total_billed_amount")
     summary = overview.executive_summary(
         monthly=claims.groupBy(*kpis.MONTH).agg(*money),

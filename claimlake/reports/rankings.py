@@ -1,4 +1,9 @@
-"""Lists by paid amount, from the Gold tables. Ties always go to the lowest key."""
+"""Lists by paid amount, from the Gold tables. Ties always go to the lowest key.
+
+Each list can be made within the groups ``by``, which is how many batches are reported on at once.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,23 +20,28 @@ def highest_paid_first(*keys: str) -> list[Column]:
     return [F.desc("total_paid_amount"), *map(F.asc_nulls_last, keys)]
 
 
-def _top(table: DataFrame, limit: int, *keys: str) -> DataFrame:
+def _top(table: DataFrame, limit: int, by: Sequence[str], *keys: str) -> DataFrame:
     order = highest_paid_first(*keys)
+    if by:
+        return top_per_key(table, by, order, limit, "paid_rank")
     rank = F.row_number().over(Window.orderBy(*order))
     return table.orderBy(*order).limit(limit).withColumn("paid_rank", rank)
 
 
-def specialties(provider_kpis: DataFrame) -> DataFrame:
+def specialties(provider_kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The specialties that have providers with claims, in alphabetical order."""
-    counted = provider_kpis.dropna(subset=["specialty"]).groupBy("specialty").count()
-    return numbered(counted, ["specialty"], "position").select(
+    counted = provider_kpis.dropna(subset=["specialty"]).groupBy(*by, "specialty").count()
+    return numbered(counted, ["specialty"], "position", by).select(
+        *by,
         "specialty",
         F.col("position").cast("int").alias("list_position"),
         F.col("count").alias("provider_count"),
     )
 
 
-def provider_table(provider_kpis: DataFrame, specialty: str = ALL_SPECIALTIES) -> DataFrame:
+def provider_table(
+    provider_kpis: DataFrame, specialty: str = ALL_SPECIALTIES, by: Sequence[str] = ()
+) -> DataFrame:
     """Every provider of ``specialty``, numbered from the best paid."""
     if specialty != ALL_SPECIALTIES:
         provider_kpis = provider_kpis.where(F.col("specialty") == specialty)
@@ -44,19 +54,20 @@ def provider_table(provider_kpis: DataFrame, specialty: str = ALL_SPECIALTIES) -
         "total_paid_amount",
         "average_paid_amount",
     )
-    listed = provider_kpis.select("provider_id", *details)
-    return numbered(listed, highest_paid_first("provider_id"), "list_position").select(
-        "provider_id", "list_position", *details
+    listed = provider_kpis.select(*by, "provider_id", *details)
+    return numbered(listed, highest_paid_first("provider_id"), "list_position", by).select(
+        *by, "provider_id", "list_position", *details
     )
 
 
-def top_providers(provider_kpis: DataFrame, limit: int = 10) -> DataFrame:
+def top_providers(provider_kpis: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The best-paid providers for every ``specialty_filter``: each specialty, and all together."""
     everyone = F.lit(ALL_SPECIALTIES)
     filters = F.array_distinct(F.array(everyone, F.coalesce("specialty", everyone)))
     entrants = provider_kpis.withColumn("specialty_filter", F.explode(filters))
     order = highest_paid_first("provider_id")
-    return top_per_key(entrants, ["specialty_filter"], order, limit, "paid_rank").select(
+    return top_per_key(entrants, [*by, "specialty_filter"], order, limit, "paid_rank").select(
+        *by,
         "specialty_filter",
         "paid_rank",
         "provider_id",
@@ -66,16 +77,19 @@ def top_providers(provider_kpis: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def top_diagnoses(diagnosis_kpis: DataFrame, limit: int = 10) -> DataFrame:
+def top_diagnoses(diagnosis_kpis: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The costliest diagnoses. The unknown diagnosis takes part."""
-    return _top(diagnosis_kpis, limit, *DIAGNOSIS).select(
-        "paid_rank", *DIAGNOSIS, "claim_count", "total_paid_amount"
+    return _top(diagnosis_kpis, limit, by, *DIAGNOSIS).select(
+        *by, "paid_rank", *DIAGNOSIS, "claim_count", "total_paid_amount"
     )
 
 
-def top_high_cost_patients(patient_kpis: DataFrame, limit: int = 20) -> DataFrame:
+def top_high_cost_patients(
+    patient_kpis: DataFrame, limit: int = 20, by: Sequence[str] = ()
+) -> DataFrame:
     """The costliest patients of the high-cost cohort."""
-    return _top(patient_kpis.where("high_cost_flag"), limit, "patient_id").select(
+    return _top(patient_kpis.where("high_cost_flag"), limit, by, "patient_id").select(
+        *by,
         "paid_rank",
         "patient_id",
         "state",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import to_money, total
 from claimlake.functions.numbers import sum_or_zero
-from claimlake.operators.joins import stacked
+from claimlake.operators.counting import row_counts
+from claimlake.operators.joins import side_by_side, stacked
 from claimlake.quality import rules
 from claimlake.quality.registers import Registers
-from claimlake.silver.cleaning import earliest_copies
+from claimlake.silver.cleaning import UNKNOWN_CODE, arrival_order, earliest_copies
 
 
 def cleaning_counts(claims: DataFrame, kept: DataFrame, registers: Registers) -> DataFrame:
@@ -17,14 +18,10 @@ def cleaning_counts(claims: DataFrame, kept: DataFrame, registers: Registers) ->
     Only valid claims are checked against the registers, as only they are published.
     """
     valid = ~rules.is_invalid()
+    conditions = {"kept": F.lit(True), "valid": valid, "imputed": valid & rules.needs_diagnosis()}
     parts = [
         claims.groupBy("batch_id").agg(F.count("*").alias("received")),
-        kept.groupBy("batch_id").agg(
-            F.count("*").alias("kept"),
-            F.count_if(valid).alias("valid"),
-            F.count_if(valid & rules.needs_diagnosis()).alias("imputed"),
-        ),
-        registers.count_unknown(kept.where(valid), ["batch_id"]),
+        registers.tally(kept, ["batch_id"], conditions, checked="valid"),
     ]
     return (
         stacked(parts)
@@ -41,6 +38,32 @@ def cleaning_counts(claims: DataFrame, kept: DataFrame, registers: Registers) ->
     )
 
 
+def stored_accounts(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One row that accounts for all ``bronze`` rows by the tables that were built from them.
+
+    Silver cannot tell an imputed diagnosis from one that came as unknown, so Bronze is asked.
+    """
+    lacked_code = bronze.groupBy("claim_id").agg(
+        F.count("*").alias("copies"),
+        F.min_by(rules.needs_diagnosis(), F.struct(*arrival_order())).alias("lacked_code"),
+    )
+    unknown = silver.where(F.col("diagnosis_code") == UNKNOWN_CODE).groupBy("claim_id").count()
+    imputed = F.when(F.col("lacked_code"), F.col("count"))
+    received = lacked_code.join(unknown, "claim_id", "left").agg(
+        sum_or_zero("copies").alias("input_claim_rows"),
+        sum_or_zero(F.col("copies") - 1).alias("duplicate_claim_rows_removed"),
+        sum_or_zero(imputed).alias("missing_diagnosis_imputed"),
+    )
+    stored = {"invalid_claim_rows_quarantined": quarantine, "silver_claim_rows_published": silver}
+    outcomes = ["duplicate_claim_rows_removed", *stored]
+    return side_by_side(received, row_counts(stored)).select(
+        "input_claim_rows",
+        *outcomes,
+        (sum(map(F.col, outcomes)) == F.col("input_claim_rows")).alias("rows_balance"),
+        "missing_diagnosis_imputed",
+    )
+
+
 def row_outcomes(claims: DataFrame) -> DataFrame:
     """Rows and money per batch and outcome, when all batches are cleaned together.
 

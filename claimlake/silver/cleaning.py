@@ -13,6 +13,7 @@ from claimlake.functions.money import to_money
 from claimlake.functions.numbers import without_nan
 from claimlake.functions.text import normalise
 from claimlake.operators.dedup import earliest_first, first_per_key, latest_first
+from claimlake.operators.joins import broadcast_if_small, lookup
 from claimlake.quality import rules
 from claimlake.schemas import AMOUNT_COLUMNS
 from claimlake.sources.raw import read_table
@@ -46,6 +47,12 @@ def earliest_copies(claims: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return first_per_key(claims, ["claim_id", *by], arrival_order())
 
 
+def ever_invalid(claims: DataFrame) -> DataFrame:
+    """All copies of the claims that have an invalid one. Only those few can be quarantined."""
+    ids = claims.where(rules.is_invalid()).select("claim_id").distinct()
+    return lookup(claims, broadcast_if_small(ids), ["claim_id"], "left_semi")
+
+
 def standardise(claims: DataFrame) -> DataFrame:
     """Bring claim type and status to their usual spelling."""
     return claims.withColumns(

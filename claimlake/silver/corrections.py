@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import to_money
 from claimlake.operators.dedup import first_per_key
-from claimlake.operators.joins import broadcast_if_small, lookup
 from claimlake.quality import rules
-from claimlake.silver.cleaning import arrival_order, quarantined_claims, valid_claims
+from claimlake.silver.cleaning import arrival_order, ever_invalid, quarantined_claims, valid_claims
 from claimlake.workspace import materialize
 
 
@@ -23,8 +22,7 @@ class QuarantineReview(NamedTuple):
 
 def review_quarantine(claims: DataFrame) -> QuarantineReview:
     """Pair every claim whose first copy is invalid with its first valid copy, if there is one."""
-    ever_invalid = claims.where(rules.is_invalid()).select("claim_id").distinct()
-    suspects = lookup(claims, broadcast_if_small(ever_invalid), ["claim_id"], "left_semi")
+    suspects = ever_invalid(claims)
     first_valid_and_first_invalid = first_per_key(
         suspects.withColumn("invalid", rules.is_invalid()), ["claim_id", "invalid"], arrival_order()
     )

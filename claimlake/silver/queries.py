@@ -46,7 +46,7 @@ def quarantine_claims(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the claims that are unsafe to analyse to a quarantine, and list them with reasons."""
-    kept = cleaning.earliest_copies(read_table(spark, data_dir, "claims"))
+    kept = cleaning.earliest_copies(cleaning.ever_invalid(read_table(spark, data_dir, "claims")))
     held = cleaning.quarantined_claims(kept).withColumn("quarantined_at_utc", F.lit(now()))
     return save_parquet(held, output_dir or scratch_folder(spark), "quarantine_claims").select(
         "claim_id",

@@ -55,6 +55,11 @@ def batch_table(spark: SparkSession, batch_ids: Collection[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(ids).alias("batch_id"))
 
 
+def write_document(row: DataFrame, folder: str, name: str) -> None:
+    """Write a one-row report as the JSON document ``name`` in ``folder``, replacing the last."""
+    row.write.mode("overwrite").options(**JSON_OPTIONS).json(files.join(folder, name))
+
+
 def _replacing_partitions(rows: DataFrame, column: str) -> DataFrameWriter:
     writer = rows.write.partitionBy(column)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -132,8 +137,11 @@ class Lake:
         self.require_new(stage, batch_ids)
         schema, path = stage.tables[table], self.table_path(stage, table)
         _replacing_partitions(in_batches(rows, batch_ids).to(schema), "batch_id").parquet(path)
-        for folder in set(map(batch_folder, batch_ids)) - files.names_in(self.spark, path):
-            empty_table(self.spark, schema).drop("batch_id").write.parquet(files.join(path, folder))
+        if empty := set(map(batch_folder, batch_ids)) - files.names_in(self.spark, path):
+            first, *others = (files.join(path, folder) for folder in empty)
+            empty_table(self.spark, schema).drop("batch_id").write.parquet(first)
+            for other in others:
+                files.copy(self.spark, first, other)
         return self._read_folders(stage, table, batch_ids)
 
     def finish(self, stage: Stage, findings: DataFrame, run_time: datetime) -> None:

@@ -1,14 +1,17 @@
 """The raw tables: a folder with one Parquet file or folder, ``<table>.parquet``, per table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.errors import MissingColumnError
+from claimlake.operators.counting import row_counts
 from claimlake.schemas import RAW_TABLES
 from claimlake.sources import files
-from claimlake.sources.parquet import read_parquet
+from claimlake.sources.parquet import file_schemas, read_parquet
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,21 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table."""
-    return read_parquet(spark, table_path(data_dir, name), RAW_TABLES[name])
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, every_file: bool = False
+) -> DataFrame:
+    """Read one raw table, failing at once if it is missing or lacks a column.
+
+    Like Spark, a report takes one file's columns for the table's. A job that publishes the rows
+    should have ``every_file`` checked.
+    """
+    path, schema = table_path(data_dir, name), RAW_TABLES[name]
+    rows = read_parquet(spark, path, schema)
+    paths = sorted(map(unquote, rows.inputFiles()))
+    for file, found in file_schemas(spark, paths if every_file else paths[-1:]).items():
+        if missing := [column for column in schema.names if column not in found.names]:
+            raise MissingColumnError(file, missing[0])
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,15 +56,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_to_publish(spark: SparkSession, data_dir: str, *more: str) -> dict[str, DataFrame]:
+    """Read claims, both registers and ``more`` tables by name, checking every file's columns."""
+    names = ("claims", "patients", "providers", *more)
+    return {name: read_table(spark, data_dir, name, every_file=True) for name in names}
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """Read the input of a batch run."""
-    names = ("claims", "patients", "providers", "file_manifests")
-    return RawTables(*read_tables(spark, data_dir, *names))
+    return RawTables(**read_to_publish(spark, data_dir, "file_manifests"))
 
 
-def batch_ids_in(rows: DataFrame) -> list[str]:
-    """The sorted ids of the batches that ``rows`` belong to: one per delivery, never per row."""
-    return sorted(row.batch_id for row in rows.select("batch_id").distinct().collect())
+def batch_sizes(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, int]]:
+    """For each table, the number of rows in each batch that has any, from one scan."""
+    counts = row_counts(tables, ["batch_id"]).collect()
+    return {name: {row.batch_id: row[name] for row in counts if row[name]} for name in tables}
 
 
 def in_batches(rows: DataFrame, batch_ids: Collection[str] | None) -> DataFrame:

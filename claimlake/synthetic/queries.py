@@ -17,9 +17,9 @@ from claimlake.operators.sampling import sample_exact
 from claimlake.quality import rules
 from claimlake.quality.profile import duplicate_rows, observed_issues
 from claimlake.quality.registers import Registers
-from claimlake.schemas import CLAIMS
+from claimlake.schemas import CLAIMS, RAW_TABLES
 from claimlake.silver.cleaning import read_clean_claims
-from claimlake.sources.batch_folders import read_batch_folders, read_batch_table
+from claimlake.sources.batch_folders import conform, read_batch_folders
 from claimlake.sources.raw import read_table
 from claimlake.synthetic.defects import plant_defects, write_test_batch
 from claimlake.synthetic.generator import SyntheticBatch
@@ -57,13 +57,18 @@ def defect_injection(
 ) -> DataFrame:
     """Spoil the clean claims, write them as a raw batch, and count the defects in what was written.
 
+    The batch's registers list just the ids that its claims name, so the batch run can take it in.
     The recount uses the profile's own rules, so ``observed`` must equal ``expected``.
     """
     output_dir = output_dir or scratch_folder(spark)
     with cached(with_doubles(read_clean_claims(spark, data_dir)).select(*CLAIMS.names)) as claims:
         spoiled = plant_defects(claims, seed)
-        write_test_batch(output_dir, batch_id, spoiled, {}, seed, now())
-    written = read_batch_table(spark, output_dir, batch_id, "claims")
+        registers = {
+            name: conform(claims.select(key).dropna().distinct(), RAW_TABLES[name])
+            for name, key in (("patients", "patient_id"), ("providers", "provider_id"))
+        }
+        write_test_batch(output_dir, batch_id, spoiled, registers, seed, now())
+    written = read_batch_folders(spark, output_dir, [batch_id]).claims
     observed = side_by_side(
         written.agg(F.count("*").alias("claims_including_duplicates"), *rules.defect_counts()),
         duplicate_rows(written).agg(sum_or_zero(rules.DUPLICATE_ROWS).alias(rules.DUPLICATE_ROWS)),
