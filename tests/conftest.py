@@ -1,7 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,9 @@ from claimlake.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+# Short jobs gain nothing from the optimising compiler.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -45,14 +50,37 @@ def settings(spark) -> Iterator:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def count_jobs(spark) -> Callable[[Callable], int]:
+    """A function that runs an action and tells how many Spark jobs it took."""
+
+    def count(action: Callable) -> int:
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    return count
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,14 +2,22 @@
 
 import csv
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.errors import BatchExistsError, MissingDataError, RepeatedKeyError, StageError
+from claimlake.errors import (
+    BatchExistsError,
+    ChangedBatchError,
+    MissingDataError,
+    RepeatedKeyError,
+    StageError,
+)
 from claimlake.plans import batch_run, dashboard, layers, queries
+from claimlake.plans.catalog import CatalogSchema, audit_catalog
 from claimlake.plans.export import export_batch, export_gold
 from claimlake.plans.stages import BRONZE, GOLD, PROFILE, SILVER, RunSettings
 from claimlake.schemas import CLAIMS, GOLD_TABLES
@@ -22,6 +30,7 @@ from tests.builders import (
     manifest,
     patient,
     provider,
+    raw_table,
     write_claims,
     write_tables,
 )
@@ -64,7 +73,7 @@ def raw(spark, tmp_path_factory):
         file_manifests=[
             manifest(declaring(negative_paid_amount=1, duplicate_claim_rows=0), "007"),
             manifest(declaring(duplicate_claim_rows=1), "007"),
-            manifest(declaring(negative_paid_amount=2), "miscounted"),
+            manifest(declaring(negative_paid_amount=2, made_up_check=1), "miscounted"),
         ],
     )
     return read_raw(spark, data_dir)
@@ -101,7 +110,8 @@ def test_profile_is_a_complete_json_document(lake):
     assert datetime.fromisoformat(profile["profiled_at_utc"]) == RUN.run_time
     assert profile["record_counts"] == {"patients": 2, "providers": 6, "claims": 1}
     assert profile["expected_issue_reconciliation"] == {
-        "negative_paid_amount": {"expected": 2, "observed": 0, "matches_expected": False}
+        "negative_paid_amount": {"expected": 2, "observed": 0, "matches_expected": False},
+        "made_up_check": {"expected": 1, "observed": None, "matches_expected": False},
     }
     assert profile["quality_gate_passed"] is False
 
@@ -124,6 +134,38 @@ def test_finished_batches_are_never_rewritten(lake, raw):
     assert files_in(Path(lake.root)) == before
 
 
+@pytest.mark.parametrize(
+    ("name", "late"), [("claims", claim(batch_id="007")), ("patients", patient("P3"))]
+)
+def test_late_rows_under_a_finished_batch_are_an_error_that_names_it(spark, lake, raw, name, late):
+    grown = replace(raw, **{name: getattr(raw, name).union(raw_table(spark, name, [late]))})
+    before = files_in(Path(lake.root))
+    with pytest.raises(StageError, match=f"batch {late['batch_id']} has . raw {name}") as failure:
+        batch_run.process_batches(lake, grown, RUN)
+    assert isinstance(failure.value.__cause__, ChangedBatchError)
+    assert files_in(Path(lake.root)) == before
+
+
+def test_a_blocked_batch_is_judged_anew_when_its_missing_rows_come(spark, raw, tmp_path):
+    lake, batch = Lake(spark, str(tmp_path)), ["miscounted"]
+    assert batch_run.admit_batches(lake, raw, RUN, batch).admitted == []
+    missing = [claim(batch_id="miscounted", paid_amount=-1.0) for _ in range(2)]
+    known_checks = json.dumps({"intentional_quality_issues": {"negative_paid_amount": 2}})
+    complete = replace(
+        raw,
+        claims=raw.claims.union(raw_table(spark, "claims", missing)),
+        file_manifests=raw_table(spark, "file_manifests", [manifest(known_checks, "miscounted")]),
+    )
+    assert batch_run.admit_batches(lake, complete, RUN, batch).admitted == batch
+
+
+def test_a_profile_run_reports_only_on_its_own_input(spark, tmp_path):
+    for batch_id in ("001", "002"):
+        data_dir = write_tables(tmp_path / batch_id, claims=[claim(batch_id=batch_id)])
+        profiles = queries.raw_quality_profile(spark, data_dir, str(tmp_path / "lake"))
+        assert [row.batch_id for row in profiles.collect()] == [batch_id]
+
+
 def test_a_stage_needs_the_stage_before_it(lake, raw):
     with pytest.raises(MissingDataError):
         layers.publish_silver(lake, RUN, ["stranger"])
@@ -234,3 +276,18 @@ def test_a_second_catalog_refresh_replaces_the_tables(spark, tmp_path):
     study = spark.table("refreshed.gold_high_cost_utilization_study").first()
     assert study.total_paid_amount == 7
     assert study.study_published_at_utc is not None
+
+    report = document(tmp_path / "tables" / "run_report")
+    assert report["row_counts"]["gold_patient_utilization"] == 1
+    assert report["raw_quality_counts"]["unknown_patient_id"] == 1
+    assert report["silver_accounting"]["rows_balance"] is True
+    assert report["gold_verification"]["monthly_paid_amount"] == 7
+    assert "0.9" in report["high_cost_definition"]
+
+    schema = CatalogSchema(spark, "refreshed", str(tmp_path / "tables"))
+    schema.replace("silver_claims", spark.createDataFrame([], schema.read("silver_claims").schema))
+    audit = audit_catalog(schema, RUN).summary().first()
+    assert (audit.rows_balance, audit.totals_agree) == (False, False)
+    spark.sql("DROP TABLE refreshed.silver_providers")
+    with pytest.raises(MissingDataError, match="silver_providers"):
+        audit_catalog(schema, RUN)

@@ -1,12 +1,14 @@
 """The command line, from an invented batch to its dashboard."""
 
+from datetime import date
+
 import pytest
 
 from claimlake.cli import main
 from claimlake.plans.batch_run import run_report
-from claimlake.plans.stages import GOLD
+from claimlake.plans.stages import GOLD, SILVER
 from claimlake.sources.lake import Lake
-from tests.builders import claim, patient, provider, write_claims, write_tables
+from tests.builders import claim, day, patient, provider, write_claims, write_tables
 
 
 @pytest.fixture
@@ -34,6 +36,27 @@ def test_two_invented_batches_with_the_same_ids_share_a_lake(spark, command, tmp
     printed = capsys.readouterr().out
     assert f"${full.total_paid_amount:,.0f}" in printed
     assert "Duplicate Claim Rows" in printed
+    assert command("report --lake @/lake --batch-id b1") == 0
+    providers = capsys.readouterr().out.partition("# provider_table")[2].partition("\n#")[0]
+    assert providers.count("\nb1,") == 150
+
+
+def test_options_reach_the_stored_tables(spark, command, tmp_path):
+    claims = [
+        claim(paid_amount=-1.0, discharge_date=day(1)),
+        *(claim(diagnosis_code=" ", paid_amount=paid) for paid in (0.1, 0.0)),
+    ]
+    registers = {"patients": [patient(date_of_birth=date(1956, 1, 10))], "providers": [provider()]}
+    write_tables(tmp_path / "raw", claims=claims, **registers)
+    options = "--reason-separator + --imputed-description n/a --age-method birthdays"
+    options += " --average-places 1 --as-of 2026-01-01"
+    assert command(f"run --input @/raw --lake @ {options}") == 0
+    lake = Lake(spark, str(tmp_path))
+    reason = lake.read(SILVER, "quarantine_claims").first().quarantine_reason
+    assert reason == "negative_paid_amount+invalid_discharge_date"
+    assert lake.read(GOLD, "diagnosis_cost_utilization").first().diagnosis_description == "n/a"
+    member = lake.read(GOLD, "patient_utilization").first()
+    assert (member.age_years, member.average_paid_amount) == (69, 0.1)
 
 
 def test_stages_run_one_by_one_and_refuse_a_rerun(spark, command, tmp_path):

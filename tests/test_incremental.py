@@ -1,8 +1,11 @@
 """Tables that are maintained by merging."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from claimlake import workspace
 from claimlake.errors import RepeatedKeyError
 from claimlake.gold.kpis import monthly_cost_utilization
 from claimlake.incremental.claims import SilverStore
@@ -10,18 +13,17 @@ from claimlake.incremental.members import MemberStore
 from claimlake.incremental.months import MonthlyStore
 from claimlake.schemas import INT, TEXT, record
 from claimlake.silver import cleaning
-from claimlake.sources import files, keyed_table
+from claimlake.sources import files, version_log
 from claimlake.sources.keyed_table import KeyedTable
 from claimlake.sources.raw import read_table
 from tests.builders import claim, day, later, patient, raw_table, table
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture(params=["small", "large"])
-def lowest(spark, tmp_path, request, monkeypatch) -> KeyedTable:
-    """A table that keeps the lowest ``n`` of each ``k``, handled as a small or as a large one."""
-    if request.param == "large":
-        monkeypatch.setattr(keyed_table, "LARGE_TABLE_BYTES", 1)
+@pytest.fixture
+def lowest(spark, tmp_path, monkeypatch) -> KeyedTable:
+    """A table that keeps the lowest ``n`` of each ``k``, and may use no folder but its own."""
+    monkeypatch.setattr(workspace, "shared_folder", None)
     schema, order = record(k=TEXT, n=INT), [F.col("n")]
     return KeyedTable(spark, str(tmp_path), schema, ["k"], order, remembered=["n"], null_keys=True)
 
@@ -30,26 +32,57 @@ def merge(spark, target: KeyedTable, *rows: tuple) -> bool:
     return target.merge(table(spark, "k string, n int", list(rows)))
 
 
-def test_merge_inserts_replaces_and_reports_changes(spark, lowest):
+@pytest.mark.parametrize("broadcast_bytes", [version_log.BROADCAST_BYTES, 0])
+def test_merge_inserts_replaces_and_reports_changes(spark, lowest, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(version_log, "BROADCAST_BYTES", broadcast_bytes)
     assert lowest.read().isEmpty()
     assert merge(spark, lowest, ("a", 5), ("a", 6), ("b", 5), (None, 5))
     assert merge(spark, lowest, ("a", 4), ("b", 9), ("c", 1), (None, 3))
     assert not merge(spark, lowest, ("a", 4), ("b", 9))
-    assert lowest.version == 2
+    assert lowest.version == len(list(Path(lowest.log.path).glob("*/*"))) == 2
     assert_same_rows(lowest.read(), [("a", 4), ("b", 5), ("c", 1), (None, 3)])
     changes = [("a", 4, 1), ("a", 5, -1), ("c", 1, 1), (None, 3, 1), (None, 5, -1)]
     assert_same_rows(lowest.changes(since=1), changes)
 
 
-def test_compaction_changes_neither_rows_nor_changes(spark, lowest):
-    merge(spark, lowest, ("a", 5), ("b", 5))
+def test_compaction_changes_neither_rows_nor_changes_nor_earlier_versions(spark, lowest):
+    merge(spark, lowest, ("a", 5), ("b", 5), ("gone", 5))
     merge(spark, lowest, ("a", 4))
-    lowest.compact()
-    assert all("commit=000003_" in path for path in lowest.read().inputFiles())
-    merge(spark, lowest, ("b", 1))
-    assert_same_rows(lowest.read(), [("a", 4), ("b", 1)])
-    changes = [("a", 4, 1), ("a", 5, -1), ("b", 1, 1), ("b", 5, -1)]
-    assert_same_rows(lowest.changes(since=1), changes)
+    assert lowest.retract(F.col("k") == "gone", table(spark, "k string, n int", [("a", 0)]))
+    merge(spark, lowest, (None, 4))
+    assert all("versions=000000001-000000004" in path for path in lowest.read().inputFiles())
+    merge(spark, lowest, ("b", 1), ("gone", 9))
+    assert_same_rows(lowest.read(), [("a", 4), ("b", 1), (None, 4), ("gone", 9)])
+    assert_same_rows(lowest.read(version=3), [("a", 4), ("b", 5)])
+    changes = [("a", 4, 1), ("a", 5, -1), ("b", 1, 1), ("b", 5, -1), (None, 4, 1)]
+    assert_same_rows(lowest.changes(since=1), [*changes, ("gone", 5, -1), ("gone", 9, 1)])
+
+
+def test_after_fifty_increments_a_merge_reads_few_files_and_equals_a_rebuild(spark, lowest):
+    rows = [(f"k{n * 7 % 30}", -n if n % 3 else n) for n in range(1, 151)]
+    for first in range(0, 150, 3):
+        assert merge(spark, lowest, *rows[first : first + 3])
+    assert_same_rows(lowest.read(), dict(sorted(rows, reverse=True)).items())
+    needed = lowest.log.matching(table(spark, "k string, n int", [("k1", 0)]))
+    assert len(needed.inputFiles()) == 5
+    assert {row.k for row in needed.collect()} == {"k1"}
+    assert "EqualTo(bucket" in needed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_compaction_that_stops_half_way_loses_nothing(spark, lowest, monkeypatch):
+    touch = files.touch
+
+    def fail_on_compaction(spark, path: str) -> None:
+        if "versions=000000001-000000004" in path:
+            raise OSError("storage went away")
+        touch(spark, path)
+
+    monkeypatch.setattr(files, "touch", fail_on_compaction)
+    with pytest.raises(OSError):
+        for n in range(4):
+            merge(spark, lowest, (str(n % 3), -n))
+    merge(spark, lowest, ("1", -9))
+    assert_same_rows(lowest.read(), [("0", -3), ("1", -9), ("2", -2)])
 
 
 def test_a_merge_that_stops_half_way_leaves_the_previous_state(spark, lowest, monkeypatch):
@@ -98,6 +131,33 @@ def test_a_late_earlier_copy_restates_only_the_months_it_touches(spark, tmp_path
     assert dict(versions.collect()) == {1: 2, 2: 2, None: 2, 4: 1}
 
 
+def test_withdrawn_batches_leave_the_tables_as_if_they_had_never_come(spark, tmp_path):
+    rows = [
+        claim("thrice", batch_id="a/1", service_date=day(1)),
+        claim("thrice", batch_id="b", paid_amount=-1.0),
+        claim("thrice", batch_id="c", service_date=day(40)),
+        claim("once", batch_id="a/1", service_date=day(70)),
+        claim("elsewhere first", batch_id="c", service_date=None),
+        claim("elsewhere first", batch_id="a/1"),
+    ]
+    claims = raw_table(spark, "claims", rows)
+    silver, monthly = SilverStore(spark, str(tmp_path)), MonthlyStore(spark, str(tmp_path))
+    silver.merge(claims)
+    monthly.catch_up(silver)
+    left = claims
+    for batch_id in ("a/1", "b"):
+        silver.withdraw(batch_id, claims)
+        monthly.catch_up(silver)
+        left = left.where(F.col("batch_id") != batch_id)
+        kept = cleaning.earliest_copies(left)
+        assert_same_rows(silver.silver(), cleaning.valid_claims(kept))
+        assert_same_rows(silver.quarantine(), cleaning.quarantined_claims(kept))
+        assert_same_rows(monthly.read(), monthly_cost_utilization(cleaning.valid_claims(kept)))
+    assert (silver.withdraw("a/1", claims), silver.withdraw("absent", claims)) == (1, 3)
+    assert not silver.merge(claims)
+    assert silver.table.version == 3
+
+
 def test_member_updates_win_in_any_order_and_apply_once(spark, tmp_path):
     store = MemberStore(spark, str(tmp_path), raw_table(spark, "patients", [patient()]))
     newer = raw_table(spark, "patient_updates", [patient(update_id=1, state="NY")])

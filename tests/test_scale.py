@@ -11,7 +11,10 @@ from claimlake.errors import ClaimLakeError
 from claimlake.gold.queries import monthly_cost_utilization
 from claimlake.operators.joins import lookup
 from claimlake.operators.ordering import with_previous
+from claimlake.quality.registers import Registers
 from claimlake.reports.queries import monthly_claim_volume, top_diagnoses, top_providers
+from claimlake.sources import files
+from claimlake.sources.raw import read_raw
 
 # Spark's size thresholds, scaled down to tables of a few megabytes.
 CLUSTER_IN_MINIATURE = {
@@ -70,6 +73,19 @@ def test_neighbours_need_one_even_shuffle_after_slicing(spark):
     assert "hashpartitioning" not in above_the_handover
 
 
+def test_the_profile_counts_defects_and_unknown_ids_in_one_scan(spark, small_dir):
+    raw = read_raw(spark, small_dir)
+    tally = Registers(raw.patients, raw.providers).tally(raw.claims, [], {"n": F.lit(True)}, "n")
+    assert plan(tally).count("claims.parquet") == 1
+
+
+def test_checkpoints_are_marked_to_go_with_the_application(spark):
+    rows = workspace.materialize(spark.range(3))
+    folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, location = files._resolve(spark, folder)
+    assert file_system.cancelDeleteOnExit(location)
+
+
 def session_without_checkpoints(master: str, setting: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, chosen=[], getCheckpointDir=lambda: None)
     context.setCheckpointDir = context.chosen.append

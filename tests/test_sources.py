@@ -3,28 +3,36 @@
 import json
 import random
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.errors import MissingDataError
-from claimlake.schemas import CLAIMS, DATE, record
+from claimlake.errors import MissingColumnError, MissingDataError
+from claimlake.plans.folder_ingest import ingest_folders
+from claimlake.plans.queries import batch_run_end_to_end
+from claimlake.plans.stages import BRONZE, RunSettings
+from claimlake.schemas import CLAIMS, DATE, RAW_TABLES, record
 from claimlake.silver.cleaning import clean_claims
 from claimlake.silver.queries import csv_claim_ingest
-from claimlake.sources.batch_folders import conform, read_batch_folders
-from claimlake.sources.lake import batch_folder, batch_of_folder
+from claimlake.sources.batch_folders import conform, read_batch_folders, write_batch_folder
+from claimlake.sources.lake import Lake, batch_folder, batch_of_folder
 from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import read_table
 from tests import brute_force
 from tests.builders import (
     LOADED,
     claim,
+    files_in,
     manifest,
     patient,
     provider,
     raw_table,
     table,
+    write_claims,
     write_tables,
 )
 from tests.comparison import assert_same_rows
@@ -99,6 +107,9 @@ def test_only_integers_in_valid_json_are_declared(spark):
         '{"record_counts": "many",\n "intentional_quality_issues": {"a": 2, "A": 0}}',
         '{"intentional_quality_issues": {"a": 100}',
         '{"intentional_quality_issues": {"a": 100}} trailing',
+        '{"intentional_quality_issues": {"a": 100}},"x":1',
+        '{"intentional_quality_issues": {"a": 100}},"read_to_end":true}',
+        '{"intentional_quality_issues": {"a": 100}},0]',
         "{'intentional_quality_issues': {'a': 100}}",
         '[{"intentional_quality_issues": {"a": 100}}]',
         "",
@@ -127,25 +138,93 @@ def test_conform_tries_the_given_date_formats(spark):
     assert [row.d for row in conformed.collect()] == [date(2025, 3, 9)] * 2 + [None]
 
 
-def test_a_folder_written_by_pandas_is_conformed_and_keeps_its_row_order(spark, tmp_path):
-    folder = tmp_path / "batch_id=007"
-    folder.mkdir()
-    tables = {
-        "claims": [
-            claim("C1", service_date="2025-01-10", paid_amount="9.5", discharge_date=None),
-            claim("C1", service_date="2025-01-11", paid_amount="1"),
-            claim("C2", service_date="unknown", paid_amount="n/a"),
-        ],
-        "patients": [patient()],
-        "providers": [provider()],
-    }
+def write_with_pandas(root: Path, batch_id: str, claims: list[dict], without: str = "") -> Path:
+    """A batch folder as another tool writes it: times as text, and no batch id or positions."""
+    folder = root / batch_folder(batch_id)
+    folder.mkdir(parents=True)
+    tables = {"claims": claims, "patients": [patient()], "providers": [provider()]}
     for name, rows in tables.items():
-        frame = pd.DataFrame(rows).drop(columns=["batch_id", "source_position"], errors="ignore")
+        frame = pd.DataFrame(rows, columns=RAW_TABLES[name].names)
         frame["ingestion_timestamp_utc"] = LOADED.isoformat()
+        frame = frame.drop(columns=["batch_id", "source_position", without], errors="ignore")
         frame.to_parquet(folder / f"{name}.parquet")
-    declared = {"intentional_quality_issues": {"negative_paid_amount": 0}}
+    declared = {
+        "record_counts": {"claims_including_duplicates": len(claims)},
+        "intentional_quality_issues": {"negative_paid_amount": 0},
+    }
     (folder / "metadata.json").write_text(json.dumps(declared, indent=2))
+    return folder
+
+
+def test_one_file_without_a_column_stops_the_run_before_anything_is_written(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw")
+    claims = tmp_path / "raw" / "claims.parquet"
+    claims.unlink()
+    write_claims(claims / "2.parquet", [claim()])
+    lacking = pq.read_table(claims / "2.parquet").drop_columns("paid_amount")
+    pq.write_table(lacking, claims / "1.parquet")
+    with pytest.raises(MissingColumnError, match="1.parquet lacks the column paid_amount"):
+        batch_run_end_to_end(spark, data_dir, str(tmp_path / "lake"))
+    assert not (tmp_path / "lake").exists()
+    pq.write_table(lacking, claims / "2.parquet")
+    with pytest.raises(MissingColumnError):
+        read_table(spark, data_dir, "claims")
+
+
+def test_incomplete_folders_are_refused_and_stop_no_other(spark, tmp_path):
+    root, lake = tmp_path / "raw", Lake(spark, str(tmp_path / "lake"))
+    write_with_pandas(root, "good 1/2", [claim("C1", paid_amount=-2.005), claim("C1"), claim()])
+    write_with_pandas(root, "no column", [claim()], without="paid_amount")
+    (write_with_pandas(root, "no table", [claim()]) / "patients.parquet").unlink()
+    (write_with_pandas(root, "no manifest", [claim()]) / "metadata.json").unlink()
+    with pytest.raises(MissingColumnError, match="paid_amount"):
+        read_batch_folders(spark, str(root))
+
+    def outcomes():
+        return ingest_folders(lake, str(root), RunSettings()).drop("bronze_loaded_at_utc")
+
+    declared, nothing = {"claims_including_duplicates": 3}, [None] * 6
+    expected = [
+        ("good 1/2", None, None, 3, 1, 1, LOADED.date(), Decimal("97.99"), declared),
+        ("no column", "claims", "paid_amount", *nothing),
+        ("no table", "patients", None, *nothing),
+        ("no manifest", "metadata.json", None, *nothing),
+    ]
+    assert_same_rows(outcomes(), expected)
+    assert all(lake.finished(stage) == ["good 1/2"] for stage in BRONZE.values())
+    before = files_in(tmp_path / "lake" / "bronze")
+    assert_same_rows(outcomes(), expected)
+    assert files_in(tmp_path / "lake" / "bronze") == before
+
+
+def test_more_folders_take_no_more_jobs(spark, tmp_path, count_jobs):
+    def jobs_for(folders: int) -> int:
+        root = tmp_path / str(folders)
+        for number in range(folders):
+            write_with_pandas(root, str(number), [claim()])
+        return count_jobs(lambda: read_batch_folders(spark, str(root)).claims.collect())
 
+    assert jobs_for(20) == jobs_for(2)
+
+
+def test_a_batch_folder_whose_writing_fails_can_be_written_again(spark, tmp_path):
+    rows = {"claims": [claim()], "patients": [], "providers": []}
+    tables = {name: raw_table(spark, name, content) for name, content in rows.items()}
+    failing = spark.range(1).select(F.raise_error("storage went away").cast("string"))
+    with pytest.raises(Exception, match="storage went away"):
+        write_batch_folder(str(tmp_path), "b", tables, failing)
+    assert not list(tmp_path.iterdir())
+    write_batch_folder(str(tmp_path), "b", tables, spark.range(1, numPartitions=1))
+    assert read_batch_folders(spark, str(tmp_path)).claims.first().batch_id == "b"
+
+
+def test_a_folder_written_by_pandas_is_conformed_and_keeps_its_row_order(spark, tmp_path):
+    claims = [
+        claim("C1", service_date="2025-01-10", paid_amount="9.5", discharge_date=None),
+        claim("C1", service_date="2025-01-11", paid_amount="1"),
+        claim("C2", service_date="unknown", paid_amount="n/a"),
+    ]
+    write_with_pandas(tmp_path, "007", claims)
     raw = read_batch_folders(spark, str(tmp_path))
     assert raw.claims.dtypes == [(f.name, f.dataType.simpleString()) for f in CLAIMS]
     assert raw.claims.where(F.col("ingestion_timestamp_utc") == LOADED).count() == 3
