@@ -29,7 +29,7 @@ class QualitySettings:
     shortest_ngram: int = 2
     longest_ngram: int = 4
     dimensions: int = 8
-    steps: int = 20_000
+    steps: int = 12_000
     learning_rate: float = 0.3
     max_texts: int = 5_000
     max_bytes: int = 16 << 20
