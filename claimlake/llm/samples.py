@@ -24,14 +24,13 @@ def draw_texts(
     partitioning. With ``balanced``, every label gets about the same share.
     """
     entries = labelled.select(*_TICKET, "label").where(F.col("label").isNotNull())
-    entries = entries.distinct()
-    place = F.col("draw") / 2.0**64 + 0.5
-    if balanced:
-        entries = lookup(entries, entries.groupBy("label").count(), ["label"], "inner")
-        place = place * F.col("count")
-    chosen, room = [], max_bytes
-    fitting = entries.where(F.col("n_bytes") <= max_bytes)
-    for entry in fitting.orderBy(place, "draw", "label").limit(max_texts).collect():
+    entries = entries.where(F.col("n_bytes") <= max_bytes).distinct()
+    share = F.col("draw") / 2.0**64 + 0.5
+    rank_in_label = share * F.col("count")
+    counted = lookup(entries, entries.groupBy("label").count(), ["label"], "inner")
+    contenders = counted.where(rank_in_label <= 2 * max_texts)
+    place, chosen, room = rank_in_label if balanced else share, [], max_bytes
+    for entry in contenders.orderBy(place, "draw", "label").limit(max_texts).collect():
         if entry.n_bytes <= room:
             chosen.append(entry)
             room -= entry.n_bytes
