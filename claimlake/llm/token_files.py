@@ -11,6 +11,7 @@ and the first ``n_unnamed`` documents of a shard have no ``doc_id``. Every task
 a name of its own and the manifest comes last, so what a lost executor left behind is never read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -35,13 +36,18 @@ _SHARDS = "shard long, name string, id_type string, n_docs long, n_unnamed long,
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a URI as Spark writes it."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_shard(
     uri: str, tokenizer: SharedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]
 ):
     blocks = in_blocks(batches, ENCODE_BYTES)
     if (first := next(blocks, None)) is None:
         return
-    file_system, folder = fs.FileSystem.from_uri(uri)
+    file_system, folder = _locate(uri)
     file_system.create_dir(folder)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
@@ -96,7 +102,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 def _open(uri: str) -> pa.NativeFile:
     """A file mapped into memory, or opened for ranged reads where its store cannot be mapped."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     if isinstance(file_system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return file_system.open_input_file(path)
