@@ -21,8 +21,14 @@ REPEAT_BYTES = 200
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those not clearly in a language that ``lang`` names."""
-    return keep_languages(docs, train_language_model(docs))
+    """Drop texts without letters, and those not clearly in a language that ``lang`` names.
+
+    If no row names a language there is nothing to learn from, and all texts with letters stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_languages(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from claimlake.llm import tables
 from claimlake.llm.tables import scratch_tables, stored
 from claimlake.sources import files
 from tests.llm.brute_force import id_bytes, token_ids
-from tests.llm.corpus import CLASHING_COLUMNS, edited, prose
+from tests.llm.corpus import CLASHING_COLUMNS, documents, edited, prose
 
 DOCUMENTS = pa.schema(
     {
@@ -68,6 +68,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monk
         assert packed == id_bytes([*token_ids(text), 2])
 
 
+def test_without_language_labels_only_texts_without_letters_go(spark):
+    docs = documents(spark, [(1, "kami"), (2, "42"), (3, None)]).withColumn("lang", F.lit(None))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
