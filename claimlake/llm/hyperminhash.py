@@ -76,7 +76,7 @@ def band_keys(registers: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def expected_collisions(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """How many registers two disjoint sets of these sizes share, just because registers are short."""
+    """How many registers two disjoint sets of these sizes share, since registers are short."""
     rate_a, rate_b = size_a[..., None] / BUCKETS, size_b[..., None] / BUCKETS
     octave = 0.5 ** np.arange(1, _FRACTION_BITS + 1)
     none_below = np.exp(-(rate_a + rate_b) * octave)
@@ -91,8 +91,19 @@ def matching_registers(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def estimate_jaccard(
-    a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
+    matching: np.ndarray, either: np.ndarray, size_a: np.ndarray, size_b: np.ndarray
 ) -> np.ndarray:
-    """The similarity of pairs of non-empty sets by their sketches, corrected for collisions."""
-    matching, either = matching_registers(a, b)
+    """The similarity of non-empty sets from ``matching_registers``, corrected for collisions."""
     return np.maximum(matching - expected_collisions(size_a, size_b), 0) / either
+
+
+def reach_estimate(
+    a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, lowest: float
+) -> np.ndarray:
+    """For each sketch of ``a`` and each of ``b``, whether their estimate is ``lowest`` or more."""
+    matching, either = matching_registers(a[:, None], b)
+    marks = matching >= lowest * either
+    rows, columns = np.nonzero(marks)
+    estimates = estimate_jaccard(matching[marks], either[marks], size_a[rows], size_b[columns])
+    marks[rows, columns] = estimates >= lowest
+    return marks

@@ -4,9 +4,10 @@ Exact copies become one node. Nodes that agree in a band of registers share a bu
 in a bucket is a candidate. But only connectivity matters, so pairs are tried in two steps:
 
 1. every member against its bucket's leader, which joins up even a huge group of near copies;
-2. what is left of each bucket, between different components only, in bounded tiles.
+2. what is left of each bucket, between different components only.
 
-A candidate whose corrected estimate is not far below the threshold is decided on the full sets.
+Both run in bounded tiles. There, a candidate whose corrected estimate is not far below the
+threshold is decided on the full sets, and only links that join two components come out.
 """
 
 import math
@@ -15,20 +16,22 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm import hyperminhash
-from claimlake.llm.arrays import from_binary, portions, to_binary
+from claimlake.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from claimlake.llm.tables import Store, attach, boxed, scratch_tables, stored
-from claimlake.llm.texts import BLOCK_BYTES, digest, id_and_bytes, in_blocks, text_bytes
+from claimlake.llm.texts import digest, id_and_bytes, in_blocks, text_bytes
 from claimlake.llm.tiles import comparison_tiles
 from claimlake.operators.graphs import connected_components
 from claimlake.operators.joins import lookup
 
 _SKETCHES = "doc_id long, digest binary, n_shingles long, registers binary, bands array<long>"
-_PAIRS = "a long, b long"
+# A longer text takes the room of several members in a tile.
+_BYTES_PER_MEMBER = 4096
 _SKETCHES_AT_ONCE = 16
 
 
@@ -36,8 +39,8 @@ _SKETCHES_AT_ONCE = 16
 class NearDuplicateSettings:
     """Texts are linked if they share ``percent`` of their distinct shingles of ``words`` words.
 
-    With the defaults, the bands miss a pair at the threshold once in 400,000 times, and closer pairs
-    far more rarely. Estimates up to ``tolerance`` standard errors too low are still checked.
+    With the defaults, the bands miss a pair at the threshold once in 400,000 times, and closer
+    pairs far more rarely. Estimates up to ``tolerance`` standard errors too low are still checked.
     """
 
     words: int = 5
@@ -77,80 +80,60 @@ def _sketch_texts(settings: NearDuplicateSettings, batches: Iterator[pa.RecordBa
         )
 
 
-def _registers(column: pa.Array) -> np.ndarray:
-    return from_binary(column, "<u2")[0].reshape(-1, hyperminhash.BUCKETS)
-
-
-def _keep_promising(lowest: float, batches: Iterator[pa.RecordBatch]):
-    for pairs in batches:
-        estimate = hyperminhash.estimate_jaccard(
-            _registers(pairs["a_registers"]),
-            _registers(pairs["b_registers"]),
-            pairs["a_n_shingles"].to_numpy(),
-            pairs["b_n_shingles"].to_numpy(),
+def _promising(left: pa.StructArray, right: pa.StructArray, lowest: float) -> np.ndarray:
+    """Marks the pairs of a tile that are in different components and whose estimate suffices."""
+    sketch_a, sketch_b = (
+        from_binary(side.field("registers"), "<u2")[0].reshape(len(side), -1)
+        for side in (left, right)
+    )
+    size_a, size_b = left.field("n_shingles").to_numpy(), right.field("n_shingles").to_numpy()
+    marks = left.field("component").to_numpy()[:, None] != right.field("component").to_numpy()
+    for first in range(0, len(left), _SKETCHES_AT_ONCE):
+        some = slice(first, first + _SKETCHES_AT_ONCE)
+        marks[some] &= hyperminhash.reach_estimate(
+            sketch_a[some], sketch_b, size_a[some], size_b, lowest
         )
-        yield pairs.select(["a", "b"]).filter(estimate >= lowest)
-
-
-def _members(listed: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    numbers = (listed.values.field(name).to_numpy() for name in ("node", "component", "n_shingles"))
-    return *numbers, _registers(listed.values.field("registers"))
-
+    return marks
+
+
+def _tile_links(
+    left: pa.StructArray, right: pa.StructArray, settings: NearDuplicateSettings
+) -> Iterator[tuple[int, int]]:
+    """Pairs of components, just enough to connect all that the tile's similar texts do."""
+    promising = _promising(left, right, settings.lowest_estimate)
+    rows, columns = promising.any(axis=1), promising.any(axis=0)
+    if not rows.any():
+        return
+    members = pa.concat_arrays([left.filter(rows), right.filter(columns)])
+    hashes, offsets = hyperminhash.shingle_sets(members.field("text"), settings.words)
+    shingles, sizes = pd.factorize(hashes)[0], np.diff(offsets)
+    component = members.field("component").to_numpy().copy()
+    last_holder = np.full(len(shingles), -1)
+    for one, marks in enumerate(promising[np.ix_(rows, columns)]):
+        others = rows.sum() + np.flatnonzero(marks)
+        others = others[component[others] != component[one]]
+        last_holder[shingles[offsets[one] : offsets[one + 1]]] = one
+        is_shared = last_holder[shingles[ranges(offsets[others], sizes[others])]] == one
+        shared = np.diff(offsets_of(is_shared)[offsets_of(sizes[others])])
+        similar = 100 * shared >= settings.percent * (sizes[one] + sizes[others] - shared)
+        for joined in set(component[others[similar]]):
+            component[component == joined] = component[one]
+            yield component[one], joined
+
+
+def _link_in_tiles(settings: NearDuplicateSettings, batches: Iterator[pa.RecordBatch]):
+    for batch in batches:
+        tiles = zip(batch["left"], batch["right"])
+        links = [link for a, b in tiles for link in _tile_links(a.values, b.values, settings)]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-def _promising_in_tiles(lowest: float, batches: Iterator[pa.RecordBatch]):
-    for left, right in (tile for batch in batches for tile in zip(batch["left"], batch["right"])):
-        node_a, component_a, size_a, sketch_a = _members(left)
-        node_b, component_b, size_b, sketch_b = _members(right)
-        for first in range(0, len(node_a), _SKETCHES_AT_ONCE):
-            some = slice(first, first + _SKETCHES_AT_ONCE)
-            matching, either = hyperminhash.matching_registers(sketch_a[some, None], sketch_b)
-            apart = component_a[some, None] != component_b
-            a, b = np.nonzero(apart & (matching >= lowest * either))
-            if len(a):
-                a += first
-                estimate = hyperminhash.estimate_jaccard(
-                    sketch_a[a], sketch_b[b], size_a[a], size_b[b]
-                )
-                low, high = np.sort([node_a[a], node_b[b]], axis=0)
-                yield pa.record_batch({"a": low, "b": high}).filter(estimate >= lowest)
 
-
-def _keep_similar(settings: NearDuplicateSettings, batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        both = sum(from_binary(batch[side], np.uint8)[1] for side in ("a_text", "b_text"))
-        for pairs in (batch[some] for some in portions(both, BLOCK_BYTES)):
-            sets_a, at_a = hyperminhash.shingle_sets(pairs["a_text"], settings.words)
-            sets_b, at_b = hyperminhash.shingle_sets(pairs["b_text"], settings.words)
-            sets = zip(np.split(sets_a, at_a[1:-1]), np.split(sets_b, at_b[1:-1]))
-            shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets])
-            either = np.diff(at_a) + np.diff(at_b) - shared
-            yield pairs.select(["a", "b"]).filter(100 * shared >= settings.percent * either)
-
-
-def _with_both_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the columns of ``nodes`` for ``a`` and for ``b``, with these names as prefixes."""
-    for side in ("a", "b"):
-        names = [side if name == "node" else f"{side}_{name}" for name in nodes.columns]
-        pairs = lookup(pairs, nodes.toDF(*names), [side], "inner")
-    return pairs
-
-
-def _confirmed(
-    pairs: DataFrame,
-    nodes: DataFrame,
-    texts: DataFrame,
-    settings: NearDuplicateSettings,
-    store: Store,
-) -> DataFrame:
-    """The pairs that reach the threshold on their full sets. Only their own texts are fetched."""
-    pairs = store(pairs)
-    if pairs.isEmpty():
-        return pairs
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = store(nodes.select("node", "digest").join(involved, "node"))
-    fetched = attach(texts, wanted, "digest", "inner").select("node", "text").distinct()
-    sides = _with_both_sides(pairs, store(fetched))
-    return store(sides.mapInArrow(partial(_keep_similar, settings), _PAIRS))
+def _links(members: DataFrame, suspects: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Links between the components of a ``bucket``'s members, of which not both are ``settled``."""
+    described = lookup(members, suspects, ["node"], "inner")
+    weight = F.greatest(F.length("text") / _BYTES_PER_MEMBER, F.lit(1))
+    tiles = comparison_tiles(described, "bucket", settings.tile_side, weight)
+    return tiles.mapInArrow(partial(_link_in_tiles, settings), "a long, b long")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -186,20 +169,20 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 def _components(
     nodes: DataFrame, texts: DataFrame, settings: NearDuplicateSettings, store: Store
 ) -> DataFrame:
-    sketches, lowest = nodes.select("node", "n_shingles", "registers"), settings.lowest_estimate
+    """``node`` and ``component`` for all linked nodes but the lowest of each component."""
     followers = store(_followers(nodes))
-    with_leader = followers.selectExpr("leader AS a", "node AS b").distinct()
-    promising = _with_both_sides(with_leader, sketches).mapInArrow(
-        partial(_keep_promising, lowest), _PAIRS
-    )
-    links = _confirmed(promising, nodes, texts, settings, store)
+    both = F.explode(F.array("leader", "node")).alias("node")
+    by_leader = store(followers.select(F.col("leader").alias("bucket"), both).distinct())
+    wanted = nodes.join(by_leader.select("node").distinct(), "node")
+    fetched = lookup(texts, wanted, ["digest"], "inner")
+    suspects = store(fetched.select("node", "n_shingles", "registers", "text").distinct())
+
+    roles = {"component": F.col("node"), "settled": F.col("node") != F.col("bucket")}
+    links = store(_links(by_leader.withColumns(roles), suspects, settings))
     components = connected_components(links, "a", "b")
 
     mixed = store(_mixed_buckets(_with_component(followers.where("size > 2"), components)))
-    tiles = comparison_tiles(lookup(mixed, sketches, ["node"]), "bucket", settings.tile_side)
-    promising = tiles.mapInArrow(partial(_promising_in_tiles, lowest), _PAIRS).distinct()
-    untried = promising.join(with_leader, ["a", "b"], "anti")
-    links = _confirmed(untried, nodes, texts, settings, store)
+    links = store(_links(mixed, suspects, settings).distinct())
     if links.isEmpty():
         return components
     return connected_components(links.union(components), "a", "b")
@@ -228,7 +211,7 @@ def find_near_duplicates(
         names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = lookup(labelled, names, ["component"])
         classes = stored(named.select("digest", "n_shingles", "component_id"))
-    return attach(texts.drop("text"), classes, "digest").select(
+    return lookup(texts.drop("text"), classes, ["digest"]).select(
         "doc_id",
         "digest",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
@@ -248,7 +231,7 @@ def drop_near_duplicates(
         .count()
     )
     rows = boxed(docs, key=F.struct(doc_id, digest(text_bytes()).alias("digest")))
-    result = attach(rows, kept.where("count = 1").select("key"), "key", "semi")
+    result = lookup(rows, kept.where("count = 1").select("key"), ["key"], "semi")
     repeated = kept.where("count > 1").select("key")
     if not repeated.isEmpty():
         result = result.union(attach(rows, repeated, "key", "semi").dropDuplicates(["key"]))

@@ -1,22 +1,25 @@
 """Comparing the members of groups of any size in bounded tiles, without a row for each pair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.joins import lookup
 
 
-def comparison_tiles(members: DataFrame, group: str, side: int) -> DataFrame:
+def comparison_tiles(
+    members: DataFrame, group: str, side: int, weight: Column | int = 1
+) -> DataFrame:
     """Rows of two lists, ``left`` and ``right``, of about ``side`` members of a group at most.
 
     ``members`` has a unique ``node`` per group and a flag ``settled``, for members that need not be
     compared with each other. Every other pair meets in exactly one tile. In a ``diagonal`` tile,
     both lists hold the same members. A group that is all settled costs nothing, however large.
+    A member takes the room of ``weight`` members.
     """
     settled = F.col("settled")
     sizes = members.groupBy(group).agg(
-        F.ceil(F.count_if(~settled) / side).alias("open_blocks"),
-        F.ceil(F.count_if(settled) / side).alias("settled_blocks"),
+        F.ceil(F.sum(F.when(settled, 0).otherwise(weight)) / side).alias("open_blocks"),
+        F.ceil(F.sum(F.when(settled, weight).otherwise(0)) / side).alias("settled_blocks"),
     )
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     draw = F.xxhash64("node")
@@ -24,16 +27,17 @@ def comparison_tiles(members: DataFrame, group: str, side: int) -> DataFrame:
         F.pmod(draw, open_blocks)
     )
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
-    member = F.struct(*members.drop(group, "settled").columns).alias("member")
+    member = F.struct(*members.drop(group, "settled").columns)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return (
         lookup(members, sizes.where(open_blocks > 0), [group], "inner")
         .withColumn("block", block)
-        .select(group, member, "block", F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .groupBy(group, low.alias("low"), high.alias("high"))
         .agg(
-            F.collect_list(F.when(F.col("block") == low, F.col("member"))).alias("left"),
-            F.collect_list(F.when(F.col("block") == high, F.col("member"))).alias("right"),
+            F.collect_list(F.when(F.col("block") == low, member)).alias("left"),
+            F.collect_list(F.when(F.col("block") == high, member)).alias("right"),
         )
+        .where((F.size("left") > 0) & (F.size("right") > 0))
         .select("left", "right", (F.col("low") == F.col("high")).alias("diagonal"))
     )

@@ -41,7 +41,8 @@ def test_estimates_and_band_matches_follow_the_similarity(size):
     for _ in range(60):
         union = draw.integers(0, 2**64, size, np.uint64)
         a, b = sketch_of(union[: sizes[0]]), sketch_of(union[-sizes[0] :])
-        estimates.append(hyperminhash.estimate_jaccard(a, b, sizes, sizes))
+        matching, either = hyperminhash.matching_registers(a, b)
+        estimates.append(hyperminhash.estimate_jaccard(matching, either, sizes, sizes))
         bands.append(hyperminhash.band_keys(a, 48, 5) == hyperminhash.band_keys(b, 48, 5))
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.015)
     assert np.mean(bands) == pytest.approx(0.8**5, abs=0.04)
@@ -118,7 +119,8 @@ def vector_groups(rows: list[tuple]) -> list[tuple]:
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
         if units[a] is not None and units[b] is not None
-        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b])) and units[a] @ units[b] >= 0.93
+        if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))
+        if units[a] @ units[b] >= 0.93
     }
     ids, degree = [row[0] for row in rows], Counter(end for link in links for end in link)
     lowest = brute_force.lowest_linked_ids(ids, lambda a, b: (a, b) in links)
