@@ -8,6 +8,9 @@ in a bucket is a candidate. But only connectivity matters, so pairs are tried in
 
 Both run in bounded tiles. There, a candidate whose corrected estimate is not far below the
 threshold is decided on the full sets, and only links that join two components come out.
+
+Boilerplate can crowd a bucket with texts that are alike but not linked. Those are searched exactly
+instead, in buckets by their rarest shingles (prefix filtering: Xiao et al., WWW 2008).
 """
 
 import math
@@ -18,11 +21,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm import hyperminhash
-from claimlake.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from claimlake.llm.arrays import from_binary, offsets_of, owners_of, ranges, to_binary
 from claimlake.llm.tables import Store, attach, boxed, scratch_tables, stored
 from claimlake.llm.texts import digest, id_and_bytes, in_blocks, text_bytes
 from claimlake.llm.tiles import comparison_tiles
@@ -152,18 +155,60 @@ def _followers(nodes: DataFrame) -> DataFrame:
     return lookup(members, shared, ["bucket"], "inner").where(F.col("node") != F.col("leader"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; those of the largest one are ``settled``."""
-    largest = (
+def _mixed_buckets(members: DataFrame, distant: Column) -> DataFrame:
+    """The members of buckets with several components, and how many of each are ``unsettled``.
+
+    No two ``distant`` members need comparing, nor do those of the largest component. Whichever are
+    more in a bucket are ``settled``.
+    """
+    buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("size"), F.count_if(distant).alias("far"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("kinds"))
-        .where(F.col("kinds") > 1)
+        .agg(
+            F.max(F.struct("size", "component")).alias("largest"),
+            *(F.sum(name).alias(name) for name in ("size", "far")),
+        )
+        .withColumn("unsettled", F.col("size") - F.greatest("largest.size", "far"))
+        .where(F.col("unsettled") > 0)
+    )
+    in_largest = F.col("component") == F.col("largest.component")
+    settled = F.when(F.col("far") > F.col("largest.size"), distant).otherwise(in_largest)
+    mixed = lookup(members, buckets.drop("size"), ["bucket"], "inner")
+    return mixed.select("bucket", "node", "component", settled.alias("settled"), "unsettled")
+
+
+def _list_shingles(words: int, batches: Iterator[pa.RecordBatch]):
+    for block in in_blocks(batches):
+        hashes, offsets = hyperminhash.shingle_sets(block["text"], words)
+        owners = block.drop_columns("text").take(owners_of(np.diff(offsets)))
+        yield owners.append_column("shingle", pa.array(hashes.view(np.int64)))
+
+
+def _rare_shingle_buckets(
+    texts: DataFrame, settings: NearDuplicateSettings, store: Store
+) -> DataFrame:
+    """``_mixed_buckets`` in which every two similar ``texts`` of different components meet.
+
+    With shingles ordered by rarity, the first that two similar texts share has the threshold's
+    share of each text still to come, and more than that of the shorter text.
+    """
+    shingles = store(
+        texts.select("node", "component", "text").mapInArrow(
+            partial(_list_shingles, settings.words), "node long, component long, shingle long"
+        )
+    )
+    spread = shingles.groupBy("shingle").agg(F.count_distinct("component").alias("spread"))
+    whole_text = Window.partitionBy("node")
+    size, to_come, percent = F.col("n_shingles"), F.col("to_come"), settings.percent
+    prefixes = store(
+        lookup(shingles, spread, ["shingle"], "inner")
+        .withColumn("n_shingles", F.count("*").over(whole_text))
+        .withColumn("to_come", F.count("*").over(whole_text.orderBy(F.desc("spread"), "shingle")))
+        .where((F.col("spread") > 1) & (100 * to_come >= percent * size))
+        .withColumnRenamed("shingle", "bucket")
     )
-    settled = (F.col("component") == F.col("largest.component")).alias("settled")
-    mixed = lookup(members, largest, ["bucket"], "inner")
-    return mixed.select("bucket", "node", "component", settled)
+    return _mixed_buckets(prefixes, distant=(100 + percent) * to_come < 2 * percent * size)
 
 
 def _components(
@@ -181,8 +226,14 @@ def _components(
     links = store(_links(by_leader.withColumns(roles), suspects, settings))
     components = connected_components(links, "a", "b")
 
-    mixed = store(_mixed_buckets(_with_component(followers.where("size > 2"), components)))
-    links = store(_links(mixed, suspects, settings).distinct())
+    members = _with_component(followers.where("size > 2"), components)
+    mixed = store(_mixed_buckets(members, distant=F.lit(False)))
+    is_crowded = F.col("unsettled") > settings.tile_side
+    crowd = mixed.where(is_crowded).select("node", "component")
+    if not crowd.isEmpty():
+        regrouped = _rare_shingle_buckets(suspects.join(crowd.distinct(), "node"), settings, store)
+        mixed = store(mixed.where(~is_crowded).union(regrouped))
+    links = store(_links(mixed.drop("unsettled"), suspects, settings).distinct())
     if links.isEmpty():
         return components
     return connected_components(links.union(components), "a", "b")

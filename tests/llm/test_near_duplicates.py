@@ -1,6 +1,7 @@
 """Near-duplicate texts and embeddings against brute force."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations, product
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.llm import hyperminhash
+from claimlake.llm import hyperminhash, near_duplicates
 from claimlake.llm.embedding_duplicates import EmbeddingSettings, find_embedding_duplicates
 from claimlake.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -75,6 +76,34 @@ def test_pairs_are_found_in_buckets_that_boilerplate_crowds(spark):
     assert_same_rows(found, brute_force.near_duplicates(docs))
 
 
+def test_a_single_crowded_band_loses_no_link_whatever_the_lengths(spark, monkeypatch):
+    def one_bucket(nodes):
+        return nodes.selectExpr("0L AS bucket", "node", "-1L AS leader", "1000L AS size")
+
+    monkeypatch.setattr(near_duplicates, "_followers", one_bucket)
+    draw, words = random.Random(1), prose("source", 900).split()
+    starts = (draw.randrange(800) for _ in range(150))
+    docs = list(enumerate(" ".join(words[at : at + draw.randint(5, 90)]) for at in starts))
+    found = find_near_duplicates(documents(spark, docs), NearDuplicateSettings(tile_side=8))
+    expected = brute_force.near_duplicates(docs)
+    assert 60 < len({row[2] for row in expected}) < 130
+    assert_same_rows(found.drop("digest"), expected)
+
+
+def test_texts_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    pairs = []
+
+    def counted(*arguments):
+        tiles = comparison_tiles(*arguments)
+        pairs.append(tiles.agg(F.sum(F.size("left") * F.size("right"))).first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "comparison_tiles", counted)
+    docs = [(n, f"{prose('template', 80)} {prose(n, 20)}") for n in range(3_000)]
+    assert find_near_duplicates(documents(spark, docs)).where("doc_id != component_id").isEmpty()
+    assert sum(pairs) < 0.05 * math.comb(len(docs), 2)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(1, 100)
     rows = [(2, text), (2, text), (3, edited(text, 1, 1)), (4, None), (5, None), (None, "alone")]
