@@ -78,7 +78,7 @@ def _suspect_pieces(texts: DataFrame, anchored: DataFrame, store: Store) -> Data
         return piece.withField("text", F.substring("text", piece.start + 1, piece.length))
 
     return (
-        attach(texts, suspects, "digest", "inner")
+        lookup(texts, suspects, ["digest"], "inner")
         .select(F.col("digest").alias("source"), F.inline(F.transform("pieces", with_bytes)))
         .select("source", F.col("start").alias("shift"), "key", "text")
         .withColumn("digest", digest(F.col("text")))
@@ -125,7 +125,7 @@ def _with_spans(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     with scratch_tables(rows.sparkSession) as store:
         spans = _repeats(texts, window, anchors, shard_bytes, store)
         spans = stored(merged_spans(spans, ["digest"]))
-    return attach(rows, spans, "digest").withColumn("spans", F.coalesce("spans", F.array()))
+    return lookup(rows, spans, ["digest"]).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _outside(spans: Column) -> Column:
