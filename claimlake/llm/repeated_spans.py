@@ -5,39 +5,41 @@ repeats between shards. So shards are chosen by content:
 
 1. Texts are cut into anchored pieces. Equal windows are in pieces with equal keys, so a key seen
    only once rules out its piece before any text is shuffled.
-2. The distinct pieces left are dealt to shards by key. Each shard's suffix array and common prefixes
-   tell, on the bytes themselves, which windows repeat.
-3. A key with too many distinct pieces for a shard, as at the edges of a very common passage, is
-   split by taking its pieces through the same steps with a longer anchor. The last anchor is the
-   whole window, so this ends.
+2. The distinct pieces left are dealt to shards by key. Each shard's suffix array and common
+   prefixes sort its windows, on the bytes themselves, into classes of equal ones.
+3. A key with too many distinct pieces, as at the edges of a very common passage, is spread over all
+   shards. For its windows, the shards then compare one 128-bit fingerprint of each class.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.anchors import anchored_pieces
-from claimlake.llm.arrays import from_binary
+from claimlake.llm.arrays import changes, from_binary, owners_of
+from claimlake.llm.parcels import contents, parcels_schema, to_shards
 from claimlake.llm.suffix_array import permuted_common_prefixes, suffix_array
 from claimlake.llm.tables import Store, attach, boxed, merged_spans, scratch_tables, stored
 from claimlake.llm.texts import digest, id_and_bytes, in_blocks, text_bytes
-from claimlake.operators.joins import lookup, stacked
+from claimlake.operators.joins import lookup
 
 _ANCHORED = (
-    "digest binary, copies long, size int, "
+    "digest binary, size long, "
     "pieces array<struct<key: long, start: long, length: long, sightings: long>>"
 )
-_SPANS = "digest binary, start long, end long"
+_SPANS = "piece long, start long, end long"
+_CLASSES = parcels_schema("keys", "checks", "pieces", "starts")
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
 
-def _anchor_texts(window: int, anchor: int, batches: Iterator[pa.RecordBatch]):
+def _anchor_texts(window: int, batches: Iterator[pa.RecordBatch]):
     for block in in_blocks(batches):
-        pieces = anchored_pieces(*from_binary(block["text"], np.uint8), window, anchor)
+        pieces = anchored_pieces(*from_binary(block["text"], np.uint8), window, -(-window // 4))
         offsets = np.searchsorted(pieces.text, np.arange(len(block) + 1))
         listed = pa.StructArray.from_arrays(pieces[1:], pieces._fields[1:])
         yield block.drop_columns("text").append_column(
@@ -45,25 +47,6 @@ def _anchor_texts(window: int, anchor: int, batches: Iterator[pa.RecordBatch]):
         )
 
 
-def _shard_search(window: int):
-    def search(pieces: pa.Table) -> pa.Table:
-        data, bounds = from_binary(pieces["text"], np.uint8)
-        text = np.insert(data + np.uint16(_FIRST_BYTE), bounds[1:], _SEPARATOR)
-        text[-1] = 0
-        bounds = bounds + np.arange(len(bounds))
-        order = suffix_array(text)
-        like_previous = permuted_common_prefixes(text, order)[order] >= window
-        repeated = np.repeat(pieces["copies"].to_numpy() > 1, np.diff(bounds))
-        repeated[order[like_previous | np.roll(like_previous, -1)]] = True
-        repeated &= np.arange(len(text)) < np.repeat(bounds[1:] - window, np.diff(bounds))
-        first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        piece = np.searchsorted(bounds, first, "right") - 1
-        spans = {"start": first - bounds[piece], "end": stop - 1 + window - bounds[piece]}
-        return pa.table({"digest": pieces["digest"].take(piece), **spans})
-
-    return search
-
-
 def _suspect_pieces(texts: DataFrame, anchored: DataFrame, store: Store) -> DataFrame:
     """The pieces whose key is seen twice: ``key``, ``text``, its ``digest``, and where it lies."""
     pieces = anchored.select("digest", F.inline("pieces"))
@@ -85,46 +68,103 @@ def _suspect_pieces(texts: DataFrame, anchored: DataFrame, store: Store) -> Data
     )
 
 
-def _repeats(
-    texts: DataFrame, window: int, anchors: Sequence[int], shard_bytes: int, store: Store
-) -> DataFrame:
-    """Spans, by ``digest``, that cover the repeated windows of texts that occur ``copies`` times."""
+def _fingerprints(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    view = memoryview(data)
+    hashes = b"".join(xxhash.xxh3_128_digest(view[at : at + window]) for at in starts.tolist())
+    return np.frombuffer(hashes, np.uint64).reshape(-1, 2).T
+
+
+def _shard_search(window: int, receivers: int):
+    def search(pieces: pa.Table) -> pa.Table:
+        """Spans of the windows that repeat here, and parcels of the classes of spread keys."""
+        data, bounds = from_binary(pieces["text"], np.uint8)
+        text = np.insert(data + np.uint16(_FIRST_BYTE), bounds[1:], _SEPARATOR)
+        text[-1] = 0
+        order = suffix_array(text)
+        follows_equal = permuted_common_prefixes(text, order) >= window
+
+        row, piece = owners_of(np.diff(bounds) + 1), pieces["piece"].to_numpy()
+        start = np.arange(len(text)) - row - bounds[row]
+        is_window = start + window <= np.diff(bounds)[row]
+        repeated = follows_equal | (pieces["copies"].to_numpy() > 1)[row]
+        repeated[order[:-1][follows_equal[order[1:]]]] = True
+        first, stop = np.flatnonzero(np.diff(repeated & is_window, prepend=False)).reshape(-1, 2).T
+        spans = {"piece": piece[row[first]], "start": start[first], "end": start[stop - 1] + window}
+
+        leads = np.flatnonzero(is_window & ~follows_equal & pieces["spread"].to_numpy()[row])
+        keys, checks = _fingerprints(data, leads - row[leads], window)
+        leads, checks = leads[by_key := np.argsort(keys)], checks[by_key]
+        places = {"pieces": piece[row[leads]], "starts": start[leads].astype(np.uint16)}
+        classes = to_shards(0, receivers, keys[by_key], checks=checks, **places)
+        return pa.concat_tables([pa.table(spans), pa.table(classes)], promote_options="default")
+
+    return search
+
+
+def _class_search(window: int):
+    def search(parcels: pa.Table) -> pa.Table:
+        """Spans of the windows whose class several shards have."""
+        keys, checks = (contents(parcels, name, np.uint64) for name in ("keys", "checks"))
+        order = np.lexsort([checks, keys])
+        is_new = changes(keys[order], checks[order])
+        shared = order[~(is_new & np.roll(is_new, -1))]
+        start = contents(parcels, "starts", np.uint16)[shared].astype(np.int64)
+        piece = contents(parcels, "pieces", np.int64)[shared]
+        return pa.table({"piece": piece, "start": start, "end": start + window})
+
+    return search
+
+
+def _repeats_in_pieces(pieces: DataFrame, window: int, shard_bytes: int, store: Store) -> DataFrame:
+    """Spans, by ``piece``, that cover all repeated windows of the distinct pieces."""
+    load = store(pieces.groupBy("key").agg(F.sum(F.length("text")).alias("bytes")))
+    is_crowded = F.col("bytes") > shard_bytes // 2
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    totals = load.agg(F.sum("bytes"), F.sum(F.when(is_crowded, F.col("bytes")))).first()
+    shards, receivers = (max(cores, (total or 0) // shard_bytes) for total in totals)
+    crowded = load.where(is_crowded).select("key", F.lit(True).alias("spread"))
+    draw = F.xxhash64("key", F.when(F.col("spread"), F.col("piece")))
+    found = store(
+        attach(pieces, crowded, "key")
+        .select(F.pmod(draw, shards).alias("number"), "piece", "copies", "spread", "text")
+        .fillna(False)
+        .groupBy("number")
+        .applyInArrow(_shard_search(window, receivers), f"{_SPANS}, {_CLASSES}")
+    )
+    parcels = found.where("shard IS NOT NULL").groupBy("shard")
+    within_shards = found.select("piece", "start", "end").dropna()
+    return within_shards.union(parcels.applyInArrow(_class_search(window), _SPANS))
+
+
+def _repeats(texts: DataFrame, window: int, shard_bytes: int, store: Store) -> DataFrame:
+    """Spans, by ``digest``, that cover all repeated windows of the texts."""
     anchored = store(
-        texts.select("digest", "copies", F.length("text").alias("size"), "text")
-        .mapInArrow(partial(_anchor_texts, window, anchors[0]), _ANCHORED)
+        texts.select("digest", F.length("text").cast("long").alias("size"), "text")
+        .mapInArrow(partial(_anchor_texts, window), _ANCHORED)
         .groupBy("digest", "size")
-        .agg(F.sum("copies").alias("copies"), F.first("pieces").alias("pieces"))
+        .agg(F.count("*").alias("copies"), F.first("pieces").alias("pieces"))
     )
-    whole = anchored.where("copies > 1").selectExpr("digest", "0L AS start", "bigint(size) AS end")
     occurrences = store(_suspect_pieces(texts, anchored, store))
-    pieces = store(occurrences.groupBy("key", "digest", "text").agg(F.count("*").alias("copies")))
-    load = pieces.groupBy("key").agg(F.sum(F.length("text")).alias("bytes"))
-    total, heaviest = load.agg(F.sum("bytes"), F.max("bytes")).first()
-    if total is None:
-        return whole
-    found = []
-    if len(anchors) > 1 and heaviest > shard_bytes // 2:
-        crowded = store(load.where(F.col("bytes") > shard_bytes // 2).select("key"))
-        too_many = store(attach(pieces, crowded, "key", "semi"))
-        found.append(_repeats(too_many, window, anchors[1:], shard_bytes, store))
-        pieces = attach(pieces, crowded, "key", "anti")
-    shards = max(-(-total // shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    by_shard = pieces.withColumn("shard", F.pmod(F.xxhash64("key"), shards)).groupBy("shard")
-    found.append(store(by_shard.applyInArrow(_shard_search(window), _SPANS)))
-    in_sources = lookup(occurrences.drop("text"), stacked(found), ["digest"], "inner")
-    return whole.union(in_sources.selectExpr("source", "shift + start", "shift + end"))
+    pieces = store(
+        occurrences.groupBy("key", "digest", "text")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("piece", F.monotonically_increasing_id())
+    )
+    spans = _repeats_in_pieces(pieces, window, shard_bytes, store)
+    by_digest = spans.join(pieces.select("piece", "digest"), "piece")
+    in_texts = lookup(occurrences.drop("text"), by_digest, ["digest"], "inner")
+    copied = anchored.where("copies > 1").selectExpr("digest", "0L AS start", "size AS end")
+    return copied.union(in_texts.selectExpr("source", "shift + start", "shift + end"))
 
 
 def _with_spans(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Add ``spans``, the maximal runs of repeated bytes, to rows with a binary ``text``."""
     if window < 1:
         raise ValueError("window must be at least one byte")
-    anchors = sorted({max(1, window * percent // 100) for percent in (25, 75, 96, 100)})
     rows = rows.withColumn("digest", digest(F.col("text")))
-    texts = rows.where(F.length("text") >= window).selectExpr("digest", "text", "1L AS copies")
+    texts = rows.where(F.length("text") >= window).select("digest", "text")
     with scratch_tables(rows.sparkSession) as store:
-        spans = _repeats(texts, window, anchors, shard_bytes, store)
-        spans = stored(merged_spans(spans, ["digest"]))
+        spans = stored(merged_spans(_repeats(texts, window, shard_bytes, store), ["digest"]))
     return lookup(rows, spans, ["digest"]).withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -151,7 +191,9 @@ def _whole_characters(span: Column) -> Column:
     return F.struct(start.alias("start"), to_boundary(span.end, 1).alias("end"))
 
 
-def find_repeated_spans(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
+def find_repeated_spans(
+    docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20
+) -> DataFrame:
     """For every row, the bytes covered by a ``window``-byte string that also starts elsewhere.
 
     The result has ``doc_id``, ``n_bytes``, the maximal ``spans`` of such bytes (``start`` and
