@@ -38,8 +38,10 @@ _SEPARATOR, _FIRST_BYTE = 1, 2
 
 
 def _anchor_texts(window: int, batches: Iterator[pa.RecordBatch]):
+    # Longer anchors make fewer false suspects, but more pieces.
+    anchor = max(window * 3 // 8, 1)
     for block in in_blocks(batches):
-        pieces = anchored_pieces(*from_binary(block["text"], np.uint8), window, -(-window // 4))
+        pieces = anchored_pieces(*from_binary(block["text"], np.uint8), window, anchor)
         offsets = np.searchsorted(pieces.text, np.arange(len(block) + 1))
         listed = pa.StructArray.from_arrays(pieces[1:], pieces._fields[1:])
         yield block.drop_columns("text").append_column(
@@ -200,8 +202,8 @@ def find_repeated_spans(
     exclusive ``end``), and the bytes that are ``kept`` without them. Every occurrence counts, the
     first and overlapping ones too, within a text or between texts, but none crosses a text's end.
 
-    Null counts as empty, and texts shorter than a window stay whole. Each row is a document whatever
-    its ``doc_id``, so a repeated row is a copy. Other columns are ignored.
+    Null counts as empty, and texts shorter than a window stay whole. Each row is a document
+    whatever its ``doc_id``, so a repeated row is a copy. Other columns are ignored.
     """
     return _with_spans(id_and_bytes(docs), window, shard_bytes).select(
         "doc_id",

@@ -6,56 +6,56 @@ array of small numbers that ends with its only 0.
 
 import numpy as np
 
-from claimlake.llm.arrays import changes, eight_bytes_at, offsets_of
+from claimlake.llm.arrays import changes, eight_bytes_at, offsets_of, ranges
 
 _PENDING = -1
 
 
-def _grouped(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort stably: the symbols, where each came from, and its rank among its equals."""
-    places = np.arange(len(symbols))
-    keys = symbols.astype(np.int64) << 32 | places
-    keys.sort()
-    symbols = keys >> 32
-    return symbols, keys & 0xFFFFFFFF, places - np.maximum.accumulate(places * changes(symbols))
-
-
 def _scan(order: np.ndarray, heads: np.ndarray, before: np.ndarray) -> None:
     """Walk ``order``, and put each suffix's predecessor at the head of bucket ``before[suffix]``.
 
-    That is the textbook loop, but each turn takes all entries up to the first pending one.
+    That is the textbook loop, but each turn takes all entries up to the first pending one. A
+    negative bucket means that the predecessor is not this walk's to place.
     """
-    at, reach = 0, 64
+    at, reach, places = 0, 64, np.arange(len(order))
     while at < len(order):
         ready = order[at : at + reach]
         first_lowest = ready.argmin()
         if ready[first_lowest] == _PENDING:
             ready = ready[:first_lowest]
-        at, reach = at + len(ready), 2 * len(ready) + 64
-        symbols = before.take(ready)
-        inducing = (symbols >= 0).nonzero()[0]
-        if len(inducing):
-            symbols, source, rank = _grouped(symbols.take(inducing))
-            slots = heads.take(symbols) + rank
-            order[slots] = ready[inducing.take(source)] - 1
-            heads[symbols] = slots + 1
+        at, reach = at + len(ready), 2 * len(ready) + 512
+        keys = np.left_shift(before[ready], 32, dtype=np.int64)
+        keys |= places[: len(keys)]
+        keys = keys.compress(keys >= 0)
+        keys.sort()
+        symbols = keys >> 32
+        # A bucket's newcomers follow its first one, whose head leads its place by the most.
+        leads = np.maximum.accumulate(heads[symbols] - places[: len(keys)])
+        slots = leads + places[: len(keys)]
+        order[slots] = ready[keys & 0xFFFFFFFF] - 1
+        heads[symbols] = slots + 1
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The order of all suffixes that follows from that of the leftmost-smaller ``seeds``."""
+    """The order of all suffixes that follows from the leftmost-smaller ``seeds``.
+
+    They must be sorted by their first symbol at least.
+    """
     by_type = np.bincount(2 * text + smaller, minlength=2 * text.max() + 2)
     buckets = offsets_of(by_type)[::2]
     holds_smaller = np.repeat(np.arange(len(by_type)) % 2 == 1, by_type)
     # Suffix 0 has no predecessor, so it can stand for "empty" in the slots that the walk skips.
-    order = np.where(holds_smaller, np.int32(0), np.int32(_PENDING))
-    symbols, source, rank = _grouped(text[seeds[::-1]])
-    order[buckets[symbols + 1] - 1 - rank] = seeds[::-1][source]
-    previous, follows_smaller = np.roll(text, 1), np.roll(smaller, 1)
-    previous[0] = -1
-    _scan(order, buckets[:-1].copy(), np.where(follows_smaller, -1, previous))
+    order = holds_smaller + _PENDING
+    seed_counts = np.bincount(text[seeds], minlength=len(buckets) - 1)
+    order[ranges(buckets[1:] - seed_counts, seed_counts)] = seeds
+    previous = np.roll(text + 1, 1).astype(np.min_scalar_type(-len(buckets) - 1))
+    follows_smaller = np.roll(smaller, 1)
+    _scan(order, buckets[:-1].copy(), previous * ~follows_smaller - 1)
+    # The walk back is the same with slots and symbols mirrored.
     order[1:][holds_smaller[1:]] = _PENDING
     order = order[::-1].copy()
-    _scan(order, len(text) - buckets[1:], np.where(follows_smaller, previous, -1))
+    follows_smaller[0] = False
+    _scan(order, len(text) - buckets[:0:-1], (len(buckets) - previous) * follows_smaller - 1)
     return order[::-1]
 
 
@@ -84,10 +84,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rises = (text[:-1] < text[1:])[run_ends]
     smaller = np.append(np.repeat(rises, np.diff(run_ends, prepend=-1)), True)
     is_leftmost = smaller & ~np.roll(smaller, 1)
-    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
+    leftmost = np.flatnonzero(is_leftmost)
 
-    order = _induce(text, smaller, leftmost)
-    by_substring = order[is_leftmost[order]]
+    by_symbol = np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF
+    order = _induce(text, smaller, by_symbol)
+    by_substring = order.compress(is_leftmost[order])
     numbers = np.cumsum(is_leftmost, dtype=np.int32)[by_substring] - 1
     sizes = np.diff(leftmost, append=leftmost[-1])[numbers] + 1
     is_new = changes(sizes)
