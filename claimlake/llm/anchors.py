@@ -16,7 +16,7 @@ _WINDOWS_PER_PIECE = 1 << 10
 
 
 class Pieces(NamedTuple):
-    """``sightings`` is 2 for a piece that holds its anchor more than once, and else 1."""
+    """``sightings`` is 2 for a piece that may hold its anchor more than once, and else 1."""
 
     text: np.ndarray
     key: np.ndarray
@@ -35,7 +35,10 @@ def _doublings(width: int) -> list[int]:
 
 
 def _anchor_moves(data: np.ndarray, first: int, window: int, anchor: int) -> np.ndarray:
-    """For some windows from ``first`` on: each with a new leftmost anchor, its place and key."""
+    """For some windows from ``first`` on: each with a new leftmost anchor, its place and key.
+
+    Periodic text has a new one with every period, so of a run with one key only two are listed.
+    """
     hashes = data[first : first + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
     for level, shift in enumerate(_doublings(anchor)):
         factor = np.uint64(0x9E3779B97F4A7C15 * (2 * level + 1) % 2**64)
@@ -47,7 +50,9 @@ def _anchor_moves(data: np.ndarray, first: int, window: int, anchor: int) -> np.
         lowest = np.minimum(lowest[:-shift], lowest[shift:])
     moves = np.flatnonzero(changes(lowest))
     places = (lowest[moves] & place_bits).astype(np.int64)
-    return np.stack([first + moves, first + places, hashes[places].view(np.int64)])
+    keys = hashes[places].view(np.int64)
+    listed = changes(keys) | np.roll(changes(keys), 1)
+    return np.stack([first + moves, first + places, keys])[:, listed]
 
 
 def anchored_pieces(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Pieces:
@@ -63,7 +68,6 @@ def anchored_pieces(data: np.ndarray, bounds: np.ndarray, window: int, anchor: i
     run = owners_of(parts)
     first = edges[run] + ranges(0, parts) * _WINDOWS_PER_PIECE
     last = np.minimum(first + _WINDOWS_PER_PIECE, edges[run + 1]) - 1
-    first_move, last_move = np.searchsorted(moved_at, [first, last], "right") - 1
-    sightings = 1 + (last_move > first_move)
-    start = first - bounds[text[run]]
-    return Pieces(text[run], keys[first_move], start, last - first + window, sightings)
+    move = np.searchsorted(moved_at, last, "right") - 1
+    start, sightings = first - bounds[text[run]], 2 - changes(keys)[move]
+    return Pieces(text[run], keys[move], start, last - first + window, sightings)

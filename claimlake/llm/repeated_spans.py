@@ -32,6 +32,7 @@ _ANCHORED = (
     "digest binary, size long, "
     "pieces array<struct<key: long, start: long, length: long, sightings: long>>"
 )
+_OCCURRENCES = "source binary, shift long, key long, text binary, digest binary"
 _SPANS = "piece long, start long, end long"
 _CLASSES = parcels_schema("keys", "checks", "pieces", "starts")
 _SEPARATOR, _FIRST_BYTE = 1, 2
@@ -49,6 +50,17 @@ def _anchor_texts(window: int, batches: Iterator[pa.RecordBatch]):
         )
 
 
+def _cut_pieces(batches: Iterator[pa.RecordBatch]):
+    for block in in_blocks(batches):
+        data, bounds = from_binary(block["text"], np.uint8)
+        row = owners_of(block["pieces"].value_lengths().to_numpy())
+        key, start, length = (field.to_numpy() for field in block["pieces"].flatten().flatten())
+        texts = [data[at : at + size].tobytes() for at, size in zip(bounds[row] + start, length)]
+        place = {"source": block["digest"].take(row), "shift": start}
+        digests = list(map(xxhash.xxh3_128_digest, texts))
+        yield pa.record_batch({**place, "key": key, "text": texts, "digest": digests})
+
+
 def _suspect_pieces(texts: DataFrame, anchored: DataFrame, store: Store) -> DataFrame:
     """The pieces whose key is seen twice: ``key``, ``text``, its ``digest``, and where it lies."""
     pieces = anchored.select("digest", F.inline("pieces"))
@@ -58,16 +70,7 @@ def _suspect_pieces(texts: DataFrame, anchored: DataFrame, store: Store) -> Data
         .groupBy("digest")
         .agg(F.collect_list(F.struct("key", "start", "length")).alias("pieces"))
     )
-
-    def with_bytes(piece: Column) -> Column:
-        return piece.withField("text", F.substring("text", piece.start + 1, piece.length))
-
-    return (
-        lookup(texts, suspects, ["digest"], "inner")
-        .select(F.col("digest").alias("source"), F.inline(F.transform("pieces", with_bytes)))
-        .select("source", F.col("start").alias("shift"), "key", "text")
-        .withColumn("digest", digest(F.col("text")))
-    )
+    return lookup(texts, suspects, ["digest"], "inner").mapInArrow(_cut_pieces, _OCCURRENCES)
 
 
 def _fingerprints(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -170,27 +173,23 @@ def _with_spans(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     return lookup(rows, spans, ["digest"]).withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _outside(spans: Column) -> Column:
-    """The bytes of ``text`` that no span covers, typed as a string without being checked."""
-    starts = F.array_prepend(spans["end"], F.lit(0))
-    stops = F.array_append(spans["start"], F.length("text"))
-
-    def between(start: Column, stop: Column) -> Column:
-        return F.substring("text", start + 1, stop - start).cast("string")
-
-    return F.array_join(F.zip_with(starts, stops, between), "")
-
+def _outside_spans(whole_characters: bool) -> Column:
+    """The bytes of ``text`` that ``spans`` leave. Only texts that have spans go through Python."""
 
-def _whole_characters(span: Column) -> Column:
-    """Widen a span over the UTF-8 continuation bytes at its two ends."""
+    def outside(text: bytes | None, spans: list[dict]) -> bytes | None:
+        if not spans:
+            return None
+        edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
+        parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        if whole_characters:
+            parts = [part.decode("utf-8", "ignore").encode() for part in parts]
+        return b"".join(parts)
 
-    def to_boundary(at: Column, step: int) -> Column:
-        places = [at + step * moves for moves in range(4)]
-        inside = (F.substring("text", place + 1, 1).between(b"\x80", b"\xbf") for place in places)
-        return F.coalesce(*(F.when(~test, place) for test, place in zip(inside, places)), at)
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([outside(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.binary())
 
-    start = F.greatest(to_boundary(span.start, -1), F.lit(0))
-    return F.struct(start.alias("start"), to_boundary(span.end, 1).alias("end"))
+    return F.coalesce(cut(F.when(F.size("spans") > 0, F.col("text")), "spans"), "text")
 
 
 def find_repeated_spans(
@@ -209,7 +208,7 @@ def find_repeated_spans(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         "spans",
-        _outside(F.col("spans")).cast("binary").alias("kept"),
+        _outside_spans(whole_characters=False).alias("kept"),
     )
 
 
@@ -221,6 +220,6 @@ def remove_repeated_spans(
     A character goes whole if any of its bytes does. A null text stays null.
     """
     found = _with_spans(boxed(docs, text=text_bytes()), window, shard_bytes)
-    widened = found.withColumn("spans", F.transform("spans", _whole_characters))
-    left = F.when(F.col("row.text").isNotNull(), _outside(F.col("spans")))
-    return widened.select(F.col("row").withField("text", left).alias("row")).select("row.*")
+    left = F.when(F.col("row.text").isNotNull(), _outside_spans(whole_characters=True))
+    shortened = F.col("row").withField("text", left.cast("string"))
+    return found.select(shortened.alias("row")).select("row.*")
