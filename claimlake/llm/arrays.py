@@ -59,6 +59,22 @@ def eight_bytes_at(values: np.ndarray) -> np.ndarray:
     return np.ndarray(len(values) + 1, "<u8", padded, strides=values.itemsize)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each non-empty span of ``data``."""
+    eights = eight_bytes_at(data)
+
+    def hash_part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+        return mix((eights[at] << beyond) ^ mix(left.astype(np.uint64)))
+
+    hashes = hash_part(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    parts = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, parts), 8 * ranges(1, parts)
+    np.add.at(hashes, span, hash_part(starts[span] + skipped, lengths[span] - skipped))
+    return hashes
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows hold the raw bytes of ``values`` between the offsets."""
     width = values.itemsize * int(np.prod(values.shape[1:]))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.arrays import eight_bytes_at, from_binary, mix, offsets_of, portions, ranges
+from claimlake.llm.arrays import from_binary, offsets_of, portions, span_hashes
 
 BLOCK_BYTES = 1 << 20
 PASSAGE_CHARACTERS = 1 << 18
@@ -76,19 +76,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, however long."""
-        eights = eight_bytes_at(self.data)
-
-        def hash_part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            beyond = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
-            return mix((eights[at] << beyond) ^ mix(left.astype(np.uint64)))
-
-        hashes = hash_part(self.starts, self.lengths)
-        long = np.flatnonzero(self.lengths > 8)
-        parts = (self.lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, parts), 8 * ranges(1, parts)
-        rest = hash_part(self.starts[word] + skipped, self.lengths[word] - skipped)
-        np.add.at(hashes, word, rest)
-        return hashes
+        return span_hashes(self.data, self.starts, self.lengths)
 
 
 def find_words(texts: pa.Array, word_bytes: bytes) -> Words:

@@ -16,17 +16,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlake.llm.arrays import from_binary, offsets_of, portions, ranges, to_binary
+from claimlake.llm.arrays import from_binary, offsets_of, portions, ranges, span_hashes, to_binary
 from claimlake.llm.texts import id_and_bytes
 
 ENCODE_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 8 << 20
-_BYTES_PER_CALL = 1 << 14
+_REMEMBERED_BYTES = 24 << 20
+_SLOTS = 1 << 23
+_BYTES_PER_CALL = 1 << 12
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -84,8 +86,9 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(specials)] = list(map(len, specials.values()))
         self._stable = _stable_pairs(list(specials.values()))
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        # A slot names the last word with its hash. Word 0 is empty, so it equals no real one.
+        self._slots, self._words = np.zeros(_SLOTS, np.int32), pa.array([b""])
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(2, np.int64)
 
     def byte_offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token starts in the text that ``ids`` spell, and where the last one ends."""
@@ -117,30 +120,38 @@ class Encoder:
 
     def _numbers_of(self, words: pa.Array) -> np.ndarray:
         """The places of ``words`` in the memory, to which the new ones are added."""
-        while self._words.nbytes - 4 * len(self._words) > _REMEMBERED_BYTES:
+        while self._words.nbytes > _REMEMBERED_BYTES:
             self._forget_later_half()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        new = self._words[known:]
-        bounds = from_binary(new, np.uint8)[1]
-        parts = [self._ask_library(new[some]) for some in portions(bounds, _BYTES_PER_CALL)]
-        ids = np.concatenate([self._ids, *parts])
-        ends = np.searchsorted(self.byte_offsets(ids[len(self._ids) :]), bounds[1:])
-        self._ids, self._offsets = ids, np.concatenate([self._offsets, len(self._ids) + ends])
-        return coded.indices[known:].to_numpy()
-
-    def _ask_library(self, words: pa.Array) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [words.cast(pa.string()).to_pylist()], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoding.ids, np.uint32)
+        coded = words.dictionary_encode()
+        data, bounds = from_binary(coded.dictionary, np.uint8)
+        slots = span_hashes(data, bounds[:-1], np.diff(bounds)) % _SLOTS
+        numbers = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(numbers), coded.dictionary)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        numbers[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return numbers[coded.indices.to_numpy()]
+
+    def _remember(self, words: pa.Array) -> None:
+        """Ask the library about new words. Those with a stable boundary between go as one text."""
+        data, bounds = from_binary(words, np.uint8)
+        cuts = bounds[~self.stable_boundaries(data)[bounds]]
+        texts, ids = to_binary(data, cuts).cast(pa.string()).to_pylist(), []
+        for some in portions(cuts, _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts[some], add_special_tokens=False)
+            for encoding in encodings:
+                ids += encoding.ids
+        ids = np.array(ids, np.uint32)
+        ends = len(self._ids) + np.searchsorted(self.byte_offsets(ids), bounds[1:])
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, ends)
 
     def _forget_later_half(self) -> None:
         """Common words tend to come first, so they stay."""
         kept = len(self._words) // 2
         self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
         self._ids = self._ids[: self._offsets[-1]]
+        self._slots[self._slots >= kept] = 0
 
 
 class SharedTokenizer:
