@@ -189,7 +189,9 @@ def _outside_spans(whole_characters: bool) -> Column:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([outside(t.as_py(), s.as_py()) for t, s in zip(texts, spans)], pa.binary())
 
-    return F.coalesce(cut(F.when(F.size("spans") > 0, F.col("text")), "spans"), "text")
+    # Otherwise a later filter on the text would be pushed down, and cut every text a second time.
+    cut_once = cut.asNondeterministic()
+    return F.coalesce(cut_once(F.when(F.size("spans") > 0, F.col("text")), "spans"), "text")
 
 
 def find_repeated_spans(
