@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 from claimlake.llm.arrays import from_binary, offsets_of, portions, ranges, span_hashes, to_binary
 from claimlake.llm.texts import id_and_bytes
 
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 
-_REMEMBERED_BYTES = 24 << 20
-_SLOTS = 1 << 23
+_REMEMBERED_BYTES = 16 << 20
+_SLOTS = 1 << 22
 _BYTES_PER_CALL = 1 << 12
 
 
