@@ -52,7 +52,7 @@ class MemberStore:
             .when(F.col("registered") == attributes, "unchanged")
             .otherwise("updated")
         )
-        return self.table.merge(
+        return self.table.merge_computed(
             first_per_key(updates, ["patient_id"], update_order())
             .withColumn("risk_score", without_nan("risk_score"))
             .join(registered, "patient_id", "left")

@@ -55,7 +55,7 @@ class MonthlyStore:
         touched = materialize(changes.select(*MONTH).distinct())
         figures = monthly_cost_utilization(_claims_of(touched, source.silver()))
         restated = _keyed(touched).join(_keyed(figures).drop(*MONTH), "month", "left")
-        return self.table.merge(restated.withColumn("source_version", F.lit(current)))
+        return self.table.merge_computed(restated.withColumn("source_version", F.lit(current)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The months that have claims, now or at an earlier ``version`` of the table."""

@@ -10,6 +10,7 @@ from claimlake.operators.dedup import first_per_key
 from claimlake.operators.joins import fits_broadcast, lookup
 from claimlake.schemas import FLAG, record, subset
 from claimlake.sources.version_log import VersionLog
+from claimlake.workspace import cached
 
 
 class KeyedTable:
@@ -81,6 +82,11 @@ class KeyedTable:
         winners = self._best(rows, self._order).join(holders, "_key", "left").where(wins)
         return self.log.append(winners.withColumn("removed", F.lit(False)))
 
+    def merge_computed(self, rows: DataFrame) -> bool:
+        """``merge``, which reads its rows three times, for narrow rows that are costly to make."""
+        with cached(rows) as computed:
+            return self.merge(computed)
+
     def retract(self, condition: Column, fallbacks: DataFrame) -> bool:
         """Take out the rows that meet ``condition``, and tell whether there were any.
 

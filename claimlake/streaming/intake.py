@@ -103,8 +103,7 @@ class QualityMonitor(ClaimStreamJob):
 
     def apply(self, changed_days: DataFrame) -> None:
         """Store the running totals of the days that an increment touched. The highest is newest."""
-        with cached(changed_days) as days:
-            self._days.merge(days)
+        self._days.merge_computed(changed_days)
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -63,7 +63,7 @@ class MonthlyKpis(ClaimStreamJob):
                 *((sign * F.col(amount)).alias(name) for name, amount in self._TOTALS.items()),
             )
         )
-        self.months.merge(
+        self.months.merge_computed(
             stacked([postings, self.months.read()])
             .groupBy(*MONTH)
             .agg(
@@ -149,7 +149,7 @@ class PendingSettlement(ClaimStreamJob):
         mentioned = self.events.increments(since=version - 1).select("claim_id")
         history = self.events.matching(mentioned)
         outcomes = settlements(history, mentioned.distinct(), self._deadline_days)
-        self.outcomes.merge(outcomes.withColumn("source_version", F.lit(version)))
+        self.outcomes.merge_computed(outcomes.withColumn("source_version", F.lit(version)))
 
     def result(self) -> DataFrame:
         return self.outcomes.read().drop("source_version")
