@@ -9,6 +9,7 @@ rounded to ``places`` if that is given.
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -126,28 +127,25 @@ def provider_usage(
     return usage(claims.dropna(subset=["provider_id"]), [*by, "provider_id"], places)
 
 
-def provider_performance(
-    claims: DataFrame,
-    providers: DataFrame,
-    by: Sequence[str] = (),
-    scope: Sequence[str] = (),
-    places: int | None = None,
-) -> DataFrame:
-    """``provider_usage`` with each provider's name, specialty and state.
-
-    Raises if the register repeats an id within ``scope``, since that would count money twice.
-    """
+def _with_provider_details(use: DataFrame, providers: DataFrame, scope: Sequence[str]) -> DataFrame:
     keys = [*scope, "provider_id"]
-    require_unique(providers, keys, "providers")
     per_claim = rounded_ratio("total_paid_amount", "claim_count", 2, half_even=True)
     return (
-        provider_usage(claims, by, places)
-        .join(providers.select(*keys, "provider_name", "specialty", "state"), keys, "left")
+        use.join(providers.select(*keys, "provider_name", "specialty", "state"), keys, "left")
         .withColumn("paid_amount_per_claim", per_claim)
-        .select(*by, *PROVIDER_KPIS.names)
+        .select(*use.drop(*PROVIDER_KPIS.names).columns, *PROVIDER_KPIS.names)
     )
 
 
+def provider_performance(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """``provider_usage`` with each provider's name, specialty and state.
+
+    Raises if the register repeats an id, since that would count money twice.
+    """
+    require_unique(providers, ["provider_id"], "providers")
+    return _with_provider_details(provider_usage(claims), providers, scope=())
+
+
 def patient_totals(
     claims: DataFrame, *more_measures: str, by: Sequence[str] = (), places: int | None = None
 ) -> DataFrame:
@@ -174,35 +172,43 @@ def flag_high_cost(
     )
 
 
-def patient_utilization(
-    claims: DataFrame,
-    patients: DataFrame,
-    as_of: date = REPORTING_DATE,
-    by: Sequence[str] = (),
-    scope: Sequence[str] = (),
-    age: Callable[[Column, date], Column] = age_by_days,
-    places: int | None = None,
+def _patient_usage(
+    claims: DataFrame, by: Sequence[str] = (), places: int | None = None
 ) -> DataFrame:
-    """Use and cost per patient, with demographics, age on ``as_of`` and the high-cost flag.
+    use = ("claim_count", "average_paid_amount", "inpatient_claim_count", "latest_service_date")
+    totals = patient_totals(claims, *use, by=by, places=places)
+    return flag_high_cost(totals, by).drop("high_cost_threshold")
 
-    Raises if the register repeats an id within ``scope``, since that would count money twice.
-    """
+
+def _with_demographics(
+    use: DataFrame, patients: DataFrame, scope: Sequence[str], age_years: Column
+) -> DataFrame:
     keys = [*scope, "patient_id"]
-    use = ("claim_count", "average_paid_amount", "inpatient_claim_count", "latest_service_date")
-    _, flagged = run_together(
-        claims.sparkSession,
-        lambda: require_unique(patients, keys, "patients"),
-        lambda: flag_high_cost(patient_totals(claims, *use, by=by, places=places), by),
-    )
     demographics = patients.select(
         *keys,
         "date_of_birth",
         "gender",
         "state",
         without_nan("risk_score").alias("risk_score"),
-        age(F.col("date_of_birth"), as_of).alias("age_years"),
+        age_years.alias("age_years"),
+    )
+    groups = use.drop(*PATIENT_KPIS.names).columns
+    return use.join(demographics, keys, "left").select(*groups, *PATIENT_KPIS.names)
+
+
+def patient_utilization(
+    claims: DataFrame, patients: DataFrame, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Use and cost per patient, with demographics, age on ``as_of`` and the high-cost flag.
+
+    Raises if the register repeats an id, since that would count money twice.
+    """
+    _, use = run_together(
+        claims.sparkSession,
+        lambda: require_unique(patients, ["patient_id"], "patients"),
+        lambda: _patient_usage(claims),
     )
-    return flagged.join(demographics, keys, "left").select(*by, *PATIENT_KPIS.names)
+    return _with_demographics(use, patients, (), age_by_days(F.col("date_of_birth"), as_of))
 
 
 def gold_tables(
@@ -212,17 +218,29 @@ def gold_tables(
     by: Sequence[str] = (),
     age: Callable[[Column, date], Column] = age_by_days,
     places: int | None = None,
+    save: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
 ) -> GoldTables:
-    """All four tables. Each reads ``claims``, which should be stored or materialized."""
-    scope = registers.scope
-    providers, patients = run_together(
-        claims.sparkSession,
-        lambda: provider_performance(claims, registers.providers, by, scope, places),
-        lambda: patient_utilization(claims, registers.patients, as_of, by, scope, age, places),
+    """All four tables. Each reads ``claims``, which should be stored or materialized.
+
+    Each is passed through ``save`` as soon as it is ready, so three are written while the patients'
+    percentile is still sought. Before that, this raises if a register repeats an id.
+    """
+    spark, patients, providers = claims.sparkSession, registers.patients, registers.providers
+    scope, age_years = registers.scope, age(F.col("date_of_birth"), as_of)
+    run_together(
+        spark,
+        lambda: require_unique(providers, [*scope, "provider_id"], "providers"),
+        lambda: require_unique(patients, [*scope, "patient_id"], "patients"),
     )
-    return GoldTables(
-        monthly_cost_utilization=monthly_cost_utilization(claims, by, places),
-        provider_performance=providers,
-        diagnosis_cost_utilization=diagnosis_cost_utilization(claims, by, places),
-        patient_utilization=patients,
+    builders = (
+        lambda: monthly_cost_utilization(claims, by, places),
+        lambda: _with_provider_details(provider_usage(claims, by, places), providers, scope),
+        lambda: diagnosis_cost_utilization(claims, by, places),
+        lambda: _with_demographics(_patient_usage(claims, by, places), patients, scope, age_years),
     )
+
+    def finished(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return save(name, build())
+
+    jobs = (partial(finished, *table) for table in zip(GoldTables._fields, builders))
+    return GoldTables(*run_together(spark, *jobs))

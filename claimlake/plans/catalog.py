@@ -156,8 +156,9 @@ def refresh_catalog(
             **{f"silver_{n}": run.stamp(schema.read(f"bronze_{n}"), stamp) for n in REGISTER_NAMES},
         }
     )
-    kpi_tables = run.gold(claims, Registers(*registers))._asdict()
-    gold = GoldTables(*save({f"gold_{name}": rows for name, rows in kpi_tables.items()}))
+    gold = run.publish_gold(
+        claims, Registers(*registers), lambda name, rows: schema.replace(f"gold_{name}", rows)
+    )
     studies = {
         "gold_high_cost_utilization_study": utilization_study(gold.patient_utilization),
         "gold_high_cost_diagnosis_drivers": diagnosis_study(claims, gold.patient_utilization),

@@ -42,9 +42,13 @@ def profile_batches(
     """Store each batch's defect counts and gate verdict, replacing earlier ones. Gives the ids."""
     registers = run.registers(raw.patients, raw.providers)
     claims = in_batches(raw.claims, batch_ids)
-    observed = materialize(observed_issues(claims, registers, ["batch_id"]))
-    declared = declared_issues(in_batches(raw.file_manifests, batch_ids))
-    sizes = row_counts({"patients": raw.patients, "providers": raw.providers}, registers.scope)
+    register_tables = {"patients": raw.patients, "providers": raw.providers}
+    observed, declared, sizes = run_together(
+        lake.spark,
+        lambda: materialize(observed_issues(claims, registers, ["batch_id"])),
+        lambda: materialize(declared_issues(in_batches(raw.file_manifests, batch_ids))),
+        lambda: materialize(row_counts(register_tables, registers.scope)),
+    )
     profiles = with_summary(apply_gate(observed, declared), sizes, registers.scope)
     findings = profiles.fillna(0, list(REGISTER_NAMES)).withColumns(
         {
@@ -187,9 +191,8 @@ def publish_gold(lake: Lake, run: RunSettings, batch_ids: Collection[str] | None
     def store(name: str, table: DataFrame) -> DataFrame:
         return lake.write(GOLD, name, _in_few_files(table), batch_ids)
 
-    tables = run.gold(claims, registers, by=["batch_id"])._asdict()
-    stored = run_together(lake.spark, *(partial(store, *table) for table in tables.items()))
-    findings = publish_counts(claims, GoldTables(*stored), batch_table(lake.spark, batch_ids))
+    stored = run.publish_gold(claims, registers, store, by=["batch_id"])
+    findings = publish_counts(claims, stored, batch_table(lake.spark, batch_ids))
     lake.finish(GOLD, findings, run.run_time)
 
 

@@ -5,7 +5,6 @@ They write under ``output_dir``. Without one they use a scratch folder on shared
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from claimlake.sources import files
 from claimlake.sources.lake import Lake
 from claimlake.sources.parquet import save_parquet
 from claimlake.sources.raw import read_raw, read_tables, read_to_publish
-from claimlake.workspace import materialize_columns, run_together, scratch_folder
+from claimlake.workspace import materialize_columns, scratch_folder
 
 
 def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
@@ -175,9 +174,10 @@ def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir, run = output_dir or scratch_folder(spark), RunSettings()
     registers = Registers(*read_tables(spark, data_dir, *REGISTER_NAMES))
     claims = materialize_columns(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS))
-    gold_dir, tables = files.join(output_dir, "all_batches"), run.gold(claims, registers)._asdict()
-    save = partial(save_parquet, replace=True)
-    run_together(spark, *(partial(save, rows, gold_dir, name) for name, rows in tables.items()))
-    sources = {name: files.join(gold_dir, name) for name in tables}
+    gold_dir = files.join(output_dir, "all_batches")
+    gold = run.publish_gold(
+        claims, registers, lambda name, rows: save_parquet(rows, gold_dir, name, replace=True)
+    )
+    sources = {name: files.join(gold_dir, name) for name in gold._fields}
     exported = export_gold(spark, sources, output_dir, run.run_time)
     return with_doubles(exported.drop("source", "destination"))

@@ -33,16 +33,18 @@ def build_tables(
     """Store Silver, quarantine and Gold of all batches together in a new ``folder``."""
     claims = raw_tables["claims"]
 
-    def save(**tables: DataFrame) -> dict[str, DataFrame]:
-        writes = (partial(save_parquet, rows, folder, name) for name, rows in tables.items())
-        return dict(zip(tables, run_together(claims.sparkSession, *writes)))
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        return save_parquet(rows, folder, name)
 
-    cleaned = save(
-        silver_claims=run.silver_claims(earliest_copies(claims)),
-        quarantine_claims=run.quarantine_claims(earliest_copies(ever_invalid(claims))),
+    suspects = earliest_copies(ever_invalid(claims))
+    silver, quarantine = run_together(
+        claims.sparkSession,
+        lambda: save("silver_claims", run.silver_claims(earliest_copies(claims))),
+        lambda: save("quarantine_claims", run.quarantine_claims(suspects)),
     )
     registers = Registers(raw_tables["patients"], raw_tables["providers"])
-    return cleaned | save(**run.gold(cleaned["silver_claims"], registers)._asdict())
+    gold = run.publish_gold(silver, registers, save)
+    return {"silver_claims": silver, "quarantine_claims": quarantine, **gold._asdict()}
 
 
 def compare_settings(

@@ -1,6 +1,6 @@
 """The stages of the batch run, what each of them stores, and the settings that they share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -60,11 +60,20 @@ class RunSettings:
         """The invalid ones of deduplicated rows, with their reasons and stamped."""
         return self.stamp(quarantined_claims(kept, self.reason_separator), "quarantined_at_utc")
 
-    def gold(self, claims: DataFrame, registers: Registers, by: Sequence[str] = ()) -> GoldTables:
-        """The Gold tables of stored Silver claims, stamped."""
-        age = AGE_METHODS[self.age_method]
-        tables = gold_tables(claims, registers, self.as_of, by, age, self.average_places)
-        return GoldTables(*(self.stamp(rows, "gold_published_at_utc") for rows in tables))
+    def publish_gold(
+        self,
+        claims: DataFrame,
+        registers: Registers,
+        save: Callable[[str, DataFrame], DataFrame],
+        by: Sequence[str] = (),
+    ) -> GoldTables:
+        """Build the Gold tables of stored Silver claims, stamp them, and ``save`` each by name."""
+
+        def save_stamped(name: str, rows: DataFrame) -> DataFrame:
+            return save(name, self.stamp(rows, "gold_published_at_utc"))
+
+        age, places = AGE_METHODS[self.age_method], self.average_places
+        return gold_tables(claims, registers, self.as_of, by, age, places, save_stamped)
 
     def stamp(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the run time as ``column``."""
