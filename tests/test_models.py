@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.defaults import REPORTING_DATE
+from claimlake.errors import ModelFitError
 from claimlake.models import anomalies, denials, diagnoses, patient_cost, queries, segments
 from claimlake.models.regression import fit_least_squares
 from claimlake.quality.registers import Registers
@@ -160,6 +161,13 @@ def test_few_distinct_patients_get_a_segment_each(spark, amounts):
     assert_same_rows(found, [(f"P{n}", ranks[paid]) for n, paid in enumerate(amounts)])
 
 
+def test_segments_that_do_not_settle_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_ATTEMPTS", 2)
+    monkeypatch.setattr(segments, "_ITERATIONS", 1)
+    with pytest.raises(ModelFitError):
+        queries.patient_segments(spark, small_dir)
+
+
 def test_planted_oddities_get_the_highest_scores_and_the_right_reasons(spark):
     rows = [claim(billed_amount=190.0 + n % 20) for n in range(200)]
     rows += [stay(1, 3 + n % 2, procedure_code="X2") for n in range(100)]
