@@ -12,9 +12,6 @@ from claimlake.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
-# Short jobs gain nothing from the optimising compiler.
-QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -27,7 +24,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
         },
     )
     session.sparkContext.setLogLevel("OFF")

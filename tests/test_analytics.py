@@ -56,7 +56,8 @@ def test_young_months_are_expected_to_grow_as_older_ones_did(spark):
         "period date, lag_months int, paid_amount decimal(28,2)",
         [(date(2025, month, 1), lag, paid) for month, lag, paid in cells],
     )
-    reserves = development.chain_ladder(triangle).select("age_months", "reserve_amount")
+    valued = development.chain_ladder(triangle, valuation_month=date(2025, 3, 1))
+    reserves = valued.select("age_months", "reserve_amount")
     assert_same_rows(reserves, [(2, 0.0), (1, 200 * 0.2), (0, 60 * 350 / 300 * 1.2 - 60)])
 
 
