@@ -2,8 +2,9 @@
 
 A long document is cut into overlapping chunks, which are encoded apart. Near a cut the tokens may
 differ from those of the whole text, but from a stable boundary on they cannot. So neighbours are
-spliced at a stable boundary in their overlap at which both start a token. A document with an
-overlap that has none is cut again with wider overlaps.
+spliced at the first stable boundary in their overlap, where both must start a token. If an overlap
+has none, the stretch between the nearest splices is cut again with wider overlaps. The rest of the
+document keeps its count, and a chunk is encoded only once both of its ends can be spliced.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import from_binary
-from claimlake.llm.tables import scratch_tables, stored
+from claimlake.llm.tables import attach, scratch_tables, stored
 from claimlake.llm.texts import in_blocks
 from claimlake.llm.tokenizer import ENCODE_BYTES, SharedTokenizer, valid_texts
 from claimlake.operators.joins import stacked
@@ -39,67 +40,84 @@ def _character_start(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.minimum(at, len(data))
 
 
+def _chunks(row: int, text: np.ndarray, first: int, step: int, overlap: int) -> pa.RecordBatch:
+    """Chunks from ``first`` on, which overlap up to ``head_end`` and from ``tail_start``."""
+    marks = np.arange(first, max(len(text) - overlap, first + 1), step)
+    starts, ends = _character_start(text, marks), _character_start(text, marks + step + overlap)
+    return pa.record_batch(
+        {
+            "row": np.full(len(starts), row),
+            "start": starts,
+            "head_end": pa.array([None, *ends[:-1]], pa.int64()),
+            "tail_start": pa.array([*starts[1:], None], pa.int64()),
+            "text": [text[start:end].tobytes() for start, end in zip(starts, ends)],
+        }
+    )
+
+
 def _cut(step: int, overlap: int, batches: Iterator[pa.RecordBatch]):
-    """Chunks. They overlap the previous up to ``head_end`` and the next from ``tail_start``."""
     for batch in batches:
-        for row, text in zip(batch["row"].to_numpy(), batch["text"]):
+        for row, text, stretches in zip(batch["row"].to_numpy(), batch["text"], batch["stretches"]):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            marks = np.arange(0, max(len(data) - overlap, 1), step)
-            starts = _character_start(data, marks)
-            ends = _character_start(data, marks + step + overlap)
-            yield pa.record_batch(
-                {
-                    "row": np.full(len(starts), row),
-                    "start": starts,
-                    "head_end": pa.array([None, *ends[:-1]], pa.int64()),
-                    "tail_start": pa.array([*starts[1:], None], pa.int64()),
-                    "text": [data[start:end].tobytes() for start, end in zip(starts, ends)],
-                }
-            )
+            for first, end in stretches.as_py():
+                yield _chunks(row, data[:end], first, step, overlap)
 
 
 def _splice(tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]):
-    """For each chunk, the bytes between its two splices (null: none found) and their tokens."""
+    """For each chunk, its two splices (null: none found) and, given both, the tokens between."""
     for block in in_blocks(batches, ENCODE_BYTES):
         encoder = tokenizer.encoder()
         data, bounds = from_binary(block["text"], np.uint8)
-        token_starts = encoder.byte_offsets(encoder.encode(block["text"])[0])
-        safe = np.append(token_starts[encoder.stable_boundaries(data)[token_starts]], len(data) + 1)
+        stable = np.append(np.flatnonzero(encoder.stable_boundaries(data)), len(data) + 1)
         shift = bounds[:-1] - block["start"].to_numpy()
         head_end, tail_start = (
             block[name].to_numpy(zero_copy_only=False) + shift
             for name in ("head_end", "tail_start")
         )
-        head = safe[np.searchsorted(safe, bounds[:-1], "right")]
-        tail = safe.take(np.searchsorted(safe, tail_start, "right"), mode="clip")
+        head = stable[np.searchsorted(stable, bounds[:-1], "right")]
+        tail = stable.take(np.searchsorted(stable, tail_start, "right"), mode="clip")
         head_missed = head >= head_end
         tail_missed = (tail >= bounds[1:]) & ~np.isnan(tail_start)
         head = np.where(np.isnan(head_end), bounds[:-1], head)
         tail = np.where(np.isnan(tail_start), bounds[1:], tail)
+
+        failed = head_missed | tail_missed
+        token_starts = encoder.byte_offsets(encoder.encode(block["text"].filter(~failed))[0])
+        skipped = np.cumsum(np.diff(bounds) * failed)
+        first_token, end_token = token_starts.searchsorted([head - skipped, tail - skipped])
         yield pa.record_batch(
             {
                 "row": block["row"],
                 "start": block["start"],
                 "first_byte": pa.array(head - shift, mask=head_missed),
                 "end_byte": pa.array(tail - shift, mask=tail_missed),
-                "n_tokens": token_starts.searchsorted(tail) - token_starts.searchsorted(head),
+                "n_tokens": pa.array(end_token - first_token, mask=failed),
             }
         )
 
 
-def _count_in_chunks(
+def _spliced_chunks(
     texts: DataFrame, tokenizer: SharedTokenizer, step: int, overlap: int
 ) -> DataFrame:
-    """Per ``row``: ``n_tokens``, which is right if all its chunks are ``aligned``."""
-    previous_end = F.lag("end_byte", default=0).over(Window.partitionBy("row").orderBy("start"))
+    """The splices and counts of the chunks that cover the ``stretches`` of each text."""
     return (
-        texts.select("row", "text")
+        texts.select("row", "text", "stretches")
         .mapInArrow(partial(_cut, step, overlap), _CHUNKS)
         .repartition("row", "start")
         .mapInArrow(partial(_splice, tokenizer), _SPLICES)
-        .withColumn("aligned", F.coalesce(F.col("first_byte") == previous_end, F.lit(False)))
+    )
+
+
+def _open_stretches(failed: DataFrame) -> DataFrame:
+    """Per ``row``, the ``stretches`` from splice to splice that its failed chunks leave open."""
+    first, end = F.col("first_byte"), F.col("end_byte")
+    next_end = F.lead(end).over(Window.partitionBy("row").orderBy("start"))
+    return (
+        failed.where(first.isNotNull() | end.isNotNull())
+        .withColumn("end_byte", next_end)
+        .where(first.isNotNull())
         .groupBy("row")
-        .agg(F.sum("n_tokens").alias("n_tokens"), F.bool_and("aligned").alias("aligned"))
+        .agg(F.collect_list(F.array(first, end)).alias("stretches"))
     )
 
 
@@ -118,16 +136,17 @@ def count_tokens(
     is_long = F.col("n_bytes") > chunk_bytes + overlap_bytes
     with scratch_tables(docs.sparkSession) as store:
         long = store(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()))
-        pending, attempts = long, []
+        pending, attempts = long.withColumn("stretches", F.array(F.array(F.lit(0), "n_bytes"))), []
         while True:
             step = max(chunk_bytes, overlap_bytes)
-            attempts.append(store(_count_in_chunks(pending, tokenizer, step, overlap_bytes)))
-            failed = attempts[-1].where(~F.col("aligned"))
+            attempts.append(store(_spliced_chunks(pending, tokenizer, step, overlap_bytes)))
+            failed = attempts[-1].where(F.col("n_tokens").isNull())
             if failed.isEmpty():
                 break
-            pending = long.join(failed, "row", "left_semi")
+            pending = attach(long, store(_open_stretches(failed)), "row", "inner")
             overlap_bytes *= _WIDENING
-        counted = long.join(stacked(attempts).where("aligned"), "row")
+        totals = stacked(attempts).groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"))
+        counted = long.join(totals, "row")
         spliced = stored(counted.select("doc_id", "n_bytes", "n_tokens"))
     short = texts.where(~is_long).mapInArrow(partial(_count_whole, tokenizer), _COUNTS)
     return short.unionByName(spliced)

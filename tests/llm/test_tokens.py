@@ -13,7 +13,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from claimlake.llm import queries, tokenizer
+from claimlake.llm import queries, token_counts, tokenizer
 from claimlake.llm.packing import assemble_sequences, pack_documents, plan_slots
 from claimlake.llm.token_counts import count_tokens
 from claimlake.llm.token_files import read_token_files, write_token_files
@@ -66,6 +66,21 @@ def test_counts_survive_tiny_chunks_and_overlaps_without_a_boundary(spark, chunk
     assert_same_rows(counted, counts_of(docs))
 
 
+def test_only_the_stretches_around_failed_overlaps_are_cut_again(spark, monkeypatch):
+    cut, splice = [], token_counts._spliced_chunks
+
+    def recording(texts, *arguments):
+        cut.append(sorted(texts.first().stretches))
+        return splice(texts, *arguments)
+
+    monkeypatch.setattr(token_counts, "_spliced_chunks", recording)
+    docs = [(1, f"{prose(1, 900)} {'x' * 400} {prose(2, 900)} {'語' * 140} {prose(3, 900)}")]
+    counted = count_tokens(documents(spark, docs), tokenizer_path(), 200, 50)
+    assert_same_rows(counted, counts_of(docs))
+    assert cut[0] == [[0, len(encoded(docs[0][1]))]]
+    assert len(cut[1]) == 2 and all(end - first < 900 for first, end in cut[1])
+
+
 def test_files_hold_all_ids_in_order_and_read_back(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = tmp_path / "token files"
