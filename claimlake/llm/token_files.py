@@ -78,8 +78,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode every row's text, append ``end_id``, and write the ids in order of ``doc_id``.
 
     A null or empty text gives just ``end_id``. Rows without a ``doc_id`` come first, and rows that
-    share one are ordered by a hash of their text. Other columns are ignored, and an empty table
-    gives an empty manifest. A folder that already has a manifest is refused.
+    share one are ordered by a hash of their text. Equal rows are told apart by the partition that
+    they come from, so any number of them spreads over shards. Other columns are ignored, and an
+    empty table gives an empty manifest. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
     if files.exists(spark, files.join(folder, _MANIFEST)):
@@ -90,7 +91,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with scratch_tables(spark) as store:
         shards = store(
             valid_texts(docs)
-            .repartitionByRange(*order)
+            .withColumn("origin", F.spark_partition_id())
+            .repartitionByRange(*order, "origin")
             .sortWithinPartitions(*order)
             .mapInArrow(
                 partial(_write_shard, files.uri_of(spark, folder), tokenizer, end_id), _SHARDS
@@ -116,7 +118,7 @@ def _read_shards(uri: str, batches: Iterator[pa.RecordBatch]):
             _open(f"{stem}.offsets") as offsets_file,
             _open(f"{stem}.doc_ids") as doc_ids_file,
         ):
-            offsets = np.frombuffer(offsets_file.read_buffer(), "<u8").astype(np.int64)
+            offsets = np.frombuffer(offsets_file.read_buffer(), "<i8")
             doc_ids = np.frombuffer(doc_ids_file.read_buffer(), "<i8")
             found = (len(doc_ids), len(offsets) - 1, tokens_file.size() / id_type.itemsize)
             if found != (shard["n_docs"], shard["n_docs"], shard["n_tokens"]):

@@ -104,6 +104,15 @@ def test_files_hold_all_ids_in_order_and_read_back(spark, tmp_path, settings):
         read_token_files(spark, str(folder)).collect()
 
 
+def test_equal_rows_spread_over_shards(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(7, "a")] * 800, partitions=8)
+    write_token_files(docs, str(tmp_path), tokenizer_path(), end_id=0)
+    assert max(len(np.fromfile(path, "<i8")) for path in tmp_path.glob("*.doc_ids")) < 250
+    expected = [(7, 2 * number, 2, id_bytes([64, 0])) for number in range(800)]
+    assert_same_rows(read_token_files(spark, str(tmp_path)), expected)
+
+
 def test_ids_beyond_sixteen_bits_widen_the_files(spark, tmp_path):
     write_token_files(documents(spark, [(1, "a")]), str(tmp_path), tokenizer_path(), 70_000)
     assert read_token_files(spark, str(tmp_path)).first().ids == id_bytes([64, 70_000])
