@@ -4,6 +4,10 @@ Each pass sorts all distinct vectors by the signs of random projections, read as
 compares every vector with a window of its successors. Close vectors share long prefixes, so they
 meet in some pass. The links of all passes are united into components.
 
+The number of passes assumes that all vectors with the same prefix are compared. Where many vectors
+are alike, such a run overflows the window, so it is compared in full, in tiles. Only pairs within
+its largest component are left out, since they are connected already.
+
 A window cannot see all partners of a vector in a dense cluster. So links are then counted exactly
 within each component. Vectors within half the threshold's angle of its centre are all linked with
 each other, and only the rest need to be compared.
@@ -28,13 +32,15 @@ from claimlake.operators.ordering import numbered
 
 _HASH_BITS = 63
 _WINDOWS_PER_BLOCK = 8
+_ANY_PREFIX = -1
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
     """Vectors are linked from a cosine of ``threshold``.
 
-    A pair just at the threshold, and linked in no other way, is missed with about ``miss_rate``.
+    A pair just at the threshold, and linked in no other way, is missed with at most ``miss_rate``,
+    however the other vectors lie.
     """
 
     threshold: float = 0.93
@@ -48,10 +54,13 @@ class EmbeddingSettings:
         if not 0 < self.threshold < 1:
             raise ValueError("threshold must lie strictly between 0 and 1")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """How many leading signs cut so many evenly spread vectors into runs that fit a window."""
+        return max(math.ceil(math.log2(max(vectors, 1) / self.window)), 1)
+
     def passes(self, vectors: int) -> int:
         """Enough passes for so many comparable vectors: more need a longer common prefix."""
-        prefix = max(math.log2(max(vectors, 1) / self.window), 1)
-        meets = (1 - math.acos(self.threshold) / math.pi) ** prefix
+        meets = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log(self.miss_rate) / math.log(1 - meets))
 
 
@@ -76,12 +85,13 @@ def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _sort_keys(passes: range, seed: int, batches: Iterator[pa.RecordBatch]):
     for batch in _of_equal_length(batches):
         directions = _directions(batch["embedding"])
+        carried = {name: batch[name] for name in batch.schema.names if name != "embedding"}
         for number in passes:
             random = np.random.default_rng([seed, number])
             signs = directions @ random.normal(size=(directions.shape[1], _HASH_BITS)) > 0
             key = signs @ (1 << np.arange(_HASH_BITS))
             keys = {"pass": np.full(len(batch), number), "key": key}
-            yield pa.record_batch({"node": batch["node"], "space": batch["space"], **keys})
+            yield pa.record_batch({**carried, **keys})
 
 
 def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -126,6 +136,85 @@ def _links_in_passes(nodes: DataFrame, passes: range, settings: EmbeddingSetting
     )
 
 
+def _crowded_runs(
+    placed: DataFrame, passes: range, bits: int, settings: EmbeddingSettings, store: Store
+) -> DataFrame:
+    """Each ``node`` of every ``run`` that overflows the window and holds several components.
+
+    Nodes of a run's largest component are ``settled``. If the runs of a space hold more pairs than
+    the space itself, the whole space takes their place as a single run.
+    """
+    keys = placed.select("node", "space", "component", "embedding").mapInArrow(
+        partial(_sort_keys, passes, settings.seed),
+        "node long, space string, component long, pass long, key long",
+    )
+    by_prefix = keys.withColumn("prefix", F.shiftright("key", _HASH_BITS - bits))
+    spaces = placed.drop("embedding").withColumns({"pass": F.lit(0), "prefix": F.lit(_ANY_PREFIX)})
+    runs, run = stacked([by_prefix, spaces]), ["pass", "prefix", "space"]
+    size, connected = F.col("size"), F.col("largest.count")
+    crowded = store(
+        runs.groupBy(*run, "component")
+        .count()
+        .groupBy(*run)
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+        .where((size > settings.window) & (size > connected))
+    )
+    whole, pairs = F.col("prefix") == _ANY_PREFIX, (size**2 - connected**2) / 2
+    at_once, in_runs = (F.sum(F.when(way, pairs).otherwise(0)) for way in (whole, ~whole))
+    choices = crowded.groupBy("space").agg((at_once <= in_runs).alias("at_once"))
+    chosen = lookup(crowded, choices, ["space"]).where(whole == F.col("at_once"))
+    return lookup(runs, chosen, run, "inner").select(
+        "pass",
+        F.concat_ws(":", *run).alias("run"),
+        "node",
+        (F.col("component") == F.col("largest.component")).alias("settled"),
+    )
+
+
+def _link_in_tiles(threshold: float, batches: Iterator[pa.RecordBatch]):
+    """A spanning forest of the links between the components that meet in each tile."""
+    for batch in batches:
+        for left, right in zip(batch["left"], batch["right"]):
+            _, component_a, vectors_a = left.values.flatten()
+            _, component_b, vectors_b = right.values.flatten()
+            linked = _directions(vectors_a) @ _directions(vectors_b).T >= threshold
+            a, b = np.divmod(np.flatnonzero(linked), len(vectors_b))
+            names, at = np.unique(np.concatenate([component_a, component_b]), return_inverse=True)
+            root = names[_lowest_reachable(len(names), at[a], at[len(vectors_a) + b])]
+            yield pa.record_batch({"a": root, "b": names}).filter(root != names)
+
+
+def _links_in_runs(placed: DataFrame, runs: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    members = runs.join(placed, "node").select("run", "settled", "node", "component", "embedding")
+    return (
+        comparison_tiles(members, "run", settings.tile_side)
+        .mapInArrow(partial(_link_in_tiles, settings.threshold), "a long, b long")
+        .distinct()
+    )
+
+
+def _components(nodes: DataFrame, settings: EmbeddingSettings, store: Store) -> DataFrame:
+    """``node`` and ``component`` by the links in windows, and in the runs that overflow them."""
+    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes, step = range(settings.passes(largest)), settings.passes_per_job
+    jobs = [passes[first : first + step] for first in passes[::step]]
+    links = stacked(store(_links_in_passes(nodes, job, settings)) for job in jobs)
+    so_far = connected_components(links, "a", "b")
+    placed = store(
+        nodes.join(so_far, "node", "left").select(
+            "node", "space", F.coalesce("component", "node").alias("component"), "embedding"
+        )
+    )
+    runs = store(_crowded_runs(placed, passes, settings.prefix_bits(largest), settings, store))
+    if runs.isEmpty():
+        return so_far
+    further = stacked(
+        store(_links_in_runs(placed, runs.where(F.col("pass").isin(*job)), settings))
+        for job in jobs
+    )
+    return connected_components(further.union(so_far), "a", "b")
+
+
 def _mark_central(threshold: float, batches: Iterator[pa.RecordBatch]):
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     for batch in _of_equal_length(batches):
@@ -179,13 +268,7 @@ def _classes(rows: DataFrame, settings: EmbeddingSettings, store: Store) -> Data
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    passes, step = range(settings.passes(largest)), settings.passes_per_job
-    links = stacked(
-        store(_links_in_passes(nodes, passes[first : first + step], settings))
-        for first in passes[::step]
-    )
-    components = connected_components(links, "a", "b")
+    components = _components(nodes, settings, store)
     roots = components.selectExpr("component AS node", "component").distinct()
     members = store(nodes.join(components.union(roots), "node"))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.llm import hyperminhash, near_duplicates
+from claimlake.llm import embedding_duplicates, hyperminhash, near_duplicates
 from claimlake.llm.embedding_duplicates import EmbeddingSettings, find_embedding_duplicates
 from claimlake.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -183,6 +183,56 @@ def test_isolated_pairs_at_the_threshold_are_recalled_among_many_vectors(spark):
     assert EmbeddingSettings().passes(10**9) > 5 * EmbeddingSettings().passes(10**4)
 
 
+def pairs_in_a_topic(count: int, alike: float, seed: int, dimensions: int = 256) -> np.ndarray:
+    """Unit vectors with cosines of about ``alike``, but of 0.931 between rows 2n and 2n + 1."""
+    noise = np.random.default_rng(seed).normal(size=(count, dimensions - 1, 2))
+    first, aside = np.linalg.qr(noise)[0].transpose(2, 0, 1)
+    cosine = (0.931 - alike) / (1 - alike)
+    second = cosine * first + math.sqrt(1 - cosine**2) * aside
+    own = np.stack([first, second], axis=1).reshape(2 * count, -1)
+    return np.insert(math.sqrt(1 - alike) * own, 0, math.sqrt(alike), axis=1)
+
+
+@pytest.fixture
+def tiled_pairs(monkeypatch) -> list[int]:
+    """Collects how many pairs of vectors each set of tiles holds."""
+    pairs = []
+
+    def counted(*arguments):
+        tiles = comparison_tiles(*arguments)
+        pairs.append(tiles.agg(F.sum(F.size("left") * F.size("right"))).first()[0] or 0)
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "comparison_tiles", counted)
+    return pairs
+
+
+def test_pairs_are_recalled_in_a_large_cluster_just_below_the_threshold(spark, tiled_pairs):
+    vectors = np.vstack([pairs_in_a_topic(2_000, 0.88, 5), pairs_in_a_topic(4_000, 0, 6)])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    found = find_embedding_duplicates(table(spark, VECTORS, rows))
+    paired = found.where("vec_id < 4000 AND n_links = 1 AND component_id = vec_id - vec_id % 2")
+    assert paired.count() >= 0.995 * 4_000
+    assert sum(tiled_pairs) < math.comb(len(rows), 2)
+
+
+def test_labels_with_a_common_direction_are_compared_once_and_lose_no_pair(spark, tiled_pairs):
+    vectors = pairs_in_a_topic(1_500, 0.88, 7)
+    rows = [(n, vectors[n % 3_000].tolist(), n // 3_000) for n in range(6_000)]
+    found = find_embedding_duplicates(table(spark, VECTORS, rows))
+    assert_same_rows(found, [(n, 1, n - n % 2) for n in range(6_000)])
+    assert sum(tiled_pairs) < 2 * len(vectors) ** 2
+
+
+def test_near_copies_of_one_vector_are_not_compared_in_pairs(spark, tiled_pairs):
+    draw = np.random.default_rng(8)
+    vectors = np.vstack([1 + 0.05 * draw.normal(size=(3_000, 64)), draw.normal(size=(100, 64))])
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
+    found = find_embedding_duplicates(table(spark, VECTORS, rows))
+    assert_same_rows(found, [(n, 2_999, 0) if n < 3_000 else (n, 0, n) for n in range(3_100)])
+    assert sum(tiled_pairs) < 0.1 * math.comb(len(rows), 2)
+
+
 def test_sample_vectors(spark, small_dir):
     expected = vector_groups(sample_rows(small_dir, "embeddings", "vec_id", "embedding", "label"))
     with_verdict = [(*row, row[0] == row[2]) for row in expected]
