@@ -13,6 +13,7 @@ from claimlake.silver import cleaning
 from claimlake.sources import files
 from claimlake.sources.keyed_table import KeyedTable
 from claimlake.sources.lake import batch_folder, batch_of_folder
+from claimlake.workspace import WIDE_ROWS_PER_TASK, tasks_for
 
 _WITHDRAWAL = "before_withdrawing"
 
@@ -87,6 +88,8 @@ class SilverStore:
 
 def withdrawal_outcomes(before: DataFrame, after: DataFrame, batch_id: str) -> DataFrame:
     """What became of each claim between two states of a ``SilverStore``'s table."""
+    tasks = tasks_for(before.sparkSession, before.count(), WIDE_ROWS_PER_TASK)
+    before, after = (state.repartition(tasks, "claim_id") for state in (before, after))
     earlier = before.select(
         "claim_id",
         F.col("layer").alias("layer_before"),

@@ -18,7 +18,7 @@ from claimlake.plans.stages import BRONZE, RunSettings
 from claimlake.sources import files
 from claimlake.sources.lake import Lake, batch_folder
 from claimlake.sources.raw import read_table, read_tables
-from claimlake.workspace import scratch_folder
+from claimlake.workspace import bounded_tasks, scratch_folder
 
 
 def _increments(claims: DataFrame, last_batches: Sequence[str]) -> list[DataFrame]:
@@ -125,9 +125,10 @@ def batch_withdrawal(
     load_bronze(lake, {"claims": claims}, RunSettings(), skip_finished=True)
     bronze = lake.read(BRONZE["claims"], "claims")
     silver, monthly = SilverStore(spark, lake.root), MonthlyStore(spark, lake.root)
-    silver.merge(bronze)
-    monthly.catch_up(silver)
-    for _ in range(2):
-        before = silver.withdraw(batch_id, bronze)
+    with bounded_tasks(spark, bronze.count()):
+        silver.merge(bronze)
         monthly.catch_up(silver)
+        for _ in range(2):
+            before = silver.withdraw(batch_id, bronze)
+            monthly.catch_up(silver)
     return withdrawal_outcomes(silver.table.read(before), silver.table.read(), batch_id)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.operators.dedup import first_per_key
-from claimlake.operators.joins import fits_broadcast, lookup
+from claimlake.operators.joins import fits_broadcast, stacked
+from claimlake.operators.key_filter import KeyFilter, having_keys
 from claimlake.schemas import FLAG, record, subset
 from claimlake.sources.version_log import VersionLog
-from claimlake.workspace import cached
+from claimlake.workspace import WIDE_ROWS_PER_TASK, bounded_tasks, cached
 
 
 class KeyedTable:
@@ -58,10 +59,13 @@ class KeyedTable:
         rows = self.log.read(folders)
         if len(folders) > 1:
             replacing = self.log.read(folders[1:]).where(F.col("replaced").isNotNull())
-            replacing = replacing.select(self._key.alias("_key"), F.col("version").alias("_newer"))
+            newer = replacing.select(self._key.alias("_key"), F.col("version").alias("_newer"))
             outdated = (self._key == F.col("_key")) & (F.col("version") < F.col("_newer"))
-            hinted = F.broadcast(replacing) if fits_broadcast(replacing) else replacing
-            rows = rows.join(hinted, outdated, "left_anti")
+            if fits_broadcast(newer):
+                rows = rows.join(F.broadcast(newer), outdated, "left_anti")
+            else:
+                touched, untouched = KeyFilter.of(replacing, self._keys).split(rows)
+                rows = untouched.unionByName(touched.join(newer, outdated, "left_anti"))
         return rows.where(~F.col("removed")).to(self._schema)
 
     def highest(self, column: str) -> int:
@@ -69,21 +73,36 @@ class KeyedTable:
         version = self.version
         return self.log.increments(version - 1).agg(F.max(column)).first()[0] if version else 0
 
-    def merge(self, rows: DataFrame) -> bool:
-        """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did."""
-        rows, rank = rows.to(self._schema), F.struct(*self._order)
+    def _winners(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        rank = F.struct(*self._order)
         replaced = F.struct(*self._replaced.names).alias("replaced")
         holders = (
-            self._best(self.log.matching(rows), [-F.col("version")])
+            self._best(stored, [-F.col("version")])
             .where(~F.col("removed"))
             .select("_key", rank.alias("_to_beat"), replaced)
         )
         wins = F.coalesce(rank < F.col("_to_beat"), F.lit(True))
-        winners = self._best(rows, self._order).join(holders, "_key", "left").where(wins)
-        return self.log.append(winners.withColumn("removed", F.lit(False)))
+        return self._best(rows, self._order).join(holders, "_key", "left").where(wins)
+
+    def merge(self, rows: DataFrame) -> bool:
+        """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did.
+
+        Of a large increment, only the rows that may have a rival for their key are shuffled.
+        """
+        rows, count = rows.to(self._schema), rows.count()
+        with bounded_tasks(rows.sparkSession, count):
+            stored = self.log.matching(rows)
+            if count <= WIDE_ROWS_PER_TASK:
+                winners = self._winners(rows, stored)
+            else:
+                all_keys = stacked(side.select(*self._keys) for side in (rows, stored))
+                contested = KeyFilter.of_repeats(all_keys, self._keys)
+                rivals, unrivalled = contested.split(rows)
+                winners = stacked([self._winners(rivals, contested.passing(stored)), unrivalled])
+            return self.log.append(winners.withColumn("removed", F.lit(False)))
 
     def merge_computed(self, rows: DataFrame) -> bool:
-        """``merge``, which reads its rows three times, for narrow rows that are costly to make."""
+        """``merge``, which reads its rows repeatedly, for narrow rows that are costly to make."""
         with cached(rows) as computed:
             return self.merge(computed)
 
@@ -102,8 +121,7 @@ class KeyedTable:
             )
         )
         keys, offered = leaving.select("_key"), fallbacks.to(self._schema)
-        hinted = F.broadcast(keys) if fits_broadcast(keys) else keys
-        needed = lookup(offered.withColumn("_key", self._key), hinted, ["_key"], "left_semi")
+        needed = having_keys(offered.withColumn("_key", self._key), keys)
         successors = self._best(needed, self._order).select(
             "_key", F.struct(*self._schema.names).alias("_new")
         )
