@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimlake import workspace
 from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
-from claimlake.operators import key_filter
+from claimlake.operators import graphs, key_filter
 from claimlake.schemas import INT, TEXT, record
 from claimlake.sources import keyed_table
 from tests.builders import claim, patient, provider, table, write_tables
@@ -105,3 +105,19 @@ def test_keys_too_many_to_broadcast_shuffle_only_their_own_rows(spark, settings,
     monkeypatch.setattr(key_filter, "fits_broadcast", lambda rows: False)
     rows = spark.range(5000).withColumn("payload", F.hash("id"))
     assert rows_shuffled_with("payload", key_filter.having_keys(rows, spark.range(50))) == 50
+
+
+def test_page_rank_broadcasts_no_scores(spark, monkeypatch):
+    passes = []
+
+    def noting_plans(rows: DataFrame) -> DataFrame:
+        stored = workspace.materialize(rows)
+        if "previous" in rows.columns:
+            passes.append(plan(rows))
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", noting_plans)
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    scores = graphs.page_rank(spark.range(4).toDF("node"), ring)
+    assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))
+    assert passes and not any("Broadcast" in steps for steps in passes)
