@@ -26,7 +26,7 @@ from claimlake.sources import files
 from claimlake.sources.lake import Lake
 from claimlake.sources.parquet import save_parquet
 from claimlake.sources.raw import read_raw, read_tables, read_to_publish
-from claimlake.workspace import materialize_columns, scratch_folder
+from claimlake.workspace import bounded_tasks, materialize_columns, scratch_folder
 
 
 def _lake(spark: SparkSession, output_dir: str | None) -> Lake:
@@ -121,9 +121,12 @@ def published_batch_report(
 ) -> DataFrame:
     """Publish every batch, ungated, write the chosen ones' report panels, and list their rows."""
     lake, run = _lake(spark, output_dir), RunSettings(enforce_gate=False, enforce_registers=False)
-    batch_run.process_batches(lake, read_raw(spark, data_dir), run)
-    report = dashboard.batch_report(lake, batch_ids, specialty)
-    return dashboard.report_digest(dashboard.save_report(report, files.join(lake.root, "report")))
+    raw = read_raw(spark, data_dir)
+    with bounded_tasks(spark, raw.claims.count()):
+        batch_run.process_batches(lake, raw, run)
+        report = dashboard.batch_report(lake, batch_ids, specialty)
+        saved = dashboard.save_report(report, files.join(lake.root, "report"))
+    return dashboard.report_digest(saved)
 
 
 def _refreshed(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from claimlake import workspace
 from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
-from claimlake.operators import graphs, key_filter
+from claimlake.operators import dedup, graphs, key_filter
+from claimlake.plans import queries as plans
 from claimlake.schemas import INT, TEXT, record
 from claimlake.sources import keyed_table
 from tests.builders import claim, patient, provider, table, write_tables
@@ -21,6 +22,7 @@ SMALL_SPLIT = str(24 * 1024 * 1024)
 
 BOUNDED_JOBS = [
     incremental.batch_withdrawal,
+    plans.published_batch_report,
 ]
 
 
@@ -121,3 +123,11 @@ def test_page_rank_broadcasts_no_scores(spark, monkeypatch):
     scores = graphs.page_rank(spark.range(4).toDF("node"), ring)
     assert dict(scores.collect()) == pytest.approx(dict.fromkeys(range(4), 0.25))
     assert passes and not any("Broadcast" in steps for steps in passes)
+
+
+def test_only_repeated_rows_are_shuffled_to_find_first_copies(spark):
+    key = F.nullif(F.col("id") % 990, F.lit(3))
+    rows = spark.range(1000, numPartitions=4).select(key.alias("k"), F.col("id").alias("payload"))
+    first = dedup.first_per_key_in_place(rows, ["k"], [F.col("payload")])
+    assert rows_shuffled_with("payload", first) == 20
+    assert_same_rows(first, rows.where("payload < 990"))
