@@ -8,9 +8,11 @@ from claimlake import workspace
 from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
+from claimlake.plans import layers
 from claimlake.plans import queries as plans
 from claimlake.schemas import INT, TEXT, record
 from claimlake.sources import keyed_table
+from claimlake.sources.lake import Lake
 from tests.builders import claim, patient, provider, table, write_tables
 from tests.comparison import assert_same_rows
 from tests.test_scale import plan
@@ -131,3 +133,21 @@ def test_only_repeated_rows_are_shuffled_to_find_first_copies(spark):
     first = dedup.first_per_key_in_place(rows, ["k"], [F.col("payload")])
     assert rows_shuffled_with("payload", first) == 20
     assert_same_rows(first, rows.where("payload < 990"))
+
+
+def test_publishing_does_not_shuffle_large_tables_again(spark, data_dir, monkeypatch):
+    written, write = {}, Lake.write
+
+    def noting_rows(lake, stage, name, rows, batch_ids) -> DataFrame:
+        assert spark.conf.get(SPLIT) == SMALL_SPLIT
+        written[stage.layer, name] = rows
+        return write(lake, stage, name, rows, batch_ids)
+
+    monkeypatch.setattr(Lake, "write", noting_rows)
+    monkeypatch.setattr(layers, "_FEWEST_ROWS_PER_FILE", 5)
+    for module in (workspace, layers):
+        monkeypatch.setattr(module, "WIDE_ROWS_PER_TASK", 10)
+    audit = plans.gold_publish(spark, data_dir).first()
+    assert (audit.input_silver_claim_rows, audit.patient_kpi_rows) == (40, 1)
+    assert rows_shuffled_with("payer", written["silver", "claims"]) <= 3
+    assert "REBALANCE" not in plan(written["gold", "patient_utilization"])
