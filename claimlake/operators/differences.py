@@ -4,7 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import AtomicType, NumericType
+
+from claimlake.operators.joins import stacked
+from claimlake.operators.key_filter import KeyFilter
+
+
+def _without_common_rows(before: DataFrame, after: DataFrame) -> list[DataFrame]:
+    """Drop from both tables most rows that both have, as told by fingerprints of 128 bits.
+
+    Hashes don't tell nested values or those of unlike types apart, so such tables stay whole.
+    """
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in before.schema)
+    if not is_flat or before.dtypes != after.dtypes:
+        return [before, after]
+    # A hash skips nulls, so it is also told where they stand.
+    content = [*before.columns, *map(F.isnull, before.columns)]
+    halves = F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in ("a", "b")))
+    sides = [rows.withColumn("_fingerprint", halves) for rows in (before, after)]
+    unmatched = (
+        stacked(rows.withColumn("_sign", F.lit(sign)) for rows, sign in zip(sides, (-1, 1)))
+        .groupBy("_fingerprint")
+        .agg(F.sum("_sign").alias("_balance"))
+        .where(F.col("_balance") != 0)
+    )
+    changed = KeyFilter.of(unmatched, ["_fingerprint"])
+    return [changed.passing(rows).drop("_fingerprint") for rows in sides]
 
 
 def table_differences(
@@ -16,6 +41,7 @@ def table_differences(
     Null equals only null, in keys too, and numbers differ beyond ``tolerance``. For a number,
     ``total_before`` and ``total_after`` sum it over the rows where it differs.
     """
+    before, after = _without_common_rows(before, after.select(*before.columns))
     values = before.drop(*keys).schema
     old, new, nothing = F.col("old"), F.col("new"), F.lit(None)
     matched = old.isNotNull() & new.isNotNull()

@@ -14,7 +14,7 @@ from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources import files
 from claimlake.sources.parquet import save_parquet
-from claimlake.workspace import run_together
+from claimlake.workspace import bounded_tasks, materialize, run_together
 
 TABLE_KEYS = {
     "silver_claims": ("claim_id",),
@@ -36,10 +36,10 @@ def build_tables(
     def save(name: str, rows: DataFrame) -> DataFrame:
         return save_parquet(rows, folder, name)
 
-    suspects = earliest_copies(ever_invalid(claims))
+    kept, suspects = earliest_copies(claims, in_place=True), earliest_copies(ever_invalid(claims))
     silver, quarantine = run_together(
         claims.sparkSession,
-        lambda: save("silver_claims", run.silver_claims(earliest_copies(claims))),
+        lambda: save("silver_claims", run.silver_claims(kept)),
         lambda: save("quarantine_claims", run.quarantine_claims(suspects)),
     )
     registers = Registers(raw_tables["patients"], raw_tables["providers"])
@@ -51,14 +51,17 @@ def compare_settings(
     raw_tables: Mapping[str, DataFrame], folder: str, before: RunSettings, after: RunSettings
 ) -> DataFrame:
     """Build the tables under both settings, apart, and give the differences by ``table_name``."""
-    old, new = run_together(
-        raw_tables["claims"].sparkSession,
-        partial(build_tables, raw_tables, files.join(folder, "before"), before),
-        partial(build_tables, raw_tables, files.join(folder, "after"), after),
-    )
-    return stacked(
-        table_differences(old[name].drop(*_RUN_TIMES), new[name], keys).select(
-            F.lit(name).alias("table_name"), "*"
+    claims = raw_tables["claims"]
+    with bounded_tasks(claims.sparkSession, claims.count()):
+        old, new = run_together(
+            claims.sparkSession,
+            partial(build_tables, raw_tables, files.join(folder, "before"), before),
+            partial(build_tables, raw_tables, files.join(folder, "after"), after),
         )
-        for name, keys in TABLE_KEYS.items()
-    )
+        differences = stacked(
+            table_differences(old[name].drop(*_RUN_TIMES), new[name], keys).select(
+                F.lit(name).alias("table_name"), "*"
+            )
+            for name, keys in TABLE_KEYS.items()
+        )
+        return materialize(differences)

@@ -8,6 +8,7 @@ from claimlake import workspace
 from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
+from claimlake.operators.differences import table_differences
 from claimlake.plans import layers
 from claimlake.plans import queries as plans
 from claimlake.schemas import INT, TEXT, record
@@ -25,6 +26,7 @@ SMALL_SPLIT = str(24 * 1024 * 1024)
 BOUNDED_JOBS = [
     incremental.batch_withdrawal,
     plans.published_batch_report,
+    plans.settings_change_diff,
 ]
 
 
@@ -151,3 +153,12 @@ def test_publishing_does_not_shuffle_large_tables_again(spark, data_dir, monkeyp
     assert (audit.input_silver_claim_rows, audit.patient_kpi_rows) == (40, 1)
     assert rows_shuffled_with("payer", written["silver", "claims"]) <= 3
     assert "REBALANCE" not in plan(written["gold", "patient_utilization"])
+
+
+def test_a_comparison_shuffles_only_the_rows_that_differ(spark):
+    rows = [(n, "same", None) for n in range(200)]
+    before = table(spark, "k int, payload string, other string", rows)
+    after = table(spark, "k int, payload string, other string", [(0, None, "same"), *rows[2:]])
+    found = table_differences(before, after, ["k"]).select("difference", "row_count")
+    assert rows_shuffled_with("payload", found) == 3
+    assert_same_rows(found, [("payload", 1), ("other", 1), ("row_removed", 1)])
