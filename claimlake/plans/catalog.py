@@ -26,7 +26,7 @@ from claimlake.silver.accounting import stored_accounts
 from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources import files
 from claimlake.sources.lake import write_document
-from claimlake.workspace import materialize, run_together
+from claimlake.workspace import bounded_tasks, materialize, run_together
 
 REPORT_NAME = "run_report"
 TABLE_NAMES = (
@@ -131,15 +131,9 @@ def audit_catalog(schema: CatalogSchema, run: RunSettings) -> CatalogAudit:
     return audit
 
 
-def refresh_catalog(
+def _replace_tables(
     schema: CatalogSchema, raw_tables: Mapping[str, DataFrame], run: RunSettings
-) -> CatalogAudit:
-    """Replace the Bronze, Silver, quarantine, Gold and study tables, each from the saved ones.
-
-    Then audits them. Defects of the raw input stop nothing, but it raises if the Gold tables do not
-    hold the same money as the Silver claims.
-    """
-
+) -> None:
     def save(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         writes = (partial(schema.replace, name, rows) for name, rows in tables.items())
         return run_together(schema.spark, *writes)
@@ -151,7 +145,7 @@ def refresh_catalog(
     bronze, stamp = schema.read("bronze_claims"), "silver_processed_at_utc"
     claims, _, *registers = save(
         {
-            "silver_claims": run.silver_claims(earliest_copies(bronze)),
+            "silver_claims": run.silver_claims(earliest_copies(bronze, in_place=True)),
             "quarantined_claims": run.quarantine_claims(earliest_copies(ever_invalid(bronze))),
             **{f"silver_{n}": run.stamp(schema.read(f"bronze_{n}"), stamp) for n in REGISTER_NAMES},
         }
@@ -165,7 +159,18 @@ def refresh_catalog(
     }
     save({name: run.stamp(rows, "study_published_at_utc") for name, rows in studies.items()})
 
-    audit = audit_catalog(schema, run)
+
+def refresh_catalog(
+    schema: CatalogSchema, raw_tables: Mapping[str, DataFrame], run: RunSettings
+) -> CatalogAudit:
+    """Replace the Bronze, Silver, quarantine, Gold and study tables, each from the saved ones.
+
+    Then audits them. Defects of the raw input stop nothing, but it raises if the Gold tables do not
+    hold the same money as the Silver claims.
+    """
+    with bounded_tasks(schema.spark, raw_tables["claims"].count()):
+        _replace_tables(schema, raw_tables, run)
+        audit = audit_catalog(schema, run)
     if not (verification := audit.verification.first()).totals_agree:
         raise ReconciliationError(f"Gold and Silver disagree on total paid: {verification}")
     return audit

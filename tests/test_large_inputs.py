@@ -27,6 +27,7 @@ BOUNDED_JOBS = [
     incremental.batch_withdrawal,
     plans.published_batch_report,
     plans.settings_change_diff,
+    plans.catalog_run_audit,
 ]
 
 
