@@ -28,6 +28,7 @@ BOUNDED_JOBS = [
     plans.published_batch_report,
     plans.settings_change_diff,
     plans.catalog_run_audit,
+    plans.catalog_refresh,
 ]
 
 
