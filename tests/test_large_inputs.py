@@ -29,6 +29,7 @@ BOUNDED_JOBS = [
     plans.settings_change_diff,
     plans.catalog_run_audit,
     plans.catalog_refresh,
+    plans.silver_publish,
 ]
 
 
