@@ -30,6 +30,7 @@ BOUNDED_JOBS = [
     plans.catalog_run_audit,
     plans.catalog_refresh,
     plans.silver_publish,
+    plans.bronze_load,
 ]
 
 
