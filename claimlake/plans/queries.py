@@ -25,7 +25,7 @@ from claimlake.silver.cleaning import clean_claims, read_clean_claims
 from claimlake.sources import files
 from claimlake.sources.lake import Lake
 from claimlake.sources.parquet import save_parquet
-from claimlake.sources.raw import read_raw, read_tables, read_to_publish
+from claimlake.sources.raw import read_raw, read_table, read_tables, read_to_publish
 from claimlake.workspace import bounded_tasks, materialize_columns, scratch_folder
 
 
@@ -176,11 +176,12 @@ def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the Gold tables of all batches together, export them as CSV, and describe the files."""
     output_dir, run = output_dir or scratch_folder(spark), RunSettings()
     registers = Registers(*read_tables(spark, data_dir, *REGISTER_NAMES))
-    claims = materialize_columns(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS))
-    gold_dir = files.join(output_dir, "all_batches")
-    gold = run.publish_gold(
-        claims, registers, lambda name, rows: save_parquet(rows, gold_dir, name, replace=True)
-    )
-    sources = {name: files.join(gold_dir, name) for name in gold._fields}
-    exported = export_gold(spark, sources, output_dir, run.run_time)
+    with bounded_tasks(spark, read_table(spark, data_dir, "claims").count()):
+        claims = materialize_columns(read_clean_claims(spark, data_dir).select(*INPUT_COLUMNS))
+        gold_dir = files.join(output_dir, "all_batches")
+        gold = run.publish_gold(
+            claims, registers, lambda name, rows: save_parquet(rows, gold_dir, name, replace=True)
+        )
+        sources = {name: files.join(gold_dir, name) for name in gold._fields}
+        exported = export_gold(spark, sources, output_dir, run.run_time)
     return with_doubles(exported.drop("source", "destination"))

@@ -31,6 +31,7 @@ BOUNDED_JOBS = [
     plans.catalog_refresh,
     plans.silver_publish,
     plans.bronze_load,
+    plans.gold_csv_export,
 ]
 
 
