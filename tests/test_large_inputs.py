@@ -32,6 +32,7 @@ BOUNDED_JOBS = [
     plans.silver_publish,
     plans.bronze_load,
     plans.gold_csv_export,
+    incremental.silver_incremental_merge,
 ]
 
 
