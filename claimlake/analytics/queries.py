@@ -22,13 +22,15 @@ from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import read_clean_claims
 from claimlake.sources.parquet import save_parquet
 from claimlake.sources.raw import read_table, read_tables
-from claimlake.workspace import scratch_folder
+from claimlake.workspace import bounded_tasks, materialize, scratch_folder
 
 
 def cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and exact patient counts at every level of year, state, specialty and claim type."""
     registers = Registers(*read_tables(spark, data_dir, "patients", "providers"))
-    return with_doubles(cube.cost_cube(read_clean_claims(spark, data_dir), registers))
+    cells = cube.cost_cube(read_clean_claims(spark, data_dir), registers)
+    with bounded_tasks(spark, read_table(spark, data_dir, "claims").count()):
+        return with_doubles(materialize(cells))
 
 
 def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

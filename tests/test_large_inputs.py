@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimlake import workspace
+from claimlake.analytics import queries as analytics
 from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
@@ -33,6 +34,7 @@ BOUNDED_JOBS = [
     plans.bronze_load,
     plans.gold_csv_export,
     incremental.silver_incremental_merge,
+    analytics.cost_cube,
 ]
 
 
