@@ -95,8 +95,11 @@ def batch_run_resume(
     lake, raw, first_attempt = _lake(spark, output_dir), read_raw(spark, data_dir), RunSettings()
     waiting = lake.unfinished(SILVER, batch_run.admit_batches(lake, raw, first_attempt).admitted)
     reached = waiting[: (len(waiting) + 1) // 2]
-    cleaned = clean_claims(lake.read(BRONZE["claims"], "claims", reached), ["batch_id"])
-    lake.write(SILVER, "claims", first_attempt.stamp(cleaned, "silver_processed_at_utc"), reached)
+    bronze = lake.read(BRONZE["claims"], "claims", reached)
+    cleaned = clean_claims(bronze, ["batch_id"], in_place=True)
+    with bounded_tasks(spark, bronze.count()):
+        stamped = first_attempt.stamp(cleaned, "silver_processed_at_utc")
+        lake.write(SILVER, "claims", stamped, reached)
 
     batch_run.process_batches(lake, raw, RunSettings())
     batch_run.process_batches(lake, raw, RunSettings())

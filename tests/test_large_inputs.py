@@ -35,6 +35,7 @@ BOUNDED_JOBS = [
     plans.gold_csv_export,
     incremental.silver_incremental_merge,
     analytics.cost_cube,
+    plans.batch_run_resume,
 ]
 
 
