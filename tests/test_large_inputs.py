@@ -36,6 +36,7 @@ BOUNDED_JOBS = [
     incremental.silver_incremental_merge,
     analytics.cost_cube,
     plans.batch_run_resume,
+    plans.latest_batch_overview,
 ]
 
 
