@@ -37,6 +37,7 @@ BOUNDED_JOBS = [
     analytics.cost_cube,
     plans.batch_run_resume,
     plans.latest_batch_overview,
+    incremental.claims_latest_upsert,
 ]
 
 
