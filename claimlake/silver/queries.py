@@ -31,7 +31,7 @@ _CLAIM_OUTLINE = (
 def silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean claims: one valid, standardised row per claim, with its derived fields."""
     return with_doubles(
-        cleaning.read_clean_claims(spark, data_dir).select(
+        cleaning.read_clean_claims(spark, data_dir, in_place=True).select(
             *CLAIM_CONTENT.names,
             "batch_id",
             "source_position",

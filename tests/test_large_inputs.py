@@ -13,6 +13,7 @@ from claimlake.operators.differences import table_differences
 from claimlake.plans import layers
 from claimlake.plans import queries as plans
 from claimlake.schemas import INT, TEXT, record
+from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
 from claimlake.sources.lake import Lake
 from tests.builders import claim, patient, provider, table, write_tables
@@ -173,3 +174,9 @@ def test_a_comparison_shuffles_only_the_rows_that_differ(spark):
     found = table_differences(before, after, ["k"]).select("difference", "row_count")
     assert rows_shuffled_with("payload", found) == 3
     assert_same_rows(found, [("payload", 1), ("other", 1), ("row_removed", 1)])
+
+
+def test_clean_claims_that_came_once_are_not_shuffled(spark, data_dir):
+    claims = silver_claims(spark, data_dir)
+    assert rows_shuffled_with("payer", claims) == 1
+    assert claims.count() == 40
