@@ -10,7 +10,7 @@ from claimlake.errors import StageError
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
-from claimlake.plans import layers
+from claimlake.plans import folder_ingest, layers
 from claimlake.plans import queries as plans
 from claimlake.schemas import INT, TEXT, record
 from claimlake.silver.queries import silver_claims
@@ -180,3 +180,9 @@ def test_clean_claims_that_came_once_are_not_shuffled(spark, data_dir):
     claims = silver_claims(spark, data_dir)
     assert rows_shuffled_with("payer", claims) == 1
     assert claims.count() == 40
+
+
+def test_control_figures_shuffle_only_repeated_claims(spark, data_dir, tmp_path):
+    plans.bronze_load(spark, data_dir, str(tmp_path))
+    figures = folder_ingest._control_figures(Lake(spark, str(tmp_path)), ["001"])
+    assert rows_shuffled_with("source_position", figures) == 1
