@@ -10,6 +10,7 @@ from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import read_clean_claims
 from claimlake.sources.manifests import declared_issues, declared_row_counts
 from claimlake.sources.raw import read_table, read_tables
+from claimlake.workspace import bounded_tasks, materialize
 
 # The table and column of every key that someone might join on.
 JOIN_KEYS = (
@@ -34,14 +35,18 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, each defect count that its senders declared beside the count that we find."""
-    observed = profile.observed_issues(*_claims_and_registers(spark, data_dir), by=["batch_id"])
+    claims, registers = _claims_and_registers(spark, data_dir)
+    with bounded_tasks(spark, claims.count()):
+        observed = materialize(profile.observed_issues(claims, registers, by=["batch_id"]))
     declared = declared_issues(read_table(spark, data_dir, "file_manifests"))
     return profile.reconcile(declared, observed)
 
 
 def quality_check_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quality check with a label and the number of raw rows that fail it."""
-    return profile.check_table(*_claims_and_registers(spark, data_dir))
+    claims, registers = _claims_and_registers(spark, data_dir)
+    with bounded_tasks(spark, claims.count()):
+        return materialize(profile.check_table(claims, registers))
 
 
 def batch_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:

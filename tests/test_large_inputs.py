@@ -12,6 +12,7 @@ from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
 from claimlake.plans import folder_ingest, layers
 from claimlake.plans import queries as plans
+from claimlake.quality import queries as quality
 from claimlake.schemas import INT, TEXT, record
 from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
@@ -39,6 +40,7 @@ BOUNDED_JOBS = [
     plans.batch_run_resume,
     plans.latest_batch_overview,
     incremental.claims_latest_upsert,
+    quality.quality_reconciliation,
 ]
 
 
