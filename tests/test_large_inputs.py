@@ -41,6 +41,7 @@ BOUNDED_JOBS = [
     plans.latest_batch_overview,
     incremental.claims_latest_upsert,
     quality.quality_reconciliation,
+    plans.raw_quality_profile,
 ]
 
 
