@@ -42,6 +42,7 @@ BOUNDED_JOBS = [
     incremental.claims_latest_upsert,
     quality.quality_reconciliation,
     plans.raw_quality_profile,
+    plans.batch_run_end_to_end,
 ]
 
 
