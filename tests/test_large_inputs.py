@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from claimlake import workspace
 from claimlake.analytics import queries as analytics
 from claimlake.errors import StageError
+from claimlake.gold import kpis
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
@@ -17,7 +18,7 @@ from claimlake.schemas import INT, TEXT, record
 from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
 from claimlake.sources.lake import Lake
-from tests.builders import claim, patient, provider, table, write_tables
+from tests.builders import claim, patient, provider, silver, table, write_tables
 from tests.comparison import assert_same_rows
 from tests.test_scale import plan
 
@@ -190,3 +191,19 @@ def test_control_figures_shuffle_only_repeated_claims(spark, data_dir, tmp_path)
     plans.bronze_load(spark, data_dir, str(tmp_path))
     figures = folder_ingest._control_figures(Lake(spark, str(tmp_path)), ["001"])
     assert rows_shuffled_with("source_position", figures) == 1
+
+
+@pytest.mark.parametrize("build", [kpis.monthly_cost_utilization, kpis.diagnosis_cost_utilization])
+def test_distinct_counts_shuffle_neither_sums_nor_keys_per_patient(spark, monkeypatch, build):
+    gaps = ("patient_id", "provider_id", "service_date", "diagnosis_description", "paid_amount")
+    rows = [claim(patient_id=f"P{n % 150}", provider_id=f"R{n % 7}") for n in range(200)]
+    rows += [claim(**{name: None}) for name in gaps]
+    rows += [claim(batch_id=None, **dict.fromkeys(gaps))]
+    claims = workspace.materialize(silver(spark, rows).coalesce(1))
+    expected = [tuple(row) for row in build(claims, ["batch_id"], 2).collect()]
+    found = build(claims, ["batch_id"], 2, twice=True)
+    assert rows_shuffled_with("batch_id", found) <= len(expected)
+    assert rows_shuffled_with("decimal", found) <= len(expected)
+    assert_same_rows(found, expected)
+    monkeypatch.setattr(kpis, "fits_broadcast", lambda rows: False)
+    assert_same_rows(build(claims, ["batch_id"], 2, twice=True), expected)
