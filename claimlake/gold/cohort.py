@@ -11,6 +11,7 @@ from claimlake.functions.money import total
 from claimlake.functions.numbers import rounded_ratio
 from claimlake.gold.kpis import DIAGNOSIS, measures
 from claimlake.operators.joins import lookup
+from claimlake.operators.key_filter import KeyFilter
 
 
 def cohort_summary(
@@ -75,8 +76,9 @@ def utilization_study(patient_kpis: DataFrame) -> DataFrame:
 
 def diagnosis_study(claims: DataFrame, patient_kpis: DataFrame) -> DataFrame:
     """What the cohort's money is spent on, per pair of diagnosis code and description."""
+    members = KeyFilter.of(patient_kpis.where("high_cost_flag"), ["patient_id"])
     return (
-        cohort_claims(claims, patient_kpis)
+        cohort_claims(members.passing(claims), patient_kpis)
         .groupBy(*DIAGNOSIS)
         .agg(
             *measures(

@@ -18,6 +18,7 @@ from claimlake.gold.kpis import GoldTables
 from claimlake.gold.verification import verify_gold
 from claimlake.operators.counting import row_count_list
 from claimlake.operators.joins import side_by_side
+from claimlake.operators.key_filter import KeyFilter
 from claimlake.plans.layers import with_lineage
 from claimlake.plans.stages import REGISTER_NAMES, RunSettings
 from claimlake.quality.profile import check_table
@@ -26,6 +27,7 @@ from claimlake.silver.accounting import stored_accounts
 from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources import files
 from claimlake.sources.lake import write_document
+from claimlake.sources.parquet import table_codec
 from claimlake.workspace import bounded_tasks, materialize, run_together
 
 REPORT_NAME = "run_report"
@@ -73,6 +75,8 @@ class CatalogSchema:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the table, and return the saved table."""
         writer = rows.write.format(self.table_format).mode("overwrite")
+        if self.table_format == "parquet":
+            writer = writer.option("compression", table_codec(self.spark))
         if self.location is not None:
             # Without a metastore the catalog forgets its tables, but their files must not block us.
             writer = writer.option("path", files.join(self.location, table))
@@ -119,11 +123,12 @@ def audit_catalog(schema: CatalogSchema, run: RunSettings) -> CatalogAudit:
     bronze, silver = saved["bronze_claims"], saved["silver_claims"]
     registers = Registers(saved["bronze_patients"], saved["bronze_providers"])
     gold = GoldTables(*(saved[f"gold_{name}"] for name in GoldTables._fields))
+    repeats = KeyFilter.of_repeats(bronze, ["claim_id"]).materialized()
     findings = run_together(
         schema.spark,
         lambda: materialize(row_count_list(saved)),
-        lambda: materialize(check_table(bronze, registers)),
-        lambda: materialize(stored_accounts(bronze, silver, saved["quarantined_claims"])),
+        lambda: materialize(check_table(bronze, registers, repeats)),
+        lambda: materialize(stored_accounts(bronze, silver, saved["quarantined_claims"], repeats)),
         lambda: materialize(verify_gold(silver, gold)),
     )
     audit = CatalogAudit(*findings)

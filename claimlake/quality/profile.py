@@ -9,6 +9,7 @@ from claimlake.functions.numbers import ratio, sum_or_zero
 from claimlake.functions.text import title
 from claimlake.operators.dedup import possibly_repeated
 from claimlake.operators.joins import lookup, stacked
+from claimlake.operators.key_filter import KeyFilter
 from claimlake.quality import rules
 from claimlake.quality.registers import Registers
 from claimlake.schemas import CLAIMS
@@ -39,12 +40,21 @@ def duplicate_rows(claims: DataFrame) -> DataFrame:
     return _extra_copies(suspects, ROW_IDENTITY, rules.DUPLICATE_ROWS)
 
 
-def observed_issues(claims: DataFrame, registers: Registers, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``by``: ``claim_rows``, and the number of rows that fail each of the profile's checks."""
+def observed_issues(
+    claims: DataFrame,
+    registers: Registers,
+    by: Sequence[str] = (),
+    repeats: KeyFilter | None = None,
+) -> DataFrame:
+    """Per ``by``: ``claim_rows``, and the number of rows that fail each of the profile's checks.
+
+    A caller that has the filter of the claim ids' ``repeats`` can narrow the search for copies.
+    """
+    suspects = repeats.passing(claims) if repeats else claims
     conditions = {"claim_rows": F.lit(True), **rules.defect_rules()}
     parts = [
         registers.tally(claims, by, conditions, checked="claim_rows"),
-        duplicate_rows(claims).select(*by, rules.DUPLICATE_ROWS),
+        duplicate_rows(suspects).select(*by, rules.DUPLICATE_ROWS),
     ]
     counts = (sum_or_zero(name).alias(name) for name in ("claim_rows", *PROFILE_CHECKS))
     return stacked(parts).groupBy(*by).agg(*counts)
@@ -101,11 +111,17 @@ def labelled_checks(counts: DataFrame) -> DataFrame:
     )
 
 
-def check_table(claims: DataFrame, registers: Registers) -> DataFrame:
-    """The profile's checks and the repeated claim ids, counted over all of ``claims``."""
+def check_table(
+    claims: DataFrame, registers: Registers, repeats: KeyFilter | None = None
+) -> DataFrame:
+    """The profile's checks and the repeated claim ids, counted over all of ``claims``.
+
+    For ``repeats``, see ``observed_issues``.
+    """
+    suspects = repeats.passing(claims) if repeats else claims
     parts = [
-        observed_issues(claims, registers),
-        _extra_copies(claims, ["claim_id"], rules.DUPLICATE_IDS),
+        observed_issues(claims, registers, repeats=repeats),
+        _extra_copies(suspects, ["claim_id"], rules.DUPLICATE_IDS),
     ]
     counts = (sum_or_zero(name).alias(name) for name in (*PROFILE_CHECKS, rules.DUPLICATE_IDS))
     return labelled_checks(stacked(parts).agg(*counts))

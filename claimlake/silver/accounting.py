@@ -7,6 +7,7 @@ from claimlake.functions.money import to_money, total
 from claimlake.functions.numbers import sum_or_zero
 from claimlake.operators.counting import row_counts
 from claimlake.operators.joins import side_by_side, stacked
+from claimlake.operators.key_filter import KeyFilter
 from claimlake.quality import rules
 from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import UNKNOWN_CODE, arrival_order, earliest_copies
@@ -38,25 +39,31 @@ def cleaning_counts(claims: DataFrame, kept: DataFrame, registers: Registers) ->
     )
 
 
-def stored_accounts(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+def stored_accounts(
+    bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, repeats: KeyFilter | None = None
+) -> DataFrame:
     """One row that accounts for all ``bronze`` rows by the tables that were built from them.
 
-    Silver cannot tell an imputed diagnosis from one that came as unknown, so Bronze is asked.
+    Silver cannot tell an imputed diagnosis from one that came as unknown, so Bronze is asked. Only
+    claims that came again or without a code are shuffled. A caller that has the filter of the claim
+    ids' ``repeats`` can pass it.
     """
-    lacked_code = bronze.groupBy("claim_id").agg(
+    repeated, single = (repeats or KeyFilter.of_repeats(bronze, ["claim_id"])).split(bronze)
+    irregular = repeated.unionByName(single.where(rules.needs_diagnosis()))
+    lacked_code = irregular.groupBy("claim_id").agg(
         F.count("*").alias("copies"),
         F.min_by(rules.needs_diagnosis(), F.struct(*arrival_order())).alias("lacked_code"),
     )
     unknown = silver.where(F.col("diagnosis_code") == UNKNOWN_CODE).groupBy("claim_id").count()
     imputed = F.when(F.col("lacked_code"), F.col("count"))
     received = lacked_code.join(unknown, "claim_id", "left").agg(
-        sum_or_zero("copies").alias("input_claim_rows"),
         sum_or_zero(F.col("copies") - 1).alias("duplicate_claim_rows_removed"),
         sum_or_zero(imputed).alias("missing_diagnosis_imputed"),
     )
     stored = {"invalid_claim_rows_quarantined": quarantine, "silver_claim_rows_published": silver}
     outcomes = ["duplicate_claim_rows_removed", *stored]
-    return side_by_side(received, row_counts(stored)).select(
+    sizes = row_counts({"input_claim_rows": bronze, **stored})
+    return side_by_side(received, sizes).select(
         "input_claim_rows",
         *outcomes,
         (sum(map(F.col, outcomes)) == F.col("input_claim_rows")).alias("rows_balance"),

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from claimlake import workspace
 from claimlake.analytics import queries as analytics
 from claimlake.errors import StageError
-from claimlake.gold import kpis
+from claimlake.gold import cohort, kpis
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
 from claimlake.plans import folder_ingest, layers
 from claimlake.plans import queries as plans
 from claimlake.quality import queries as quality
+from claimlake.quality.profile import check_table
+from claimlake.quality.registers import Registers
 from claimlake.schemas import INT, TEXT, record
+from claimlake.silver.accounting import stored_accounts
 from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
 from claimlake.sources.lake import Lake
-from tests.builders import claim, patient, provider, silver, table, write_tables
+from tests.builders import claim, patient, provider, raw_table, silver, table, write_tables
 from tests.comparison import assert_same_rows
 from tests.test_scale import plan
 
@@ -207,3 +210,30 @@ def test_distinct_counts_shuffle_neither_sums_nor_keys_per_patient(spark, monkey
     assert_same_rows(found, expected)
     monkeypatch.setattr(kpis, "fits_broadcast", lambda rows: False)
     assert_same_rows(build(claims, ["batch_id"], 2, twice=True), expected)
+
+
+def test_an_audit_shuffles_only_claims_that_came_again_or_without_a_code(spark):
+    rows = [claim(f"C{n}") for n in range(100)]
+    rows += [rows[0], claim("C1", diagnosis_code=None), claim("C100", diagnosis_code=" ")]
+    bronze, cleaned = raw_table(spark, "claims", rows), workspace.materialize(silver(spark, rows))
+    accounts = stored_accounts(bronze, cleaned, bronze.limit(0))
+    assert rows_shuffled_with("claim_id", accounts) <= 6
+    assert_same_rows(accounts, [(103, 2, 0, 101, True, 1)])
+
+    registers = Registers(
+        raw_table(spark, "patients", [patient()]), raw_table(spark, "providers", [provider()])
+    )
+    repeats = key_filter.KeyFilter.of_repeats(bronze, ["claim_id"]).materialized()
+    checks = check_table(bronze, registers, repeats)
+    assert rows_shuffled_with("claim_id", checks) <= 8
+    assert sorted(checks.collect()) == sorted(check_table(bronze, registers).collect())
+
+
+def test_the_diagnosis_study_shuffles_only_the_claims_of_the_cohort(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [claim(patient_id=f"P{n}", paid_amount=float(n)) for n in range(100)]
+    claims = workspace.materialize(silver(spark, rows))
+    patients = workspace.materialize(kpis.flag_high_cost(kpis.patient_totals(claims)))
+    study = cohort.diagnosis_study(claims, patients)
+    assert rows_shuffled_with("claim_type", study) == 10
+    assert study.first().high_cost_patient_count == 10
