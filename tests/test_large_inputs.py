@@ -237,3 +237,16 @@ def test_the_diagnosis_study_shuffles_only_the_claims_of_the_cohort(spark, setti
     study = cohort.diagnosis_study(claims, patients)
     assert rows_shuffled_with("claim_type", study) == 10
     assert study.first().high_cost_patient_count == 10
+
+
+def test_silver_is_written_without_seeking_the_repeats_again(spark, data_dir, monkeypatch):
+    written, write = {}, Lake.write
+
+    def noting_rows(lake, stage, name, rows, batch_ids) -> DataFrame:
+        written[stage.layer, name] = rows
+        return write(lake, stage, name, rows, batch_ids)
+
+    monkeypatch.setattr(Lake, "write", noting_rows)
+    report = plans.silver_publish(spark, data_dir).first()
+    assert (report.duplicate_claim_rows_removed, written["silver", "claims"].count()) == (1, 40)
+    assert rows_shuffled_with("bigint", written["silver", "claims"]) <= 3
