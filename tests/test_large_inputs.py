@@ -250,3 +250,22 @@ def test_silver_is_written_without_seeking_the_repeats_again(spark, data_dir, mo
     report = plans.silver_publish(spark, data_dir).first()
     assert (report.duplicate_claim_rows_removed, written["silver", "claims"].count()) == (1, 40)
     assert rows_shuffled_with("bigint", written["silver", "claims"]) <= 3
+
+
+@pytest.mark.parametrize("batches", [3, 20])
+def test_a_large_load_does_not_sort_its_rows_by_batch_first(spark, tmp_path, monkeypatch, batches):
+    rows = [claim(batch_id=f"{n % batches:03d}") for n in range(60)]
+    folder, steps, write = write_tables(tmp_path, claims=rows), [], DataFrameWriter.parquet
+
+    def noting_steps(writer, path) -> None:
+        write(writer, path)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        steps.append(actions.last().physicalPlanDescription())
+
+    monkeypatch.setattr(workspace, "WIDE_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_steps)
+    audits = plans.bronze_load(spark, folder).select("batch_id", "bronze_rows")
+    assert_same_rows(audits, [(f"{n:03d}", 60 // batches) for n in range(batches)])
+    assert len(steps) == 1 and "WriteFiles" in steps[0] and "Sort" not in steps[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
