@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimlake.operators.counting import row_counts
 from claimlake.operators.dedup import first_per_key
 from claimlake.operators.joins import fits_broadcast, stacked
 from claimlake.operators.key_filter import KeyFilter, having_keys
@@ -87,10 +88,12 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> bool:
         """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did.
 
-        Of a large increment, only the rows that may have a rival for their key are shuffled.
+        Of a large increment, only the rows that may have a rival for their key are shuffled. Tasks
+        are sized for the stored rows too, since a merge compares their keys and may compact them.
         """
-        rows, count = rows.to(self._schema), rows.count()
-        with bounded_tasks(rows.sparkSession, count):
+        rows = rows.to(self._schema)
+        count, stored_count = row_counts({"given": rows, "stored": self.log.read()}).first()
+        with bounded_tasks(rows.sparkSession, count + stored_count):
             stored = self.log.matching(rows)
             if count <= WIDE_ROWS_PER_TASK:
                 winners = self._winners(rows, stored)

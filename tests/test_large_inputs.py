@@ -269,3 +269,20 @@ def test_a_large_load_does_not_sort_its_rows_by_batch_first(spark, tmp_path, mon
     assert_same_rows(audits, [(f"{n:03d}", 60 // batches) for n in range(batches)])
     assert len(steps) == 1 and "WriteFiles" in steps[0] and "Sort" not in steps[0]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_small_merge_into_a_large_table_sizes_its_tasks_by_both(spark, tmp_path, monkeypatch):
+    schema, order = record(k=TEXT, n=INT), [F.col("n")]
+    lowest = keyed_table.KeyedTable(spark, str(tmp_path), schema, ["k"], order)
+    lowest.merge(table(spark, "k string, n int", [(str(n), n) for n in range(299)]))
+    sizes, write = [], DataFrameWriter.parquet
+
+    def noting_sizes(writer, path) -> None:
+        sizes.append((spark.conf.get(SPLIT), spark.conf.get(PARTITIONS, None)))
+        write(writer, path)
+
+    monkeypatch.setattr(workspace, "WIDE_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_sizes)
+    assert lowest.merge(table(spark, "k string, n int", [("new", 0)]))
+    assert sizes == [(SMALL_SPLIT, "30")]
+    assert lowest.read().count() == 300
