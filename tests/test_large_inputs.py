@@ -21,7 +21,18 @@ from claimlake.silver.accounting import stored_accounts
 from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
 from claimlake.sources.lake import Lake
-from tests.builders import claim, patient, provider, raw_table, silver, table, write_tables
+from claimlake.sources.manifests import declared_issues
+from claimlake.sources.raw import read_table
+from tests.builders import (
+    claim,
+    manifest,
+    patient,
+    provider,
+    raw_table,
+    silver,
+    table,
+    write_tables,
+)
 from tests.comparison import assert_same_rows
 from tests.test_scale import plan
 
@@ -286,3 +297,13 @@ def test_a_small_merge_into_a_large_table_sizes_its_tasks_by_both(spark, tmp_pat
     assert lowest.merge(table(spark, "k string, n int", [("new", 0)]))
     assert sizes == [(SMALL_SPLIT, "30")]
     assert lowest.read().count() == 300
+
+
+def test_the_gate_parses_each_manifest_once(spark, tmp_path):
+    # These manifests, the broken one too, are made up for the test.
+    sound = '{"intentional_quality_issues": {"counted": 2, "none": 0, "text": "3", "gap": null}}'
+    texts = [sound, sound, sound[:-1], "{}", None]
+    folder = write_tables(tmp_path, file_manifests=[manifest(text) for text in texts])
+    declared = declared_issues(read_table(spark, folder, "file_manifests"))
+    assert plan(declared).count("from_json") == 1
+    assert_same_rows(declared, [("001", "counted", 4), ("001", "none", 0)])
