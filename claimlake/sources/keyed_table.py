@@ -85,6 +85,13 @@ class KeyedTable:
         wins = F.coalesce(rank < F.col("_to_beat"), F.lit(True))
         return self._best(rows, self._order).join(holders, "_key", "left").where(wins)
 
+    def _few_winners(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """``_winners``, decided first on key and order alone, so that a retry shuffles no more."""
+        if not self.version:
+            return self._winners(rows, stored)
+        changing = KeyFilter.of(self._winners(rows, stored), self._keys).materialized()
+        return self._winners(changing.passing(rows), changing.passing(stored))
+
     def merge(self, rows: DataFrame) -> bool:
         """Insert new keys and replace stored rows that ``rows`` precede. Tells whether any did.
 
@@ -99,9 +106,10 @@ class KeyedTable:
                 winners = self._winners(rows, stored)
             else:
                 all_keys = stacked(side.select(*self._keys) for side in (rows, stored))
-                contested = KeyFilter.of_repeats(all_keys, self._keys)
+                contested = KeyFilter.of_repeats(all_keys, self._keys).materialized()
                 rivals, unrivalled = contested.split(rows)
-                winners = stacked([self._winners(rivals, contested.passing(stored)), unrivalled])
+                prevailing = self._few_winners(rivals, contested.passing(stored))
+                winners = stacked([prevailing, unrivalled])
             return self.log.append(winners.withColumn("removed", F.lit(False)))
 
     def merge_computed(self, rows: DataFrame) -> bool:

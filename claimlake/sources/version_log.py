@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from claimlake.operators.joins import BROADCAST_BYTES
 from claimlake.schemas import LONG, TEXT, record
 from claimlake.sources import files
-from claimlake.sources.parquet import read_parquet
+from claimlake.sources.parquet import read_parquet, table_codec
 
 FAN_IN = 4
 BUCKETS = 1024
@@ -128,6 +128,7 @@ class VersionLog:
         attempt = files.TemporaryFolder(self.spark, files.join(self.path, name), prefix="attempt=")
         with attempt as folder:
             writer = rows.sortWithinPartitions(*order).write.mode("append")
+            writer = writer.option("compression", table_codec(self.spark))
             writer.partitionBy(*self.partition_by).parquet(folder)
             if self.read([files.join(name, attempt.name)]).isEmpty():
                 return False

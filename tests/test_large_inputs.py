@@ -307,3 +307,22 @@ def test_the_gate_parses_each_manifest_once(spark, tmp_path):
     declared = declared_issues(read_table(spark, folder, "file_manifests"))
     assert plan(declared).count("from_json") == 1
     assert_same_rows(declared, [("001", "counted", 4), ("001", "none", 0)])
+
+
+def test_a_large_retry_shuffles_only_the_whole_rows_that_win(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "WIDE_ROWS_PER_TASK", 0)
+    schema, columns = record(k=TEXT, n=INT, payload=TEXT), "k string, n int, payload string"
+    lowest = keyed_table.KeyedTable(spark, str(tmp_path), schema, ["k"], [F.col("n")])
+    rows = [(str(n), n, "first") for n in range(100)]
+    lowest.merge(table(spark, columns, rows))
+    shuffled, append = [], keyed_table.VersionLog.append
+
+    def noting_shuffles(log, winners) -> bool:
+        shuffled.append(rows_shuffled_with("payload", winners))
+        return append(log, winners)
+
+    monkeypatch.setattr(keyed_table.VersionLog, "append", noting_shuffles)
+    changes = [("0", -1, "corrected"), ("100", 0, "new")]
+    assert lowest.merge(table(spark, columns, [*rows[1:], *changes, ("1", 5, "outdated")]))
+    assert shuffled == [1]
+    assert_same_rows(lowest.read(), [*rows[1:], *changes])
