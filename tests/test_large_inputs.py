@@ -326,3 +326,18 @@ def test_a_large_retry_shuffles_only_the_whole_rows_that_win(spark, tmp_path, mo
     assert lowest.merge(table(spark, columns, [*rows[1:], *changes, ("1", 5, "outdated")]))
     assert shuffled == [1]
     assert_same_rows(lowest.read(), [*rows[1:], *changes])
+
+
+def test_a_profile_sizes_its_tasks_by_the_registers_too(spark, tmp_path, monkeypatch):
+    members = [patient(f"P{n}") for n in range(298)]
+    folder = write_tables(tmp_path, claims=[claim()], patients=members, providers=[provider()])
+    sizes = set()
+
+    def noting_sizes(rows: DataFrame) -> DataFrame:
+        sizes.add((spark.conf.get(SPLIT), spark.conf.get(PARTITIONS, None)))
+        return workspace.materialize(rows)
+
+    monkeypatch.setattr(workspace, "WIDE_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(layers, "materialize", noting_sizes)
+    assert plans.raw_quality_profile(spark, folder).first().quality_gate_passed
+    assert sizes == {(SMALL_SPLIT, "30")}
