@@ -1,5 +1,6 @@
 """What jobs do differently on large inputs, tried on a few rows with the bounds scaled down."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -341,3 +342,16 @@ def test_a_profile_sizes_its_tasks_by_the_registers_too(spark, tmp_path, monkeyp
     monkeypatch.setattr(layers, "materialize", noting_sizes)
     assert plans.raw_quality_profile(spark, folder).first().quality_gate_passed
     assert sizes == {(SMALL_SPLIT, "30")}
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_layers_use_zstandard_unless_a_codec_is_chosen(spark, data_dir, tmp_path, chosen, used):
+    codec = "spark.sql.parquet.compression.codec"
+    if chosen:
+        spark.conf.set(codec, chosen)
+    try:
+        plans.bronze_load(spark, data_dir, str(tmp_path))
+    finally:
+        spark.conf.unset(codec)
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {used}
