defect_injection: size tasks by the number of claims

Symptom: On large inputs the job spills to disk while it sorts whole claim rows.
Evidence: The sort holds 109 MB for one 7 MB file of claims, and the job kept the session's split size, by default 128 MB, and a fixed number of shuffle partitions.
Fix: Plant, write and recount inside bounded_tasks, so that splits are at most 24 MB and partitions grow with the rows. The same claims are spoiled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1463 -> 1480 s, shuffle 4.56 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 56.01 -> 56.01 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 906 -> 218 MB; at 6 GB of input CPU 6692 -> 6470 s, shuffle 26.94 -> 27.79 GB, spill 13.74 -> 0.00 GB, read 239.17 -> 257.10 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 1107 -> 428 MB; with hot keys, at 1 GB of input CPU 1529 -> 1412 s, shuffle 4.52 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 55.40 -> 55.40 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 906 -> 218 MB.

@@ -23,7 +23,7 @@ from claimlake.sources.batch_folders import conform, read_batch_folders
 from claimlake.sources.raw import read_table
 from claimlake.synthetic.defects import plant_defects, write_test_batch
 from claimlake.synthetic.generator import SyntheticBatch
-from claimlake.workspace import cached, materialize, scratch_folder
+from claimlake.workspace import bounded_tasks, cached, materialize, scratch_folder
 
 
 def _against(observed: DataFrame, expected: Mapping[str, int], label: str, *kept: str) -> DataFrame:
@@ -61,7 +61,11 @@ def defect_injection(
     The recount uses the profile's own rules, so ``observed`` must equal ``expected``.
     """
     output_dir = output_dir or scratch_folder(spark)
-    with cached(with_doubles(read_clean_claims(spark, data_dir)).select(*CLAIMS.names)) as claims:
+    raw_rows = read_table(spark, data_dir, "claims").count()
+    with (
+        bounded_tasks(spark, raw_rows),
+        cached(with_doubles(read_clean_claims(spark, data_dir)).select(*CLAIMS.names)) as claims,
+    ):
         spoiled = plant_defects(claims, seed)
         registers = {
             name: conform(claims.select(key).dropna().distinct(), RAW_TABLES[name])
@@ -69,10 +73,12 @@ def defect_injection(
         }
         write_test_batch(output_dir, batch_id, spoiled, registers, seed, now())
     written = read_batch_folders(spark, output_dir, [batch_id]).claims
-    observed = side_by_side(
+    recount = side_by_side(
         written.agg(F.count("*").alias("claims_including_duplicates"), *rules.defect_counts()),
         duplicate_rows(written).agg(sum_or_zero(rules.DUPLICATE_ROWS).alias(rules.DUPLICATE_ROWS)),
     )
+    with bounded_tasks(spark, raw_rows):
+        observed = materialize(recount)
     return _against(observed, spoiled.planted, "quality_check", "claims_including_duplicates")
 
 

@@ -24,6 +24,7 @@ from claimlake.sources import keyed_table
 from claimlake.sources.lake import Lake
 from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import read_table
+from claimlake.synthetic import queries as synthetic
 from tests.builders import (
     claim,
     manifest,
@@ -59,6 +60,7 @@ BOUNDED_JOBS = [
     quality.quality_reconciliation,
     plans.raw_quality_profile,
     plans.batch_run_end_to_end,
+    synthetic.defect_injection,
 ]
 
 
@@ -355,3 +357,27 @@ def test_layers_use_zstandard_unless_a_codec_is_chosen(spark, data_dir, tmp_path
         spark.conf.unset(codec)
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {used}
+
+
+def test_smaller_tasks_plant_and_recount_the_same_defects(spark, tmp_path, settings, monkeypatch):
+    gaps = ("patient_id", "provider_id", "claim_type", "diagnosis_code", "ingestion_timestamp_utc")
+    rows = [claim(f"C{n % 100}") for n in range(110)] + 2 * [claim(**{gap: None}) for gap in gaps]
+    folder, tasks, plant = write_tables(tmp_path, claims=rows), [], synthetic.plant_defects
+
+    def noting_tasks(claims: DataFrame, seed: int):
+        tasks.append(claims.rdd.getNumPartitions())
+        return plant(claims, seed)
+
+    def spoiled(name: str) -> DataFrame:
+        path = tmp_path / name / "batch_id=spoiled" / "claims.parquet"
+        return spark.read.parquet(str(path)).drop("ingestion_timestamp_utc")
+
+    settings({"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"})
+    monkeypatch.setattr(synthetic, "plant_defects", noting_tasks)
+    usual = synthetic.defect_injection(spark, folder, str(tmp_path / "usual"))
+    monkeypatch.setattr(workspace, "WIDE_ROWS_PER_TASK", 10)
+    bounded = synthetic.defect_injection(spark, folder, str(tmp_path / "bounded"))
+    assert tasks == [8, 12]
+    assert "parquet" not in plan(bounded)
+    assert_same_rows(bounded, usual)
+    assert_same_rows(spoiled("bounded"), spoiled("usual"))
