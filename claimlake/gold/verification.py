@@ -57,17 +57,19 @@ def publish_counts(claims: DataFrame, gold: GoldTables, batches: DataFrame) -> D
     counted = {"input_silver_claim_rows": claims} | {
         f"{name}_kpi_rows": table for name, table in _by_short_name(gold).items()
     }
+    cohort = cohort_summary(counted.pop("patient_kpi_rows"), ["batch_id"])
     parts = [
         batches,
         row_counts(counted, ["batch_id"]),
         gold.monthly_cost_utilization.select("batch_id", "total_paid_amount"),
-        cohort_summary(gold.patient_utilization, ["batch_id"]),
+        cohort,
     ]
     return (
         stacked(parts)
         .groupBy("batch_id")
         .agg(
             *(sum_or_zero(name).alias(name) for name in counted),
+            sum_or_zero("patient_count").alias("patient_kpi_rows"),
             total("total_paid_amount").alias("total_paid_amount"),
             F.max("high_cost_threshold").cast("double").alias("high_cost_patient_threshold"),
         )

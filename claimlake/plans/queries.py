@@ -125,8 +125,9 @@ def published_batch_report(
     """Publish every batch, ungated, write the chosen ones' report panels, and list their rows."""
     lake, run = _lake(spark, output_dir), RunSettings(enforce_gate=False, enforce_registers=False)
     raw = read_raw(spark, data_dir)
-    with bounded_tasks(spark, raw.claims.count()):
-        batch_run.process_batches(lake, raw, run)
+    sizes = layers.delivered_sizes(raw, None)
+    with bounded_tasks(spark, sum(sizes["claims"].values())):
+        batch_run.process_batches(lake, raw, run, sizes=sizes)
         report = dashboard.batch_report(lake, batch_ids, specialty)
         saved = dashboard.save_report(report, files.join(lake.root, "report"))
     return dashboard.report_digest(saved)

@@ -9,11 +9,13 @@ from claimlake import workspace
 from claimlake.analytics import queries as analytics
 from claimlake.errors import StageError
 from claimlake.gold import cohort, kpis
+from claimlake.gold.verification import publish_counts
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
 from claimlake.plans import folder_ingest, layers
 from claimlake.plans import queries as plans
+from claimlake.plans.stages import SILVER
 from claimlake.quality import queries as quality
 from claimlake.quality.profile import check_table
 from claimlake.quality.registers import Registers
@@ -21,7 +23,7 @@ from claimlake.schemas import INT, TEXT, record
 from claimlake.silver.accounting import stored_accounts
 from claimlake.silver.queries import silver_claims
 from claimlake.sources import keyed_table
-from claimlake.sources.lake import Lake
+from claimlake.sources.lake import Lake, batch_table
 from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import read_table
 from claimlake.synthetic import queries as synthetic
@@ -381,3 +383,35 @@ def test_smaller_tasks_plant_and_recount_the_same_defects(spark, tmp_path, setti
     assert "parquet" not in plan(bounded)
     assert_same_rows(bounded, usual)
     assert_same_rows(spoiled("bounded"), spoiled("usual"))
+
+
+def test_a_report_run_does_not_count_rows_that_it_knows(spark, tmp_path, monkeypatch):
+    rows = [claim("C1"), claim("C1"), claim(patient_id="P2"), *2 * [claim(patient_id=None)]]
+    rows += [claim(batch_id="002", paid_amount=-1.0), claim(batch_id="003", patient_id=None)]
+    folder = write_tables(tmp_path, claims=rows, patients=[patient()], providers=[provider()])
+    lake, frame, counted, sizes = Lake(spark, str(tmp_path / "lake")), type(spark.range(0)), [], []
+    count = frame.count
+
+    def noting_counts(rows: DataFrame) -> int:
+        counted.extend(rows.columns)
+        return count(rows)
+
+    def noting_sizes(session, row_count: int):
+        sizes.append(row_count)
+        return workspace.bounded_tasks(session, row_count)
+
+    monkeypatch.setattr(frame, "count", noting_counts)
+    for module in (layers, plans):
+        monkeypatch.setattr(module, "bounded_tasks", noting_sizes)
+    plans.published_batch_report(spark, folder, lake.root)
+    assert "claim_id" not in counted
+    assert sizes == [7, 9, 9, 7, 7, 4]
+
+    batch_ids = lake.finished(SILVER)
+    gold, batches = layers.read_gold(lake, batch_ids), batch_table(spark, batch_ids)
+    audit = publish_counts(lake.read(SILVER, "claims"), gold, batches)
+    assert plan(audit).count("FileScan") == 6
+    assert_same_rows(
+        audit.select("batch_id", "input_silver_claim_rows", "patient_kpi_rows"),
+        [("001", 3, 2), ("002", 0, 0), ("003", 1, 0)],
+    )
