@@ -33,15 +33,24 @@ def _without_common_rows(before: DataFrame, after: DataFrame) -> list[DataFrame]
 
 
 def table_differences(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 1e-6
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    tolerance: float = 1e-6,
+    sift: bool = True,
 ) -> DataFrame:
     """Match rows on their unique ``keys``, and count each kind of ``difference`` that occurs.
 
     That is ``row_added``, ``row_removed``, or a column of ``before`` that differs in matched rows.
     Null equals only null, in keys too, and numbers differ beyond ``tolerance``. For a number,
     ``total_before`` and ``total_after`` sum it over the rows where it differs.
+
+    To ``sift`` out equal rows before the shuffle, both tables are read twice. That pays for wide
+    tables in which few rows differ, and never changes the result.
     """
-    before, after = _without_common_rows(before, after.select(*before.columns))
+    after = after.select(*before.columns)
+    if sift:
+        before, after = _without_common_rows(before, after)
     values = before.drop(*keys).schema
     old, new, nothing = F.col("old"), F.col("new"), F.lit(None)
     matched = old.isNotNull() & new.isNotNull()

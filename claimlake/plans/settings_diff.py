@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.gold.kpis import DIAGNOSIS, MONTH
+from claimlake.gold.kpis import DIAGNOSIS, MONTH, GoldTables
 from claimlake.operators.differences import table_differences
 from claimlake.operators.joins import stacked
 from claimlake.plans.stages import RunSettings
@@ -14,7 +14,7 @@ from claimlake.quality.registers import Registers
 from claimlake.silver.cleaning import earliest_copies, ever_invalid
 from claimlake.sources import files
 from claimlake.sources.parquet import save_parquet
-from claimlake.workspace import bounded_tasks, materialize, run_together
+from claimlake.workspace import bounded_tasks, materialize, materialize_columns, run_together
 
 TABLE_KEYS = {
     "silver_claims": ("claim_id",),
@@ -28,22 +28,28 @@ _RUN_TIMES = ("silver_processed_at_utc", "quarantined_at_utc", "gold_published_a
 
 
 def build_tables(
-    raw_tables: Mapping[str, DataFrame], folder: str, run: RunSettings
+    kept: DataFrame,
+    suspects: DataFrame,
+    registers: Registers,
+    row_count: int,
+    folder: str,
+    run: RunSettings,
 ) -> dict[str, DataFrame]:
-    """Store Silver, quarantine and Gold of all batches together in a new ``folder``."""
-    claims = raw_tables["claims"]
+    """Store Silver, quarantine and Gold of all batches together in a new ``folder``.
+
+    ``kept`` are the first copies among ``row_count`` raw claims, and ``suspects`` those of them
+    that may belong in quarantine. No setting affects either, so builds can share them.
+    """
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         return save_parquet(rows, folder, name)
 
-    kept, suspects = earliest_copies(claims, in_place=True), earliest_copies(ever_invalid(claims))
     silver, quarantine = run_together(
-        claims.sparkSession,
+        kept.sparkSession,
         lambda: save("silver_claims", run.silver_claims(kept)),
         lambda: save("quarantine_claims", run.quarantine_claims(suspects)),
     )
-    registers = Registers(raw_tables["patients"], raw_tables["providers"])
-    gold = run.publish_gold(silver, registers, save)
+    gold = run.publish_gold(silver, registers, save, row_count=row_count)
     return {"silver_claims": silver, "quarantine_claims": quarantine, **gold._asdict()}
 
 
@@ -52,16 +58,25 @@ def compare_settings(
 ) -> DataFrame:
     """Build the tables under both settings, apart, and give the differences by ``table_name``."""
     claims = raw_tables["claims"]
-    with bounded_tasks(claims.sparkSession, claims.count()):
+    registers = Registers(raw_tables["patients"], raw_tables["providers"])
+    spark, row_count = claims.sparkSession, claims.count()
+    with bounded_tasks(spark, row_count):
+        kept, suspects = run_together(
+            spark,
+            lambda: earliest_copies(claims, in_place=True, reused=True),
+            lambda: materialize_columns(earliest_copies(ever_invalid(claims))),
+        )
+        build = partial(build_tables, kept, suspects, registers, row_count)
         old, new = run_together(
-            claims.sparkSession,
-            partial(build_tables, raw_tables, files.join(folder, "before"), before),
-            partial(build_tables, raw_tables, files.join(folder, "after"), after),
+            spark,
+            partial(build, files.join(folder, "before"), before),
+            partial(build, files.join(folder, "after"), after),
         )
+        # Gold rows are few and narrow, and a setting that reaches them tends to change most.
         differences = stacked(
-            table_differences(old[name].drop(*_RUN_TIMES), new[name], keys).select(
-                F.lit(name).alias("table_name"), "*"
-            )
+            table_differences(
+                old[name].drop(*_RUN_TIMES), new[name], keys, sift=name not in GoldTables._fields
+            ).select(F.lit(name).alias("table_name"), "*")
             for name, keys in TABLE_KEYS.items()
         )
         return materialize(differences)

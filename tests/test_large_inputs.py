@@ -13,7 +13,7 @@ from claimlake.gold.verification import publish_counts
 from claimlake.incremental import queries as incremental
 from claimlake.operators import dedup, graphs, key_filter
 from claimlake.operators.differences import table_differences
-from claimlake.plans import folder_ingest, layers
+from claimlake.plans import folder_ingest, layers, settings_diff
 from claimlake.plans import queries as plans
 from claimlake.plans.stages import SILVER
 from claimlake.quality import queries as quality
@@ -28,7 +28,9 @@ from claimlake.sources.manifests import declared_issues
 from claimlake.sources.raw import read_table
 from claimlake.synthetic import queries as synthetic
 from tests.builders import (
+    NAN,
     claim,
+    day,
     manifest,
     patient,
     provider,
@@ -415,3 +417,48 @@ def test_a_report_run_does_not_count_rows_that_it_knows(spark, tmp_path, monkeyp
         audit.select("batch_id", "input_silver_claim_rows", "patient_kpi_rows"),
         [("001", 3, 2), ("002", 0, 0), ("003", 1, 0)],
     )
+
+
+def test_two_builds_share_the_search_for_first_copies(spark, tmp_path, settings, monkeypatch):
+    unnamed = claim("C1", patient_id=None, provider_id=None, service_date=None, diagnosis_code=None)
+    invalid = claim("C2", paid_amount=-1.0, discharge_date=day(1))
+    rows = [unnamed, unnamed, invalid, invalid, claim("C2"), claim("C3")]
+    rows += [claim("C3", paid_amount=-1.0, ingestion_timestamp_utc=None)]
+    folder = write_tables(tmp_path, claims=rows, patients=[patient()], providers=[provider()])
+    steps, save = {}, settings_diff.save_parquet
+
+    def noting_writes(rows: DataFrame, folder: str, name: str) -> DataFrame:
+        steps[name] = plan(rows)
+        return save(rows, folder, name)
+
+    def noting_comparison(rows: DataFrame) -> DataFrame:
+        steps["comparison"] = plan(rows)
+        return workspace.materialize(rows)
+
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(settings_diff, "save_parquet", noting_writes)
+    monkeypatch.setattr(settings_diff, "materialize", noting_comparison)
+    found = plans.settings_change_diff(spark, folder)
+    assert "HashAggregate" not in steps["silver_claims"]
+    assert "claims.parquet" not in steps["quarantine_claims"]
+    assert steps["comparison"].count("before/patient_utilization") == 1
+    assert_same_rows(
+        found.select("table_name", "difference", "row_count"),
+        [
+            ("silver_claims", "diagnosis_description", 1),
+            ("quarantine_claims", "quarantine_reason", 1),
+            ("diagnosis_cost_utilization", "row_added", 1),
+            ("diagnosis_cost_utilization", "row_removed", 1),
+        ],
+    )
+
+
+@pytest.mark.parametrize("sift", [True, False])
+def test_sifting_does_not_change_a_comparison(spark, sift):
+    before = table(spark, "k int, n double", [(None, 1.0), (1, None), (2, NAN), (3, 3.0)])
+    after = table(spark, "k int, n double", [(None, 2.0), (1, None), (2, NAN), (4, 3.0)])
+    assert_same_rows(
+        table_differences(before, after, ["k"], sift=sift),
+        [("n", 1, 1.0, 2.0), ("row_added", 1, None, None), ("row_removed", 1, None, None)],
+    )
+    assert table_differences(before.limit(0), after.limit(0), ["k"], sift=sift).isEmpty()
